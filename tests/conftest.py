@@ -85,8 +85,9 @@ def assert_same(df, sql: str, tables: str, digits: int = 6, columns=None):
     columns = columns or df.columns
     got = rows_of([r.asDict() for r in df.select(*columns).collect()], columns, digits)
     con = duck(tables)
-    want_df = con.execute(sql).df()
-    want = rows_of(want_df.to_dict("records"), columns, digits)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    want = rows_of([dict(zip(names, r)) for r in cur.fetchall()], columns, digits)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n spark {g}\n sql   {w}"

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vocalis.operators import catalog as C
+from vocalis.operators import history as H
+from vocalis.operators import scores as SC
 from vocalis.operators import splits as S
 from vocalis.sources.tables import read_table
 
@@ -40,3 +42,102 @@ def split_summary_job(spark: SparkSession, tables: str) -> DataFrame:
 def speaker_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
     """Speakers per dataset with counts, split and a too-few-speakers flag."""
     return S.speaker_inventory(catalog_job(spark, tables))
+
+
+# ---------------------------------------------------------------- model scores
+
+
+
+def _runs(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "train_runs")
+
+
+def latest_scores_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One valid current score per run and clip."""
+    return SC.latest_scores(read_table(spark, tables, "model_scores"), _runs(spark, tables))
+
+
+def score_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Current scores that are malformed, with the reason."""
+    return SC.score_quarantine(read_table(spark, tables, "model_scores"), _runs(spark, tables))
+
+
+def predict_class_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Top-1 prediction of each current score."""
+    return SC.predict_class(latest_scores_job(spark, tables))
+
+
+def accuracy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of correct top-1 predictions per run."""
+    return SC.accuracy(predict_class_job(spark, tables), _runs(spark, tables))
+
+
+def confusion_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Actual-by-predicted counts per run, zeros included."""
+    return SC.confusion_matrix(predict_class_job(spark, tables))
+
+
+def classification_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Precision, recall, F1 and support per run and class."""
+    return SC.classification_report(predict_class_job(spark, tables))
+
+
+def report_averages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Macro and weighted averages of the per-class report per run."""
+    return SC.report_averages(classification_report_job(spark, tables))
+
+
+def cross_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean cross-entropy of the current scores per run."""
+    return SC.cross_entropy(latest_scores_job(spark, tables))
+
+
+def compare_models_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and macro F1 per run."""
+    return SC.compare_models(accuracy_job(spark, tables), report_averages_job(spark, tables))
+
+
+def top_confusions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Three most frequent wrong label-prediction pairs per run."""
+    return SC.top_confusions(confusion_matrix_job(spark, tables))
+
+
+def per_speaker_accuracy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy per run, dataset and speaker."""
+    return SC.per_speaker_accuracy(predict_class_job(spark, tables), catalog_job(spark, tables))
+
+
+# ---------------------------------------------------------------- training history
+
+
+
+def epoch_loss_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Training loss per run and epoch from batch losses."""
+    return H.epoch_loss(read_table(spark, tables, "batch_losses"))
+
+
+def clean_epoch_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One current history row per run and epoch."""
+    return H.clean_epoch_metrics(read_table(spark, tables, "epoch_metrics"), _runs(spark, tables))
+
+
+def checkpoint_epochs_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Epochs at which each run saves its best checkpoint."""
+    return H.checkpoint_epochs(clean_epoch_metrics_job(spark, tables))
+
+
+def best_epoch_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The checkpoint epoch each run keeps."""
+    return H.best_epoch(clean_epoch_metrics_job(spark, tables))
+
+
+def run_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One line per neural run."""
+    history = clean_epoch_metrics_job(spark, tables)
+    batches = read_table(spark, tables, "batch_losses")
+    return H.run_summary(history, H.best_epoch(history), H.epoch_loss(batches), batches, _runs(spark, tables))
+
+
+def learning_curve_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean validation accuracy and training loss per model and epoch."""
+    return H.learning_curve(clean_epoch_metrics_job(spark, tables))

@@ -96,3 +96,132 @@ SELECT l.dataset, l.speaker, count(*) AS clips, count(DISTINCT l.emotion) AS emo
 FROM labelled l JOIN (SELECT DISTINCT dataset, speaker, n, CASE WHEN n = 1 THEN 'all' ELSE split END AS split FROM spk_split) s
   USING (dataset, speaker)
 GROUP BY ALL"""
+
+# ---------------------------------------------------------------- model scores
+
+_SCORES_CTE = r"""
+kept AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY run_id, clip_id ORDER BY scored_at DESC, score_id DESC) AS rn
+    FROM model_scores s)
+  WHERE rn = 1
+),
+latest AS (
+  SELECT k.run_id, k.clip_id, k.score_id, k.label, k.logits
+  FROM kept k JOIN train_runs r USING (run_id)
+  WHERE k.label IS NOT NULL AND len(k.logits) = r.n_classes
+    AND len(list_filter(k.logits, lambda x: isnan(x))) = 0
+),
+preds AS (
+  SELECT run_id, clip_id, label,
+         (list_position(logits, list_max(logits)) - 1)::INT AS prediction,
+         (list_position(logits, list_max(logits)) - 1) = label AS correct
+  FROM latest
+),
+classes AS (
+  SELECT DISTINCT run_id, c FROM (SELECT run_id, label AS c FROM preds UNION ALL SELECT run_id, prediction FROM preds)
+),
+confusion AS (
+  SELECT a.run_id, a.c AS actual, b.c AS predicted,
+         (SELECT count(*) FROM preds p WHERE p.run_id = a.run_id AND p.label = a.c AND p.prediction = b.c) AS count
+  FROM classes a JOIN classes b USING (run_id)
+),
+report AS (
+  SELECT run_id, class, support,
+         CASE WHEN npred = 0 THEN 0.0 ELSE hits / npred END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE hits / support END AS recall
+  FROM (
+    SELECT run_id, actual AS class,
+           (SELECT sum(count) FROM confusion c2 WHERE c2.run_id = c.run_id AND c2.actual = c.actual)::BIGINT AS support,
+           (SELECT sum(count) FROM confusion c2 WHERE c2.run_id = c.run_id AND c2.predicted = c.actual)::DOUBLE AS npred,
+           count::DOUBLE AS hits
+    FROM confusion c WHERE actual = predicted)
+),
+report_f1 AS (
+  SELECT run_id, class, precision, recall,
+         CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1, support
+  FROM report
+),
+averages AS (
+  SELECT run_id, avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1,
+         sum(precision * support) / sum(support) AS weighted_precision,
+         sum(recall * support) / sum(support) AS weighted_recall,
+         sum(f1 * support) / sum(support) AS weighted_f1
+  FROM report_f1 GROUP BY run_id
+),
+acc AS (
+  SELECT p.run_id, r.model, count(*) AS rows, sum(correct::INT)::BIGINT AS correct, sum(correct::INT) / count(*) AS accuracy
+  FROM preds p LEFT JOIN train_runs r USING (run_id) GROUP BY ALL
+)"""
+
+LATEST_SCORES_SQL = "WITH " + _SCORES_CTE + "\nSELECT * FROM latest"
+PREDICT_CLASS_SQL = "WITH " + _SCORES_CTE + "\nSELECT * FROM preds"
+ACCURACY_SQL = "WITH " + _SCORES_CTE + "\nSELECT * FROM acc"
+CONFUSION_MATRIX_SQL = "WITH " + _SCORES_CTE + "\nSELECT run_id, actual, predicted, count::BIGINT AS count FROM confusion"
+CLASSIFICATION_REPORT_SQL = "WITH " + _SCORES_CTE + "\nSELECT * FROM report_f1"
+REPORT_AVERAGES_SQL = "WITH " + _SCORES_CTE + "\nSELECT * FROM averages"
+CROSS_ENTROPY_SQL = "WITH " + _SCORES_CTE + r"""
+SELECT run_id, count(*) AS rows,
+       avg(ln(list_sum(list_transform(logits, lambda x: exp(x)))) - logits[label + 1]) AS loss
+FROM latest GROUP BY run_id"""
+COMPARE_MODELS_SQL = "WITH " + _SCORES_CTE + """
+SELECT a.run_id, a.model, a.accuracy, v.macro_f1 AS f1_macro FROM acc a JOIN averages v USING (run_id)"""
+TOP_CONFUSIONS_SQL = "WITH " + _SCORES_CTE + """
+SELECT run_id, rank::INT AS rank, actual, predicted, count::BIGINT AS count FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY count DESC, actual, predicted) AS rank
+  FROM confusion WHERE actual <> predicted AND count > 0)
+WHERE rank <= 3"""
+PER_SPEAKER_ACCURACY_SQL = "WITH " + _CATALOG_CTE + "," + _SCORES_CTE + """
+SELECT p.run_id, c.dataset, c.speaker, count(*) AS rows, avg(p.correct::INT) AS accuracy
+FROM preds p JOIN catalog c USING (clip_id) GROUP BY ALL"""
+
+# ---------------------------------------------------------------- training history
+
+EPOCH_LOSS_SQL = """
+WITH top AS (SELECT run_id, epoch, max(attempt) AS attempt FROM batch_losses GROUP BY ALL)
+SELECT run_id, epoch, attempt, count(*) AS batches, sum(batch_rows)::BIGINT AS examples,
+       avg(loss) AS train_loss, sum(loss * batch_rows) / sum(batch_rows) AS weighted_loss
+FROM batch_losses JOIN top USING (run_id, epoch, attempt) GROUP BY ALL"""
+
+_HISTORY_CTE = """
+hist AS (
+  SELECT m.run_id, r.model, m.epoch, m.train_loss, m.val_accuracy, m.logged_at, t.times >= 2 AS restarted
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) AS rn FROM epoch_metrics) m
+  JOIN (SELECT run_id, epoch, count(DISTINCT logged_at) AS times FROM epoch_metrics GROUP BY ALL) t USING (run_id, epoch)
+  LEFT JOIN train_runs r USING (run_id)
+  WHERE m.rn = 1
+),
+best AS (
+  SELECT run_id, model, epoch::INT AS best_epoch, val_accuracy AS best_accuracy FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY val_accuracy DESC, epoch) AS rn
+    FROM hist WHERE val_accuracy > 0)
+  WHERE rn = 1
+)"""
+
+CLEAN_EPOCH_METRICS_SQL = "WITH " + _HISTORY_CTE + "\nSELECT * FROM hist"
+CHECKPOINT_EPOCHS_SQL = "WITH " + _HISTORY_CTE + """
+SELECT run_id, epoch, val_accuracy, best_before,
+       val_accuracy IS NOT NULL AND val_accuracy > best_before AS saved
+FROM (SELECT *, coalesce(max(val_accuracy) OVER (PARTITION BY run_id ORDER BY epoch
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS best_before FROM hist)"""
+BEST_EPOCH_SQL = "WITH " + _HISTORY_CTE + "\nSELECT * FROM best"
+LEARNING_CURVE_SQL = "WITH " + _HISTORY_CTE + """
+SELECT model, epoch, count(*) AS runs, avg(val_accuracy) AS mean_accuracy,
+       CASE WHEN bool_or(isnan(train_loss)) THEN 'NaN'::DOUBLE ELSE avg(train_loss) END AS mean_loss
+FROM hist GROUP BY ALL"""
+RUN_SUMMARY_SQL = "WITH " + _HISTORY_CTE + """,
+loss AS (""" + EPOCH_LOSS_SQL + """),
+per_run AS (
+  SELECT run_id, any_value(model) AS model, count(DISTINCT epoch) AS epochs, bool_or(restarted) AS restarted_epoch,
+         max(epoch) AS last_epoch
+  FROM hist GROUP BY run_id
+)
+SELECT p.run_id, p.model, p.epochs, r.epochs AS planned, p.epochs = r.epochs AS complete,
+       p.restarted_epoch OR coalesce((SELECT max(attempt) > 0 FROM batch_losses b WHERE b.run_id = p.run_id), false) AS restarted,
+       b.best_epoch, b.best_accuracy, p.last_epoch::INT AS last_epoch,
+       h.val_accuracy AS last_accuracy, l.train_loss AS last_loss
+FROM per_run p
+LEFT JOIN train_runs r USING (run_id)
+LEFT JOIN best b USING (run_id)
+LEFT JOIN hist h ON h.run_id = p.run_id AND h.epoch = p.last_epoch
+LEFT JOIN loss l ON l.run_id = p.run_id AND l.epoch = p.last_epoch"""
