@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from vocalis.session import build_session
+from vocalis.session import build_session, ensure_checkpoint_dir
 
 TABLES = [
     "audio_files",
@@ -32,10 +32,7 @@ def tables_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4, app="vocalis-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vocalis-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="vocalis-tests-"))
     yield session
     session.stop()
 

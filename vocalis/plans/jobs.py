@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from vocalis.operators import catalog as C
+from vocalis.operators import content as CT
+from vocalis.operators import examples as E
+from vocalis.operators import sequences as Q
+from vocalis.operators.ranking import positions
+from vocalis.session import work_dir
+from vocalis.sources.catalog_store import CatalogStore
 from vocalis.operators import history as H
 from vocalis.operators import scores as SC
 from vocalis.operators import splits as S
@@ -141,3 +149,120 @@ def run_summary_job(spark: SparkSession, tables: str) -> DataFrame:
 def learning_curve_job(spark: SparkSession, tables: str) -> DataFrame:
     """Mean validation accuracy and training loss per model and epoch."""
     return H.learning_curve(clean_epoch_metrics_job(spark, tables))
+
+
+# ---------------------------------------------------------------- catalog upkeep and hygiene
+
+REFRESH_CUTOFF = "2024-07-01 00:00:00"
+
+
+def refresh_catalog_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog first built from deliveries before the cutoff, then refreshed with all deliveries.
+
+    The table lives in a fresh folder under the session's checkpoint folder; the
+    result is read back from storage, as a downstream reader would see it.
+    """
+    deliveries = read_table(spark, tables, "audio_files")
+    store = CatalogStore(spark, work_dir(spark, "catalog"))
+    early = deliveries.where(F.col("modified_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz"))
+    store.apply(early, "initial")
+    store.apply(deliveries, "all")
+    return store.current()
+
+
+def duplicate_audio_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Current files whose bytes equal another current file's."""
+    return CT.duplicate_audio(read_table(spark, tables, "audio_files"))
+
+
+def basename_collisions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog clips whose file stems collide."""
+    return CT.basename_collisions(catalog_job(spark, tables))
+
+
+def content_leakage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Identical recordings that landed in different splits."""
+    return CT.content_leakage(splits_job(spark, tables), read_table(spark, tables, "audio_files"))
+
+
+def missing_artifacts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Clip ids missing from the catalog, the stored frames or the stored images."""
+    return CT.missing_artifacts(
+        catalog_job(spark, tables), read_table(spark, tables, "clip_frames"), read_table(spark, tables, "spec_images")
+    )
+
+
+# ---------------------------------------------------------------- stored feature sequences
+
+
+def _frames(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "clip_frames")
+
+
+def feature_validation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Width, gap, duplicate and NaN checks per stored clip."""
+    return Q.feature_validation(_frames(spark, tables))
+
+
+def feature_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored clips that cannot be loaded, with the reason."""
+    return Q.feature_quarantine(_frames(spark, tables))
+
+
+def load_feature_sequences_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted clips as fixed-length 200 x 60 sequences."""
+    return Q.load_feature_sequences(_frames(spark, tables))
+
+
+def delta_job(spark: SparkSession, tables: str) -> DataFrame:
+    """First time derivative of the stored cepstral channels."""
+    return Q.delta(_frames(spark, tables))
+
+
+def delta2_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Second time derivative of the stored cepstral channels."""
+    return Q.delta2(_frames(spark, tables))
+
+
+def mean_pool_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Time-averaged 60-value vector per clip, padding included."""
+    return Q.mean_pool(load_feature_sequences_job(spark, tables))
+
+
+def max_pool_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Sequences halved by the maximum of frame pairs."""
+    return Q.max_pool(load_feature_sequences_job(spark, tables))
+
+
+def attention_pool_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Softmax-weighted time pooling with fixed scoring weights."""
+    return Q.attention_pool(load_feature_sequences_job(spark, tables))
+
+
+def feature_channel_stats_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-channel mean and spread of the training split's frames."""
+    train = splits_job(spark, tables).where(F.col("split") == "train").select("clip_id")
+    return Q.channel_stats(_frames(spark, tables), train)
+
+
+# ---------------------------------------------------------------- training examples
+
+
+def acoustic_examples_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Split rows paired with their fixed-length feature sequences."""
+    return E.acoustic_examples(splits_job(spark, tables), load_feature_sequences_job(spark, tables))
+
+
+def acoustic_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Split rows dropped for missing features, per split."""
+    return E.dropped_per_split(splits_job(spark, tables), load_feature_sequences_job(spark, tables))
+
+
+def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: int = 32, seed: int = 42) -> DataFrame:
+    """Mini-batches of one epoch: train rows reshuffled by a per-epoch hash, val rows by clip id."""
+    examples = acoustic_examples_job(spark, tables).where(F.col("split").isin("train", "val")).select("split", "clip_id")
+    key = F.when(
+        F.col("split") == "train", F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(str(epoch)), F.col("clip_id")))
+    ).otherwise(F.col("clip_id"))
+    ranked = positions(examples.withColumn("_key", key), "split", ["_key", "clip_id"])
+    return ranked.select("split", "clip_id", F.floor(F.col("position") / size).cast("int").alias("batch"), "position")

@@ -225,3 +225,90 @@ LEFT JOIN train_runs r USING (run_id)
 LEFT JOIN best b USING (run_id)
 LEFT JOIN hist h ON h.run_id = p.run_id AND h.epoch = p.last_epoch
 LEFT JOIN loss l ON l.run_id = p.run_id AND l.epoch = p.last_epoch"""
+
+# ---------------------------------------------------------------- corpus hygiene
+
+_CURRENT_CONTENT_CTE = """
+cur_files AS (
+  SELECT path, content, octet_length(content) AS length, md5(content) AS content_md5 FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn FROM audio_files)
+  WHERE rn = 1 AND octet_length(content) > 0
+)"""
+
+REFRESH_CATALOG_SQL = CATALOG_WITH_DELIVERY_SQL
+
+DUPLICATE_AUDIO_SQL = "WITH " + _CURRENT_CONTENT_CTE + """
+SELECT path, content_md5, length::BIGINT AS length, count(*) OVER (PARTITION BY content) AS group_size,
+       path = min(path) OVER (PARTITION BY content) AS keeper
+FROM cur_files
+QUALIFY count(*) OVER (PARTITION BY content) >= 2"""
+
+BASENAME_COLLISIONS_SQL = "WITH " + _CATALOG_CTE + r""",
+stems AS (SELECT clip_id, regexp_replace(string_split(path, '/')[-1], '\.wav$', '') AS stem FROM catalog)
+SELECT clip_id, stem, count(*) OVER (PARTITION BY stem) AS sharing FROM stems
+QUALIFY count(*) OVER (PARTITION BY stem) >= 2"""
+
+CONTENT_LEAKAGE_SQL = "WITH " + _SPLITS_CTE + "," + _CURRENT_CONTENT_CTE + """,
+rows AS (SELECT s.clip_id, s.split, f.content, f.content_md5 FROM splits s JOIN cur_files f USING (path)),
+groups AS (SELECT content, array_to_string(list_sort(list_distinct(list(split))), ',') AS splits,
+                  count(DISTINCT split) AS n FROM rows GROUP BY content)
+SELECT r.clip_id, r.split, r.content_md5, g.splits FROM rows r JOIN groups g USING (content) WHERE g.n >= 2"""
+
+MISSING_ARTIFACTS_SQL = "WITH " + _CATALOG_CTE + """,
+ids AS (SELECT clip_id FROM catalog UNION SELECT clip_id FROM clip_frames UNION SELECT clip_id FROM spec_images),
+flags AS (
+  SELECT i.clip_id,
+         i.clip_id IN (SELECT clip_id FROM catalog) AS in_catalog,
+         i.clip_id IN (SELECT clip_id FROM clip_frames) AS has_frames,
+         i.clip_id IN (SELECT clip_id FROM spec_images) AS has_image,
+         (SELECT count(*) FROM clip_frames f WHERE f.clip_id = i.clip_id) AS frame_rows
+  FROM ids i)
+SELECT * FROM flags WHERE NOT (in_catalog AND has_frames AND has_image)"""
+
+# ---------------------------------------------------------------- stored feature sequences
+
+_PROFILE_CTE = """
+dist AS (SELECT clip_id, frame, "values", count(*) AS copies FROM clip_frames GROUP BY ALL),
+profile AS (
+  SELECT clip_id, sum(copies)::BIGINT AS rows, count(DISTINCT frame) AS frames,
+         (sum(copies) - count(*))::BIGINT AS duplicate_rows,
+         min(len("values"))::INT AS min_width, max(len("values"))::INT AS max_width,
+         sum(copies * len(list_filter("values", lambda x: isnan(x))))::BIGINT AS nan_values,
+         (max(frame) + 1 - count(DISTINCT frame))::BIGINT AS gaps,
+         count(*) > count(DISTINCT frame) AS conflicting,
+         min(frame) >= 0 AS nonneg
+  FROM dist GROUP BY clip_id
+)"""
+
+FEATURE_VALIDATION_SQL = "WITH " + _PROFILE_CTE + """
+SELECT clip_id, rows, frames, duplicate_rows, min_width, max_width, nan_values, gaps,
+       min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AND nonneg AS ok
+FROM profile"""
+
+FEATURE_CHANNEL_STATS_SQL = "WITH " + _SPLITS_CTE + "," + _PROFILE_CTE + """,
+accepted AS (
+  SELECT clip_id FROM profile
+  WHERE min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AND nonneg
+    AND clip_id IN (SELECT clip_id FROM splits WHERE split = 'train')
+),
+vals AS (SELECT unnest(generate_series(0, 59)) AS channel, unnest("values") AS v FROM dist WHERE clip_id IN (SELECT clip_id FROM accepted))
+SELECT channel::INT AS channel, count(*) AS frames, avg(v) AS mean, stddev_pop(v) AS std FROM vals GROUP BY channel"""
+
+ACOUSTIC_DROPPED_SQL = "WITH " + _SPLITS_CTE + "," + _PROFILE_CTE + """
+SELECT split, count(*) AS dropped FROM splits
+WHERE clip_id NOT IN (SELECT clip_id FROM profile
+                      WHERE min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AND nonneg)
+GROUP BY split"""
+
+ASSIGN_BATCHES_SQL = "WITH " + _SPLITS_CTE + "," + _PROFILE_CTE + """,
+ex AS (
+  SELECT split, clip_id FROM splits
+  WHERE split IN ('train', 'val') AND clip_id IN (
+    SELECT clip_id FROM profile
+    WHERE min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AND nonneg)
+),
+ranked AS (
+  SELECT split, clip_id,
+         row_number() OVER (PARTITION BY split ORDER BY CASE WHEN split = 'train' THEN md5('42:1:' || clip_id) ELSE clip_id END, clip_id) - 1 AS position
+  FROM ex)
+SELECT split, clip_id, (position // 32)::INT AS batch, position::BIGINT AS position FROM ranked"""

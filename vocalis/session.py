@@ -31,13 +31,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``), if any."""
+    sc = spark.sparkContext
+    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Uses the configured checkpoint folder; only when none is set, ``fallback`` becomes it."""
+    root = checkpoint_root(spark)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job outputs under the cluster's shared checkpoint folder.
 
     The location comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     folder), which on a cluster names shared storage that every executor sees.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = checkpoint_root(spark)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store outputs")
     base = base.rstrip("/")
