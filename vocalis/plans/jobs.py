@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from vocalis.operators import audio as A
 from vocalis.operators import catalog as C
+from vocalis.operators import extraction as X
+from vocalis.operators import images as I
 from vocalis.operators import content as CT
 from vocalis.operators import examples as E
 from vocalis.operators import sequences as Q
@@ -266,3 +269,158 @@ def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: i
     ).otherwise(F.col("clip_id"))
     ranked = positions(examples.withColumn("_key", key), "split", ["_key", "clip_id"])
     return ranked.select("split", "clip_id", F.floor(F.col("position") / size).cast("int").alias("batch"), "position")
+
+
+# ---------------------------------------------------------------- audio decoding and frame features
+
+
+def _catalog_files(spark: SparkSession, tables: str) -> DataFrame:
+    deliveries = read_table(spark, tables, "audio_files")
+    return A.catalog_files(deliveries, C.build_catalog(deliveries, with_delivery=True))
+
+
+def decode_audio_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every catalogued file as a mono waveform at its own rate, or the reason it cannot be decoded."""
+    return A.decode_audio(_catalog_files(spark, tables))
+
+
+def corrupt_file_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogued files that feature extraction would fail on, with the reason."""
+    deliveries = read_table(spark, tables, "audio_files")
+    catalog = C.build_catalog(deliveries, with_delivery=True)
+    return A.corrupt_file_report(A.decode_audio(A.catalog_files(deliveries, catalog)), catalog)
+
+
+def format_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Decodable files per dataset and audio format, with total seconds."""
+    return A.format_inventory(decode_audio_job(spark, tables), catalog_job(spark, tables))
+
+
+def clip_durations_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Duration statistics per dataset and emotion."""
+    return A.clip_durations(decode_audio_job(spark, tables), catalog_job(spark, tables))
+
+
+def resample_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every decoded clip at 16 kHz."""
+    return A.resample(decode_audio_job(spark, tables))
+
+
+def peak_normalize_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Clips decoded at 16 kHz scaled to a peak magnitude of 1."""
+    return A.peak_normalize(A.decoded_ok(decode_audio_job(spark, tables)).where(F.col("sample_rate") == A.TARGET_RATE))
+
+
+def _normalized(spark: SparkSession, tables: str) -> DataFrame:
+    return A.normalized_16k(decode_audio_job(spark, tables))
+
+
+def rms_energy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Frame RMS energy of each normalised 16 kHz clip."""
+    return A.rms_energy(_normalized(spark, tables))
+
+
+def zero_crossing_rate_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Frame zero-crossing rate of each normalised 16 kHz clip."""
+    return A.zero_crossing_rate(_normalized(spark, tables))
+
+
+def mel_spectrogram_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mel-band power and dB per frame of each normalised 16 kHz clip."""
+    return A.mel_spectrogram(_normalized(spark, tables))
+
+
+def mfcc_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Thirteen cepstral coefficients per frame."""
+    return A.mfcc(_normalized(spark, tables))
+
+
+def chroma_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Pitch-class energies per frame with the clip's tuning estimate."""
+    return A.chroma(_normalized(spark, tables))
+
+
+def spectral_contrast_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Octave-band peak-to-valley contrast per frame."""
+    return A.spectral_contrast(_normalized(spark, tables))
+
+
+def spectrogram_grey_image_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each clip's dB mel spectrogram quantised to an 8-bit image."""
+    return A.spectrogram_grey_image(_normalized(spark, tables))
+
+
+def extract_acoustic_job(spark: SparkSession, tables: str) -> DataFrame:
+    """200 x 60 acoustic feature sequences of every catalogued recording, stored as Parquet and read back."""
+    path = work_dir(spark, "acoustic-features")
+    X.extract_acoustic(_catalog_files(spark, tables)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spectrogram_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """224 x 224 RGB spectrogram images of every catalogued recording, stored as Parquet and read back."""
+    path = work_dir(spark, "spectrogram-images")
+    rendered = X.spectrogram_images(_catalog_files(spark, tables)).withColumn(
+        "created_at", F.current_timestamp().cast("timestamp_ntz")
+    )
+    rendered.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- stored images
+
+
+def _images(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "spec_images")
+
+
+def load_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest valid rendering of each clip as a three-channel image."""
+    return I.load_images(_images(spark, tables))
+
+
+def image_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Clips whose latest rendering is invalid."""
+    return I.image_quarantine(_images(spark, tables))
+
+
+def gray_to_rgb_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Single-channel stored renderings copied into three channels."""
+    return I.gray_to_rgb(_images(spark, tables))
+
+
+def resize_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest valid images resized to 224 x 224 with antialiasing."""
+    return I.resize_images(load_images_job(spark, tables))
+
+
+def pixel_vectors_job(spark: SparkSession, tables: str) -> DataFrame:
+    """12,288-value pixel vectors in [0, 1] for classical models."""
+    return I.pixel_vectors(load_images_job(spark, tables))
+
+
+def normalize_channels_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Channel-first normalised network input of 224 x 224 images."""
+    return I.normalize_channels(load_images_job(spark, tables))
+
+
+def image_examples_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Split rows paired with their latest valid image."""
+    return E.image_examples(splits_job(spark, tables), load_images_job(spark, tables))
+
+
+def image_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Split rows dropped for missing images, per split."""
+    return E.dropped_per_split(splits_job(spark, tables), load_images_job(spark, tables))
+
+
+def multimodal_examples_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Split rows with both a feature sequence and an image."""
+    return E.multimodal_examples(splits_job(spark, tables), load_feature_sequences_job(spark, tables), load_images_job(spark, tables))
+
+
+def fuse_embeddings_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stand-in late fusion: mean-pooled features then image row profiles, per clip."""
+    acoustic = mean_pool_job(spark, tables).withColumnRenamed("pooled", "embedding")
+    spectral = I.spectral_row_embedding(load_images_job(spark, tables))
+    return E.fuse_embeddings(acoustic, spectral)

@@ -64,3 +64,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per Spark context).
+
+    Jobs with Arrow UDFs call this; the package is zipped and added with
+    ``addPyFile`` so executors need no separate installation.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc) if hasattr(sc, "_jsc") else 0
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="vocalis-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "vocalis"), "zip", os.path.dirname(package_dir), "vocalis")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
