@@ -69,6 +69,12 @@ def read_header(data: bytes) -> tuple[int, int, int, int, int, int]:
     raise WavError(TRUNCATED)
 
 
+def probe(data: bytes) -> tuple[int, int, int, int]:
+    """``(rate, channels, bits, n_samples)`` from the header alone; raises :class:`WavError`."""
+    _, channels, rate, bits, _, size = read_header(data)
+    return rate, channels, bits, size // ((bits // 8) * channels)
+
+
 def decode(data: bytes) -> tuple[int, int, int, np.ndarray]:
     """``(rate, channels, bits, mono float32 samples)``; raises :class:`WavError`."""
     code, channels, rate, bits, start, size = read_header(data)

@@ -65,6 +65,26 @@ def _decode_batch(content: pd.Series) -> pd.DataFrame:
 
 decode_wav = F.pandas_udf(_decode_batch, DECODED)
 
+HEADER = T.StructType([f for f in DECODED.fields if f.name != "samples"])
+
+
+def _probe_batch(content: pd.Series) -> pd.DataFrame:
+    rows = []
+    for raw in content:
+        try:
+            rate, ch, b, n = wav.probe(bytes(raw) if raw is not None else b"")
+        except wav.WavError as e:
+            rows.append((None, None, None, None, e.reason))
+        else:
+            rows.append((rate, ch, b, n, None))
+    out = pd.DataFrame(rows, columns=HEADER.fieldNames())
+    for c, t in (("sample_rate", "Int32"), ("channels", "Int32"), ("bits", "Int32"), ("n_samples", "Int64")):
+        out[c] = out[c].astype(t)
+    return out
+
+
+probe_wav = F.pandas_udf(_probe_batch, HEADER)
+
 
 def catalog_files(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     """``clip_id, path, file_id, content``: the current delivery of every catalog clip.
@@ -81,6 +101,16 @@ def decode_audio(files: DataFrame) -> DataFrame:
     return files.select("clip_id", decode_wav("content").alias("_d")).select("clip_id", "_d.*")
 
 
+def probe_audio(files: DataFrame) -> DataFrame:
+    """``clip_id, sample_rate, channels, bits, n_samples, error`` from each file's header.
+
+    Gives the same answers as :func:`decode_audio` without building sample
+    arrays, for reports that only need formats and lengths.
+    """
+    ship_package(files.sparkSession)
+    return files.select("clip_id", probe_wav("content").alias("_d")).select("clip_id", "_d.*")
+
+
 def resampled_samples(n: F.Column, rate: F.Column, target: int = TARGET_RATE) -> F.Column:
     """``ceil(n * target / rate)`` in exact integer arithmetic."""
     return F.floor((n * target + rate - 1) / rate).cast("long")
@@ -95,6 +125,15 @@ def corrupt_file_report(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     return bad.join(catalog.select("clip_id", "path", "file_id"), "clip_id").select("clip_id", "path", "file_id", "reason")
 
 
+def judge_files(headers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``clip_id, path, file_id, reason`` for every catalog clip; ``reason`` is null when extraction accepts it."""
+    short = resampled_samples(F.col("n_samples"), F.col("sample_rate")) < MIN_SAMPLES
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).when(short, F.lit("too_short"))
+    return headers.select("clip_id", reason.alias("reason")).join(catalog.select("clip_id", "path", "file_id"), "clip_id").select(
+        "clip_id", "path", "file_id", "reason"
+    )
+
+
 def decoded_ok(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull())
 
@@ -144,20 +183,37 @@ def resample(decoded: DataFrame, target: int = TARGET_RATE) -> DataFrame:
     )
 
 
+PEAK_SCALED = T.StructType([T.StructField("peak", T.DoubleType()), T.StructField("samples", T.ArrayType(T.FloatType()))])
+
+
+def _peak_scale_batch(samples: pd.Series) -> pd.DataFrame:
+    peaks, scaled = [], []
+    for x in samples:
+        y = np.asarray(x, dtype=np.float32)
+        peak = float(np.max(np.abs(y))) if y.size else 0.0
+        peaks.append(peak)
+        scaled.append(sig.peak_normalize(y))
+    return pd.DataFrame({"peak": peaks, "samples": scaled})
+
+
+peak_scale = F.pandas_udf(_peak_scale_batch, PEAK_SCALED)
+
+
 def peak_normalize(clips: DataFrame) -> DataFrame:
-    """``clip_id, peak, samples``: each clip divided by its largest magnitude; silence stays as it is."""
-    peak = F.array_max(F.transform("samples", lambda x: F.abs(x))).cast("double")
-    staged = clips.select("clip_id", "samples", peak.alias("peak"))
-    scaled = F.when(
-        F.col("peak") > 0, F.transform("samples", lambda x: (x / F.col("peak")).cast("float"))
-    ).otherwise(F.col("samples"))
-    return staged.select("clip_id", "peak", scaled.alias("samples"))
+    """``clip_id, peak, samples``: each clip divided by its largest magnitude; silence stays as it is.
+
+    The peak and the scaling are one vectorised pass per clip in an Arrow UDF.
+    (A column lambda referring to the clip's peak would have the peak inlined
+    and recomputed for every sample.)
+    """
+    ship_package(clips.sparkSession)
+    return clips.select("clip_id", peak_scale("samples").alias("_p")).select("clip_id", "_p.peak", "_p.samples")
 
 
 def normalized_16k(decoded: DataFrame) -> DataFrame:
     """Peak-normalised clips decoded at 16 kHz with at least 4096 samples."""
-    native = decoded_ok(decoded).where(F.col("sample_rate") == TARGET_RATE)
-    return peak_normalize(native).where(F.size("samples") >= MIN_SAMPLES)
+    native = decoded_ok(decoded).where((F.col("sample_rate") == TARGET_RATE) & (F.col("n_samples") >= MIN_SAMPLES))
+    return peak_normalize(native)
 
 
 # ---------------------------------------------------------------- frame-level features

@@ -39,14 +39,18 @@ def _repeat3(pixels: pd.Series) -> pd.Series:
 repeat_channels = F.pandas_udf(_repeat3, T.BinaryType())
 
 
-def load_images(images: DataFrame) -> DataFrame:
-    """``clip_id, height, width, pixels, created_at``: valid latest renderings as three-channel images."""
-    ship_package(images.sparkSession)
-    valid = latest_renderings(images).where(F.col("reason").isNull())
+def to_three_channels(valid: DataFrame) -> DataFrame:
+    """``clip_id, height, width, pixels, created_at`` of valid renderings, single channels repeated into three."""
+    ship_package(valid.sparkSession)
     rgb = F.when(F.col("channels") == 1, repeat_channels("pixels")).otherwise(F.col("pixels"))
     return valid.select("clip_id", "height", "width", rgb.alias("pixels"), "created_at")
 
 
+def load_images(images: DataFrame) -> DataFrame:
+    """``clip_id, height, width, pixels, created_at``: valid latest renderings as three-channel images."""
+    return to_three_channels(latest_renderings(images).where(F.col("reason").isNull()))
+
+
 def image_quarantine(images: DataFrame) -> DataFrame:
     """Clips whose latest rendering is invalid, with the reason (older renderings never stand in)."""
     return latest_renderings(images).where(F.col("reason").isNotNull()).select("clip_id", "created_at", "reason")

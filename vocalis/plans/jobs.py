@@ -20,6 +20,7 @@ from vocalis.operators import examples as E
 from vocalis.operators import sequences as Q
 from vocalis.operators.ranking import positions
 from vocalis.session import work_dir
+from vocalis.sources.sinks import write_csv, write_judged, write_sorted_csv, write_table
 from vocalis.sources.catalog_store import CatalogStore
 from vocalis.operators import history as H
 from vocalis.operators import scores as SC
@@ -30,29 +31,60 @@ from vocalis.sources.tables import read_table
 # ---------------------------------------------------------------- catalog and splits
 
 
-def catalog_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled catalog of the current audio deliveries."""
+def catalog_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled catalog of the current audio deliveries (reads paths only, never content)."""
     return C.build_catalog(read_table(spark, tables, "audio_files"))
 
 
-def splits_job(spark: SparkSession, tables: str) -> DataFrame:
+def splits_of(spark: SparkSession, tables: str) -> DataFrame:
     """Speaker-disjoint train/val/test rows of the catalog."""
-    return S.make_splits(catalog_job(spark, tables))
+    return S.make_splits(catalog_of(spark, tables))
+
+
+def catalog_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Builds the catalog, stores it, and exports it as one CSV (``path,dataset,speaker,emotion``).
+
+    Returns the stored catalog table; the CSV lies in ``catalog.csv`` beside it.
+    """
+    out = work_dir(spark, "catalog")
+    stored = write_table(catalog_of(spark, tables), f"{out}/table")
+    write_csv(stored.select("path", "dataset", "speaker", "emotion"), f"{out}/catalog.csv")
+    return stored
+
+
+def splits_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Makes the splits, stores them, and exports train, val and test as CSV in shuffle order.
+
+    Each split's CSV folder holds part files in ``shuffle_key`` order (read in
+    file-name order they give the whole split sorted); the label dictionary is
+    saved beside them as ``label_dictionary``. Returns the stored split table.
+    """
+    out = work_dir(spark, "splits")
+    splits = splits_of(spark, tables)
+    stored = write_table(splits, f"{out}/table")
+    for name in S.SPLITS:
+        write_sorted_csv(stored.where(F.col("split") == name), f"{out}/{name}.csv", ["shuffle_key", "clip_id"], single_file=False)
+    dictionary = stored.select("emotion", "label").distinct()
+    write_csv(dictionary, f"{out}/label_dictionary")
+    return stored
 
 
 def image_manifest_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Spectrogram file paths and labels for image training."""
-    return S.image_manifest(splits_job(spark, tables))
+    """Spectrogram file paths and labels for image training; one CSV folder per split (``filepath,label``)."""
+    out = work_dir(spark, "image-manifest")
+    stored = write_table(S.image_manifest(splits_of(spark, tables)), f"{out}/table")
+    write_csv(stored.select("split", "filepath", "label"), f"{out}/csv", by="split")
+    return stored
 
 
 def split_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Clips and speakers per dataset, split and emotion."""
-    return S.split_summary(splits_job(spark, tables))
+    return S.split_summary(splits_of(spark, tables))
 
 
 def speaker_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
     """Speakers per dataset with counts, split and a too-few-speakers flag."""
-    return S.speaker_inventory(catalog_job(spark, tables))
+    return S.speaker_inventory(catalog_of(spark, tables))
 
 
 # ---------------------------------------------------------------- model scores
@@ -63,11 +95,22 @@ def _runs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "train_runs")
 
 
-def latest_scores_job(spark: SparkSession, tables: str) -> DataFrame:
+def latest_scores_of(spark: SparkSession, tables: str) -> DataFrame:
     """One valid current score per run and clip."""
     return SC.latest_scores(read_table(spark, tables, "model_scores"), _runs(spark, tables))
 
 
+def latest_scores_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Current scores, judged once and stored: valid rows are returned, invalid ones stay in a quarantine table.
+
+    The quarantine table (``run_id, clip_id, score_id, label, logits, n_classes,
+    reason``) lies under ``status=rejected`` beside the returned rows.
+    """
+    judged = SC.kept_scores(read_table(spark, tables, "model_scores"), _runs(spark, tables))
+    good, _ = write_judged(judged.drop("scored_at"), work_dir(spark, "latest-scores"))
+    return good.select("run_id", "clip_id", "score_id", "label", "logits")
+
+
 def score_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current scores that are malformed, with the reason."""
     return SC.score_quarantine(read_table(spark, tables, "model_scores"), _runs(spark, tables))
@@ -75,7 +118,7 @@ def score_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def predict_class_job(spark: SparkSession, tables: str) -> DataFrame:
     """Top-1 prediction of each current score."""
-    return SC.predict_class(latest_scores_job(spark, tables))
+    return SC.predict_class(latest_scores_of(spark, tables))
 
 
 def accuracy_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,7 +143,7 @@ def report_averages_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def cross_entropy_job(spark: SparkSession, tables: str) -> DataFrame:
     """Mean cross-entropy of the current scores per run."""
-    return SC.cross_entropy(latest_scores_job(spark, tables))
+    return SC.cross_entropy(latest_scores_of(spark, tables))
 
 
 def compare_models_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,7 +158,7 @@ def top_confusions_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def per_speaker_accuracy_job(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy per run, dataset and speaker."""
-    return SC.per_speaker_accuracy(predict_class_job(spark, tables), catalog_job(spark, tables))
+    return SC.per_speaker_accuracy(predict_class_job(spark, tables), catalog_of(spark, tables))
 
 
 # ---------------------------------------------------------------- training history
@@ -180,18 +223,18 @@ def duplicate_audio_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def basename_collisions_job(spark: SparkSession, tables: str) -> DataFrame:
     """Catalog clips whose file stems collide."""
-    return CT.basename_collisions(catalog_job(spark, tables))
+    return CT.basename_collisions(catalog_of(spark, tables))
 
 
 def content_leakage_job(spark: SparkSession, tables: str) -> DataFrame:
     """Identical recordings that landed in different splits."""
-    return CT.content_leakage(splits_job(spark, tables), read_table(spark, tables, "audio_files"))
+    return CT.content_leakage(splits_of(spark, tables), read_table(spark, tables, "audio_files"))
 
 
 def missing_artifacts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Clip ids missing from the catalog, the stored frames or the stored images."""
     return CT.missing_artifacts(
-        catalog_job(spark, tables), read_table(spark, tables, "clip_frames"), read_table(spark, tables, "spec_images")
+        catalog_of(spark, tables), read_table(spark, tables, "clip_frames"), read_table(spark, tables, "spec_images")
     )
 
 
@@ -212,11 +255,22 @@ def feature_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     return Q.feature_quarantine(_frames(spark, tables))
 
 
-def load_feature_sequences_job(spark: SparkSession, tables: str) -> DataFrame:
+def sequences_of(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted clips as fixed-length 200 x 60 sequences."""
     return Q.load_feature_sequences(_frames(spark, tables))
 
 
+def load_feature_sequences_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted clips as fixed-length 200 x 60 sequences; rejected clip ids and reasons go to a quarantine table.
+
+    The sequences are stored once and returned from storage; the quarantine
+    table lies in ``quarantine`` beside them.
+    """
+    out = work_dir(spark, "feature-sequences")
+    write_table(Q.feature_quarantine(_frames(spark, tables)), f"{out}/quarantine")
+    return write_table(sequences_of(spark, tables), f"{out}/sequences")
+
+
 def delta_job(spark: SparkSession, tables: str) -> DataFrame:
     """First time derivative of the stored cepstral channels."""
     return Q.delta(_frames(spark, tables))
@@ -229,41 +283,50 @@ def delta2_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def mean_pool_job(spark: SparkSession, tables: str) -> DataFrame:
     """Time-averaged 60-value vector per clip, padding included."""
-    return Q.mean_pool(load_feature_sequences_job(spark, tables))
+    return Q.mean_pool(sequences_of(spark, tables))
 
 
 def max_pool_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sequences halved by the maximum of frame pairs."""
-    return Q.max_pool(load_feature_sequences_job(spark, tables))
+    return Q.max_pool(sequences_of(spark, tables))
 
 
 def attention_pool_job(spark: SparkSession, tables: str) -> DataFrame:
     """Softmax-weighted time pooling with fixed scoring weights."""
-    return Q.attention_pool(load_feature_sequences_job(spark, tables))
+    return Q.attention_pool(sequences_of(spark, tables))
 
 
 def feature_channel_stats_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per-channel mean and spread of the training split's frames."""
-    train = splits_job(spark, tables).where(F.col("split") == "train").select("clip_id")
+    train = splits_of(spark, tables).where(F.col("split") == "train").select("clip_id")
     return Q.channel_stats(_frames(spark, tables), train)
 
 
 # ---------------------------------------------------------------- training examples
 
 
-def acoustic_examples_job(spark: SparkSession, tables: str) -> DataFrame:
+def acoustic_examples_of(spark: SparkSession, tables: str) -> DataFrame:
     """Split rows paired with their fixed-length feature sequences."""
-    return E.acoustic_examples(splits_job(spark, tables), load_feature_sequences_job(spark, tables))
+    return E.acoustic_examples(splits_of(spark, tables), sequences_of(spark, tables))
 
 
 def acoustic_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
     """Split rows dropped for missing features, per split."""
-    return E.dropped_per_split(splits_job(spark, tables), load_feature_sequences_job(spark, tables))
+    return E.dropped_per_split(splits_of(spark, tables), sequences_of(spark, tables))
+
+
+def acoustic_examples_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Split rows paired with their feature sequences, stored; dropped rows per split go to ``dropped``."""
+    out = work_dir(spark, "acoustic-examples")
+    splits = write_table(splits_of(spark, tables), f"{out}/splits")
+    sequences = write_table(sequences_of(spark, tables), f"{out}/sequences")
+    write_table(E.dropped_per_split(splits, sequences), f"{out}/dropped")
+    return write_table(E.acoustic_examples(splits, sequences), f"{out}/examples")
 
 
 def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: int = 32, seed: int = 42) -> DataFrame:
     """Mini-batches of one epoch: train rows reshuffled by a per-epoch hash, val rows by clip id."""
-    examples = acoustic_examples_job(spark, tables).where(F.col("split").isin("train", "val")).select("split", "clip_id")
+    examples = acoustic_examples_of(spark, tables).where(F.col("split").isin("train", "val")).select("split", "clip_id")
     key = F.when(
         F.col("split") == "train", F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(str(epoch)), F.col("clip_id")))
     ).otherwise(F.col("clip_id"))
@@ -284,21 +347,36 @@ def decode_audio_job(spark: SparkSession, tables: str) -> DataFrame:
     return A.decode_audio(_catalog_files(spark, tables))
 
 
+def _headers(spark: SparkSession, tables: str) -> DataFrame:
+    """Format and length of every catalogued file, read from the WAV header alone."""
+    return A.probe_audio(_catalog_files(spark, tables))
+
+
 def corrupt_file_report_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Catalogued files that feature extraction would fail on, with the reason."""
+    """Catalogued files that feature extraction would fail on, with the reason.
+
+    Every catalog clip is judged once from its WAV header and stored: the
+    quarantine table (the returned rows) lies under ``status=rejected``, and the
+    clips that extraction accepts under ``status=accepted``, so the good clips
+    continue without the bad ones.
+    """
     deliveries = read_table(spark, tables, "audio_files")
     catalog = C.build_catalog(deliveries, with_delivery=True)
-    return A.corrupt_file_report(A.decode_audio(A.catalog_files(deliveries, catalog)), catalog)
+    headers = A.probe_audio(A.catalog_files(deliveries, catalog))
+    judged = A.judge_files(headers, catalog)
+    out = work_dir(spark, "corrupt-files")
+    _, bad = write_judged(judged, out)
+    return bad.select("clip_id", "path", "file_id", "reason")
 
 
 def format_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
     """Decodable files per dataset and audio format, with total seconds."""
-    return A.format_inventory(decode_audio_job(spark, tables), catalog_job(spark, tables))
+    return A.format_inventory(_headers(spark, tables), catalog_of(spark, tables))
 
 
 def clip_durations_job(spark: SparkSession, tables: str) -> DataFrame:
     """Duration statistics per dataset and emotion."""
-    return A.clip_durations(decode_audio_job(spark, tables), catalog_job(spark, tables))
+    return A.clip_durations(_headers(spark, tables), catalog_of(spark, tables))
 
 
 def resample_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -351,20 +429,20 @@ def spectrogram_grey_image_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extract_acoustic_job(spark: SparkSession, tables: str) -> DataFrame:
-    """200 x 60 acoustic feature sequences of every catalogued recording, stored as Parquet and read back."""
-    path = work_dir(spark, "acoustic-features")
-    X.extract_acoustic(_catalog_files(spark, tables)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """200 x 60 acoustic feature sequences of every catalogued recording, stored as Parquet and read back.
+
+    Clips that cannot be extracted keep a row with ``error`` set, so the stored
+    table accounts for every catalogued clip.
+    """
+    return write_table(X.extract_acoustic(_catalog_files(spark, tables)), work_dir(spark, "acoustic-features"))
 
 
 def spectrogram_images_job(spark: SparkSession, tables: str) -> DataFrame:
     """224 x 224 RGB spectrogram images of every catalogued recording, stored as Parquet and read back."""
-    path = work_dir(spark, "spectrogram-images")
     rendered = X.spectrogram_images(_catalog_files(spark, tables)).withColumn(
         "created_at", F.current_timestamp().cast("timestamp_ntz")
     )
-    rendered.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(rendered, work_dir(spark, "spectrogram-images"))
 
 
 # ---------------------------------------------------------------- stored images
@@ -374,11 +452,22 @@ def _images(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "spec_images")
 
 
-def load_images_job(spark: SparkSession, tables: str) -> DataFrame:
+def images_of(spark: SparkSession, tables: str) -> DataFrame:
     """Latest valid rendering of each clip as a three-channel image."""
     return I.load_images(_images(spark, tables))
 
 
+def load_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest valid rendering of each clip as a three-channel image; invalid latest renderings are quarantined.
+
+    The latest rendering per clip is judged once and stored; valid ones are
+    returned in three channels, and the quarantine table (with ``reason``) lies
+    under ``status=rejected``.
+    """
+    good, _ = write_judged(I.latest_renderings(_images(spark, tables)), work_dir(spark, "images"))
+    return I.to_three_channels(good)
+
+
 def image_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Clips whose latest rendering is invalid."""
     return I.image_quarantine(_images(spark, tables))
@@ -391,36 +480,40 @@ def gray_to_rgb_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def resize_images_job(spark: SparkSession, tables: str) -> DataFrame:
     """Latest valid images resized to 224 x 224 with antialiasing."""
-    return I.resize_images(load_images_job(spark, tables))
+    return I.resize_images(images_of(spark, tables))
 
 
 def pixel_vectors_job(spark: SparkSession, tables: str) -> DataFrame:
     """12,288-value pixel vectors in [0, 1] for classical models."""
-    return I.pixel_vectors(load_images_job(spark, tables))
+    return I.pixel_vectors(images_of(spark, tables))
 
 
 def normalize_channels_job(spark: SparkSession, tables: str) -> DataFrame:
     """Channel-first normalised network input of 224 x 224 images."""
-    return I.normalize_channels(load_images_job(spark, tables))
+    return I.normalize_channels(images_of(spark, tables))
 
 
 def image_examples_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Split rows paired with their latest valid image."""
-    return E.image_examples(splits_job(spark, tables), load_images_job(spark, tables))
+    """Split rows paired with their latest valid image, stored; dropped rows per split go to ``dropped``."""
+    out = work_dir(spark, "image-examples")
+    splits = write_table(splits_of(spark, tables), f"{out}/splits")
+    images = write_table(images_of(spark, tables), f"{out}/images")
+    write_table(E.dropped_per_split(splits, images), f"{out}/dropped")
+    return write_table(E.image_examples(splits, images), f"{out}/examples")
 
 
 def image_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
     """Split rows dropped for missing images, per split."""
-    return E.dropped_per_split(splits_job(spark, tables), load_images_job(spark, tables))
+    return E.dropped_per_split(splits_of(spark, tables), images_of(spark, tables))
 
 
 def multimodal_examples_job(spark: SparkSession, tables: str) -> DataFrame:
     """Split rows with both a feature sequence and an image."""
-    return E.multimodal_examples(splits_job(spark, tables), load_feature_sequences_job(spark, tables), load_images_job(spark, tables))
+    return E.multimodal_examples(splits_of(spark, tables), sequences_of(spark, tables), images_of(spark, tables))
 
 
 def fuse_embeddings_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stand-in late fusion: mean-pooled features then image row profiles, per clip."""
     acoustic = mean_pool_job(spark, tables).withColumnRenamed("pooled", "embedding")
-    spectral = I.spectral_row_embedding(load_images_job(spark, tables))
+    spectral = I.spectral_row_embedding(images_of(spark, tables))
     return E.fuse_embeddings(acoustic, spectral)

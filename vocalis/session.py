@@ -56,7 +56,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_root(spark)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store outputs")
+        # A single-machine session without the setting: a fresh local folder is shared by construction.
+        import tempfile
+
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="vocalis-local-"))
     base = base.rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
