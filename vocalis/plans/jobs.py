@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vocalis.operators import audio as A
 from vocalis.operators import catalog as C
+from vocalis.operators import classical as CL
 from vocalis.operators import extraction as X
 from vocalis.operators import images as I
 from vocalis.operators import content as CT
@@ -517,3 +518,73 @@ def fuse_embeddings_job(spark: SparkSession, tables: str) -> DataFrame:
     acoustic = mean_pool_job(spark, tables).withColumnRenamed("pooled", "embedding")
     spectral = I.spectral_row_embedding(images_of(spark, tables))
     return E.fuse_embeddings(acoustic, spectral)
+
+
+# ---------------------------------------------------------------- classical models on pixel vectors
+
+
+def _pixel_examples(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Train and val rows with their 64 x 64 pixel vectors, stored once so every fit reads them from storage."""
+    splits = splits_of(spark, tables).where(F.col("split").isin("train", "val"))
+    examples = CL.vector_examples(I.pixel_vectors(images_of(spark, tables)), splits)
+    return write_table(examples, f"{out}/examples")
+
+
+def evaluate_classical_models_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Fits a decision tree, a random forest and a linear SVM on train pixel vectors and compares them on val.
+
+    Stored beside the result: each fitted model (``models/<name>``), the val
+    predictions of every model (``predictions``), and per model the confusion
+    matrix and the per-class report.
+    """
+    from functools import reduce
+
+    out = work_dir(spark, "classical-models")
+    examples = CL.as_ml_input(_pixel_examples(spark, tables, out))
+    train = examples.where(F.col("split") == "train").persist()
+    val = examples.where(F.col("split") == "val")
+    scored = []
+    for name, fit in CL.ESTIMATORS.items():
+        model = fit(train)
+        CL.save_model(model, spark, f"{out}/models/{name}")
+        scored.append(CL.predictions(model, val, name))
+    preds = write_table(reduce(DataFrame.unionByName, scored), f"{out}/predictions")
+    train.unpersist()
+    by_model = preds.withColumnRenamed("model", "run_id").withColumn("correct", F.col("label") == F.col("prediction"))
+    write_table(SC.confusion_matrix(by_model).withColumnRenamed("run_id", "model"), f"{out}/confusion_matrix")
+    report = write_table(SC.classification_report(by_model), f"{out}/classification_report")
+    averages = SC.report_averages(report)
+    acc = by_model.groupBy("run_id").agg(F.avg(F.col("correct").cast("double")).alias("accuracy"))
+    val_rows = val.count()
+    names = spark.createDataFrame([(n,) for n in CL.ESTIMATORS], "run_id string")
+    return (
+        names.join(acc, "run_id", "left")
+        .join(averages, "run_id", "left")
+        .select(
+            F.col("run_id").alias("model"),
+            F.lit(val_rows).cast("long").alias("val_rows"),
+            F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
+            F.coalesce("macro_f1", F.lit(0.0)).alias("f1_macro"),
+        )
+    )
+
+
+def model_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Fits the decision tree, saves it, loads it in a fresh session and scores val again.
+
+    Both scorings are stored; the result pairs them per val clip, and the two
+    predictions agree on every row when saving and loading lose nothing.
+    """
+    out = work_dir(spark, "model-roundtrip")
+    examples = CL.as_ml_input(_pixel_examples(spark, tables, out))
+    model = CL.fit_decision_tree(examples.where(F.col("split") == "train"))
+    before = write_table(CL.predictions(model, examples.where(F.col("split") == "val"), "decision_tree"), f"{out}/before")
+    CL.save_model(model, spark, f"{out}/model")
+
+    fresh = spark.newSession()
+    loaded = CL.load_tree(fresh, f"{out}/model")
+    val_again = CL.as_ml_input(fresh.read.parquet(f"{out}/examples")).where(F.col("split") == "val")
+    CL.predictions(loaded, val_again, "decision_tree").write.mode("overwrite").parquet(f"{out}/after")
+
+    after = spark.read.parquet(f"{out}/after").select("clip_id", F.col("prediction").alias("prediction_after"))
+    return before.select("clip_id", "label", F.col("prediction").alias("prediction_before")).join(after, "clip_id")
