@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vocalis.operators import audio as A
 from vocalis.operators import catalog as C
 from vocalis.operators import classical as CL
+from vocalis.operators import training as TR
 from vocalis.operators import extraction as X
 from vocalis.operators import images as I
 from vocalis.operators import content as CT
@@ -588,3 +589,52 @@ def model_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
 
     after = spark.read.parquet(f"{out}/after").select("clip_id", F.col("prediction").alias("prediction_after"))
     return before.select("clip_id", "label", F.col("prediction").alias("prediction_before")).join(after, "clip_id")
+
+
+# ---------------------------------------------------------------- sequence classifier training
+
+HISTORY = "epoch int, train_loss double, val_accuracy double, saved boolean"
+
+
+def _train_cnn1d(spark: SparkSession, tables: str, out: str, epochs: int, batch: int, lr: float) -> DataFrame:
+    examples = write_table(acoustic_examples_of(spark, tables), f"{out}/examples")
+    labels = splits_of(spark, tables).agg(F.max("label")).first()[0]
+    n_classes = int(labels) + 1 if labels is not None else 1
+    train = examples.where(F.col("split") == "train")
+    val = examples.where(F.col("split") == "val")
+    history, final = TR.fit(train, val, n_classes, f"{out}/checkpoint", epochs=epochs, batch=batch, lr=lr)
+    if not any(h[3] for h in history):
+        TR.save_checkpoint(spark, final, f"{out}/checkpoint")
+    return write_table(spark.createDataFrame(history, HISTORY), f"{out}/history")
+
+
+def fit_cnn1d_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3) -> DataFrame:
+    """Trains the convolutional sequence classifier on train examples, validating on val every epoch.
+
+    Stored beside the returned history: the examples, the history table, the
+    checkpoint of the last saved epoch (the final weights when no epoch was
+    saved), the val predictions of that checkpoint, its per-class report and its
+    confusion matrix.
+    """
+    out = work_dir(spark, "cnn1d")
+    history = _train_cnn1d(spark, tables, out, epochs, batch, lr)
+    preds = write_table(score_checkpoint(spark, out, "val"), f"{out}/val_predictions")
+    by_run = preds.select(F.lit("cnn1d").alias("run_id"), "clip_id", "label", "prediction",
+                          (F.col("label") == F.col("prediction")).alias("correct"))
+    write_table(SC.classification_report(by_run), f"{out}/classification_report")
+    write_table(SC.confusion_matrix(by_run), f"{out}/confusion_matrix")
+    return history
+
+
+def score_checkpoint(spark: SparkSession, out: str, split: str) -> DataFrame:
+    """Scores one split of a training folder's stored examples with its stored checkpoint, in evaluation mode."""
+    state = TR.load_checkpoint(spark, f"{out}/checkpoint")
+    rows = spark.read.parquet(f"{out}/examples").where(F.col("split") == split)
+    return TR.score(rows, state).select(F.lit(split).alias("split"), "clip_id", "label", "prediction", "logits")
+
+
+def score_checkpoint_job(spark: SparkSession, tables: str, split: str = "test") -> DataFrame:
+    """Trains the sequence classifier, reloads its saved best checkpoint from storage and scores ``split``."""
+    out = work_dir(spark, "cnn1d-scoring")
+    _train_cnn1d(spark, tables, out, 30, 32, 1e-3)
+    return score_checkpoint(spark, out, split)
