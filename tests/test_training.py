@@ -5,27 +5,36 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from vocalis.functions import nn
+from vocalis.functions import nn, recurrent
 from vocalis.operators import training as TR
 
 
-def test_parameter_count():
+def test_parameter_counts():
     assert sum(v.size for v in nn.init_cnn1d(8).values()) == 54216
+    assert sum(v.size for v in recurrent.init_bilstm(8).values()) == 181384
 
 
-def test_gradients_match_finite_differences():
+NETWORKS = {
+    "cnn1d": (lambda: nn.init_cnn1d(5, channels=4, seed=1), nn.init_buffers, nn.forward, nn.backward),
+    "bilstm": (lambda: recurrent.init_bilstm(5, channels=4, seed=1), dict, recurrent.forward, recurrent.backward),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NETWORKS))
+def test_gradients_match_finite_differences(name):
+    init, init_buffers, forward, backward = NETWORKS[name]
     rng = np.random.default_rng(2)
-    p = nn.init_cnn1d(5, channels=4, seed=1)
-    buffers = nn.init_buffers()
+    p = init()
+    buffers = init_buffers()
     x = rng.normal(size=(3, 12, 4))
     y = np.array([0, 3, 4])
 
     def loss_of(params):
-        logits, _, _ = nn.forward(params, buffers, x, train=True, rng=np.random.default_rng(5))
+        logits, _, _ = forward(params, buffers, x, train=True, rng=np.random.default_rng(5))
         return nn.softmax_cross_entropy(logits, y)[0]
 
-    logits, _, cache = nn.forward(p, buffers, x, train=True, rng=np.random.default_rng(5))
-    grads = nn.backward(p, cache, nn.softmax_cross_entropy(logits, y)[1])
+    logits, _, cache = forward(p, buffers, x, train=True, rng=np.random.default_rng(5))
+    grads = backward(p, cache, nn.softmax_cross_entropy(logits, y)[1])
     pick = np.random.default_rng(3)
     for name, value in p.items():
         for _ in range(3):
@@ -61,17 +70,18 @@ def sequences(spark):
     return spark.createDataFrame(rows, "split string, clip_id string, label int, features array<array<float>>")
 
 
-def test_sharded_training_learns_and_checkpoints(spark, sequences, scratch):
+@pytest.mark.parametrize("model", ["cnn1d", "bilstm"])
+def test_sharded_training_learns_and_checkpoints(spark, sequences, scratch, model):
     train = sequences.where("split = 'train'")
     val = sequences.where("split = 'val'")
-    path = f"{scratch}/cnn-checkpoint"
-    history, _ = TR.fit(train, val, 3, path, epochs=8, batch=16, shard_rows=32)
+    path = f"{scratch}/{model}-checkpoint"
+    history, _ = TR.fit(train, val, 3, path, epochs=8, batch=16, shard_rows=32, model=model)
     assert [h[0] for h in history] == list(range(1, 9))
     assert history[-1][1] < history[0][1]
     best = max(h[2] for h in history)
     assert best >= 0.9
     saved = [h[2] for h in history if h[3]]
     assert saved == sorted(set(saved))
-    reloaded = TR.score(val, TR.load_checkpoint(spark, path))
+    reloaded = TR.score(val, TR.load_checkpoint(spark, path), model)
     acc = np.mean([r.label == r.prediction for r in reloaded.collect()])
     assert acc == pytest.approx(best)

@@ -190,11 +190,12 @@ def adam_step(p, grads, state, lr=1e-3, beta1=0.9, beta2=0.999, eps=1e-8):
         p[k] -= lr * mhat / (np.sqrt(vhat) + eps)
 
 
-def predict(p, buffers, x, batch: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Top-1 class (first maximum) and logits of ``x`` in evaluation mode."""
+def predict(p, buffers, x, batch: int = 64, forward_fn=None) -> tuple[np.ndarray, np.ndarray]:
+    """Top-1 class (first maximum) and logits of ``x`` in evaluation mode (this network unless ``forward_fn``)."""
+    forward_fn = forward_fn or forward
     outs = []
     for i in range(0, len(x), batch):
-        logits, _, _ = forward(p, buffers, x[i:i + batch], train=False)
+        logits, _, _ = forward_fn(p, buffers, x[i:i + batch], train=False)
         outs.append(logits)
     logits = np.concatenate(outs) if outs else np.zeros((0, p["fc2.b"].shape[0]))
     return np.argmax(logits, axis=1), logits

@@ -1,4 +1,7 @@
-"""Data-parallel training of the sequence classifier, with Spark moving the data and the weights.
+"""Data-parallel training of the sequence classifiers, with Spark moving the data and the weights.
+
+Two architectures share the trainer: ``cnn1d`` (:mod:`vocalis.functions.nn`) and
+``bilstm`` (:mod:`vocalis.functions.recurrent`).
 
 Training rows are hashed into shards of bounded size and cached once,
 partitioned by shard, so no epoch shuffles examples. Every epoch broadcasts the
@@ -25,11 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vocalis.functions import nn
+from vocalis.functions import nn, recurrent
 from vocalis.session import ship_package
 
 SHARD_ROWS = 4096
 
+# name -> (initial parameters, initial buffers, forward pass, backward pass)
+ARCHITECTURES = {
+    "cnn1d": (nn.init_cnn1d, nn.init_buffers, nn.forward, nn.backward),
+    "bilstm": (recurrent.init_bilstm, dict, recurrent.forward, recurrent.backward),
+}
+
 SHARD_RESULT = T.StructType(
     [
         T.StructField("shard", T.IntegerType()),
@@ -70,7 +79,9 @@ def shard(train: DataFrame, seed: int, shard_rows: int = SHARD_ROWS) -> tuple[Da
     return keyed.repartition(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK), shards
 
 
-def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int):
+def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int, model: str):
+    _, _, forward, backward = ARCHITECTURES[model]
+
     def run(batches):
         frames = [b for b in batches if not b.empty]
         if not frames:
@@ -88,9 +99,9 @@ def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int):
             rng = np.random.default_rng([seed, epoch, int(shard_id)])
             loss_sum, n_batches = 0.0, 0
             for i in range(0, len(y), batch):
-                logits, buffers, cache = nn.forward(params, buffers, x[i:i + batch], train=True, rng=rng)
+                logits, buffers, cache = forward(params, buffers, x[i:i + batch], train=True, rng=rng)
                 loss, dlogits = nn.softmax_cross_entropy(logits, y[i:i + batch])
-                nn.adam_step(params, nn.backward(params, cache, dlogits), adam, lr=lr)
+                nn.adam_step(params, backward(params, cache, dlogits), adam, lr=lr)
                 loss_sum += loss
                 n_batches += 1
             out = {**{f"p.{k}": v for k, v in params.items()}, **{f"b.{k}": v for k, v in buffers.items()},
@@ -118,11 +129,12 @@ def _average(results: list, fallback: dict[str, np.ndarray]) -> dict[str, np.nda
     return out
 
 
-def score(examples: DataFrame, state: dict[str, np.ndarray]) -> DataFrame:
+def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d") -> DataFrame:
     """``clip_id, label, prediction, logits`` of ``examples`` in evaluation mode (weights broadcast once)."""
     spark = examples.sparkSession
     ship_package(spark)
     blob = spark.sparkContext.broadcast(nn.pack(state))
+    forward = ARCHITECTURES[model][2]
 
     def run(batches):
         st = nn.unpack(blob.value)
@@ -131,7 +143,7 @@ def score(examples: DataFrame, state: dict[str, np.ndarray]) -> DataFrame:
         for pdf in batches:
             if pdf.empty:
                 continue
-            pred, logits = nn.predict(params, buffers, _stack(pdf["features"]))
+            pred, logits = nn.predict(params, buffers, _stack(pdf["features"]), forward_fn=forward)
             yield pd.DataFrame(
                 {"clip_id": pdf["clip_id"], "label": pdf["label"].astype("int32"), "prediction": pred.astype("int32"),
                  "logits": list(logits)}
@@ -140,9 +152,10 @@ def score(examples: DataFrame, state: dict[str, np.ndarray]) -> DataFrame:
     return examples.select("clip_id", "label", "features").mapInPandas(run, PREDICTION)
 
 
-def initial_state(n_classes: int, seed: int) -> dict[str, np.ndarray]:
-    params = nn.init_cnn1d(n_classes, seed=seed)
-    return {**{f"p.{k}": v for k, v in params.items()}, **{f"b.{k}": v for k, v in nn.init_buffers().items()}}
+def initial_state(n_classes: int, seed: int, model: str = "cnn1d") -> dict[str, np.ndarray]:
+    init_params, init_buffers, _, _ = ARCHITECTURES[model]
+    params = init_params(n_classes, seed=seed)
+    return {**{f"p.{k}": v for k, v in params.items()}, **{f"b.{k}": v for k, v in init_buffers().items()}}
 
 
 def save_checkpoint(spark: SparkSession, state: dict[str, np.ndarray], path: str) -> None:
@@ -157,7 +170,7 @@ def load_checkpoint(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
 
 
 def fit(train: DataFrame, val: DataFrame, n_classes: int, checkpoint: str, epochs: int = 30, batch: int = 32,
-        lr: float = 1e-3, seed: int = 42, shard_rows: int = SHARD_ROWS):
+        lr: float = 1e-3, seed: int = 42, shard_rows: int = SHARD_ROWS, model: str = "cnn1d"):
     """Trains for ``epochs``; returns the ``(epoch, train_loss, val_accuracy, saved)`` rows and the final state.
 
     ``train`` and ``val`` carry ``clip_id, label, features`` (time-major
@@ -168,18 +181,18 @@ def fit(train: DataFrame, val: DataFrame, n_classes: int, checkpoint: str, epoch
     ship_package(spark)
     sharded, _ = shard(train.select("clip_id", "label", "features"), seed, shard_rows)
     val_rows = val.select("clip_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    state = initial_state(n_classes, seed)
+    state = initial_state(n_classes, seed, model)
     best = 0.0
     history = []
     for epoch in range(1, epochs + 1):
         blob = spark.sparkContext.broadcast(nn.pack(state))
         ordered = sharded.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(epoch), F.col("clip_id")))
-        results = ordered.mapInPandas(_epoch_task(blob, epoch, batch, lr, seed), SHARD_RESULT).collect()
+        results = ordered.mapInPandas(_epoch_task(blob, epoch, batch, lr, seed, model), SHARD_RESULT).collect()
         blob.unpersist()
         state = _average(results, state)
         batches = sum(r.batches for r in results)
         loss = sum(r.loss_sum for r in results) / batches if batches else None
-        acc = score(val_rows, state).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        acc = score(val_rows, state, model).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         acc = float(acc) if acc is not None else 0.0
         saved = acc > best
         if saved:

@@ -596,18 +596,30 @@ def model_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
 HISTORY = "epoch int, train_loss double, val_accuracy double, saved boolean"
 
 
-def _train_cnn1d(spark: SparkSession, tables: str, out: str, epochs: int, batch: int, lr: float) -> DataFrame:
+def _train(spark: SparkSession, tables: str, out: str, model: str, epochs: int, batch: int, lr: float) -> DataFrame:
+    """Trains ``model`` on the acoustic examples stored under ``out``; returns the stored history."""
     examples = write_table(acoustic_examples_of(spark, tables), f"{out}/examples")
     labels = splits_of(spark, tables).agg(F.max("label")).first()[0]
     n_classes = int(labels) + 1 if labels is not None else 1
     train = examples.where(F.col("split") == "train")
     val = examples.where(F.col("split") == "val")
-    history, final = TR.fit(train, val, n_classes, f"{out}/checkpoint", epochs=epochs, batch=batch, lr=lr)
+    history, final = TR.fit(train, val, n_classes, f"{out}/checkpoint", epochs=epochs, batch=batch, lr=lr, model=model)
     if not any(h[3] for h in history):
         TR.save_checkpoint(spark, final, f"{out}/checkpoint")
     return write_table(spark.createDataFrame(history, HISTORY), f"{out}/history")
 
 
+def _fit_and_report(spark: SparkSession, tables: str, model: str, epochs: int, batch: int, lr: float) -> DataFrame:
+    out = work_dir(spark, model)
+    history = _train(spark, tables, out, model, epochs, batch, lr)
+    preds = write_table(score_checkpoint(spark, out, "val", model), f"{out}/val_predictions")
+    by_run = preds.select(F.lit(model).alias("run_id"), "clip_id", "label", "prediction",
+                          (F.col("label") == F.col("prediction")).alias("correct"))
+    write_table(SC.classification_report(by_run), f"{out}/classification_report")
+    write_table(SC.confusion_matrix(by_run), f"{out}/confusion_matrix")
+    return history
+
+
 def fit_cnn1d_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3) -> DataFrame:
     """Trains the convolutional sequence classifier on train examples, validating on val every epoch.
 
@@ -616,25 +628,23 @@ def fit_cnn1d_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int
     saved), the val predictions of that checkpoint, its per-class report and its
     confusion matrix.
     """
-    out = work_dir(spark, "cnn1d")
-    history = _train_cnn1d(spark, tables, out, epochs, batch, lr)
-    preds = write_table(score_checkpoint(spark, out, "val"), f"{out}/val_predictions")
-    by_run = preds.select(F.lit("cnn1d").alias("run_id"), "clip_id", "label", "prediction",
-                          (F.col("label") == F.col("prediction")).alias("correct"))
-    write_table(SC.classification_report(by_run), f"{out}/classification_report")
-    write_table(SC.confusion_matrix(by_run), f"{out}/confusion_matrix")
-    return history
+    return _fit_and_report(spark, tables, "cnn1d", epochs, batch, lr)
+
+
+def fit_bilstm_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3) -> DataFrame:
+    """Trains the bidirectional recurrent sequence classifier; stores the same outputs as :func:`fit_cnn1d_job`."""
+    return _fit_and_report(spark, tables, "bilstm", epochs, batch, lr)
 
 
-def score_checkpoint(spark: SparkSession, out: str, split: str) -> DataFrame:
+def score_checkpoint(spark: SparkSession, out: str, split: str, model: str = "cnn1d") -> DataFrame:
     """Scores one split of a training folder's stored examples with its stored checkpoint, in evaluation mode."""
     state = TR.load_checkpoint(spark, f"{out}/checkpoint")
     rows = spark.read.parquet(f"{out}/examples").where(F.col("split") == split)
-    return TR.score(rows, state).select(F.lit(split).alias("split"), "clip_id", "label", "prediction", "logits")
+    return TR.score(rows, state, model).select(F.lit(split).alias("split"), "clip_id", "label", "prediction", "logits")
 
 
 def score_checkpoint_job(spark: SparkSession, tables: str, split: str = "test") -> DataFrame:
-    """Trains the sequence classifier, reloads its saved best checkpoint from storage and scores ``split``."""
+    """Trains the convolutional classifier, reloads its saved best checkpoint from storage and scores ``split``."""
     out = work_dir(spark, "cnn1d-scoring")
-    _train_cnn1d(spark, tables, out, 30, 32, 1e-3)
+    _train(spark, tables, out, "cnn1d", 30, 32, 1e-3)
     return score_checkpoint(spark, out, split)
