@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocalis.functions import signal as sig
+from vocalis.operators.catalog import current_content
 from vocalis.functions import wav
 from vocalis.session import ship_package
 
@@ -86,13 +87,13 @@ def _probe_batch(content: pd.Series) -> pd.DataFrame:
 probe_wav = F.pandas_udf(_probe_batch, HEADER)
 
 
-def catalog_files(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``clip_id, path, file_id, content``: the current delivery of every catalog clip.
+def catalog_files(deliveries: DataFrame) -> DataFrame:
+    """``clip_id, path, file_id, dataset, emotion, content``: the current delivery of every catalog clip.
 
-    ``catalog`` must carry ``file_id`` (see ``build_catalog(with_delivery=True)``);
-    the join on the unique id fetches content only for catalogued files.
+    See :func:`vocalis.operators.catalog.current_content`: only ids and paths are
+    shuffled to pick current deliveries; content stays in its scan partition.
     """
-    return deliveries.select("file_id", "content").join(catalog.select("clip_id", "path", "file_id"), "file_id")
+    return current_content(deliveries, "content").select("clip_id", "path", "file_id", "dataset", "emotion", "content")
 
 
 def decode_audio(files: DataFrame) -> DataFrame:
@@ -102,13 +103,14 @@ def decode_audio(files: DataFrame) -> DataFrame:
 
 
 def probe_audio(files: DataFrame) -> DataFrame:
-    """``clip_id, sample_rate, channels, bits, n_samples, error`` from each file's header.
+    """``sample_rate, channels, bits, n_samples, error`` from each file's header, beside the file's other columns.
 
     Gives the same answers as :func:`decode_audio` without building sample
     arrays, for reports that only need formats and lengths.
     """
     ship_package(files.sparkSession)
-    return files.select("clip_id", probe_wav("content").alias("_d")).select("clip_id", "_d.*")
+    carried = [c for c in files.columns if c != "content"]
+    return files.select(*carried, probe_wav("content").alias("_d")).select(*carried, "_d.*")
 
 
 def resampled_samples(n: F.Column, rate: F.Column, target: int = TARGET_RATE) -> F.Column:
@@ -125,36 +127,32 @@ def corrupt_file_report(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     return bad.join(catalog.select("clip_id", "path", "file_id"), "clip_id").select("clip_id", "path", "file_id", "reason")
 
 
-def judge_files(headers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``clip_id, path, file_id, reason`` for every catalog clip; ``reason`` is null when extraction accepts it."""
+def judge_files(headers: DataFrame) -> DataFrame:
+    """``clip_id, path, file_id, reason`` for every probed catalog clip; ``reason`` is null when extraction accepts it."""
     short = resampled_samples(F.col("n_samples"), F.col("sample_rate")) < MIN_SAMPLES
     reason = F.when(F.col("error").isNotNull(), F.col("error")).when(short, F.lit("too_short"))
-    return headers.select("clip_id", reason.alias("reason")).join(catalog.select("clip_id", "path", "file_id"), "clip_id").select(
-        "clip_id", "path", "file_id", "reason"
-    )
+    return headers.select("clip_id", "path", "file_id", reason.alias("reason"))
 
 
 def decoded_ok(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull())
 
 
-def format_inventory(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Clips and seconds per dataset, sample rate, channel count and bit depth."""
-    meta = decoded_ok(decoded).select("clip_id", "sample_rate", "channels", "bits", "n_samples")
+def format_inventory(headers: DataFrame) -> DataFrame:
+    """Clips and seconds per dataset, sample rate, channel count and bit depth (from probed headers)."""
     return (
-        meta.join(catalog.select("clip_id", "dataset"), "clip_id")
+        decoded_ok(headers)
         .groupBy("dataset", "sample_rate", "channels", "bits")
         .agg(F.count(F.lit(1)).alias("clips"), F.sum(F.col("n_samples") / F.col("sample_rate")).alias("seconds"))
     )
 
 
-def clip_durations(decoded: DataFrame, catalog: DataFrame, frames: int = 200, hop: int = 512) -> DataFrame:
-    """Duration statistics per dataset and emotion (null emotion is its own group)."""
-    meta = decoded_ok(decoded).select("clip_id", "sample_rate", "n_samples")
+def clip_durations(headers: DataFrame, frames: int = 200, hop: int = 512) -> DataFrame:
+    """Duration statistics per dataset and emotion from probed headers (null emotion is its own group)."""
     seconds = F.col("n_samples") / F.col("sample_rate")
     n_frames = F.floor(resampled_samples(F.col("n_samples"), F.col("sample_rate")) / hop) + 1
     return (
-        meta.join(catalog.select("clip_id", "dataset", "emotion"), "clip_id")
+        decoded_ok(headers)
         .groupBy("dataset", "emotion")
         .agg(
             F.count(F.lit(1)).alias("clips"),

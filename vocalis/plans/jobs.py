@@ -340,8 +340,7 @@ def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: i
 
 
 def _catalog_files(spark: SparkSession, tables: str) -> DataFrame:
-    deliveries = read_table(spark, tables, "audio_files")
-    return A.catalog_files(deliveries, C.build_catalog(deliveries, with_delivery=True))
+    return A.catalog_files(read_table(spark, tables, "audio_files"))
 
 
 def decode_audio_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -362,10 +361,7 @@ def corrupt_file_report_job(spark: SparkSession, tables: str) -> DataFrame:
     clips that extraction accepts under ``status=accepted``, so the good clips
     continue without the bad ones.
     """
-    deliveries = read_table(spark, tables, "audio_files")
-    catalog = C.build_catalog(deliveries, with_delivery=True)
-    headers = A.probe_audio(A.catalog_files(deliveries, catalog))
-    judged = A.judge_files(headers, catalog)
+    judged = A.judge_files(_headers(spark, tables))
     out = work_dir(spark, "corrupt-files")
     _, bad = write_judged(judged, out)
     return bad.select("clip_id", "path", "file_id", "reason")
@@ -373,12 +369,12 @@ def corrupt_file_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def format_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
     """Decodable files per dataset and audio format, with total seconds."""
-    return A.format_inventory(_headers(spark, tables), catalog_of(spark, tables))
+    return A.format_inventory(_headers(spark, tables))
 
 
 def clip_durations_job(spark: SparkSession, tables: str) -> DataFrame:
     """Duration statistics per dataset and emotion."""
-    return A.clip_durations(_headers(spark, tables), catalog_of(spark, tables))
+    return A.clip_durations(_headers(spark, tables))
 
 
 def resample_job(spark: SparkSession, tables: str) -> DataFrame:
