@@ -89,3 +89,25 @@ def test_degenerate_training_set_gives_a_row_per_model(spark):
         assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.f1_macro <= 1.0
     for r in J.model_roundtrip_job(spark, tables_dir("odd")).collect():
         assert r.prediction_before == r.prediction_after
+
+
+def test_embeddings_equal_the_encoder_applied_locally(spark):
+    from vocalis.operators import embeddings as EM
+
+    t = tables_dir("sf0.1")
+    tensors = {r.clip_id: np.asarray(r.tensor, dtype=np.float32) for r in J.tensors_of(spark, t).collect()}
+    got = {r.clip_id: np.asarray(r.embedding) for r in J.embed_images_job(spark, t).collect()}
+    assert set(got) == set(tensors) and len(got) > 0
+    encoder = EM.RandomFeatureEncoder()
+    for cid, x in tensors.items():
+        want = encoder(x.reshape(1, 3, 224, 224))[0]
+        assert got[cid].shape == (128,)
+        assert np.allclose(got[cid], want, atol=1e-5)
+
+
+@pytest.mark.parametrize("job", [J.fit_image_classifier_job, J.fit_fusion_job])
+def test_heads_on_frozen_embeddings(spark, job):
+    rows = job(spark, tables_dir("sf0.1")).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.val_rows >= 1 and 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.f1_macro <= 1.0

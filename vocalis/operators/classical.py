@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LinearSVCModel,
+    LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -146,6 +147,14 @@ def fit_linear_svm(train: DataFrame, max_iter: int = 3000, c: float = 1.0, tol:
     return OneVsOneModel(classes, dict(zip(pairs, models)))
 
 
+def fit_logistic_head(train: DataFrame, max_iter: int = 100):
+    """Multinomial logistic regression: a new class head on frozen embeddings."""
+    classes = _train_classes(train)
+    if len(classes) < 2:
+        return ConstantModel(classes[0] if classes else None)
+    return LogisticRegression(featuresCol="vector", labelCol="target", maxIter=max_iter, family="multinomial").fit(train)
+
+
 ESTIMATORS = {
     "decision_tree": fit_decision_tree,
     "random_forest": fit_random_forest,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vocalis.operators import audio as A
 from vocalis.operators import catalog as C
 from vocalis.operators import classical as CL
+from vocalis.operators import embeddings as EM
 from vocalis.operators import training as TR
 from vocalis.operators import extraction as X
 from vocalis.operators import images as I
@@ -527,21 +528,21 @@ def _pixel_examples(spark: SparkSession, tables: str, out: str) -> DataFrame:
     return write_table(examples, f"{out}/examples")
 
 
-def evaluate_classical_models_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Fits a decision tree, a random forest and a linear SVM on train pixel vectors and compares them on val.
+def compare_estimators(spark: SparkSession, out: str, examples: DataFrame, estimators: dict) -> DataFrame:
+    """Fits each named estimator on the train rows of ``examples`` and compares them on the val rows.
 
-    Stored beside the result: each fitted model (``models/<name>``), the val
-    predictions of every model (``predictions``), and per model the confusion
-    matrix and the per-class report.
+    ``examples`` carries ``split, clip_id, label, features``. Stored under
+    ``out``: each fitted model (``models/<name>``), the val predictions of every
+    model (``predictions``), and per model the confusion matrix and the per-class
+    report. Returns ``model, val_rows, accuracy, f1_macro``.
     """
     from functools import reduce
 
-    out = work_dir(spark, "classical-models")
-    examples = CL.as_ml_input(_pixel_examples(spark, tables, out))
-    train = examples.where(F.col("split") == "train").persist()
-    val = examples.where(F.col("split") == "val")
+    rows = CL.as_ml_input(examples)
+    train = rows.where(F.col("split") == "train").persist()
+    val = rows.where(F.col("split") == "val")
     scored = []
-    for name, fit in CL.ESTIMATORS.items():
+    for name, fit in estimators.items():
         model = fit(train)
         CL.save_model(model, spark, f"{out}/models/{name}")
         scored.append(CL.predictions(model, val, name))
@@ -553,7 +554,7 @@ def evaluate_classical_models_job(spark: SparkSession, tables: str) -> DataFrame
     averages = SC.report_averages(report)
     acc = by_model.groupBy("run_id").agg(F.avg(F.col("correct").cast("double")).alias("accuracy"))
     val_rows = val.count()
-    names = spark.createDataFrame([(n,) for n in CL.ESTIMATORS], "run_id string")
+    names = spark.createDataFrame([(n,) for n in estimators], "run_id string")
     return (
         names.join(acc, "run_id", "left")
         .join(averages, "run_id", "left")
@@ -566,6 +567,16 @@ def evaluate_classical_models_job(spark: SparkSession, tables: str) -> DataFrame
     )
 
 
+def evaluate_classical_models_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Fits a decision tree, a random forest and a linear SVM on train pixel vectors and compares them on val.
+
+    Stored beside the result: the examples, each fitted model, the val
+    predictions, and per model the confusion matrix and the per-class report.
+    """
+    out = work_dir(spark, "classical-models")
+    return compare_estimators(spark, out, _pixel_examples(spark, tables, out), CL.ESTIMATORS)
+
+
 def model_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
     """Fits the decision tree, saves it, loads it in a fresh session and scores val again.
 
@@ -644,3 +655,45 @@ def score_checkpoint_job(spark: SparkSession, tables: str, split: str = "test")
     out = work_dir(spark, "cnn1d-scoring")
     _train(spark, tables, out, "cnn1d", 30, 32, 1e-3)
     return score_checkpoint(spark, out, split)
+
+
+# ---------------------------------------------------------------- image embeddings and frozen-encoder heads
+
+
+def tensors_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest valid images resized to 224 x 224 and normalised channel-first (``clip_id, tensor``)."""
+    return I.normalize_channels(I.resize_images(images_of(spark, tables)))
+
+
+def embed_images_job(spark: SparkSession, tables: str, make_encoder=None) -> DataFrame:
+    """Embeds every latest valid image with ``make_encoder`` (the seeded stand-in encoder when none is given)."""
+    return EM.embed_images(tensors_of(spark, tables), make_encoder or EM.random_feature_encoder())
+
+
+def fit_image_classifier_job(spark: SparkSession, tables: str, make_encoder=None) -> DataFrame:
+    """A new class head (multinomial logistic regression) on frozen image embeddings, compared on val.
+
+    The embeddings are stored once; the head, its val predictions, report and
+    confusion matrix are stored beside them.
+    """
+    out = work_dir(spark, "image-classifier")
+    splits = splits_of(spark, tables).where(F.col("split").isin("train", "val")).select("split", "clip_id", "label")
+    embedded = write_table(embed_images_job(spark, tables, make_encoder), f"{out}/embeddings")
+    examples = splits.join(embedded, "clip_id").select(
+        "split", "clip_id", "label", F.col("embedding").cast("array<double>").alias("features")
+    )
+    return compare_estimators(spark, out, write_table(examples, f"{out}/examples"), {"image_head": CL.fit_logistic_head})
+
+
+def fit_fusion_job(spark: SparkSession, tables: str, make_encoder=None) -> DataFrame:
+    """Late fusion: time-mean acoustic features then image embeddings per clip, with a trained class head.
+
+    Both branches are frozen (the acoustic branch is the mean of the stored
+    sequences, the spectral branch the image encoder); only the head is fitted.
+    """
+    out = work_dir(spark, "fusion")
+    splits = splits_of(spark, tables).where(F.col("split").isin("train", "val"))
+    acoustic = Q.mean_pool(sequences_of(spark, tables)).withColumnRenamed("pooled", "embedding")
+    spectral = write_table(embed_images_job(spark, tables, make_encoder), f"{out}/embeddings")
+    examples = write_table(EM.fused_examples(splits, acoustic, spectral), f"{out}/examples")
+    return compare_estimators(spark, out, examples, {"fusion_head": CL.fit_logistic_head})
