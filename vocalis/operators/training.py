@@ -7,10 +7,12 @@ Training rows are hashed into shards of bounded size and cached once,
 partitioned by shard, so no epoch shuffles examples. Every epoch broadcasts the
 current weights and optimiser state; each task runs mini-batch Adam over its
 shard's rows (in a per-epoch shuffled order, the short last batch kept) and
-returns one row of new weights, its row and batch counts and the sum of its
-batch losses. The driver averages those rows weighted by row count (parameter
-averaging: McDonald, Hall and Mann, 2010); only weights and metrics reach it,
-never examples. With one shard this is exactly serial mini-batch training.
+emits its new state multiplied by its row count, cut into fixed-size chunks,
+with its row and batch counts and the sum of its batch losses. A ``groupBy``
+on the chunk index sums the shards (parameter averaging: McDonald, Hall and
+Mann, 2010), so the driver receives one averaged state whatever the number of
+shards, and never an example. With one shard this is exactly serial mini-batch
+training.
 
 Validation scores the val rows with the broadcast weights in the same way, and
 accuracy is a Spark aggregate. An epoch whose accuracy strictly beats every
@@ -39,13 +41,17 @@ ARCHITECTURES = {
     "bilstm": (recurrent.init_bilstm, dict, recurrent.forward, recurrent.backward),
 }
 
+# State values per chunk row when shards are summed.
+CHUNK = 8192
+
 SHARD_RESULT = T.StructType(
     [
-        T.StructField("shard", T.IntegerType()),
+        T.StructField("chunk", T.IntegerType()),
         T.StructField("rows", T.LongType()),
         T.StructField("batches", T.LongType()),
         T.StructField("loss_sum", T.DoubleType()),
-        T.StructField("state", T.BinaryType()),
+        T.StructField("step", T.DoubleType()),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
     ]
 )
 
@@ -106,26 +112,48 @@ def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int, model: str):
                 n_batches += 1
             out = {**{f"p.{k}": v for k, v in params.items()}, **{f"b.{k}": v for k, v in buffers.items()},
                    **{f"a.{k}": v for k, v in adam.items()}}
+            step = float(out.pop("a.step", np.zeros(1))[0])
+            flat = flatten(out) * len(y)
+            chunks = range(0, len(flat), CHUNK)
             yield pd.DataFrame(
-                {"shard": [int(shard_id)], "rows": [len(y)], "batches": [n_batches], "loss_sum": [loss_sum],
-                 "state": [nn.pack(out)]}
+                {"chunk": [i // CHUNK for i in chunks], "rows": [len(y)] * len(chunks), "batches": [n_batches] * len(chunks),
+                 "loss_sum": [loss_sum] * len(chunks), "step": [step] * len(chunks), "values": [flat[i:i + CHUNK] for i in chunks]}
             )
 
     return run
 
 
-def _average(results: list, fallback: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Row-weighted mean of the shards' states; the Adam step count is the largest."""
-    if not results:
-        return fallback
-    total = sum(r.rows for r in results)
-    states = [(r.rows / total, nn.unpack(r.state)) for r in results]
-    out = {}
-    for k in states[0][1]:
-        if k == "a.step":
-            out[k] = np.max([s[k] for _, s in states], axis=0)
-        else:
-            out[k] = sum(w * s[k] for w, s in states)
+def flatten(state: dict[str, np.ndarray]) -> np.ndarray:
+    """All arrays of ``state`` in key order, as one float vector."""
+    return np.concatenate([np.asarray(state[k], dtype=np.float64).reshape(-1) for k in sorted(state)])
+
+
+def unflatten(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    out, pos = {}, 0
+    for k in sorted(like):
+        n = like[k].size
+        out[k] = flat[pos:pos + n].reshape(like[k].shape)
+        pos += n
+    return out
+
+
+def _sum_chunks(shards: DataFrame) -> DataFrame:
+    """Element-wise sums of the shards' weighted chunks, one row per chunk (a bounded group: one chunk per shard)."""
+    zero = F.array_repeat(F.lit(0.0), F.lit(CHUNK))
+    total = F.aggregate(F.collect_list("values"), zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + F.coalesce(b, F.lit(0.0))))
+    return shards.groupBy("chunk").agg(
+        F.sum("rows").alias("rows"), F.sum("batches").alias("batches"), F.sum("loss_sum").alias("loss_sum"),
+        F.max("step").alias("step"), total.alias("values"),
+    )
+
+
+def _average(chunks: list, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The row-weighted mean state from the summed chunks; the Adam step count is the largest."""
+    ordered = sorted(chunks, key=lambda r: r.chunk)
+    size = sum(v.size for v in like.values())
+    flat = np.concatenate([np.asarray(r["values"], dtype=np.float64) for r in ordered])[:size] / ordered[0].rows
+    out = unflatten(flat, like)
+    out["a.step"] = np.array([ordered[0].step])
     return out
 
 
@@ -152,6 +180,16 @@ def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d
     return examples.select("clip_id", "label", "features").mapInPandas(run, PREDICTION)
 
 
+def _state_layout(state: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Shapes of everything a shard returns: parameters, buffers and both Adam moments (not the step)."""
+    like = dict(state)
+    for k, v in state.items():
+        if k.startswith("p."):
+            like[f"a.m.{k[2:]}"] = v
+            like[f"a.v.{k[2:]}"] = v
+    return like
+
+
 def initial_state(n_classes: int, seed: int, model: str = "cnn1d") -> dict[str, np.ndarray]:
     init_params, init_buffers, _, _ = ARCHITECTURES[model]
     params = init_params(n_classes, seed=seed)
@@ -182,16 +220,18 @@ def fit(train: DataFrame, val: DataFrame, n_classes: int, checkpoint: str, epoch
     sharded, _ = shard(train.select("clip_id", "label", "features"), seed, shard_rows)
     val_rows = val.select("clip_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     state = initial_state(n_classes, seed, model)
+    like = _state_layout(state)
     best = 0.0
     history = []
     for epoch in range(1, epochs + 1):
         blob = spark.sparkContext.broadcast(nn.pack(state))
         ordered = sharded.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(epoch), F.col("clip_id")))
-        results = ordered.mapInPandas(_epoch_task(blob, epoch, batch, lr, seed, model), SHARD_RESULT).collect()
+        chunks = _sum_chunks(ordered.mapInPandas(_epoch_task(blob, epoch, batch, lr, seed, model), SHARD_RESULT)).collect()
         blob.unpersist()
-        state = _average(results, state)
-        batches = sum(r.batches for r in results)
-        loss = sum(r.loss_sum for r in results) / batches if batches else None
+        batches = chunks[0].batches if chunks else 0
+        loss = chunks[0].loss_sum / batches if batches else None
+        if chunks:
+            state = _average(chunks, like)
         acc = score(val_rows, state, model).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         acc = float(acc) if acc is not None else 0.0
         saved = acc > best
