@@ -28,6 +28,10 @@ CASES = [
     (J.feature_channel_stats_job, R.FEATURE_CHANNEL_STATS_SQL),
     (J.acoustic_dropped_job, R.ACOUSTIC_DROPPED_SQL),
     (J.assign_batches_job, R.ASSIGN_BATCHES_SQL),
+    (J.load_feature_sequences_job, R.LOAD_FEATURE_SEQUENCES_SQL),
+    (J.mean_pool_job, R.MEAN_POOL_SQL),
+    (J.delta_job, R.DELTA_SQL),
+    (J.delta2_job, R.DELTA2_SQL),
 ]
 
 

@@ -312,3 +312,51 @@ ranked AS (
          row_number() OVER (PARTITION BY split ORDER BY CASE WHEN split = 'train' THEN md5('42:1:' || clip_id) ELSE clip_id END, clip_id) - 1 AS position
   FROM ex)
 SELECT split, clip_id, (position // 32)::INT AS batch, position::BIGINT AS position FROM ranked"""
+
+_ACCEPTED_CLIPS = """
+accepted AS (
+  SELECT clip_id, frames::INT AS n_frames FROM profile
+  WHERE min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AND nonneg
+),
+head AS (
+  SELECT a.clip_id, a.n_frames, list(d."values" ORDER BY d.frame) AS kept
+  FROM accepted a JOIN dist d USING (clip_id) WHERE d.frame < 200 GROUP BY a.clip_id, a.n_frames
+)"""
+
+LOAD_FEATURE_SEQUENCES_SQL = "WITH " + _PROFILE_CTE + "," + _ACCEPTED_CLIPS + """
+SELECT clip_id, n_frames,
+       list_concat(kept, list_transform(range(200 - len(kept)), lambda i: list_transform(range(60), lambda j: 0.0::FLOAT))) AS features
+FROM head"""
+
+MEAN_POOL_SQL = "WITH " + _PROFILE_CTE + "," + _ACCEPTED_CLIPS + """,
+cells AS (
+  SELECT h.clip_id, u.channel, sum(u.v::DOUBLE) AS total
+  FROM head h, LATERAL (SELECT unnest(generate_series(0, 59)) AS channel, unnest(f) AS v FROM (SELECT unnest(h.kept) AS f)) u
+  GROUP BY h.clip_id, u.channel
+)
+SELECT clip_id, list(total / 200 ORDER BY channel) AS pooled FROM cells GROUP BY clip_id"""
+
+
+def _derivative_sql(weight: str, out: str) -> str:
+    """Savitzky-Golay derivative over k = -4..4 with the given weight expression of k; edges copy the nearest inner frame."""
+    return "WITH " + _PROFILE_CTE + """,
+clips AS (
+  SELECT clip_id, frames AS n FROM profile
+  WHERE min_width = 60 AND max_width = 60 AND gaps = 0 AND NOT conflicting AND nonneg AND frames >= 9
+),
+x AS (SELECT d.clip_id, d.frame, c.n, d."values"[1:13] AS x FROM dist d JOIN clips c USING (clip_id)),
+terms AS (
+  SELECT a.clip_id, a.frame AS t, k.k, j.j, (""" + weight + """) * b.x[j.j + 1]::DOUBLE AS term
+  FROM x a CROSS JOIN range(-4, 5) k(k) CROSS JOIN range(13) j(j)
+  JOIN x b ON b.clip_id = a.clip_id AND b.frame = a.frame + k.k
+  WHERE a.frame BETWEEN 4 AND a.n - 5
+),
+inner_frames AS (
+  SELECT clip_id, t, list(s ORDER BY j) AS d FROM (SELECT clip_id, t, j, sum(term) AS s FROM terms GROUP BY ALL) GROUP BY clip_id, t
+)
+SELECT x.clip_id, x.frame::INT AS frame, i.d AS """ + out + """
+FROM x JOIN inner_frames i ON i.clip_id = x.clip_id AND i.t = greatest(4, least(x.frame, x.n - 5))"""
+
+
+DELTA_SQL = _derivative_sql("k.k / 60.0", "delta")
+DELTA2_SQL = _derivative_sql("(3 * k.k * k.k - 20) / 462.0", "delta2")
