@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables_dir
+from conftest import assert_same, tables_dir
 from vocalis.functions import imaging as im
 from vocalis.plans import jobs as J
+from vocalis.plans import reference_sql as R
 
 SCALES = ["sf0.01", "odd"]
 
@@ -118,3 +119,20 @@ def test_fuse_embeddings_acoustic_first(spark, scale):
         rows = images[cid].reshape(images[cid].shape[0], -1).mean(axis=1) / 255
         assert r.dims == 60 + len(rows)
         assert np.allclose(r.fused, pooled[cid] + list(rows))
+
+
+SQL_CASES = [
+    (J.load_images_job, R.LOAD_IMAGES_SQL),
+    (J.gray_to_rgb_job, R.GRAY_TO_RGB_SQL),
+    (J.normalize_channels_job, R.NORMALIZE_CHANNELS_SQL),
+    (J.image_examples_job, R.IMAGE_EXAMPLES_SQL),
+    (J.acoustic_examples_job, R.ACOUSTIC_EXAMPLES_SQL),
+    (J.multimodal_examples_job, R.MULTIMODAL_EXAMPLES_SQL),
+    (J.fuse_embeddings_job, R.FUSE_EMBEDDINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job, sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql(spark, scale, job, sql):
+    assert_same(job(spark, tables_dir(scale)), sql, tables_dir(scale), digits=5)

@@ -360,3 +360,67 @@ FROM x JOIN inner_frames i ON i.clip_id = x.clip_id AND i.t = greatest(4, least(
 
 DELTA_SQL = _derivative_sql("k.k / 60.0", "delta")
 DELTA2_SQL = _derivative_sql("(3 * k.k * k.k - 20) / 462.0", "delta2")
+
+# ---------------------------------------------------------------- stored images and examples
+
+_IMAGES_CTE = r"""
+latest_image AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY clip_id ORDER BY created_at DESC) AS rn FROM spec_images)
+  WHERE rn = 1
+),
+valid_images AS (
+  SELECT clip_id, height, width, created_at,
+         CASE WHEN channels = 1 THEN unhex(regexp_replace(hex(pixels), '(..)', '\1\1\1', 'g')) ELSE pixels END AS pixels
+  FROM latest_image WHERE channels IN (1, 3) AND octet_length(pixels) = height * width * channels
+),
+image_bytes AS (
+  SELECT clip_id, height, width, list_transform(regexp_extract_all(hex(pixels), '..'), lambda s: ('0x' || s)::INT) AS b
+  FROM valid_images
+)"""
+
+LOAD_IMAGES_SQL = "WITH " + _IMAGES_CTE + """
+SELECT clip_id, height, width, pixels, created_at FROM valid_images"""
+
+GRAY_TO_RGB_SQL = r"""
+SELECT clip_id, created_at, height, width, unhex(regexp_replace(hex(pixels), '(..)', '\1\1\1', 'g')) AS pixels
+FROM spec_images WHERE channels = 1 AND octet_length(pixels) = height * width"""
+
+NORMALIZE_CHANNELS_SQL = "WITH " + _IMAGES_CTE + """
+SELECT clip_id,
+       list_transform(range(3 * 224 * 224), lambda i:
+         ((b[(i % 50176) * 3 + i // 50176 + 1] / 255.0 - [0.485, 0.456, 0.406][i // 50176 + 1])
+          / [0.229, 0.224, 0.225][i // 50176 + 1])::FLOAT) AS tensor
+FROM image_bytes WHERE height = 224 AND width = 224"""
+
+IMAGE_EXAMPLES_SQL = "WITH " + _SPLITS_CTE + "," + _IMAGES_CTE + """
+SELECT s.split, s.clip_id, s.label, i.height, i.width, i.pixels FROM splits s JOIN valid_images i USING (clip_id)"""
+
+ACOUSTIC_EXAMPLES_SQL = "WITH " + _SPLITS_CTE + "," + _PROFILE_CTE + "," + _ACCEPTED_CLIPS + """,
+sequences AS (
+  SELECT clip_id, n_frames,
+         list_concat(kept, list_transform(range(200 - len(kept)), lambda i: list_transform(range(60), lambda j: 0.0::FLOAT))) AS features
+  FROM head
+)
+SELECT s.split, s.clip_id, s.label, q.n_frames, q.features FROM splits s JOIN sequences q USING (clip_id)"""
+
+MULTIMODAL_EXAMPLES_SQL = "WITH " + _SPLITS_CTE + "," + _PROFILE_CTE + "," + _ACCEPTED_CLIPS + "," + _IMAGES_CTE + """,
+sequences AS (
+  SELECT clip_id,
+         list_concat(kept, list_transform(range(200 - len(kept)), lambda i: list_transform(range(60), lambda j: 0.0::FLOAT))) AS features
+  FROM head
+)
+SELECT s.split, s.clip_id, s.label, q.features, i.height, i.width, i.pixels
+FROM splits s JOIN sequences q USING (clip_id) JOIN valid_images i USING (clip_id)"""
+
+FUSE_EMBEDDINGS_SQL = "WITH " + _PROFILE_CTE + "," + _ACCEPTED_CLIPS + "," + _IMAGES_CTE + """,
+cells AS (
+  SELECT h.clip_id, u.channel, sum(u.v::DOUBLE) AS total
+  FROM head h, LATERAL (SELECT unnest(generate_series(0, 59)) AS channel, unnest(f) AS v FROM (SELECT unnest(h.kept) AS f)) u
+  GROUP BY h.clip_id, u.channel
+),
+pooled AS (SELECT clip_id, list(total / 200 ORDER BY channel) AS a FROM cells GROUP BY clip_id),
+rows AS (
+  SELECT clip_id, list_transform(range(height), lambda r: list_avg(b[r * width * 3 + 1 : (r + 1) * width * 3]) / 255.0) AS s
+  FROM image_bytes
+)
+SELECT clip_id, (len(a) + len(s))::INT AS dims, list_concat(a, s) AS fused FROM pooled JOIN rows USING (clip_id)"""
