@@ -10,9 +10,11 @@ import struct
 import numpy as np
 import pytest
 
+from conftest import assert_same, tables_dir
 from vocalis.functions import signal as sig
 from vocalis.functions import wav
 from vocalis.plans import jobs as J
+from vocalis.plans import reference_sql as R
 from vocalis.sources.tables import AUDIO_FILES
 
 SR = 16000
@@ -268,3 +270,16 @@ def test_spectrogram_images_job(spark, corpus):
     px = np.frombuffer(ok.pixels, dtype=np.uint8).reshape(224, 224, 3)
     assert np.all(px[:, :, 0] == px[:, :, 1]) and np.all(px[:, :, 1] == px[:, :, 2])
     assert rows["KEYWORD/OAF/OAF_dog_sad"].error == "not_wav"
+
+
+HEADER_CASES = [
+    (J.corrupt_file_report_job, R.CORRUPT_FILE_REPORT_SQL),
+    (J.format_inventory_job, R.FORMAT_INVENTORY_SQL),
+    (J.clip_durations_job, R.CLIP_DURATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", HEADER_CASES, ids=[c[0].__name__ for c in HEADER_CASES])
+def test_header_reports_match_sql(spark, scale, job, sql):
+    assert_same(job(spark, tables_dir(scale)), sql, tables_dir(scale))

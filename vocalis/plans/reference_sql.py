@@ -424,3 +424,80 @@ rows AS (
   FROM image_bytes
 )
 SELECT clip_id, (len(a) + len(s))::INT AS dims, list_concat(a, s) AS fused FROM pooled JOIN rows USING (clip_id)"""
+
+# ---------------------------------------------------------------- WAV headers of the current catalogued files
+
+
+def _le(offset: str, nbytes: int) -> str:
+    """Little-endian unsigned integer of ``nbytes`` bytes at byte ``offset`` of the hex string ``h``."""
+    parts = " || ".join(f"substr(h, ({offset}) * 2 + {2 * i + 1}, 2)" for i in reversed(range(nbytes)))
+    return f"('0x' || {parts})::BIGINT"
+
+
+_HEADERS_CTE = _CATALOG_CTE + """,
+files AS (
+  SELECT c.clip_id, c.path, c.file_id, c.dataset, c.emotion, hex(a.content) AS h, octet_length(a.content) AS n
+  FROM catalog c JOIN audio_files a USING (file_id)
+),
+chunks AS (
+  SELECT clip_id, 12::BIGINT AS pos, substr(h, 25, 8) AS cid, """ + _le("16", 4) + """ AS size
+  FROM files WHERE n >= 20 AND substr(h, 1, 8) = '52494646' AND substr(h, 17, 8) = '57415645'
+  UNION ALL
+  SELECT c.clip_id, c.pos + 8 + c.size + c.size % 2, substr(f.h, (c.pos + 8 + c.size + c.size % 2) * 2 + 1, 8),
+         """ + _le("c.pos + 16 + c.size + c.size % 2", 4).replace("h,", "f.h,") + """
+  FROM chunks c JOIN files f USING (clip_id)
+  WHERE c.pos + 8 + c.size + c.size % 2 + 8 <= f.n
+),
+first_data AS (SELECT clip_id, min(pos) AS dpos FROM chunks WHERE cid = '64617461' GROUP BY clip_id),
+fmt AS (
+  SELECT c.clip_id, arg_max(c.pos, c.pos) AS fpos, arg_max(c.size, c.pos) AS fsize
+  FROM chunks c LEFT JOIN first_data d USING (clip_id)
+  WHERE c.cid = '666D7420' AND (d.dpos IS NULL OR c.pos < d.dpos) GROUP BY c.clip_id
+),
+header AS (
+  SELECT f.clip_id, f.path, f.file_id, f.dataset, f.emotion, f.n, m.fsize, d.dpos,
+         CASE WHEN m.fpos IS NULL THEN NULL ELSE """ + _le("m.fpos + 8", 2) + """ END AS code,
+         CASE WHEN m.fpos IS NULL THEN NULL ELSE """ + _le("m.fpos + 10", 2) + """ END AS ch,
+         CASE WHEN m.fpos IS NULL THEN NULL ELSE """ + _le("m.fpos + 12", 4) + """ END AS rate,
+         CASE WHEN m.fpos IS NULL THEN NULL ELSE """ + _le("m.fpos + 22", 2) + """ END AS bits,
+         CASE WHEN d.dpos IS NULL THEN NULL ELSE """ + _le("d.dpos + 4", 4) + """ END AS dsize,
+         f.n >= 12 AND substr(f.h, 1, 8) = '52494646' AND substr(f.h, 17, 8) = '57415645' AS riff
+  FROM files f LEFT JOIN fmt m USING (clip_id) LEFT JOIN first_data d USING (clip_id)
+),
+judged AS (
+  SELECT *,
+    (code = 1 AND bits IN (8, 16, 24, 32)) OR (code = 3 AND bits = 32) AS supported,
+    CASE
+      WHEN n = 0 THEN 'empty'
+      WHEN NOT riff THEN 'not_wav'
+      WHEN code IS NULL THEN 'not_wav'
+      WHEN fsize < 16 THEN 'truncated'
+      WHEN NOT ((code = 1 AND bits IN (8, 16, 24, 32)) OR (code = 3 AND bits = 32)) OR ch < 1 OR rate < 1 THEN 'unsupported_format'
+      WHEN dpos IS NULL OR dpos + 8 + dsize > n THEN 'truncated'
+    END AS error
+  FROM header
+),
+decoded AS (
+  SELECT clip_id, path, file_id, dataset, emotion, error,
+         CASE WHEN error IS NULL THEN rate::INT END AS sample_rate,
+         CASE WHEN error IS NULL THEN ch::INT END AS channels,
+         CASE WHEN error IS NULL THEN bits::INT END AS bits,
+         CASE WHEN error IS NULL THEN (dsize // ((bits // 8) * ch))::BIGINT END AS n_samples
+  FROM judged
+)"""
+
+CORRUPT_FILE_REPORT_SQL = "WITH RECURSIVE " + _HEADERS_CTE + """
+SELECT clip_id, path, file_id,
+       coalesce(error, CASE WHEN ceil(n_samples * 16000 / sample_rate) < 4096 THEN 'too_short' END) AS reason
+FROM decoded
+WHERE error IS NOT NULL OR ceil(n_samples * 16000 / sample_rate) < 4096"""
+
+FORMAT_INVENTORY_SQL = "WITH RECURSIVE " + _HEADERS_CTE + """
+SELECT dataset, sample_rate, channels, bits, count(*) AS clips, sum(n_samples / sample_rate) AS seconds
+FROM decoded WHERE error IS NULL GROUP BY ALL"""
+
+CLIP_DURATIONS_SQL = "WITH RECURSIVE " + _HEADERS_CTE + """
+SELECT dataset, emotion, count(*) AS clips, min(n_samples / sample_rate) AS min_seconds,
+       max(n_samples / sample_rate) AS max_seconds, avg(n_samples / sample_rate) AS mean_seconds,
+       count(*) FILTER (WHERE 1 + floor(ceil(n_samples * 16000 / sample_rate) / 512) > 200) AS frames_over_200
+FROM decoded WHERE error IS NULL GROUP BY ALL"""
