@@ -1,7 +1,7 @@
 """Stored spectrogram images: latest valid rendering, channel copies, resizing and model inputs.
 
-The latest rendering per clip is picked with a decomposable ``max(struct)``
-aggregate, so each map task forwards at most one rendering per clip. Pixel work
+The latest rendering per clip is picked from clip ids, times and row positions
+alone, so pixels are not shuffled to pick it. Pixel work
 runs in Arrow UDFs over packed byte buffers, a few dozen images per batch.
 """
 
@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocalis.functions import imaging as im
+from vocalis.operators.latest import pick_latest
 from vocalis.session import ship_package
 
 _LATEST = ["created_at", "height", "width", "channels", "pixels"]
 
 
 def latest_renderings(images: DataFrame) -> DataFrame:
-    """The rendering with the latest ``created_at`` per clip, with ``reason`` null when it is valid."""
-    latest = images.groupBy("clip_id").agg(F.max(F.struct(*_LATEST)).alias("_r")).select(
-        "clip_id", *[F.col(f"_r.{c}").alias(c) for c in _LATEST]
-    )
+    """The rendering with the latest ``created_at`` per clip, with ``reason`` null when it is valid.
+
+    The pick moves only clip ids, times and row positions; pixels stay in their
+    scan partition (see :func:`vocalis.operators.latest.pick_latest`).
+    """
+    latest = pick_latest(images.select("clip_id", *_LATEST), ["clip_id"], ["created_at"])
     reason = (
         F.when(~F.col("channels").isin(1, 3), F.lit("bad_channels"))
         .when((F.col("height") <= 0) | (F.col("width") <= 0), F.lit("bad_shape"))
