@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Wide rows (waveforms, feature sequences, images) are hundreds of KB each, so
-# Arrow batches handed to Python workers are kept to a few dozen rows.
+# Arrow batches handed to Python workers are kept to a few dozen rows, and the
+# vectorised Parquet reader decodes a few hundred rows at a time instead of 4096
+# (4096 audio rows would hold about 1 GB of content per task).
 ARROW_BATCH_ROWS = 64
+PARQUET_BATCH_ROWS = 256
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vocalis") -> SparkSession:
@@ -24,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(PARQUET_BATCH_ROWS))
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
