@@ -33,6 +33,7 @@ def test_split_reports_match_sql(spark, scale):
     assert_same(J.image_manifest_job(spark, t), R.IMAGE_MANIFEST_SQL, t)
     assert_same(J.split_summary_job(spark, t), R.SPLIT_SUMMARY_SQL, t)
     assert_same(J.speaker_inventory_job(spark, t), R.SPEAKER_INVENTORY_SQL, t)
+    assert_same(J.emotion_coverage_job(spark, t), R.EMOTION_COVERAGE_SQL, t)
 
 
 def _listing(spark, paths):
@@ -97,3 +98,20 @@ def test_splits_ignore_partitioning(spark):
     a = J.splits_job(spark, t)
     b = S.make_splits(J.catalog_job(spark, t).repartition(7))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_emotion_coverage_shows_missing_emotions_as_zero(spark):
+    rows = [
+        ("a", "p/a", "D", "s1", "angry", 0, "train", "k1", False),
+        ("b", "p/b", "D", "s2", "sad", 1, "val", "k2", False),
+        ("c", "p/c", "D", "s2", "sad", 1, "val", "k3", False),
+    ]
+    splits = spark.createDataFrame(
+        rows, "clip_id string, path string, dataset string, speaker string, emotion string, label int, split string, "
+        "shuffle_key string, leaky boolean"
+    )
+    got = {(r.split, r.emotion): r.clips for r in S.emotion_coverage(splits).collect()}
+    assert got == {
+        ("train", "angry"): 1, ("train", "sad"): 0, ("val", "angry"): 0, ("val", "sad"): 2,
+        ("test", "angry"): 0, ("test", "sad"): 0,
+    }

@@ -140,3 +140,20 @@ def speaker_inventory(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
         "dataset_speakers",
         (F.col("dataset_speakers") < 4).alias("too_few"),
     )
+
+
+def emotion_coverage(splits: DataFrame) -> DataFrame:
+    """``dataset, split, emotion, clips``: every emotion of a dataset in each of its three splits, zeros included.
+
+    A split with zero clips of an emotion cannot teach or test it; with speakers
+    grouped by folders per emotion this happens to whole emotions. The grid is
+    the dataset's emotions times the three split names (a fixed array, exploded),
+    so it is bounded by the emotion vocabulary.
+    """
+    counts = splits.groupBy("dataset", "split", "emotion").agg(F.count(F.lit(1)).alias("clips"))
+    grid = splits.select("dataset", "emotion").distinct().select(
+        "dataset", "emotion", F.explode(F.array(*[F.lit(x) for x in SPLITS])).alias("split")
+    )
+    return grid.join(counts, ["dataset", "split", "emotion"], "left").select(
+        "dataset", "split", "emotion", F.coalesce(F.col("clips"), F.lit(0)).cast("long").alias("clips")
+    )

@@ -85,6 +85,11 @@ def split_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return S.split_summary(splits_of(spark, tables))
 
 
+def emotion_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Clips per dataset, split and emotion over the full grid, so missing emotions show as zero."""
+    return S.emotion_coverage(splits_of(spark, tables))
+
+
 def speaker_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
     """Speakers per dataset with counts, split and a too-few-speakers flag."""
     return S.speaker_inventory(catalog_of(spark, tables))

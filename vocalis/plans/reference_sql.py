@@ -501,3 +501,9 @@ SELECT dataset, emotion, count(*) AS clips, min(n_samples / sample_rate) AS min_
        max(n_samples / sample_rate) AS max_seconds, avg(n_samples / sample_rate) AS mean_seconds,
        count(*) FILTER (WHERE 1 + floor(ceil(n_samples * 16000 / sample_rate) / 512) > 200) AS frames_over_200
 FROM decoded WHERE error IS NULL GROUP BY ALL"""
+
+EMOTION_COVERAGE_SQL = "WITH " + _SPLITS_CTE + """,
+grid AS (SELECT DISTINCT dataset, emotion, unnest(['train', 'val', 'test']) AS split FROM splits),
+counts AS (SELECT dataset, split, emotion, count(*) AS clips FROM splits GROUP BY ALL)
+SELECT g.dataset, g.split, g.emotion, coalesce(c.clips, 0)::BIGINT AS clips
+FROM grid g LEFT JOIN counts c USING (dataset, split, emotion)"""
