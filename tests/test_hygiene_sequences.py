@@ -146,3 +146,34 @@ def test_derivatives_of_polynomials(spark):
     sq = spark.createDataFrame([("c", t, [float(t * t)] * 60) for t in range(n)], "clip_id string, frame int, values array<float>")
     d2 = {r.frame: r.delta2 for r in Q.delta2(sq).collect()}
     assert all(_close(d2[t], [2.0] * 13) for t in range(n))
+
+
+def test_extraction_drift_against_numpy(spark):
+    t = tables_dir("sf0.01")
+    from vocalis.operators import sequences as Qs
+
+    got = {r.clip_id: r for r in J.extraction_drift_job(spark, t).collect()}
+    stored = _stored_frames("sf0.01")
+    seqs = {r.clip_id for r in J.sequences_of(spark, t).collect()}
+    from vocalis.operators import extraction as X
+    from vocalis.operators import audio as A
+    from vocalis.sources.tables import read_table
+
+    extracted = {r.clip_id: r for r in X.extract_acoustic(A.catalog_files(read_table(spark, t, "audio_files"))).collect()}
+    want = {}
+    for cid, rows in stored.items():
+        if cid not in seqs or cid not in extracted or extracted[cid].error is not None:
+            continue
+        feats = np.asarray(extracted[cid].features, dtype=np.float64)
+        pairs = [(np.asarray(v, dtype=np.float64), feats[f]) for f, v in rows if f < extracted[cid].n_frames]
+        if not pairs:
+            continue
+        d = np.abs(np.stack([a for a, _ in pairs]) - np.stack([b for _, b in pairs]))
+        want[cid] = (len(pairs), {n: d[:, lo:lo + k].mean() for n, lo, k in Qs.CHANNEL_GROUPS}, d.max())
+    assert set(got) == set(want) and want
+    for cid, (n, groups, mx) in want.items():
+        r = got[cid]
+        assert r.frames == n
+        for name, value in groups.items():
+            assert r[f"{name}_mae"] == pytest.approx(value, rel=1e-9, abs=1e-9)
+        assert r.max_abs == pytest.approx(mx, rel=1e-9)

@@ -237,3 +237,37 @@ def channel_stats(frames: DataFrame, clip_ids: DataFrame, width: int = WIDTH) ->
     return values.groupBy("channel").agg(
         F.count(F.lit(1)).alias("frames"), F.avg("v").alias("mean"), F.stddev_pop("v").alias("std")
     ).select(F.col("channel").cast("int").alias("channel"), "frames", "mean", "std")
+
+
+# ---------------------------------------------------------------- stored against fresh features
+
+# Channel groups of the 60-value layout: name, first channel, channel count.
+CHANNEL_GROUPS = [("mfcc", 0, 13), ("delta", 13, 13), ("delta2", 26, 13), ("zcr", 39, 1), ("rms", 40, 1),
+                  ("chroma", 41, 12), ("contrast", 53, 7)]
+
+
+def extraction_drift(frames: DataFrame, fresh: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Per clip, how far the stored frames lie from a fresh extraction of the same audio.
+
+    ``fresh`` holds ``clip_id, n_frames, features`` (time-major, padded) with a
+    null ``error``; only real frames (below ``n_frames``) are compared, with the
+    stored frames of accepted clips. Output: ``clip_id, frames`` compared, the
+    mean absolute difference of each channel group (``<group>_mae``) and the
+    largest absolute difference. NaN stored values propagate into their group.
+    The per-clip aggregates are decomposable, so a very long clip is
+    pre-aggregated on every map task that holds some of its frames.
+    """
+    accepted = clip_profile(frames, width).where("ok").select("clip_id")
+    stored = distinct_frames(frames).join(accepted, "clip_id", "left_semi").select("clip_id", "frame", "values")
+    fresh_rows = fresh.where(F.col("error").isNull()).select(
+        "clip_id", "n_frames", F.posexplode("features").alias("frame", "fresh")
+    ).where(F.col("frame") < F.col("n_frames"))
+    joined = stored.join(fresh_rows.select("clip_id", "frame", "fresh"), ["clip_id", "frame"])
+    diff = F.zip_with("values", "fresh", lambda a, b: F.abs(a.cast("double") - b.cast("double")))
+    staged = joined.select("clip_id", diff.alias("_d"))
+    aggs = [F.count(F.lit(1)).alias("frames")]
+    for name, lo, n in CHANNEL_GROUPS:
+        part = F.slice("_d", lo + 1, n)
+        aggs.append((F.sum(F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v)) / (F.count(F.lit(1)) * n)).alias(f"{name}_mae"))
+    aggs.append(F.max(F.array_max("_d")).alias("max_abs"))
+    return staged.groupBy("clip_id").agg(*aggs)

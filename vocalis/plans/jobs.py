@@ -441,6 +441,12 @@ def extract_acoustic_job(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(X.extract_acoustic(_catalog_files(spark, tables)), work_dir(spark, "acoustic-features"))
 
 
+def extraction_drift_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per clip, the difference between stored frames and a fresh extraction of the clip's current audio."""
+    fresh = write_table(X.extract_acoustic(_catalog_files(spark, tables)), work_dir(spark, "fresh-features"))
+    return Q.extraction_drift(_frames(spark, tables), fresh)
+
+
 def spectrogram_images_job(spark: SparkSession, tables: str) -> DataFrame:
     """224 x 224 RGB spectrogram images of every catalogued recording, stored as Parquet and read back."""
     rendered = X.spectrogram_images(_catalog_files(spark, tables)).withColumn(
