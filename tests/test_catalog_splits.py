@@ -34,6 +34,7 @@ def test_split_reports_match_sql(spark, scale):
     assert_same(J.split_summary_job(spark, t), R.SPLIT_SUMMARY_SQL, t)
     assert_same(J.speaker_inventory_job(spark, t), R.SPEAKER_INVENTORY_SQL, t)
     assert_same(J.emotion_coverage_job(spark, t), R.EMOTION_COVERAGE_SQL, t)
+    assert_same(J.speaker_leakage_job(spark, t), R.SPEAKER_LEAKAGE_SQL, t)
 
 
 def _listing(spark, paths):
@@ -115,3 +116,20 @@ def test_emotion_coverage_shows_missing_emotions_as_zero(spark):
         ("train", "angry"): 1, ("train", "sad"): 0, ("val", "angry"): 0, ("val", "sad"): 2,
         ("test", "angry"): 0, ("test", "sad"): 0,
     }
+
+
+def test_speaker_leakage_lists_speakers_in_several_splits(spark):
+    rows = [
+        ("a", "p/a", "D", "s1", "angry", 0, "train", "k1", False),
+        ("b", "p/b", "D", "s1", "angry", 0, "test", "k2", False),
+        ("c", "p/c", "D", "s2", "sad", 1, "val", "k3", False),
+        ("d", "p/d", "E", "only", "sad", 1, "train", "k4", True),
+        ("d", "p/d", "E", "only", "sad", 1, "val", "k5", True),
+        ("d", "p/d", "E", "only", "sad", 1, "test", "k6", True),
+    ]
+    splits = spark.createDataFrame(
+        rows, "clip_id string, path string, dataset string, speaker string, emotion string, label int, split string, "
+        "shuffle_key string, leaky boolean"
+    )
+    got = {(r.dataset, r.speaker): (r.splits, r.clips, r.leaky) for r in S.speaker_leakage(splits).collect()}
+    assert got == {("D", "s1"): ("test,train", 2, False), ("E", "only"): ("test,train,val", 3, True)}

@@ -157,3 +157,19 @@ def emotion_coverage(splits: DataFrame) -> DataFrame:
     return grid.join(counts, ["dataset", "split", "emotion"], "left").select(
         "dataset", "split", "emotion", F.coalesce(F.col("clips"), F.lit(0)).cast("long").alias("clips")
     )
+
+
+def speaker_leakage(splits: DataFrame) -> DataFrame:
+    """``dataset, speaker, splits, clips, leaky``: speakers whose clips lie in more than one split.
+
+    A speaker-disjoint split lists none, except the single-speaker datasets that
+    are copied into every split on purpose (``leaky`` true). The per-speaker
+    aggregate is decomposable, so a speaker with a third of all clips is
+    pre-aggregated on every map task.
+    """
+    per_speaker = splits.groupBy("dataset", "speaker").agg(
+        F.array_join(F.array_sort(F.collect_set("split")), ",").alias("splits"),
+        F.count(F.lit(1)).alias("clips"),
+        F.max(F.col("leaky").cast("int")).cast("boolean").alias("leaky"),
+    )
+    return per_speaker.where(F.size(F.split("splits", ",")) > 1)

@@ -90,6 +90,11 @@ def emotion_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
     return S.emotion_coverage(splits_of(spark, tables))
 
 
+def speaker_leakage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Speakers whose clips lie in more than one split."""
+    return S.speaker_leakage(splits_of(spark, tables))
+
+
 def speaker_inventory_job(spark: SparkSession, tables: str) -> DataFrame:
     """Speakers per dataset with counts, split and a too-few-speakers flag."""
     return S.speaker_inventory(catalog_of(spark, tables))

@@ -507,3 +507,8 @@ grid AS (SELECT DISTINCT dataset, emotion, unnest(['train', 'val', 'test']) AS s
 counts AS (SELECT dataset, split, emotion, count(*) AS clips FROM splits GROUP BY ALL)
 SELECT g.dataset, g.split, g.emotion, coalesce(c.clips, 0)::BIGINT AS clips
 FROM grid g LEFT JOIN counts c USING (dataset, split, emotion)"""
+
+SPEAKER_LEAKAGE_SQL = "WITH " + _SPLITS_CTE + """
+SELECT dataset, speaker, array_to_string(list_sort(list(DISTINCT split)), ',') AS splits, count(*) AS clips,
+       bool_or(leaky) AS leaky
+FROM splits GROUP BY dataset, speaker HAVING count(DISTINCT split) > 1"""
