@@ -82,3 +82,25 @@ def test_manifest_csv_round_trip(spark):
     assert back.where(F.col("path").contains(",") | F.col("path").contains('"')).count() == stored.where(
         F.col("path").contains(",") | F.col("path").contains('"')
     ).count()
+
+
+def test_path_helpers(spark, scratch):
+    from vocalis.functions import names as N
+
+    rows = [("data\\KEYWORD\\OAF\\a.wav.wav", "KEYWORD"), ("data/CODED/x/03-01-05-01-02-01-12.wav", "CODED")]
+    df = spark.createDataFrame(rows, "path string, dataset string")
+    got = df.select(
+        N.normalize_path(F.col("path")).alias("p"),
+        N.artifact_key(N.normalize_path(F.col("path")), ".npz").alias("npz"),
+        N.artifact_key(F.col("path")).alias("bare"),
+    ).collect()
+    assert got[0].p == "data/KEYWORD/OAF/a.wav.wav" and got[0].npz == "a.wav.npz"
+    assert got[1].npz == "03-01-05-01-02-01-12.npz" and got[1].bare == "03-01-05-01-02-01-12"
+    assert [r.dataset for r in C.filter_dataset(df, "CODED").collect()] == ["CODED"]
+    # a manifest written with backslashes reads back with slashes
+    csv = os.path.join(scratch, "manifest-backslash")
+    df.select(F.col("path").alias("filepath"), F.lit(3).alias("label")).coalesce(1).write.mode("overwrite").option(
+        "header", True
+    ).csv(csv)
+    back = FS.read_manifest(spark, csv, "filepath string, label int", path_columns=("filepath",)).collect()
+    assert sorted(r.filepath for r in back) == ["data/CODED/x/03-01-05-01-02-01-12.wav", "data/KEYWORD/OAF/a.wav.wav"]

@@ -58,6 +58,20 @@ def stem(path: Column) -> Column:
     return F.when(b.endswith(AUDIO_SUFFIX), F.substring(b, F.lit(1), F.length(b) - len(AUDIO_SUFFIX))).otherwise(b)
 
 
+def artifact_key(path: Column, suffix: str = "") -> Column:
+    """Per-file artifact name: the stem (last '.wav' removed) followed by ``suffix`` such as '.npz' or '.png'.
+
+    Equal basenames in different folders give equal keys; :func:`clip_id_of`
+    keeps the folders and is the collision-free key.
+    """
+    return F.concat(stem(path), F.lit(suffix))
+
+
+def normalize_path(path: Column) -> Column:
+    """Backslash-separated paths written on other systems, with forward slashes."""
+    return F.translate(path, "\\", "/")
+
+
 def clip_id_of(path: Column) -> Column:
     """Corpus-relative id: the path without its leading 'data/' and final '.wav'."""
     no_prefix = F.when(path.startswith("data/"), F.substring(path, F.lit(6), F.length(path))).otherwise(path)

@@ -116,3 +116,8 @@ def merge_catalog(existing: DataFrame, deliveries: DataFrame) -> DataFrame:
     stored = existing.select("path", "file_id", "modified_at")
     merged = current_deliveries(stored.unionByName(listing))
     return label_paths(merged).select(*CATALOG_COLUMNS, "file_id", "modified_at")
+
+
+def filter_dataset(df: DataFrame, name: str) -> DataFrame:
+    """Rows of one dataset (an equality filter that reaches the scan of a stored table)."""
+    return df.where(F.col("dataset") == name)

@@ -57,9 +57,17 @@ def scan_corpus(spark: SparkSession, root: str, prefix: str = "data", glob: str
     )
 
 
-def read_manifest(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Reads a catalog, split or image manifest CSV (header row, quotes escaped by doubling)."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+def read_manifest(spark: SparkSession, path: str, schema: T.StructType | str, path_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Reads a catalog, split or image manifest CSV (header row, quotes escaped by doubling).
+
+    Backslashes in ``path_columns`` (manifests written on other systems) become slashes.
+    """
+    from vocalis.functions.names import normalize_path
+
+    df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    for c in path_columns:
+        df = df.withColumn(c, normalize_path(F.col(c)))
+    return df
 
 
 # ---------------------------------------------------------------- per-clip NPZ feature files
