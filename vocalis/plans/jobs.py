@@ -58,15 +58,16 @@ def catalog_job(spark: SparkSession, tables: str) -> DataFrame:
 def splits_job(spark: SparkSession, tables: str) -> DataFrame:
     """Makes the splits, stores them, and exports train, val and test as CSV in shuffle order.
 
-    Each split's CSV folder holds part files in ``shuffle_key`` order (read in
-    file-name order they give the whole split sorted); the label dictionary is
-    saved beside them as ``label_dictionary``. Returns the stored split table.
+    The CSV export is one range-partitioned sort on ``(split, shuffle_key)``
+    written by split: each ``csv/split=<name>`` folder holds part files whose
+    rows, read in file-name order, give the whole split in shuffle order. The
+    label dictionary is saved beside them as ``label_dictionary``. Returns the
+    stored split table.
     """
     out = work_dir(spark, "splits")
     splits = splits_of(spark, tables)
     stored = write_table(splits, f"{out}/table")
-    for name in S.SPLITS:
-        write_sorted_csv(stored.where(F.col("split") == name), f"{out}/{name}.csv", ["shuffle_key", "clip_id"], single_file=False)
+    write_sorted_csv(stored, f"{out}/csv", ["split", "shuffle_key", "clip_id"], single_file=False, by="split")
     dictionary = stored.select("emotion", "label").distinct()
     write_csv(dictionary, f"{out}/label_dictionary")
     return stored

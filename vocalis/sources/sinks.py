@@ -52,16 +52,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, by: str | None
     return path
 
 
-def write_sorted_csv(df: DataFrame, path: str, order: list[str], single_file: bool = True) -> str:
+def write_sorted_csv(df: DataFrame, path: str, order: list[str], single_file: bool = True, by: str | None = None) -> str:
     """CSV export with header whose rows follow ``order``.
 
     The sort runs range-partitioned in parallel. With ``single_file`` one writer
     then reads the sorted partitions in order; otherwise every sorted partition
     is written as its own part file, and the part files in name order hold the
-    rows in order.
+    rows in order. ``by`` (which must lead ``order``) writes one folder per value.
     """
     ordered = df.orderBy(*order)
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writer = ordered.write.mode("overwrite").option("header", True).option("escape", '"')
+    if by is not None:
+        writer = writer.partitionBy(by)
+    writer.csv(path)
     return path
