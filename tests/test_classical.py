@@ -111,3 +111,23 @@ def test_heads_on_frozen_embeddings(spark, job):
     assert len(rows) == 1
     r = rows[0]
     assert r.val_rows >= 1 and 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.f1_macro <= 1.0
+
+
+@pytest.mark.parametrize("name", sorted(CL.ESTIMATORS) + ["logistic_head"])
+def test_every_saved_model_scores_the_same_after_loading(spark, separable, scratch, name):
+    train = separable.where(F.col("split") == "train")
+    fit = CL.fit_logistic_head if name == "logistic_head" else CL.ESTIMATORS[name]
+    model = fit(train, trees=10) if name == "random_forest" else fit(train)
+    path = f"{scratch}/saved-{name}"
+    CL.save_model(model, spark, path)
+    loaded = CL.load_model(spark.newSession(), path)
+    val = separable.where(F.col("split") == "val")
+    before = {r.clip_id: r.prediction for r in CL.predictions(model, val, name).collect()}
+    after = {r.clip_id: r.prediction for r in CL.predictions(loaded, val, name).collect()}
+    assert before == after
+
+
+def test_constant_model_round_trip(spark, scratch):
+    path = f"{scratch}/saved-constant"
+    CL.save_model(CL.ConstantModel(4), spark, path)
+    assert CL.load_model(spark, path).label == 4

@@ -24,6 +24,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -162,6 +163,14 @@ ESTIMATORS = {
 }
 
 
+# Saved MLlib model classes this module restores, by class name.
+MLLIB_MODELS = {
+    "DecisionTreeClassificationModel": DecisionTreeClassificationModel,
+    "RandomForestClassificationModel": RandomForestClassificationModel,
+    "LogisticRegressionModel": LogisticRegressionModel,
+}
+
+
 def save_model(model, spark: SparkSession, path: str) -> None:
     """Stores a fitted model in MLlib's own format (or the pair layout of the one-vs-one SVM)."""
     if isinstance(model, (ConstantModel, OneVsOneModel)):
@@ -170,17 +179,29 @@ def save_model(model, spark: SparkSession, path: str) -> None:
         model.write().overwrite().save(path)
 
 
-def load_tree(spark: SparkSession, path: str) -> DecisionTreeClassificationModel | ConstantModel:
-    """Restores a decision tree saved by :func:`save_model` in the session ``spark``."""
+def load_model(spark: SparkSession, path: str):
+    """Restores any model saved by :func:`save_model`, in the session ``spark``.
+
+    The one-vs-one and constant layouts carry their own ``meta`` file; MLlib
+    models are recognised by the class named in their saved metadata.
+    """
     try:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     except AnalysisException:
-        return DecisionTreeClassificationModel.read().session(spark).load(path)
-    return ConstantModel(meta["label"])
+        saved = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+        kind = saved["class"].rsplit(".", 1)[-1]
+        return MLLIB_MODELS[kind].read().session(spark).load(path)
+    if meta["kind"] == "constant":
+        return ConstantModel(meta["label"])
+    pairs = {
+        (a, b): LinearSVCModel.read().session(spark).load(f"{path}/pair_{a}_{b}") for a, b in meta["pairs"]
+    }
+    return OneVsOneModel(meta["classes"], pairs)
 
 
-def load_forest(spark: SparkSession, path: str) -> RandomForestClassificationModel:
-    return RandomForestClassificationModel.read().session(spark).load(path)
+def load_tree(spark: SparkSession, path: str) -> DecisionTreeClassificationModel | ConstantModel:
+    """Restores a decision tree saved by :func:`save_model` in the session ``spark``."""
+    return load_model(spark, path)
 
 
 def predictions(model, rows: DataFrame, name: str) -> DataFrame:
