@@ -283,3 +283,14 @@ HEADER_CASES = [
 @pytest.mark.parametrize("job, sql", HEADER_CASES, ids=[c[0].__name__ for c in HEADER_CASES])
 def test_header_reports_match_sql(spark, scale, job, sql):
     assert_same(job(spark, tables_dir(scale)), sql, tables_dir(scale))
+
+
+def test_extraction_can_stop_at_the_first_bad_file(spark, corpus):
+    from vocalis.operators import audio as A
+    from vocalis.operators import extraction as X
+    from vocalis.sources.tables import read_table
+
+    files = A.catalog_files(read_table(spark, corpus, "audio_files"))
+    assert X.extract_acoustic(files).where("error is not null").count() == 5
+    with pytest.raises(Exception, match="cannot extract"):
+        X.extract_acoustic(files, on_error="fail").collect()

@@ -204,8 +204,14 @@ def load_tree(spark: SparkSession, path: str) -> DecisionTreeClassificationModel
     return load_model(spark, path)
 
 
-def predictions(model, rows: DataFrame, name: str) -> DataFrame:
-    """``model, clip_id, label, prediction`` of ``rows`` (which carry ``vector``)."""
+def predictions(model, rows: DataFrame, name: str, transform=None) -> DataFrame:
+    """``model, clip_id, label, prediction`` of ``rows`` (which carry ``vector``).
+
+    ``transform``, a function of a DataFrame, prepares the rows first (for
+    instance a different feature scaling), as a caller's preprocessing step.
+    """
+    if transform is not None:
+        rows = transform(rows)
     return model.transform(rows).select(
         F.lit(name).alias("model"), "clip_id", "label", F.col("prediction").cast("int").alias("prediction")
     )

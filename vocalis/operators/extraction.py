@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocalis.functions import imaging as im
@@ -54,13 +55,16 @@ def _prepared(raw) -> tuple[np.ndarray | None, str | None]:
     return y, None
 
 
-def extract_acoustic(files: DataFrame, frames: int = SEQ_LEN) -> DataFrame:
+def extract_acoustic(files: DataFrame, frames: int = SEQ_LEN, on_error: str = "keep") -> DataFrame:
     """``clip_id, n_frames, features, error``: each recording as a ``frames x 60`` float sequence.
 
     ``error`` names why a clip has no features (decode failure or under 4096
-    samples at 16 kHz); such rows are kept so a run never aborts on one file.
+    samples at 16 kHz). With ``on_error='keep'`` such rows are kept so a run never
+    aborts on one file; with ``'fail'`` the job stops at the first of them.
     """
     ship_package(files.sparkSession)
+    if on_error not in ("keep", "fail"):
+        raise ValueError("on_error must be 'keep' or 'fail'")
 
     def run(batches):
         for pdf in batches:
@@ -74,7 +78,11 @@ def extract_acoustic(files: DataFrame, frames: int = SEQ_LEN) -> DataFrame:
                 out.append((cid, t, list(feats), None))
             yield pd.DataFrame(out, columns=FEATURES.fieldNames())
 
-    return files.select("clip_id", "content").mapInPandas(run, FEATURES)
+    out = files.select("clip_id", "content").mapInPandas(run, FEATURES)
+    if on_error == "fail":
+        failed = F.raise_error(F.concat(F.lit("cannot extract "), F.col("clip_id"), F.lit(": "), F.col("error")))
+        out = out.withColumn("error", F.when(F.col("error").isNotNull(), failed.cast("string")).otherwise(F.col("error")))
+    return out
 
 
 def spectrogram_images(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:

@@ -157,8 +157,13 @@ def _average(chunks: list, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]
     return out
 
 
-def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d") -> DataFrame:
-    """``clip_id, label, prediction, logits`` of ``examples`` in evaluation mode (weights broadcast once)."""
+def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d", transform=None) -> DataFrame:
+    """``clip_id, label, prediction, logits`` of ``examples`` in evaluation mode (weights broadcast once).
+
+    ``transform``, a function of a DataFrame, prepares the examples first.
+    """
+    if transform is not None:
+        examples = transform(examples)
     spark = examples.sparkSession
     ship_package(spark)
     blob = spark.sparkContext.broadcast(nn.pack(state))

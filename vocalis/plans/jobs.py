@@ -620,7 +620,8 @@ def model_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
 HISTORY = "epoch int, train_loss double, val_accuracy double, saved boolean"
 
 
-def _train(spark: SparkSession, tables: str, out: str, model: str, epochs: int, batch: int, lr: float) -> DataFrame:
+def _train(spark: SparkSession, tables: str, out: str, model: str, epochs: int, batch: int, lr: float,
+           keep_last: bool = False) -> DataFrame:
     """Trains ``model`` on the acoustic examples stored under ``out``; returns the stored history."""
     examples = write_table(acoustic_examples_of(spark, tables), f"{out}/examples")
     labels = splits_of(spark, tables).agg(F.max("label")).first()[0]
@@ -630,13 +631,18 @@ def _train(spark: SparkSession, tables: str, out: str, model: str, epochs: int,
     history, final = TR.fit(train, val, n_classes, f"{out}/checkpoint", epochs=epochs, batch=batch, lr=lr, model=model)
     if not any(h[3] for h in history):
         TR.save_checkpoint(spark, final, f"{out}/checkpoint")
+    if keep_last:
+        TR.save_checkpoint(spark, final, f"{out}/last")
     return write_table(spark.createDataFrame(history, HISTORY), f"{out}/history")
 
 
-def _fit_and_report(spark: SparkSession, tables: str, model: str, epochs: int, batch: int, lr: float) -> DataFrame:
+def _fit_and_report(spark: SparkSession, tables: str, model: str, epochs: int, batch: int, lr: float,
+                    report_on: str = "best") -> DataFrame:
+    """Trains ``model`` and reports val metrics of the best checkpoint, or of the final weights with ``report_on='last'``."""
     out = work_dir(spark, model)
-    history = _train(spark, tables, out, model, epochs, batch, lr)
-    preds = write_table(score_checkpoint(spark, out, "val", model), f"{out}/val_predictions")
+    history = _train(spark, tables, out, model, epochs, batch, lr, keep_last=report_on == "last")
+    source = f"{out}/last" if report_on == "last" else f"{out}/checkpoint"
+    preds = write_table(score_checkpoint(spark, out, "val", model, source), f"{out}/val_predictions")
     by_run = preds.select(F.lit(model).alias("run_id"), "clip_id", "label", "prediction",
                           (F.col("label") == F.col("prediction")).alias("correct"))
     write_table(SC.classification_report(by_run), f"{out}/classification_report")
@@ -644,7 +650,8 @@ def _fit_and_report(spark: SparkSession, tables: str, model: str, epochs: int, b
     return history
 
 
-def fit_cnn1d_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3) -> DataFrame:
+def fit_cnn1d_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3,
+                  report_on: str = "best") -> DataFrame:
     """Trains the convolutional sequence classifier on train examples, validating on val every epoch.
 
     Stored beside the returned history: the examples, the history table, the
@@ -652,17 +659,18 @@ def fit_cnn1d_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int
     saved), the val predictions of that checkpoint, its per-class report and its
     confusion matrix.
     """
-    return _fit_and_report(spark, tables, "cnn1d", epochs, batch, lr)
+    return _fit_and_report(spark, tables, "cnn1d", epochs, batch, lr, report_on)
 
 
-def fit_bilstm_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3) -> DataFrame:
+def fit_bilstm_job(spark: SparkSession, tables: str, epochs: int = 30, batch: int = 32, lr: float = 1e-3,
+                   report_on: str = "best") -> DataFrame:
     """Trains the bidirectional recurrent sequence classifier; stores the same outputs as :func:`fit_cnn1d_job`."""
-    return _fit_and_report(spark, tables, "bilstm", epochs, batch, lr)
+    return _fit_and_report(spark, tables, "bilstm", epochs, batch, lr, report_on)
 
 
-def score_checkpoint(spark: SparkSession, out: str, split: str, model: str = "cnn1d") -> DataFrame:
-    """Scores one split of a training folder's stored examples with its stored checkpoint, in evaluation mode."""
-    state = TR.load_checkpoint(spark, f"{out}/checkpoint")
+def score_checkpoint(spark: SparkSession, out: str, split: str, model: str = "cnn1d", checkpoint: str | None = None) -> DataFrame:
+    """Scores one split of a training folder's stored examples with a stored checkpoint (the best by default)."""
+    state = TR.load_checkpoint(spark, checkpoint or f"{out}/checkpoint")
     rows = spark.read.parquet(f"{out}/examples").where(F.col("split") == split)
     return TR.score(rows, state, model).select(F.lit(split).alias("split"), "clip_id", "label", "prediction", "logits")
 
