@@ -2,9 +2,10 @@
 
 Readers are Spark data sources (``binaryFile``, ``csv``, ``image``) with per-file
 decoding in Arrow UDFs. Writers that produce one file per clip write from the
-executors, each task its own clips, into shared storage; file names come from
-``clip_id`` (which keeps the folders), so clips with equal basenames never
-overwrite each other. A retried task rewrites the same files.
+executors, each task its own clips, into a shared file system mounted at the same
+path on every executor; file names come from ``clip_id`` (which keeps the
+folders), so clips with equal basenames never overwrite each other. Each file is
+written under a temporary name and renamed, so a retried task rewrites whole files.
 """
 
 from __future__ import annotations
@@ -81,6 +82,17 @@ def _target(folder: str, clip_id: str, suffix: str) -> str:
     return path
 
 
+def _write_atomically(path: str, data: bytes) -> None:
+    """Writes under a unique temporary name, then renames, so a retried or speculative
+    task attempt never leaves a half-written file behind."""
+    import uuid
+
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+    with open(tmp, "wb") as fh:
+        fh.write(data)
+    os.replace(tmp, path)
+
+
 def write_features_npz(sequences: DataFrame, folder: str) -> DataFrame:
     """Writes each clip's ``features`` as ``<folder>/<clip_id>.npz`` (float32, key ``features``).
 
@@ -96,8 +108,7 @@ def write_features_npz(sequences: DataFrame, folder: str) -> DataFrame:
                 target = _target(folder, cid, ".npz")
                 buf = io.BytesIO()
                 np.savez_compressed(buf, features=np.stack(list(feats)).astype(np.float32))
-                with open(target, "wb") as fh:
-                    fh.write(buf.getvalue())
+                _write_atomically(target, buf.getvalue())
                 files.append(target)
             yield pd.DataFrame({"clip_id": pdf["clip_id"], "file": files})
 
@@ -163,8 +174,7 @@ def write_images_png(images: DataFrame, folder: str) -> DataFrame:
             files = []
             for cid, h, w, px in zip(pdf["clip_id"], pdf["height"], pdf["width"], pdf["pixels"]):
                 target = _target(folder, cid, ".png")
-                with open(target, "wb") as fh:
-                    fh.write(png_bytes(np.frombuffer(px, dtype=np.uint8).reshape(int(h), int(w), 3)))
+                _write_atomically(target, png_bytes(np.frombuffer(px, dtype=np.uint8).reshape(int(h), int(w), 3)))
                 files.append(target)
             yield pd.DataFrame({"clip_id": pdf["clip_id"], "file": files})
 
