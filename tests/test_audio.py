@@ -294,3 +294,33 @@ def test_extraction_can_stop_at_the_first_bad_file(spark, corpus):
     assert X.extract_acoustic(files).where("error is not null").count() == 5
     with pytest.raises(Exception, match="cannot extract"):
         X.extract_acoustic(files, on_error="fail").collect()
+
+
+def test_fused_extraction_equals_its_parts(spark, corpus):
+    from vocalis.functions import imaging as im
+
+    cid = "CODED/s1/Actor_01/03-01-05-01-01-01-01"
+    one = f"clip_id = '{cid}'"
+    fused = J.extract_acoustic_job(spark, corpus).where(one).first()
+    feats = np.asarray(fused.features, dtype=np.float64)
+    t = fused.n_frames
+    assert t == 16 and np.all(feats[t:] == 0)
+
+    def frames(job, col):
+        return np.asarray([r[col] for r in sorted(job(spark, corpus).where(one).collect(), key=lambda r: r.frame)], dtype=np.float64)
+
+    mf = frames(J.mfcc_job, "coeffs")
+    tol = dict(rtol=1e-4, atol=1e-3)
+    assert np.allclose(feats[:t, 0:13], mf, **tol)
+    assert np.allclose(feats[:t, 13:26], sig.derivative(mf.T, 1).T, **tol)
+    assert np.allclose(feats[:t, 26:39], sig.derivative(mf.T, 2).T, **tol)
+    assert np.allclose(feats[:t, 39], frames(J.zero_crossing_rate_job, "zcr"), **tol)
+    assert np.allclose(feats[:t, 40], frames(J.rms_energy_job, "rms"), **tol)
+    assert np.allclose(feats[:t, 41:53], frames(J.chroma_job, "chroma"), **tol)
+    assert np.allclose(feats[:t, 53:60], frames(J.spectral_contrast_job, "contrast"), **tol)
+
+    grey = J.spectrogram_grey_image_job(spark, corpus).where(one).first()
+    img = np.frombuffer(grey.pixels, dtype=np.uint8).reshape(grey.height, grey.width, 1)
+    want = im.to_rgb(im.resize_antialias(img, 224, 224))
+    rendered = J.spectrogram_images_job(spark, corpus).where(one).first()
+    assert bytes(rendered.pixels) == want.tobytes()
