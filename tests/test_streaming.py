@@ -55,3 +55,18 @@ def test_catalog_stream_equals_refreshed_catalog(spark):
     got = SJ.stream_catalog(spark, f"{out}/landing", f"{out}/catalog", f"{out}/checkpoint")
     cols = ["clip_id", "path", "dataset", "speaker", "emotion", "file_id", "modified_at"]
     assert _rows(got, cols) == _rows(J.refresh_catalog_job(spark, t), cols)
+
+
+def test_long_running_catalog_stream_keeps_up(spark):
+    t = tables_dir("odd")
+    out = work_dir(spark, "stream-service-test")
+    spark.read.parquet(f"{t}/audio_files.parquet").write.mode("append").parquet(f"{out}/landing")
+    query = SJ.start_catalog_stream(spark, f"{out}/landing", f"{out}/catalog", f"{out}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from vocalis.sources.catalog_store import CatalogStore
+
+    cols = ["clip_id", "path", "dataset", "speaker", "emotion", "file_id", "modified_at"]
+    assert _rows(CatalogStore(spark, f"{out}/catalog").current(), cols) == _rows(J.refresh_catalog_job(spark, t), cols)

@@ -56,18 +56,31 @@ JUDGED_SCORES = T.StructType(
 )
 
 
+def _start(stream: DataFrame, apply, checkpoint: str, every: str | None = None):
+    """Starts the micro-batch query: until the files present are read, or every ``every`` (such as '1 minute')."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _drain(stream: DataFrame, apply, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = _start(stream, apply, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def start_catalog_stream(spark: SparkSession, landing: str, store_root: str, checkpoint: str, every: str = "1 minute",
+                         max_files: int = 64):
+    """Runs the catalog upkeep of :func:`stream_catalog` as a long-lived query; returns the ``StreamingQuery``.
+
+    The catalog is read at any time with ``CatalogStore(spark, store_root).current()``.
+    """
+    store = CatalogStore(spark, store_root)
+    stream = spark.readStream.schema(DELIVERY_FIELDS).option("maxFilesPerTrigger", max_files).parquet(landing)
+    return _start(stream, lambda batch, batch_id: store.apply(batch, f"stream-{batch_id}"), checkpoint, every)
+
+
 def stream_catalog(spark: SparkSession, landing: str, store_root: str, checkpoint: str, max_files: int = 64) -> DataFrame:
     """Drains delivery files from ``landing`` into the catalog kept at ``store_root``; returns the catalog.
 
