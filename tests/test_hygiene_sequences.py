@@ -177,3 +177,33 @@ def test_extraction_drift_against_numpy(spark):
         for name, value in groups.items():
             assert r[f"{name}_mae"] == pytest.approx(value, rel=1e-9, abs=1e-9)
         assert r.max_abs == pytest.approx(mx, rel=1e-9)
+
+
+def test_sequence_layout_operations(spark):
+    df = spark.createDataFrame(
+        [("c", [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]], [[7.0], [8.0], [9.0]])],
+        "clip_id string, a array<array<double>>, b array<array<double>>",
+    )
+    stacked = Q.stack_features(df, ["a", "b"]).first().features
+    assert stacked == [[1.0, 2.0, 7.0], [3.0, 4.0, 8.0], [5.0, 6.0, 9.0]]
+    s3 = Q.stack_features(df, ["a", "b"]).select("features")
+    assert Q.pad_truncate(s3, frames=2).first().features == [[1.0, 2.0, 7.0], [3.0, 4.0, 8.0]]
+    assert Q.pad_truncate(s3, frames=4).first().features[3] == [0.0, 0.0, 0.0]
+    assert Q.transpose_features(s3).first().features == [[1.0, 3.0, 5.0], [2.0, 4.0, 6.0], [7.0, 8.0, 9.0]]
+    back = Q.transpose_features(Q.transpose_features(s3)).first().features
+    assert back == [[1.0, 2.0, 7.0], [3.0, 4.0, 8.0], [5.0, 6.0, 9.0]]
+
+
+def test_format_dispatch_round_trips(spark, scratch):
+    from vocalis.sources import files as FS
+
+    seqs = J.sequences_of(spark, tables_dir("odd"))
+    want = sorted((r.clip_id, r.n_frames) for r in seqs.collect())
+    for fmt in ("parquet", "npz"):
+        path = f"{scratch}/features-{fmt}"
+        FS.write_features(seqs, path, format=fmt)
+        back = FS.read_features(spark, path, format=fmt)
+        got = sorted((r.clip_id, 200 if fmt == "npz" else r.n_frames) for r in back.collect())
+        assert got == sorted((c, 200 if fmt == "npz" else n) for c, n in want)
+    with pytest.raises(ValueError):
+        FS.write_features(seqs, f"{scratch}/x", format="csv")

@@ -271,3 +271,31 @@ def extraction_drift(frames: DataFrame, fresh: DataFrame, width: int = WIDTH) ->
         aggs.append((F.sum(F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v)) / (F.count(F.lit(1)) * n)).alias(f"{name}_mae"))
     aggs.append(F.max(F.array_max("_d")).alias("max_abs"))
     return staged.groupBy("clip_id").agg(*aggs)
+
+
+# ---------------------------------------------------------------- sequence layout as column operations
+
+
+def stack_features(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:
+    """Concatenates per-frame feature groups (each ``array<array<double>>``, time-major, equal lengths) into ``out``."""
+    first, *rest = columns
+    stacked = F.col(first)
+    for c in rest:
+        stacked = F.zip_with(stacked, F.col(c), lambda a, b: F.concat(a, b))
+    return df.withColumn(out, stacked)
+
+
+def pad_truncate(df: DataFrame, column: str = "features", frames: int = SEQ_LEN) -> DataFrame:
+    """Keeps the first ``frames`` frames of a time-major sequence and appends zero frames up to ``frames``."""
+    x = F.col(column)
+    width = F.size(F.element_at(x, 1))
+    zero = F.array_repeat(F.array_repeat(F.lit(0.0), width), F.greatest(F.lit(frames) - F.size(x), F.lit(0)))
+    return df.withColumn(column, F.slice(F.concat(x, zero.cast(df.schema[column].dataType)), 1, frames))
+
+
+def transpose_features(df: DataFrame, column: str = "features") -> DataFrame:
+    """Swaps time-major and channel-major layout (a sequence of frames becomes a sequence of channels), as float."""
+    x = F.col(column)
+    rows = F.sequence(F.lit(0), F.size(F.element_at(x, 1)) - 1)
+    swapped = F.transform(rows, lambda c: F.transform(x, lambda frame: F.element_at(frame, c + 1).cast("float")))
+    return df.withColumn(column, swapped)

@@ -215,3 +215,35 @@ def _grey_to_three_batch(data: pd.Series) -> pd.Series:
 
 
 _grey_to_three = F.pandas_udf(_grey_to_three_batch, T.BinaryType())
+
+
+# ---------------------------------------------------------------- format dispatch
+
+
+def write_features(sequences: DataFrame, path: str, format: str = "parquet") -> None:
+    """Stores ``clip_id, n_frames, features`` as a Parquet table, or as one NPZ file per clip."""
+    if format == "parquet":
+        sequences.write.mode("overwrite").parquet(path)
+    elif format == "npz":
+        write_features_npz(sequences, path).write.format("noop").mode("overwrite").save()
+    else:
+        raise ValueError(f"unknown feature format {format!r}")
+
+
+def read_features(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Loads feature sequences stored by :func:`write_features`."""
+    if format == "parquet":
+        return spark.read.parquet(path)
+    if format == "npz":
+        return read_features_npz(spark, path)
+    raise ValueError(f"unknown feature format {format!r}")
+
+
+def write_images(images: DataFrame, path: str, format: str = "parquet") -> None:
+    """Stores three-channel images as a Parquet table, or as one PNG file per clip."""
+    if format == "parquet":
+        images.write.mode("overwrite").parquet(path)
+    elif format == "png":
+        write_images_png(images, path).write.format("noop").mode("overwrite").save()
+    else:
+        raise ValueError(f"unknown image format {format!r}")
