@@ -104,3 +104,15 @@ def test_path_helpers(spark, scratch):
     ).csv(csv)
     back = FS.read_manifest(spark, csv, "filepath string, label int", path_columns=("filepath",)).collect()
     assert sorted(r.filepath for r in back) == ["data/CODED/x/03-01-05-01-02-01-12.wav", "data/KEYWORD/OAF/a.wav.wav"]
+
+
+@pytest.mark.parametrize("order", ["RGB", "BGR"])
+def test_parquet_images_round_trip(spark, scratch, order):
+    imgs = J.images_of(spark, tables_dir("odd"))
+    path = os.path.join(scratch, f"images-parquet-{order}")
+    FS.write_images(imgs.select("clip_id", "height", "width", "pixels"), path, format="parquet")
+    back = {r.clip_id: r for r in FS.read_images(spark, path, order=order, format="parquet").collect()}
+    for r in imgs.collect():
+        px = np.frombuffer(r.pixels, dtype=np.uint8).reshape(r.height, r.width, 3)
+        got = np.frombuffer(back[r.clip_id].pixels, dtype=np.uint8).reshape(r.height, r.width, 3)
+        assert np.array_equal(got, px if order == "RGB" else px[:, :, ::-1])

@@ -188,14 +188,22 @@ def _bgr_to_rgb(data: pd.Series) -> pd.Series:
 bgr_to_rgb = F.pandas_udf(_bgr_to_rgb, T.BinaryType())
 
 
-def read_images(spark: SparkSession, folder: str, order: str = "RGB") -> DataFrame:
-    """``clip_id, height, width, pixels`` of the PNG files below ``folder``, in three channels.
-
-    Spark's image source decodes to BGR (as classical vision libraries do);
-    ``order='RGB'`` reverses the channels for network input. Greyscale files
-    come back with their single channel copied into three.
+def read_images(spark: SparkSession, folder: str, order: str = "RGB", format: str = "png") -> DataFrame:
+    """``clip_id, height, width, pixels`` of stored images, in three channels.
+
+    ``format='png'`` reads the PNG files below ``folder``: Spark's image source
+    decodes to BGR (as classical vision libraries do), ``order='RGB'`` reverses
+    the channels for network input, and greyscale files come back with their
+    single channel copied into three. ``format='parquet'`` reads a table written
+    by :func:`write_images` (RGB), reversed for ``order='BGR'``.
     """
     ship_package(spark)
+    if format == "parquet":
+        stored = spark.read.parquet(folder)
+        pixels = bgr_to_rgb(F.col("pixels")) if order.upper() == "BGR" else F.col("pixels")
+        return stored.select("clip_id", "height", "width", pixels.alias("pixels"))
+    if format != "png":
+        raise ValueError(f"unknown image format {format!r}")
     imgs = spark.read.format("image").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.png").load(folder)
     rel = _relative(F.col("image.origin"), folder)
     clip_id = F.regexp_replace(rel, r"\.png$", "")
