@@ -22,7 +22,7 @@ from vocalis.operators import content as CT
 from vocalis.operators import examples as E
 from vocalis.operators import sequences as Q
 from vocalis.operators.ranking import positions
-from vocalis.session import work_dir
+from vocalis.session import spread_small_input, work_dir
 from vocalis.sources.sinks import write_csv, write_judged, write_sorted_csv, write_table
 from vocalis.sources.catalog_store import CatalogStore
 from vocalis.operators import history as H
@@ -352,7 +352,7 @@ def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: i
 
 
 def _catalog_files(spark: SparkSession, tables: str) -> DataFrame:
-    return A.catalog_files(read_table(spark, tables, "audio_files"))
+    return spread_small_input(A.catalog_files(read_table(spark, tables, "audio_files")))
 
 
 def decode_audio_job(spark: SparkSession, tables: str) -> DataFrame:
