@@ -66,13 +66,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
         import tempfile
 
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="vocalis-local-"))
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/vocalis/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/vocalis/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[int] = set()
