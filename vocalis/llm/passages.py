@@ -98,7 +98,7 @@ def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             n = len(words)
             if copy and n >= WINDOW:
                 rows.append((n, n, _digest([]), None, None, None, None))
-            elif copy or marks is None or n < WINDOW:
+            elif copy or marks is None or not len(marks) or n < WINDOW:
                 rows.append((n, 0, _digest(words), None, None, None, None))
             else:
                 hashes = word_hashes(words)
@@ -136,12 +136,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     found = rows.where("id is not null").mapInPandas(_find_anchors, "anchor long, id long, at int")
     shared = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    marks = found.join(shared, "anchor").groupBy("id").agg(F.collect_list("at").alias("marks"))
-
-    told = rows.join(marks, "id", "left").withColumn("sha", F.sha2("text", 256))
-    told = told.join(copies.withColumn("copy", F.lit(True)), ["id", "sha"], "left")
+    # What is known of each document, brought together first so that its text moves once.
+    marks = found.join(shared, "anchor").select("id", "at", F.lit(None).cast("string").alias("sha"))
+    known = marks.unionByName(copies.select("id", F.lit(None).cast("int").alias("at"), "sha"))
+    known = known.groupBy("id").agg(F.collect_list("at").alias("marks"), F.collect_list("sha").alias("copied"))
+    copy = F.coalesce(F.array_contains("copied", F.sha2("text", 256)), F.lit(False)).alias("copy")
     judged = stored(
-        told.select("id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "marks").mapInPandas(
+        rows.join(known, "id", "left").select("id", "text", copy, "marks").mapInPandas(
             _judge,
             "id long, n_words long, n_removed long, kept_sha256 string, text string, starts array<int>, high array<long>, low array<long>",
         ),
