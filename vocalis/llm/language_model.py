@@ -30,7 +30,7 @@ DEPTH = 5
 # Contexts rarer than this share of all training symbols are not kept: at most DEPTH / MIN_SHARE contexts.
 MIN_SHARE = 1e-5
 # Least log-likelihood gain (natural log, summed over the corpus) that keeps a context.
-MIN_GAIN = 30.0
+MIN_GAIN = 10.0
 BUCKET_BYTES = 16_000_000
 SEGMENT = 2_000
 
@@ -43,25 +43,35 @@ def words_of(text: str) -> list[bytes]:
 
 def symbols(words: list[bytes]) -> bytes:
     """The symbol sequence of a text behind ``DEPTH`` end symbols as a start mark."""
-    return bytes([_END]) * DEPTH + b"".join(w + b" " for w in words) + bytes([_END])
+    return b"".join((bytes([_END]) * DEPTH, b" ".join((*words, b"")), bytes([_END])))
+
+
+def _slices(texts: pd.Series, size: int = 4_000_000) -> Iterator[list[bytes]]:
+    """Symbol sequences in lists of about ``size`` symbols, which bounds a task's memory."""
+    held, total = [], 0
+    for text in texts:
+        held.append(symbols(words_of(text)))
+        total += len(held[-1])
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts every symbol with the ``DEPTH`` symbols before it, packed into one number."""
     for batch in batches:
-        sequences = [symbols(words_of(t)) for t in batch["text"]]
-        if not sequences:
-            continue
-        line = np.frombuffer(b"".join(sequences), np.uint8)
-        starts = np.cumsum([0] + [len(s) for s in sequences[:-1]])
-        real = np.ones(len(line), dtype=bool)
-        for k in range(DEPTH):
-            real[starts + k] = False
-        packed = np.zeros(len(line), dtype=np.int64)
-        for k in range(DEPTH + 1):
-            packed[k:] |= line[: len(line) - k].astype(np.int64) << (8 * k)
-        counted = pd.Series(packed[real]).value_counts(sort=False)
-        yield pd.DataFrame({"gram": counted.index.to_numpy(), "n": counted.to_numpy()})
+        for sequences in _slices(batch["text"]):
+            line = np.frombuffer(b"".join(sequences), np.uint8)
+            packed = np.zeros(len(line), dtype=np.int64)
+            for k in range(DEPTH + 1):
+                packed[k:] |= line[: len(line) - k].astype(np.int64) << (8 * k)
+            starts = np.cumsum([0] + [len(s) for s in sequences[:-1]])
+            packed[(starts[:, None] + np.arange(DEPTH)).ravel()] = -1  # the start mark is context only
+            packed.sort()
+            first = np.flatnonzero(np.diff(packed, prepend=-1))
+            yield pd.DataFrame({"gram": packed[first], "n": np.diff(first, append=len(packed))})
 
 
 @dataclass(frozen=True)
@@ -86,20 +96,22 @@ class SuffixTree:
         begin, length, owner = (np.array(x, dtype=np.int64) for x in zip(*pieces))
         order = np.argsort(-length, kind="stable")
         begin, length, owner = begin[order], length[order], owner[order]
-        state, total = np.full(len(begin), self.start), np.zeros(len(begin))
+        width = self.follow.shape[1]
+        follow, log_prob = (self.follow * width).ravel(), self.log_prob.ravel()  # a state is the start of its row
+        state, total = np.full(len(begin), self.start * width, dtype=np.int32), np.zeros(len(begin))
         active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left")
         for step, m in enumerate(active.tolist()):
-            symbol = line[begin[:m] + step]
+            cell = state[:m] + line.take(begin[:m] + step)
             if step >= DEPTH:
-                total[:m] += self.log_prob[state[:m], symbol]
-            state[:m] = self.follow[state[:m], symbol]
+                total[:m] += log_prob.take(cell)
+            state[:m] = follow.take(cell)
         return np.bincount(owner, weights=total, minlength=len(sequences))
 
 
 def build_tree(context: np.ndarray, size: np.ndarray, symbol: np.ndarray, n: np.ndarray, min_gain: float = MIN_GAIN) -> SuffixTree:
     """Builds the tree from counts ``n`` of ``symbol`` after ``context`` (``size`` packed symbols)."""
     seen = np.unique(symbol)
-    classes = np.zeros(256, dtype=np.int64)  # class 0: symbols that never occur in training
+    classes = np.zeros(256, dtype=np.uint8)  # class 0: symbols that never occur in training; UTF-8 never uses all 256
     classes[seen] = np.arange(1, len(seen) + 1)
     width = len(seen) + 1
     spread = np.full(width, 1 / 256)
