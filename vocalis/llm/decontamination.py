@@ -1,7 +1,7 @@
 """Benchmark decontamination: rare n-gram seeds, then local alignment.
 
-A first scan counts in how many documents each word n-gram of the benchmark occurs. The rarer
-half of an item's n-grams become its seeds; ranking inside the item keeps seeds even for a
+A first scan counts the benchmark's words in the corpus. An n-gram is a seed when its words are so
+rare that they would hardly ever meet by chance; judging by single words keeps seeds even for a
 passage that a large share of the corpus has copied. A second scan looks the seeds up in every
 document and aligns the words around each hit with the item by Smith-Waterman, so copies with
 words changed, dropped or added still score. Both scans run where the documents are read and
@@ -14,6 +14,8 @@ means more scans, not a larger broadcast.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ from vocalis.session import ship_package
 
 SEED_WORDS = 3
 MIN_SIMILARITY = 0.5
+# A seed's words follow each other by chance at no more than this share of word positions.
+MAX_CHANCE = 1e-6
 BLOCK_CHARS = 20_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -67,6 +71,17 @@ class Seeds:
         self.grams = np.array(sorted(places), dtype=np.int64)
         self.places = [places[g] for g in self.grams.tolist()]
 
+    def count_words(self, texts: pd.Series) -> np.ndarray:
+        """Occurrences of every benchmark word by number, behind those of all other words."""
+        total = np.zeros(len(self.number) + 1, dtype=np.int64)
+        for text in texts:
+            total += np.bincount(self._numbers(text) + 1, minlength=len(total))
+        return total
+
+    def _numbers(self, text: str) -> np.ndarray:
+        words = plain_words(text)
+        return np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+
     def _grams(self, numbers: np.ndarray) -> np.ndarray:
         """One number per n-gram; -1 where a word is not in the benchmark."""
         size, count = len(self.number) + 1, len(numbers) - self.n + 1
@@ -82,8 +97,7 @@ class Seeds:
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text's word numbers, positions of benchmark n-grams, and their indexes."""
-        words = plain_words(text)
-        numbers = np.fromiter(map(self.number.get, words, [-1] * len(words)), np.int64, len(words))
+        numbers = self._numbers(text)
         grams = self._grams(numbers)
         at = np.flatnonzero(grams >= 0)
         if not len(self.grams) or not len(at):
@@ -92,16 +106,21 @@ class Seeds:
         hit = self.grams[index] == grams[at]
         return numbers, at[hit], index[hit]
 
-    def rare(self, frequency: np.ndarray) -> np.ndarray:
-        """Marks n-grams that are among the rarer half of some item's."""
-        by_item = defaultdict(list)
+    def rare(self, counts: np.ndarray, max_chance: float = MAX_CHANCE) -> np.ndarray:
+        """Marks the seeds, given ``count_words`` of the corpus.
+
+        An item of common words only keeps its least likely n-gram.
+        """
+        share = (counts[1:] + 1) / (counts.sum() + 1)
+        chance = np.empty(len(self.grams))
+        for g, ((k, at), *_) in enumerate(self.places):
+            chance[g] = share[self.items[k][at : at + self.n]].prod()
+        keep, by_item = chance <= max_chance, defaultdict(list)
         for g, places in enumerate(self.places):
             for k, _ in places:
                 by_item[k].append(g)
-        keep = np.zeros(len(self.grams), dtype=bool)
         for grams in by_item.values():
-            grams = np.unique(grams)
-            keep[grams[frequency[grams] <= np.median(frequency[grams])]] = True
+            keep[min(grams, key=chance.__getitem__)] = True
         return keep
 
     def align(self, text: str, rare: np.ndarray, min_similarity: float) -> list[dict]:
@@ -128,15 +147,15 @@ def _scan(docs: DataFrame, items: list, min_similarity: float, seed_words: int)
     spark = docs.sparkSession
     seeds = spark.sparkContext.broadcast(Seeds([r["text"] for r in items], seed_words))
 
-    @pandas_udf("array<int>")
-    def occurring(column: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(seeds.value.find(t)[2]).tolist() for t in column], dtype=object)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = seeds.value.count_words(batch["text"])
+            yield pd.DataFrame({"word": np.arange(len(counts)), "n": counts})
 
-    counted = docs.select(F.explode(occurring("text")).alias("gram")).groupBy("gram").count().collect()
-    frequency = np.zeros(len(seeds.value.grams), dtype=np.int64)
-    for r in counted:
-        frequency[r["gram"]] = r["count"]
-    rare = seeds.value.rare(frequency)
+    counts = np.zeros(len(seeds.value.number) + 1, dtype=np.int64)
+    for r in docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
+        counts[r["word"]] = r["n"]
+    rare = seeds.value.rare(counts)
 
     @pandas_udf("array<struct<item: int, similarity: double, end_word: int>>")
     def aligned(column: pd.Series) -> pd.Series:
