@@ -5,11 +5,11 @@ would shuffle one row per word, so windows are first sampled: only word position
 modulo ``PERIOD`` lies in ``COVER`` carry an anchor, a hash of the ``ANCHOR`` words from there on.
 The remainders in ``COVER`` differ by every possible amount, so for two equal windows, however
 they lie in their texts, some shift below ``PERIOD`` puts both on a cover position, and that
-anchor lies inside the window. Windows around an anchor that a smaller and a larger document share
-are then compared in full by a 128-bit hash of all their words.
+anchor lies inside the window. Windows around an anchor that different texts share are then
+compared in full by a 128-bit hash of all their words.
 
-Steps: anchors and their smallest and largest document; documents with their shared anchors, which
-yields the candidate windows; the first document of each candidate window; the words to remove.
+Steps: anchors that several texts share; documents with their shared anchors, which yields the
+candidate windows; the first document of each candidate window; the words to remove.
 Exact copies of a text are recognised beforehand and yield no windows of their own.
 """
 
@@ -82,9 +82,11 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [anchors(t.encode().split()) for t in batch["text"]]
         if found:
+            sizes = [len(h) for _, h in found]
             yield pd.DataFrame({
                 "anchor": np.concatenate([h for _, h in found]),
-                "id": np.repeat(batch["id"].to_numpy(np.int64), [len(h) for _, h in found]),
+                "id": np.repeat(batch["id"].to_numpy(np.int64), sizes),
+                "text_key": np.repeat(batch["text_key"].to_numpy(np.int64), sizes),
                 "at": np.concatenate([a for a, _ in found]),
             })
 
@@ -134,8 +136,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     first = keyed.groupBy("sha").agg(F.min("id").alias("first_id"))
     copies = keyed.join(first, "sha").where("id > first_id").select("id", "sha").distinct()
 
-    found = rows.where("id is not null").mapInPandas(_find_anchors, "anchor long, id long, at int")
-    shared = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    found = (
+        rows.where("id is not null").withColumn("text_key", F.xxhash64("text"))
+        .mapInPandas(_find_anchors, "anchor long, id long, text_key long, at int")
+    )
+    # An anchor counts as shared between different texts only: copies are known already.
+    shared = (
+        found.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("anchor")
+    )
     # What is known of each document, brought together first so that its text moves once.
     marks = found.join(shared, "anchor").select("id", "at", F.lit(None).cast("string").alias("sha"))
     known = marks.unionByName(copies.select("id", F.lit(None).cast("int").alias("at"), "sha"))
