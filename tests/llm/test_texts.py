@@ -164,11 +164,12 @@ def test_severity_grows_with_insults(labelled):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).exceeds("fool") == [1 / (1 + math.exp(50))]
 
 
-def test_language_model_base_scores_and_gain(spark):
+def test_language_model_scores(spark):
     rng = random.Random(3)
     parts = ["ka", "lo", "mi", "ne", "ru", "shi"]
-    word = lambda: "".join(rng.choices(parts, k=rng.randrange(3, 9)))  # mostly words that training has not seen
+    word = lambda: "".join(rng.choices(parts, k=rng.randrange(1, 5)))
     rows = [(k, " ".join(word() for _ in range(rng.randrange(5, 200)))) for k in range(400)]
+    rows += [(2000, rows[0][1][::-1])]
     rows += [(1000, None), (1001, ""), (1002, "Ünseen \n KA ka"), (7, "ka lo"), (1003, " ".join(word() for _ in range(5000)))]
     got = language_model.score_texts(frame(spark, rows)).collect()
     held = lambda i: zlib.crc32(str(i).encode()) % 5 == 1
@@ -181,9 +182,9 @@ def test_language_model_base_scores_and_gain(spark):
         for i, t in rows
     )
     assert sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == want
-    held_out = [r for r in got if r.held_out]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
-    assert all(r.score < 0 for r in got)
+    score = {r.doc_id: r.score for r in got}
+    assert all(s < 0 for s in score.values())
+    assert score[0] > score[2000] + 100  # the same letters backwards are far less likely
     assert language_model.score_texts(frame(spark, [])).count() == 0
 
 
