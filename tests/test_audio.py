@@ -10,7 +10,7 @@ import struct
 import numpy as np
 import pytest
 
-from conftest import assert_same, tables_dir
+from comparing import assert_same, tables_dir
 from vocalis.functions import signal as sig
 from vocalis.functions import wav
 from vocalis.plans import jobs as J
@@ -324,3 +324,30 @@ def test_fused_extraction_equals_its_parts(spark, corpus):
     want = im.to_rgb(im.resize_antialias(img, 224, 224))
     rendered = J.spectrogram_images_job(spark, corpus).where(one).first()
     assert bytes(rendered.pixels) == want.tobytes()
+
+
+def test_chroma_and_contrast_cover_clips_of_every_rate(spark, corpus):
+    accepted = {r.clip_id for r in J.extract_acoustic_job(spark, corpus).where("error is null").collect()}
+    for job in (J.chroma_job, J.spectral_contrast_job):
+        assert {r.clip_id for r in job(spark, corpus).select("clip_id").distinct().collect()} == accepted
+
+
+def test_contrast_of_a_hand_made_spectrum():
+    mag = np.ones((1025, 1))
+    mag[30] = 10.0  # second band: one bin at its loudest
+    mag[900:904] = 100.0  # last band: four bins make up its top
+    assert np.allclose(sig.spectral_contrast(mag)[:, 0], [0, 10, 0, 0, 0, 0, 20])
+
+
+def test_chroma_weights_and_tuning_against_loops():
+    filters = sig.chroma_filters(0.2)
+    hz = [k * SR / 2048 for k in range(1, 1026)]
+    pitch = [12 * math.log2(f / 27.5) - 0.2 for f in hz]
+    for k in (20, 57, 300, 1000):
+        width = max(pitch[k] - pitch[k - 1], 1.0)
+        distance = [((pitch[k - 1] - 3 - c + 6) % 12) - 6 for c in range(12)]
+        near = [math.exp(-2 * (d / width) ** 2) for d in distance]
+        fade = math.exp(-((pitch[k - 1] / 12 - 5) ** 2) / 8) / math.sqrt(sum(x * x for x in near))
+        assert np.allclose(filters[:, k], [x * fade for x in near])
+    tone = np.sin(2 * np.pi * 440 * 2 ** (0.25 / 12) * np.arange(SR) / SR)
+    assert sig.estimate_tuning(sig.stft_magnitude(tone) ** 2) == pytest.approx(0.25, abs=0.05)

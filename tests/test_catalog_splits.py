@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, tables_dir
+from comparing import assert_same, tables_dir
 from vocalis.operators import catalog as C
 from vocalis.operators import splits as S
 from vocalis.plans import jobs as J

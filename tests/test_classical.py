@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparing import tables_dir
 from vocalis.operators import classical as CL
 from vocalis.plans import jobs as J
 

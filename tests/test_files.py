@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparing import tables_dir
 from vocalis.functions import wav
 from vocalis.operators import catalog as C
 from vocalis.plans import jobs as J

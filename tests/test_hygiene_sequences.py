@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, tables_dir
+from comparing import assert_same, tables_dir
 from vocalis.operators import sequences as Q
 from vocalis.plans import jobs as J
 from vocalis.plans import reference_sql as R

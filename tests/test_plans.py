@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import tables_dir
+from comparing import tables_dir
 from vocalis.operators import audio as A
 from vocalis.operators import extraction as X
 from vocalis.operators import scores as SC

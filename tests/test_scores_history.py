@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from conftest import assert_same, tables_dir
+from comparing import assert_same, tables_dir
 from vocalis.operators import history as H
 from vocalis.operators import scores as SC
 from vocalis.plans import jobs as J

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparing import tables_dir
 from vocalis.plans import jobs as J
 from vocalis.session import work_dir
 from vocalis.streaming import jobs as SJ

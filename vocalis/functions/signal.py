@@ -152,65 +152,46 @@ def derivative(x: np.ndarray, order: int, width: int = 9) -> np.ndarray:
 # ---------------------------------------------------------------- chroma
 
 
-def _hz_to_octs(f, tuning: float = 0.0, bins_per_octave: int = 12):
-    a440 = 440.0 * 2.0 ** (tuning / bins_per_octave)
-    return np.log2(f / (a440 / 16.0))
-
-
-def estimate_tuning(power: np.ndarray, sr: int = SR, n_fft: int = N_FFT, resolution: float = 0.01,
-                    bins_per_octave: int = 12, fmin: float = 150.0, fmax: float = 4000.0, threshold: float = 0.1) -> float:
-    """Deviation from A440 tuning in fractions of a bin, from interpolated spectral peaks."""
-    s = power
-    freqs = np.arange(s.shape[0]) * sr / n_fft
-    ref = threshold * np.max(s, axis=0, keepdims=True) if s.size else s
-    avg = np.zeros_like(s)
-    shift = np.zeros_like(s)
-    if s.shape[0] > 2:
-        a = 0.5 * (s[2:] - s[:-2])
-        sh = 2.0 * s[1:-1] - s[2:] - s[:-2]
-        tiny = np.finfo(s.dtype).tiny
-        sh = a / (sh + (np.abs(sh) < tiny))
-        avg[1:-1] = a
-        shift[1:-1] = sh
-    dskew = 0.5 * avg * shift
-    masked = s * (s > ref)
-    padded = np.pad(masked, ((1, 1), (0, 0)), mode="edge")
-    peaks = (masked > padded[:-2]) & (masked >= padded[2:])
-    band = ((freqs >= fmin) & (freqs < fmax))[:, None]
-    idx = peaks & band
-    pitch = ((np.arange(s.shape[0])[:, None] + shift) * sr / n_fft)[idx]
-    mag = (s + dskew)[idx]
-    ok = pitch > 0
-    if not ok.any():
-        return 0.0
-    cut = np.median(mag[ok])
-    chosen = pitch[(mag >= cut) & ok]
-    chosen = chosen[chosen > 0]
-    if chosen.size == 0:
+def semitones(hz: np.ndarray, tuning: float = 0.0) -> np.ndarray:
+    """Semitones above the A at 27.5 Hz, for a clip tuned ``tuning`` semitones sharp."""
+    return 12.0 * np.log2(hz / 27.5) - tuning
+
+
+def estimate_tuning(power: np.ndarray, sr: int = SR, n_fft: int = N_FFT) -> float:
+    """How many semitones (-0.5 to 0.5) the clip's strongest tones lie off the A440 scale.
+
+    Tones are the spectral peaks between 150 and 4000 Hz above a tenth of their frame's maximum,
+    placed by a parabola through three bins; the louder half votes in steps of a hundredth.
+    """
+    under, top, over = power[:-2], power[1:-1], power[2:]
+    k, t = np.nonzero((top > under) & (top >= over) & (top > 0.1 * power.max(axis=0, initial=0.0)))
+    hz_per_bin = sr / n_fft
+    inside = (150.0 <= (k + 1) * hz_per_bin) & ((k + 1) * hz_per_bin < 4000.0)
+    k, t = k[inside], t[inside]
+    if not k.size:
         return 0.0
-    residual = np.mod(bins_per_octave * _hz_to_octs(chosen), 1.0)
-    residual[residual >= 0.5] -= 1.0
-    bins = np.linspace(-0.5, 0.5, int(np.ceil(1.0 / resolution)) + 1)
-    counts, edges = np.histogram(residual, bins)
-    return float(edges[np.argmax(counts)])
+    slope = (over[k, t] - under[k, t]) / 2.0
+    offset = slope / (2.0 * top[k, t] - over[k, t] - under[k, t])
+    height = top[k, t] + slope * offset / 2.0
+    notes = semitones((k + 1 + offset) * hz_per_bin)[height >= np.median(height)]
+    votes = np.floor(100.0 * ((notes + 0.5) % 1.0)).astype(int)
+    return float(np.bincount(votes).argmax() / 100.0 - 0.5)
 
 
 @lru_cache(maxsize=64)
-def chroma_filters(tuning: float, sr: int = SR, n_fft: int = N_FFT, n_chroma: int = 12,
-                   ctroct: float = 5.0, octwidth: float = 2.0) -> np.ndarray:
-    """``(n_chroma, n_fft // 2 + 1)`` Gaussian pitch-class weights, class 0 = C."""
-    freqs = np.linspace(0, sr, n_fft, endpoint=False)[1:]
-    frqbins = n_chroma * _hz_to_octs(freqs, tuning, n_chroma)
-    frqbins = np.concatenate(([frqbins[0] - 1.5 * n_chroma], frqbins))
-    widths = np.concatenate((np.maximum(frqbins[1:] - frqbins[:-1], 1.0), [1.0]))
-    d = np.subtract.outer(frqbins, np.arange(n_chroma, dtype=np.float64)).T
-    half = round(n_chroma / 2)
-    d = np.remainder(d + half + 10 * n_chroma, n_chroma) - half
-    w = np.exp(-0.5 * (2.0 * d / widths[None, :]) ** 2)
-    w = w / np.maximum(np.linalg.norm(w, axis=0, keepdims=True), np.finfo(float).tiny)
-    w = w * np.exp(-0.5 * (((frqbins / n_chroma - ctroct) / octwidth) ** 2))[None, :]
-    w = np.roll(w, -3 * (n_chroma // 12), axis=0)
-    return w[:, : 1 + n_fft // 2]
+def chroma_filters(tuning: float, sr: int = SR, n_fft: int = N_FFT) -> np.ndarray:
+    """``(12, n_fft // 2 + 1)`` weight of every spectrum bin in the pitch classes C, C#, ... B.
+
+    A bin counts for the classes near its pitch by a bell curve as wide as the bin (a semitone at
+    least), and for all of them less the further it lies from the fifth octave.
+    """
+    pitch = semitones(np.arange(1, n_fft // 2 + 2) * sr / n_fft, tuning)
+    width = np.concatenate(([18.0], np.maximum(np.diff(pitch), 1.0)))
+    pitch = np.concatenate(([pitch[0] - 18.0], pitch[:-1]))
+    from_c = pitch - 3.0  # the scale of ``semitones`` starts at A, three below C
+    away = (from_c - np.arange(12.0)[:, None] + 6.0) % 12.0 - 6.0
+    near = np.exp(-2.0 * (away / width) ** 2)
+    return near / np.sqrt((near**2).sum(axis=0)) * np.exp(-((pitch / 12.0 - 5.0) ** 2) / 8.0)
 
 
 def chroma(power: np.ndarray, sr: int = SR, n_fft: int = N_FFT, tuning: float | None = None) -> tuple[np.ndarray, float]:
@@ -223,29 +204,19 @@ def chroma(power: np.ndarray, sr: int = SR, n_fft: int = N_FFT, tuning: float |
     return c / peak, float(tuning)
 
 
-def spectral_contrast(mag: np.ndarray, sr: int = SR, n_fft: int = N_FFT, n_bands: int = 6,
-                      fmin: float = 200.0, quantile: float = 0.02) -> np.ndarray:
-    """``(n_bands + 1, T)`` peak-minus-valley decibels per octave band of the magnitude spectrum."""
-    freqs = np.arange(mag.shape[0]) * sr / n_fft
-    edges = np.zeros(n_bands + 2)
-    edges[1:] = fmin * 2.0 ** np.arange(0, n_bands + 1)
-    peak = np.zeros((n_bands + 1, mag.shape[1]))
-    valley = np.zeros_like(peak)
-    for k, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-        band = (freqs >= lo) & (freqs <= hi)
-        idx = np.flatnonzero(band)
-        if k > 0:
-            band[idx[0] - 1] = True
-        if k == n_bands:
-            band[idx[-1] + 1:] = True
-        sub = mag[band]
-        if k < n_bands:
-            sub = sub[:-1]
-        q = max(int(np.rint(quantile * np.sum(band))), 1)
-        srt = np.sort(sub, axis=0)
-        valley[k] = np.mean(srt[:q], axis=0)
-        peak[k] = np.mean(srt[-q:], axis=0)
-    return power_to_db(peak) - power_to_db(valley)
+def spectral_contrast(mag: np.ndarray, sr: int = SR, n_fft: int = N_FFT) -> np.ndarray:
+    """``(7, T)`` decibels between the loudest and the quietest 2 % of each octave band.
+
+    Bands end at 200, 400, ... 6400 Hz and at the top of the spectrum.
+    """
+    stops = (200.0 * 2.0 ** np.arange(6) * n_fft / sr).astype(int)
+    loud, quiet = [], []
+    for band in np.split(mag, stops):
+        n = max(1, round(0.02 * len(band)))
+        ranked = np.sort(band, axis=0)
+        quiet.append(ranked[:n].mean(axis=0))
+        loud.append(ranked[-n:].mean(axis=0))
+    return power_to_db(np.array(loud)) - power_to_db(np.array(quiet))
 
 
 # ---------------------------------------------------------------- resampling and fixed length

@@ -40,29 +40,16 @@ def current_files(deliveries: DataFrame, *columns: str) -> DataFrame:
     return deliveries.select(*cols).join(keys, "file_id", "left_semi")
 
 
-# Superseded delivery ids broadcast to the content scan at most (8 bytes each, 16 MB in all).
-BROADCAST_IDS = 2_000_000
+def current_content(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """Accepted, labelled current deliveries with wide ``columns`` (such as content).
 
-
-def current_content(deliveries: DataFrame, *columns: str, broadcast_limit: int = BROADCAST_IDS) -> DataFrame:
-    """Accepted, labelled current deliveries with wide ``columns`` (such as content), without moving them.
-
-    The pick of the current delivery shuffles only ``path, file_id,
-    modified_at``. The deliveries it does not pick (older re-deliveries) are
-    counted; when they are few, the content scan drops them with a broadcast
-    anti-join, so audio bytes never cross the network. Beyond ``broadcast_limit``
-    the current ids are semi-joined instead, which shuffles the wide rows.
+    The pick of the current delivery shuffles only ``path, file_id, modified_at``; the wide rows
+    are then filtered by a semi join on the unique ``file_id``, for which Spark chooses the plan.
     Labels depend on the path alone, so they are derived in the scan as well.
     """
-    listing = accepted_paths(deliveries.select("path", "file_id", "modified_at"))
-    current = current_deliveries(listing).select("file_id")
-    superseded = listing.select("file_id").join(current, "file_id", "left_anti")
+    current = current_deliveries(accepted_paths(deliveries.select("path", "file_id", "modified_at"))).select("file_id")
     wide = accepted_paths(deliveries.select("file_id", "path", "modified_at", *columns))
-    if superseded.count() <= broadcast_limit:
-        kept = wide.join(F.broadcast(superseded), "file_id", "left_anti")
-    else:
-        kept = wide.join(current, "file_id", "left_semi")
-    return label_paths(kept)
+    return label_paths(wide.join(current, "file_id", "left_semi"))
 
 
 def accepted_paths(deliveries: DataFrame) -> DataFrame:

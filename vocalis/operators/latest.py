@@ -3,10 +3,7 @@
 Only the keys, the ordering columns and the physical position of each row
 (Parquet's ``_metadata.file_path`` and ``_metadata.row_index``) take part in the
 aggregate; the position also breaks ties, so exact copies yield one row. The
-rows not picked are usually few (re-renderings, re-deliveries): they are counted
-and, below ``broadcast_limit``, dropped from the scan by a broadcast anti-join,
-so wide columns (pixels, audio) never cross the network. Above the limit the
-picked positions are semi-joined instead. An input that is not a file scan has
+picked positions are then semi-joined with the scan. An input that is not a file scan has
 no positions; it falls back to a ``max(struct)`` aggregate that carries every
 column.
 """
@@ -17,9 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Superseded row positions broadcast at most (a file path and an index each, about 20 MB in all).
-BROADCAST_ROWS = 200_000
-
 _POSITION = ["_file", "_row"]
 
 
@@ -30,7 +24,7 @@ def _with_position(df: DataFrame) -> DataFrame | None:
         return None
 
 
-def pick_latest(df: DataFrame, keys: list[str], order: list[str], broadcast_limit: int = BROADCAST_ROWS) -> DataFrame:
+def pick_latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row of ``df`` per ``keys``: the one with the largest ``order`` (ties by position in the files)."""
     wide = _with_position(df)
     if wide is None:
@@ -41,9 +35,4 @@ def pick_latest(df: DataFrame, keys: list[str], order: list[str], broadcast_limi
     chosen = narrow.groupBy(*keys).agg(F.max(F.struct(*order, *_POSITION)).alias("_m")).select(
         *[F.col(f"_m.{c}").alias(c) for c in _POSITION]
     )
-    superseded = narrow.select(*_POSITION).join(chosen, _POSITION, "left_anti")
-    if superseded.count() <= broadcast_limit:
-        kept = wide.join(F.broadcast(superseded), _POSITION, "left_anti")
-    else:
-        kept = wide.join(chosen, _POSITION, "left_semi")
-    return kept.select(*df.columns)
+    return wide.join(chosen, _POSITION, "left_semi").select(*df.columns)

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalis.session import work_dir
+from vocalis.sources.sinks import write_table
+
 _LOW_BITS = 33
 
 
@@ -28,7 +31,7 @@ def positions(df: DataFrame, group: str, order: list, name: str = "position", pa
         .withColumn("_part", F.shiftright("_mid", _LOW_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
     )
-    ranked = ranked.checkpoint(eager=True) if _can_checkpoint(spark) else ranked
+    ranked = write_table(ranked, work_dir(spark, "ranked"))  # both uses below must see the same numbering
     counts = ranked.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     offsets = counts.select(
         group,
@@ -40,7 +43,3 @@ def positions(df: DataFrame, group: str, order: list, name: str = "position", pa
     return out.withColumn(name, (F.col("_off") + F.col("_local") - F.col("_first")).cast("long")).drop(
         "_mid", "_part", "_local", "_off", "_first"
     )
-
-
-def _can_checkpoint(spark) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())

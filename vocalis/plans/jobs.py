@@ -22,7 +22,7 @@ from vocalis.operators import content as CT
 from vocalis.operators import examples as E
 from vocalis.operators import sequences as Q
 from vocalis.operators.ranking import positions
-from vocalis.session import spread_small_input, work_dir
+from vocalis.session import work_dir
 from vocalis.sources.sinks import write_csv, write_judged, write_sorted_csv, write_table
 from vocalis.sources.catalog_store import CatalogStore
 from vocalis.operators import history as H
@@ -67,7 +67,7 @@ def splits_job(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "splits")
     splits = splits_of(spark, tables)
     stored = write_table(splits, f"{out}/table")
-    write_sorted_csv(stored, f"{out}/csv", ["split", "shuffle_key", "clip_id"], single_file=False, by="split")
+    write_sorted_csv(stored, f"{out}/csv", ["split", "shuffle_key", "clip_id"], by="split")
     dictionary = stored.select("emotion", "label").distinct()
     write_csv(dictionary, f"{out}/label_dictionary")
     return stored
@@ -352,7 +352,7 @@ def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: i
 
 
 def _catalog_files(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_small_input(A.catalog_files(read_table(spark, tables, "audio_files")))
+    return A.catalog_files(read_table(spark, tables, "audio_files"))
 
 
 def decode_audio_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -403,6 +403,11 @@ def _normalized(spark: SparkSession, tables: str) -> DataFrame:
     return A.normalized_16k(decode_audio_job(spark, tables))
 
 
+def _resampled(spark: SparkSession, tables: str) -> DataFrame:
+    """Every decodable clip of at least 4096 samples at 16 kHz, whatever rate it was recorded at."""
+    return A.peak_normalize(resample_job(spark, tables).where(F.col("n_samples") >= A.MIN_SAMPLES))
+
+
 def rms_energy_job(spark: SparkSession, tables: str) -> DataFrame:
     """Frame RMS energy of each normalised 16 kHz clip."""
     return A.rms_energy(_normalized(spark, tables))
@@ -425,12 +430,12 @@ def mfcc_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def chroma_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pitch-class energies per frame with the clip's tuning estimate."""
-    return A.chroma(_normalized(spark, tables))
+    return A.chroma(_resampled(spark, tables))
 
 
 def spectral_contrast_job(spark: SparkSession, tables: str) -> DataFrame:
     """Octave-band peak-to-valley contrast per frame."""
-    return A.spectral_contrast(_normalized(spark, tables))
+    return A.spectral_contrast(_resampled(spark, tables))
 
 
 def spectrogram_grey_image_job(spark: SparkSession, tables: str) -> DataFrame:

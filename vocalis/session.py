@@ -90,16 +90,3 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "vocalis"), "zip", os.path.dirname(package_dir), "vocalis")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
-
-
-def spread_small_input(df):
-    """Spreads rows over every core when ``df`` has fewer partitions than the session has cores.
-
-    Per-row Python work (decoding, feature extraction) runs one task per
-    partition, and a small table stored as one row group scans as one partition.
-    Such an input is moved round-robin, which is cheap because it is small; a
-    large input already has at least one partition per core and is returned
-    untouched, so nothing wide is shuffled at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 STATUS = "status"
 
+# Quotes are escaped by doubling, and spaces around a value belong to it.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as Parquet at ``path`` (overwrite) and returns the stored table."""
@@ -45,26 +48,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, by: str | None
     work upstream stays parallel; ``by`` writes one folder per value instead.
     """
     out = df.repartition(1) if single_file and by is None else df
-    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = out.write.mode("overwrite").options(**CSV)
     if by is not None:
         writer = writer.partitionBy(by)
     writer.csv(path)
     return path
 
 
-def write_sorted_csv(df: DataFrame, path: str, order: list[str], single_file: bool = True, by: str | None = None) -> str:
-    """CSV export with header whose rows follow ``order``.
+def write_sorted_csv(df: DataFrame, path: str, order: list[str], by: str) -> str:
+    """CSV export with header, one folder per value of ``by``, whose part files in name order follow ``order``.
 
-    The sort runs range-partitioned in parallel. With ``single_file`` one writer
-    then reads the sorted partitions in order; otherwise every sorted partition
-    is written as its own part file, and the part files in name order hold the
-    rows in order. ``by`` (which must lead ``order``) writes one folder per value.
+    ``by`` must lead ``order``. The sort and the writing run range-partitioned in parallel.
     """
-    ordered = df.orderBy(*order)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    writer = ordered.write.mode("overwrite").option("header", True).option("escape", '"')
-    if by is not None:
-        writer = writer.partitionBy(by)
-    writer.csv(path)
+    df.orderBy(*order).write.mode("overwrite").options(**CSV).partitionBy(by).csv(path)
     return path
