@@ -27,7 +27,13 @@ from vocalis.session import ship_package
 MAX_LABELLED = 20_000
 VOCABULARY = 50_000
 MIN_DOCUMENTS = 10
-L1_PENALTY = 0.0005
+L1_PENALTY = 0.0001
+
+
+def features(text: str) -> set[bytes]:
+    """The text's distinct words and their beginnings, which inflected forms share."""
+    words = set(plain_words(text))
+    return words | {w[:4] + b"*" for w in words if len(w) > 4} | {w[:5] + b"*" for w in words if len(w) > 5}
 
 
 @dataclass(frozen=True)
@@ -39,20 +45,21 @@ class SeverityModel:
 
     def exceeds(self, text: str) -> list[float]:
         """Probability that the grade exceeds 0, 1, ..."""
-        total = sum(map(self.weights.get, self.weights.keys() & set(plain_words(text))))
+        total = sum(map(self.weights.get, self.weights.keys() & features(text)))
         return [1 / (1 + math.exp(min(50.0, t - total))) for t in self.thresholds]
 
 
 def _words() -> Column:
+    # Beginnings may cut a character, so every byte is carried as one letter.
     @pandas_udf("array<string>")
-    def distinct_words(column: pd.Series) -> pd.Series:
-        return pd.Series([[w.decode() for w in set(plain_words(t))] for t in column], dtype=object)
+    def found(column: pd.Series) -> pd.Series:
+        return pd.Series([[w.decode("latin-1") for w in features(t)] for t in column], dtype=object)
 
-    return distinct_words("text")
+    return found("text")
 
 
 def fit_severity(graded: DataFrame) -> SeverityModel:
-    """Fits on rows of ``words`` (distinct words) and ``grade`` (0, 1, ...).
+    """Fits on rows of ``words`` (distinct features) and ``grade`` (0, 1, ...).
 
     With a single grade every document gets that grade.
     """
@@ -68,7 +75,7 @@ def fit_severity(graded: DataFrame) -> SeverityModel:
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=L1_PENALTY, standardization=False, maxIter=60).fit(rows)
     coefficients = fitted.coefficients.toArray()
     size = len(counted.vocabulary)
-    weights = {w.encode(): float(c) for w, c in zip(counted.vocabulary, coefficients[:size]) if c}
+    weights = {w.encode("latin-1"): float(c) for w, c in zip(counted.vocabulary, coefficients[:size]) if c}
     cuts = -fitted.intercept - np.concatenate(([0.0], coefficients[size:]))
     return SeverityModel(weights, tuple(np.maximum.accumulate(cuts).tolist()))
 
@@ -106,7 +113,7 @@ def fit_toxicity(
 
 
 def score_toxicity(
-    docs: DataFrame, model: SeverityModel, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: SeverityModel, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id_col, severity, probability, toxic`` per row.
 
