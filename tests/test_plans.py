@@ -73,6 +73,7 @@ def test_image_pick_shuffles_no_pixels(spark, tables):
 
 
 def test_stored_derivatives_spread_a_long_clip(spark, tables):
-    # the derivative is a scatter-and-aggregate keyed by (clip, target frame), not a window per clip
+    # the window's partition is a block of frames, dealt by clip and block
     text = plan(J.delta_job(spark, tables))
-    assert "Window" not in text
+    assert "hashpartitioning(clip_id" in text
+    assert any("_block" in line for line in text.splitlines() if "hashpartitioning(clip_id" in line)

@@ -108,3 +108,21 @@ def merge_catalog(existing: DataFrame, deliveries: DataFrame) -> DataFrame:
 def filter_dataset(df: DataFrame, name: str) -> DataFrame:
     """Rows of one dataset (an equality filter that reaches the scan of a stored table)."""
     return df.where(F.col("dataset") == name)
+
+
+def ambiguous_labels(catalog: DataFrame) -> DataFrame:
+    """Keyword clips whose file name holds several emotion keywords, so that the first one may not be the emotion.
+
+    ``clip_id, keywords, emotion, spoken, mislabelled``: ``spoken`` is the emotion that the name's last
+    field states, if it is a keyword, and ``mislabelled`` whether the catalog has another one.
+    """
+    name = F.lower(N.basename(F.col("path")))
+    words = F.array(*[F.lit(word) for word, _ in sorted(N.EMOTION_KEYWORDS)])
+    emotions = F.create_map(*[F.lit(x) for pair in N.EMOTION_KEYWORDS for x in pair])
+    found = catalog.where(F.col("dataset") == "KEYWORD").select(
+        "clip_id", "emotion", F.filter(words, lambda w: F.contains(name, w)).alias("found"),
+        F.try_element_at(emotions, F.regexp_extract(name, r"_([^_]*)\.wav\z", 1)).alias("spoken"),
+    )
+    return found.where(F.size("found") > 1).select(
+        "clip_id", F.array_join("found", ",").alias("keywords"), "emotion", "spoken", (F.col("spoken") != F.col("emotion")).alias("mislabelled")
+    )

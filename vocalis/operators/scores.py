@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalis.functions.columns import let, softmax
+
 _KEPT = ["scored_at", "score_id", "label", "logits"]
 
 
@@ -152,12 +154,46 @@ def cross_entropy(latest: DataFrame) -> DataFrame:
 
     The log-sum-exp is shifted by the row maximum so large logits cannot overflow.
     """
-    m = F.array_max("logits")
-    lse = m + F.log(F.aggregate("logits", F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    lse = let(
+        F.array_max("logits"), lambda m: m + F.log(F.aggregate("logits", F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    )
     loss = lse - F.try_element_at("logits", F.col("label") + 1)
     return latest.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("loss"))
 
 
+# Class probabilities this close count as equal.
+SAME_PROBABILITY = 1e-12
+
+
+def ensemble_predictions(latest: DataFrame) -> DataFrame:
+    """One prediction per clip from all runs that scored it, each weighing the same.
+
+    ``clip_id, n_classes, runs, label, prediction, confidence, agreeing``: the class with the largest
+    mean probability (the first on ties) and how many runs predict it themselves. Runs with different
+    class counts number their labels differently and are kept apart. A group holds one row per run.
+    """
+    votes = latest.select(
+        "clip_id", F.size("logits").alias("n_classes"), "label",
+        F.struct("run_id", top1(F.col("logits")).alias("own"), softmax(F.col("logits")).alias("p")).alias("vote"),
+    )
+    groups = votes.groupBy("clip_id", "n_classes").agg(F.min("label").alias("label"), F.array_sort(F.collect_list("vote")).alias("votes"))
+    nothing = F.array_repeat(F.lit(0.0), F.col("n_classes"))
+    total = F.aggregate("votes", nothing, lambda acc, v: F.zip_with(acc, v["p"], lambda a, b: a + b))
+    mean = let(total, lambda t: F.transform(t, lambda x: x / F.size("votes")))
+    first_best = lambda p: let(
+        F.array_max(p),
+        lambda top: F.struct(
+            top.alias("confidence"),
+            (F.array_position(F.transform(p, lambda x: x >= top - SAME_PROBABILITY), F.lit(True)) - 1).cast("int").alias("prediction"),
+        ),
+    )
+    best = groups.select("clip_id", "n_classes", "label", "votes", let(mean, first_best).alias("best"))
+    return best.select(
+        "clip_id", "n_classes", F.size("votes").cast("long").alias("runs"), "label", "best.prediction", "best.confidence",
+        let(F.col("best.prediction"), lambda c: F.size(F.filter("votes", lambda v: v["own"] == c))).cast("long").alias("agreeing"),
+    )
+
+
 def compare_models(acc: DataFrame, averages: DataFrame) -> DataFrame:
     """``run_id, model, accuracy, f1_macro`` per scored run."""
     return acc.join(averages, "run_id").select("run_id", "model", "accuracy", F.col("macro_f1").alias("f1_macro"))

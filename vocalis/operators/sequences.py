@@ -4,16 +4,19 @@ Stored frames arrive as one row per clip and frame (``clip_id, frame, values``),
 unordered, sometimes repeated, occasionally malformed. One clip can hold a large
 share of all rows, so nothing here groups a whole clip into one task unless the
 group is bounded: validation is a chain of decomposable aggregates over
-(clip, frame) then clip, time derivatives are computed by scattering each frame to
-its nine neighbours and summing per (clip, frame), and only the first 200 frames
-of a clip are ever gathered into one fixed-length row.
+(clip, frame) then clip, time derivatives are windows over blocks of neighbouring
+frames, and only the first 200 frames of a clip are ever gathered into one
+fixed-length row. Clips are judged by the width, the NaN count and a hash of each
+frame, so the values themselves do not move for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalis.functions.columns import let, softmax
+
 WIDTH = 60
 SEQ_LEN = 200
 N_CEPSTRA = 13
@@ -40,13 +43,19 @@ def clip_profile(frames: DataFrame, width: int = WIDTH) -> DataFrame:
     0..T-1 without gaps and no frame has two different rows. ``conflicts`` counts
     frames with two or more different rows.
     """
-    rows = distinct_frames(frames)
+    marks = frames.select(
+        "clip_id", "frame", F.size("values").alias("width"), F.xxhash64("values").alias("hash"),
+        F.size(F.filter("values", lambda x: F.isnan(x))).alias("nans"),
+    )
+    rows = marks.repartition("clip_id", "frame").groupBy("clip_id", "frame", "width", "hash", "nans").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     per_frame = rows.groupBy("clip_id", "frame").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("copies").alias("rows"),
-        F.min(F.size("values")).alias("min_width"),
-        F.max(F.size("values")).alias("max_width"),
-        F.sum(F.size(F.filter("values", lambda x: F.isnan(x))) * F.col("copies")).alias("nan_values"),
+        F.min("width").alias("min_width"),
+        F.max("width").alias("max_width"),
+        F.sum(F.col("nans") * F.col("copies")).alias("nan_values"),
     )
     per_clip = per_frame.groupBy("clip_id").agg(
         F.sum("rows").cast("long").alias("rows"),
@@ -97,9 +106,12 @@ def rejection_reason(profile: DataFrame, width: int = WIDTH) -> F.Column:
     )
 
 
-def feature_quarantine(frames: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Clips that cannot be loaded, with the first failed check as ``reason``."""
-    profile = clip_profile(frames, width)
+def feature_quarantine(frames: DataFrame, width: int = WIDTH, profile: DataFrame | None = None) -> DataFrame:
+    """Clips that cannot be loaded, with the first failed check as ``reason``.
+
+    ``profile`` is the clips' :func:`clip_profile` where it is stored already.
+    """
+    profile = profile or clip_profile(frames, width)
     return profile.where(~F.col("ok")).select("clip_id", rejection_reason(profile, width).alias("reason"))
 
 
@@ -107,17 +119,22 @@ def _zero_frames(n: F.Column, width: int) -> F.Column:
     return F.array_repeat(F.array_repeat(F.lit(0.0).cast("float"), width), n)
 
 
-def load_feature_sequences(frames: DataFrame, length: int = SEQ_LEN, width: int = WIDTH) -> DataFrame:
+def load_feature_sequences(
+    frames: DataFrame, length: int = SEQ_LEN, width: int = WIDTH, profile: DataFrame | None = None
+) -> DataFrame:
     """``clip_id, n_frames, features``: accepted clips as time-major ``length x width`` float sequences.
 
     The first ``min(T, length)`` frames are kept and zero frames pad the rest;
     ``n_frames`` is T before truncation. Only frames below ``length`` are
     gathered, so the per-clip group is bounded whatever the clip's length.
+    ``profile`` is the clips' :func:`clip_profile` where it is stored already.
     """
-    profile = clip_profile(frames, width).where("ok").select("clip_id", F.col("frames").cast("int").alias("n_frames"))
-    head = distinct_frames(frames).where(F.col("frame") < length).select("clip_id", "frame", "values")
-    gathered = head.join(profile, "clip_id").groupBy("clip_id", "n_frames").agg(
-        F.array_sort(F.collect_list(F.struct("frame", "values"))).alias("_f")
+    profile = profile or clip_profile(frames, width)
+    accepted = profile.where("ok").select("clip_id", F.col("frames").cast("int").alias("n_frames"))
+    head = frames.where(F.col("frame") < length).select("clip_id", "frame", "values")
+    # Repeated rows of an accepted clip are equal, so the set holds each frame once.
+    gathered = head.join(accepted, "clip_id").groupBy("clip_id", "n_frames").agg(
+        F.array_sort(F.collect_set(F.struct("frame", "values"))).alias("_f")
     )
     kept = F.transform("_f", lambda s: s["values"])
     padded = F.concat(kept, _zero_frames(F.greatest(F.lit(length) - F.size(kept), F.lit(0)), width))
@@ -130,44 +147,50 @@ DELTA_WEIGHTS = {k: k / 60.0 for k in range(-4, 5)}
 DELTA2_WEIGHTS = {k: (3 * k * k - 20) / 462.0 for k in range(-4, 5)}
 
 
+BLOCK_FRAMES = 512
+REACH = 4
+
+
 def _derivative(frames: DataFrame, weights: dict[int, float], out: str, channels: int = N_CEPSTRA, width: int = WIDTH) -> DataFrame:
     """Savitzky-Golay style derivative over k = -4..4 of the first ``channels`` values.
 
-    Each stored frame is scattered to the nine target frames it contributes to,
-    and contributions are summed per (clip, frame) in k order. Frames 0-3 copy
-    frame 4's result and the last four copy frame T-5's. Needs T >= 9; clips
-    with wrong widths, gaps or conflicting rows are left out.
+    Clips are cut into blocks of frames, each with four more frames on both sides, and a block is
+    one window partition: a clip of any length spreads over many tasks, and only frames near a
+    border are copied. Frames 0-3 copy frame 4's result and the last four copy frame T-5's. Needs
+    T >= 9; clips with wrong widths, gaps or conflicting rows are left out.
     """
     profile = (
         clip_profile(frames, width)
         .where((F.col("min_width") == width) & (F.col("max_width") == width) & (F.col("gaps") == 0)
-               & (F.col("conflicts") == 0) & F.col("_nonneg") & (F.col("frames") >= 9))
+               & (F.col("conflicts") == 0) & F.col("_nonneg") & (F.col("frames") >= 2 * REACH + 1))
         .select("clip_id", F.col("frames").alias("_len"))
     )
-    rows = distinct_frames(frames).join(profile, "clip_id").select(
-        "clip_id", "frame", "_len", F.slice("values", 1, channels).cast("array<double>").alias("x")
-    )
-    ks = F.array(*[F.lit(k) for k in range(-4, 5)])
-    scattered = (
-        rows.select("clip_id", "_len", "x", F.col("frame"), F.explode(ks).alias("k"))
-        .withColumn("_target", F.col("frame") - F.col("k"))
-        .where((F.col("_target") >= 4) & (F.col("_target") <= F.col("_len") - 5))
-    )
-    weight = F.create_map(*[F.lit(v) for kv in weights.items() for v in kv])[F.col("k")]
-    terms = scattered.select("clip_id", "_len", "_target", "k", F.transform("x", lambda v: v * weight).alias("term"))
-    summed = terms.groupBy("clip_id", "_target", "_len").agg(
-        F.array_sort(F.collect_list(F.struct("k", "term"))).alias("_terms")
-    )
-    zero = F.array_repeat(F.lit(0.0), channels)
-    total = F.aggregate("_terms", zero, lambda acc, s: F.zip_with(acc, s["term"], lambda a, b: a + b))
-    target, length = F.col("_target"), F.col("_len")
-    spread = F.sequence(
-        F.when(target == 4, F.lit(0)).otherwise(target),
-        F.when(target == length - 5, length - 1).otherwise(target),
+    frame, length = F.col("frame"), F.col("_len")
+    block_of = lambda f: F.floor(f / BLOCK_FRAMES)
+    blocks = F.array_distinct(F.array(block_of(frame - REACH), block_of(frame), block_of(frame + REACH)))
+    rows = distinct_frames(frames.select("clip_id", "frame", F.slice("values", 1, channels).alias("values")))
+    dealt = (
+        rows.join(profile, "clip_id")
+        .select("clip_id", "frame", "_len", F.col("values").cast("array<double>").alias("x"), F.explode(blocks).alias("_block"))
+        .repartition("clip_id", "_block")
     )
-    return summed.select("clip_id", F.explode(spread).alias("frame"), total.alias(out)).select(
-        "clip_id", F.col("frame").cast("int").alias("frame"), out
+    order = Window.partitionBy("clip_id", "_block").orderBy("frame")
+    near = {k: F.lag("x", -k).over(order) for k in weights}
+    placed = dealt.select("clip_id", "frame", "_len", "_block", *[x.alias(f"_x{k + REACH}") for k, x in near.items()])
+    placed = placed.where((F.col("_block") == block_of(frame)) & (frame >= REACH) & (frame < length - REACH))
+
+    def total(channel: F.Column) -> F.Column:
+        value = F.lit(0.0)
+        for k, weight in weights.items():
+            value = value + F.col(f"_x{k + REACH}")[channel] * weight
+        return value
+
+    copies = F.sequence(
+        F.when(frame == REACH, F.lit(0)).otherwise(frame),
+        F.when(frame == length - REACH - 1, length - 1).otherwise(frame).cast("int"),
     )
+    derived = placed.select("clip_id", F.array(*[total(F.lit(c)) for c in range(channels)]).alias(out), copies.alias("_copies"))
+    return derived.select("clip_id", F.explode("_copies").alias("frame"), out)
 
 
 def delta(frames: DataFrame) -> DataFrame:
@@ -215,10 +238,7 @@ def attention_pool(sequences: DataFrame, weight: float | list[float] = 0.01, bia
     w = [float(weight)] * width if isinstance(weight, (int, float)) else [float(x) for x in weight]
     wcol = F.array(*[F.lit(x) for x in w])
     scores = F.transform("features", lambda h: F.aggregate(F.zip_with(h, wcol, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v) + F.lit(bias))
-    staged = sequences.select("clip_id", "features", scores.alias("_s")).withColumn("_m", F.array_max("_s"))
-    staged = staged.withColumn("_e", F.transform("_s", lambda s: F.exp(s - F.col("_m"))))
-    staged = staged.withColumn("_z", F.aggregate("_e", F.lit(0.0), lambda a, b: a + b))
-    staged = staged.withColumn("_a", F.transform("_e", lambda e: e / F.col("_z")))
+    staged = sequences.select("clip_id", "features", let(scores, softmax).alias("_a"))
     weighted = F.zip_with("_a", "features", lambda a, h: F.transform(h, lambda v: v * a))
     zero = F.array_repeat(F.lit(0.0), width)
     pooled = F.aggregate(weighted, zero, lambda acc, h: F.zip_with(acc, h, lambda x, y: x + y))
@@ -233,10 +253,9 @@ def channel_stats(frames: DataFrame, clip_ids: DataFrame, width: int = WIDTH) ->
     """
     accepted = clip_profile(frames, width).where("ok").select("clip_id").join(clip_ids, "clip_id", "left_semi")
     rows = distinct_frames(frames).join(accepted, "clip_id", "left_semi")
-    values = rows.select(F.posexplode("values").alias("channel", "v"))
-    return values.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("frames"), F.avg("v").alias("mean"), F.stddev_pop("v").alias("std")
-    ).select(F.col("channel").cast("int").alias("channel"), "frames", "mean", "std")
+    moments = [F.struct(F.avg(F.col("values")[c]).alias("mean"), F.stddev_pop(F.col("values")[c]).alias("std")) for c in range(width)]
+    total = rows.agg(F.count(F.lit(1)).alias("frames"), F.array(*moments).alias("_m")).where("frames > 0")
+    return total.select("frames", F.posexplode("_m").alias("channel", "_c")).select("channel", "frames", "_c.mean", "_c.std")
 
 
 # ---------------------------------------------------------------- stored against fresh features

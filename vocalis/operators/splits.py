@@ -34,28 +34,32 @@ def held_out(n: F.Column) -> F.Column:
     return F.floor((n * 3 + 9) / 10).cast("long")
 
 
+def rank_speakers(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``dataset, speaker, rank, dataset_speakers``: each dataset's speakers numbered from 1 in seeded hash order."""
+    key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("dataset"), F.col("speaker")))
+    by_dataset = Window.partitionBy("dataset")
+    return catalog.select("dataset", "speaker").distinct().select(
+        "dataset",
+        "speaker",
+        F.row_number().over(by_dataset.orderBy(key, F.col("speaker"))).alias("rank"),
+        F.count(F.lit(1)).over(by_dataset).alias("dataset_speakers"),
+    )
+
+
 def assign_speakers(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``dataset, speaker, split, leaky, dataset_speakers``: the split of every speaker.
 
     One row per speaker and split; a dataset with one speaker yields three rows
     for it (all splits, ``leaky`` true).
     """
-    speakers = catalog.select("dataset", "speaker").distinct()
-    rank_key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("dataset"), F.col("speaker")))
-    by_dataset = Window.partitionBy("dataset")
-    ranked = speakers.select(
-        "dataset",
-        "speaker",
-        F.row_number().over(by_dataset.orderBy(rank_key, F.col("speaker"))).alias("_rank"),
-        F.count(F.lit(1)).over(by_dataset).alias("dataset_speakers"),
-    )
+    ranked = rank_speakers(catalog, seed)
     h = held_out(F.col("dataset_speakers"))
     n_test = F.floor((h + 1) / 2)
     single = F.col("dataset_speakers") == 1
     split = (
         F.when(single, F.array(*[F.lit(s) for s in SPLITS]))
-        .when(F.col("_rank") <= n_test, F.array(F.lit("test")))
-        .when(F.col("_rank") <= h, F.array(F.lit("val")))
+        .when(F.col("rank") <= n_test, F.array(F.lit("test")))
+        .when(F.col("rank") <= h, F.array(F.lit("val")))
         .otherwise(F.array(F.lit("train")))
     )
     return ranked.select(

@@ -281,8 +281,10 @@ def load_feature_sequences_job(spark: SparkSession, tables: str) -> DataFrame:
     table lies in ``quarantine`` beside them.
     """
     out = work_dir(spark, "feature-sequences")
-    write_table(Q.feature_quarantine(_frames(spark, tables)), f"{out}/quarantine")
-    return write_table(sequences_of(spark, tables), f"{out}/sequences")
+    frames = _frames(spark, tables)
+    profile = write_table(Q.clip_profile(frames), f"{out}/profile")
+    write_table(Q.feature_quarantine(frames, profile=profile), f"{out}/quarantine")
+    return write_table(Q.load_feature_sequences(frames, profile=profile), f"{out}/sequences")
 
 
 def delta_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -351,18 +353,18 @@ def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: i
 # ---------------------------------------------------------------- audio decoding and frame features
 
 
-def _catalog_files(spark: SparkSession, tables: str) -> DataFrame:
+def catalog_files_of(spark: SparkSession, tables: str) -> DataFrame:
     return A.catalog_files(read_table(spark, tables, "audio_files"))
 
 
 def decode_audio_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every catalogued file as a mono waveform at its own rate, or the reason it cannot be decoded."""
-    return A.decode_audio(_catalog_files(spark, tables))
+    return A.decode_audio(catalog_files_of(spark, tables))
 
 
 def _headers(spark: SparkSession, tables: str) -> DataFrame:
     """Format and length of every catalogued file, read from the WAV header alone."""
-    return A.probe_audio(_catalog_files(spark, tables))
+    return A.probe_audio(catalog_files_of(spark, tables))
 
 
 def corrupt_file_report_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -449,18 +451,18 @@ def extract_acoustic_job(spark: SparkSession, tables: str) -> DataFrame:
     Clips that cannot be extracted keep a row with ``error`` set, so the stored
     table accounts for every catalogued clip.
     """
-    return write_table(X.extract_acoustic(_catalog_files(spark, tables)), work_dir(spark, "acoustic-features"))
+    return write_table(X.extract_acoustic(catalog_files_of(spark, tables)), work_dir(spark, "acoustic-features"))
 
 
 def extraction_drift_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per clip, the difference between stored frames and a fresh extraction of the clip's current audio."""
-    fresh = write_table(X.extract_acoustic(_catalog_files(spark, tables)), work_dir(spark, "fresh-features"))
+    fresh = write_table(X.extract_acoustic(catalog_files_of(spark, tables)), work_dir(spark, "fresh-features"))
     return Q.extraction_drift(_frames(spark, tables), fresh)
 
 
 def spectrogram_images_job(spark: SparkSession, tables: str) -> DataFrame:
     """224 x 224 RGB spectrogram images of every catalogued recording, stored as Parquet and read back."""
-    rendered = X.spectrogram_images(_catalog_files(spark, tables)).withColumn(
+    rendered = X.spectrogram_images(catalog_files_of(spark, tables)).withColumn(
         "created_at", F.current_timestamp().cast("timestamp_ntz")
     )
     return write_table(rendered, work_dir(spark, "spectrogram-images"))

@@ -512,3 +512,32 @@ SPEAKER_LEAKAGE_SQL = "WITH " + _SPLITS_CTE + """
 SELECT dataset, speaker, array_to_string(list_sort(list(DISTINCT split)), ',') AS splits, count(*) AS clips,
        bool_or(leaky) AS leaky
 FROM splits GROUP BY dataset, speaker HAVING count(DISTINCT split) > 1"""
+
+AMBIGUOUS_LABELS_SQL = "WITH " + _CATALOG_CTE + r""",
+spelled AS (SELECT clip_id, emotion, lower(string_split(path, '/')[-1]) AS name FROM catalog WHERE dataset = 'KEYWORD'),
+matched AS (
+  SELECT *, list_filter(['angry', 'disgust', 'fear', 'happy', 'neutral', 'ps', 'sad'], lambda w: contains(name, w)) AS words,
+         CASE WHEN contains(name, '_') THEN regexp_replace(string_split(name, '_')[-1], '\.wav$', '') END AS field
+  FROM spelled),
+stated AS (
+  SELECT *, CASE WHEN field = 'fear' THEN 'fearful' WHEN field = 'ps' THEN 'surprised'
+                 WHEN field IN ('angry', 'disgust', 'happy', 'neutral', 'sad') THEN field END AS spoken
+  FROM matched)
+SELECT clip_id, array_to_string(words, ',') AS keywords, emotion, spoken, spoken <> emotion AS mislabelled
+FROM stated WHERE len(words) > 1"""
+
+ENSEMBLE_PREDICTIONS_SQL = "WITH " + _SCORES_CTE + """,
+class_shares AS (
+  SELECT run_id, clip_id, label, len(logits) AS n_classes, unnest(range(len(logits))) AS class,
+         unnest(list_transform(logits, lambda x: exp(x) / list_sum(list_transform(logits, lambda y: exp(y))))) AS p
+  FROM latest),
+mean_shares AS (
+  SELECT clip_id, n_classes, class, avg(p) AS p, min(label) AS label, count(*) AS runs FROM class_shares GROUP BY ALL),
+top_class AS (
+  SELECT * FROM (SELECT *, max(p) OVER (PARTITION BY clip_id, n_classes) AS top FROM mean_shares)
+  WHERE p >= top - 1e-12
+  QUALIFY row_number() OVER (PARTITION BY clip_id, n_classes ORDER BY class) = 1)
+SELECT b.clip_id, b.n_classes::INT AS n_classes, b.runs, b.label, b.class::INT AS prediction, b.top AS confidence,
+       (SELECT count(*) FROM latest l JOIN preds q USING (run_id, clip_id)
+        WHERE l.clip_id = b.clip_id AND len(l.logits) = b.n_classes AND q.prediction = b.class) AS agreeing
+FROM top_class b"""
