@@ -103,7 +103,9 @@ def _encode(spark: SparkSession, tables: str, images: DataFrame) -> DataFrame:
     newest = read_table(spark, tables, "image_encoders").orderBy(F.desc("released_at"), F.desc("encoder_id")).first()
     if newest is None:
         return spark.createDataFrame([], "clip_id string, encoder_id long, embedding array<float>")
-    tensors = I.normalize_channels(I.resize_images(I.load_images(images)))
+    # Stored renderings are far smaller than tensors, so they are dealt to all cores before they grow.
+    dealt = I.load_images(images).repartition(2 * spark.sparkContext.defaultParallelism, "clip_id")
+    tensors = I.normalize_channels(I.resize_images(dealt))
     embedded = EM.embed_images(tensors, EM.onnx_encoder(bytes(newest["model"])))
     return embedded.select("clip_id", F.lit(newest["encoder_id"]).cast("long").alias("encoder_id"), "embedding")
 
