@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -25,7 +25,8 @@ from vocalis.session import ship_package
 
 # At most about this many labelled documents are used for fitting.
 MAX_LABELLED = 20_000
-VOCABULARY = 50_000
+# The features that tell toxic from clean documents best (by chi-squared) are weighed, the others left out.
+VOCABULARY = 4_000
 MIN_DOCUMENTS = 10
 L1_PENALTY = 0.0001
 
@@ -58,44 +59,59 @@ def _words() -> Column:
     return found("text")
 
 
-def fit_severity(graded: DataFrame) -> SeverityModel:
-    """Fits on rows of ``words`` (distinct features) and ``grade`` (0, 1, ...).
+def fit_severity(graded: DataFrame, vocabulary: list[str]) -> SeverityModel:
+    """Fits on rows of ``words`` (distinct features) and ``grade`` (0, 1, ...), weighing the features of ``vocabulary``.
 
-    With a single grade every document gets that grade.
+    With a single grade, or no feature, every document gets the lowest grade that was seen.
     """
     top = graded.agg(F.max("grade"), F.min("grade")).first()
-    if top[0] is None or top[0] == top[1]:
-        return SeverityModel({}, (-50.0 if top[0] else 50.0,) * max(1, top[0] or 0))
+    if top[0] is None or top[0] == top[1] or not vocabulary:
+        return SeverityModel({}, (-50.0 if top[1] else 50.0,) * max(1, top[0] or 0))
     levels = int(top[0])
-    counted = CountVectorizer(inputCol="words", outputCol="text", vocabSize=VOCABULARY, minDF=MIN_DOCUMENTS, binary=True).fit(graded)
-    repeated = counted.transform(graded).select("text", "grade", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("k"))
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="text").setBinary(True)
+    vectors = stored(counted.transform(graded).select("text", "grade"), "toxic-vectors")
+    repeated = vectors.select("text", "grade", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("k"))
     marks = [(F.col("k") == k).cast("double").alias(f"above{k}") for k in range(1, levels)]
     rows = repeated.select((F.col("grade") > F.col("k")).cast("double").alias("label"), "text", *marks)
     rows = VectorAssembler(inputCols=["text", *rows.columns[2:]], outputCol="features").transform(rows).select("label", "features")
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=L1_PENALTY, standardization=False, maxIter=60).fit(rows)
     coefficients = fitted.coefficients.toArray()
-    size = len(counted.vocabulary)
-    weights = {w.encode("latin-1"): float(c) for w, c in zip(counted.vocabulary, coefficients[:size]) if c}
+    size = len(vocabulary)
+    weights = {w.encode("latin-1"): float(c) for w, c in zip(vocabulary, coefficients[:size]) if c}
     cuts = -fitted.intercept - np.concatenate(([0.0], coefficients[size:]))
     return SeverityModel(weights, tuple(np.maximum.accumulate(cuts).tolist()))
 
 
-def grade_labelled(sample: DataFrame) -> DataFrame:
-    """Grades labelled rows (``words, toxic``): 0 clean, 1 toxic, 2 toxic with many marked words.
+def telling_words(sample: DataFrame, size: int = VOCABULARY) -> tuple[list[str], list[str]]:
+    """The vocabulary of labelled rows (``words, toxic``), and the marked words.
 
-    Labels only tell toxic from clean. Marked words are those that toxic documents of the sample
-    use at least ten times as often as clean ones; the toxic half with more of them is grade 2.
+    The vocabulary is the ``size`` features with the largest chi-squared statistic of use against
+    label. Marked words are those that toxic documents use at least ten times as often as clean ones.
     """
-    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    rows = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
+    total, toxic = rows[0], rows[1] or 0
+    clean = total - toxic
     use = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")
+        F.sum("toxic").cast("double").alias("bad"), F.count(F.lit(1)).cast("double").alias("all")
+    )
+    chi = total * F.pow(F.col("bad") * total - F.col("all") * toxic, 2) / (
+        F.lit(float(max(1, toxic)) * max(1, clean)) * F.col("all") * F.greatest(total - F.col("all"), F.lit(1.0))
     )
     often = (F.col("bad") >= MIN_DOCUMENTS) & (
-        F.col("bad") / max(1, size.get(1, 0)) >= 10 * (F.col("all") - F.col("bad") + 1) / max(1, size.get(0, 0))
+        F.col("bad") / max(1, toxic) >= 10 * (F.col("all") - F.col("bad") + 1) / max(1, clean)
     )
-    marked = [r["word"] for r in use.where(often).orderBy(F.desc("bad"), "word").limit(1000).collect()]
+    best = use.where(F.col("all") >= MIN_DOCUMENTS).select("word", often.alias("marked"), chi.alias("chi"))
+    kept = best.orderBy(F.desc("chi"), "word").limit(size).collect()
+    return [r["word"] for r in kept], [r["word"] for r in kept if r["marked"]][:1000]
+
+
+def grade_labelled(sample: DataFrame, marked: list[str]) -> DataFrame:
+    """Grades labelled rows (``words, toxic``): 0 clean, 1 toxic, 2 toxic with many marked words.
+
+    Labels only tell toxic from clean; the toxic half with more marked words is grade 2.
+    """
     known = F.array(*map(F.lit, marked)).cast("array<string>")
-    rows = sample.withColumn("marks", F.size(F.array_intersect("words", known)))
+    rows = sample.withColumn("marks", F.when(F.col("toxic") == 1, F.size(F.array_intersect("words", known))))
     middle = rows.where("toxic = 1").agg(F.percentile_approx("marks", 0.5)).first()[0] or 0
     return rows.select("words", F.when(F.col("toxic") == 0, 0).when(F.col("marks") <= middle, 1).otherwise(2).alias("grade"))
 
@@ -109,7 +125,9 @@ def fit_toxicity(
     keep = min(1.0, max_labelled / max(1, usable.count()))
     sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(keep * 1_000_000))
     rows = texts(docs, id_col, text_col).join(F.broadcast(sample), "id")
-    return fit_severity(stored(grade_labelled(stored(rows.select("toxic", _words().alias("words")), "toxic-words")), "toxic-grades"))
+    labelled = stored(rows.select("toxic", _words().alias("words")), "toxic-words")
+    vocabulary, marked = telling_words(labelled)
+    return fit_severity(grade_labelled(labelled, marked), vocabulary)
 
 
 def score_toxicity(
