@@ -126,10 +126,14 @@ def test_speaker_leakage_lists_speakers_in_several_splits(spark):
         ("d", "p/d", "E", "only", "sad", 1, "train", "k4", True),
         ("d", "p/d", "E", "only", "sad", 1, "val", "k5", True),
         ("d", "p/d", "E", "only", "sad", 1, "test", "k6", True),
+        ("e", "p/e", "KEYWORD", "OAF_sad", "sad", 1, "test", "k7", False),
+        ("f", "p/f", "KEYWORD", "OAF_angry", "angry", 0, "val", "k8", False),
+        ("g", "p/g", "D", "actor_1", "angry", 0, "val", "k9", False),
+        ("h", "p/h", "D", "actor_2", "angry", 0, "test", "k10", False),
     ]
     splits = spark.createDataFrame(
         rows, "clip_id string, path string, dataset string, speaker string, emotion string, label int, split string, "
         "shuffle_key string, leaky boolean"
     )
     got = {(r.dataset, r.speaker): (r.splits, r.clips, r.leaky) for r in S.speaker_leakage(splits).collect()}
-    assert got == {("D", "s1"): ("test,train", 2, False), ("E", "only"): ("test,train,val", 3, True)}
+    assert got == {("D", "s1"): ("test,train", 2, False), ("E", "only"): ("test,train,val", 3, True), ("KEYWORD", "OAF"): ("test,val", 2, False)}

@@ -8,8 +8,10 @@ import pytest
 
 from comparing import assert_same, tables_dir
 from vocalis.functions import imaging as im
+from vocalis.operators import catalog as C
 from vocalis.plans import jobs as J
 from vocalis.plans import reference_sql as R
+from vocalis.session import work_dir
 
 SCALES = ["sf0.01", "odd"]
 
@@ -136,3 +138,26 @@ SQL_CASES = [
 @pytest.mark.parametrize("job, sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_sql(spark, scale, job, sql):
     assert_same(job(spark, tables_dir(scale)), sql, tables_dir(scale), digits=5)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_refresh_renders_only_what_is_stale(spark, scale):
+    t, out = tables_dir(scale), work_dir(spark, "refresh-test")
+    deliveries, images = (spark.read.parquet(f"{t}/{n}.parquet") for n in ("audio_files", "spec_images"))
+    first = {r.clip_id: r for r in J.refresh_images(deliveries, images, out).collect()}
+    bad = {r.clip_id for r in J.corrupt_file_report_job(spark, t).collect()}
+    current = {r.clip_id: r for r in C.build_catalog(deliveries, with_delivery=True).collect() if r.clip_id not in bad}
+    valid, latest = _latest_valid(scale), {}
+    for r in _stored(scale):
+        latest[r["clip_id"]] = max(r["created_at"], latest.get(r["clip_id"], r["created_at"]))
+    assert set(first) == set(current) | set(latest)
+    for clip, r in first.items():
+        fresh = clip in current and clip in valid and valid[clip].shape == (224, 224, 3) and latest[clip] >= current[clip].modified_at
+        want = "removed" if clip not in current else "added" if clip not in latest else "kept" if fresh else "replaced"
+        assert (r.action, r.file_id) == (want, current[clip].file_id if clip in current else None)
+        assert r.pixels is None if want == "removed" else len(r.pixels) == 224 * 224 * 3
+        assert want != "kept" or bytes(r.pixels) == valid[clip].tobytes()
+    again = J.refresh_images(deliveries, spark.read.parquet(f"{out}/images"), f"{out}/again").collect()
+    assert {(r.clip_id, r.action, bytes(r.pixels)) for r in again} == {
+        (c, "kept", bytes(r.pixels)) for c, r in first.items() if r.action != "removed"
+    }

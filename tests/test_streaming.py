@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
@@ -70,3 +71,24 @@ def test_long_running_catalog_stream_keeps_up(spark):
 
     cols = ["clip_id", "path", "dataset", "speaker", "emotion", "file_id", "modified_at"]
     assert _rows(CatalogStore(spark, f"{out}/catalog").current(), cols) == _rows(J.refresh_catalog_job(spark, t), cols)
+
+
+def test_stream_times_do_not_depend_on_the_time_zone(spark):
+    t, out = tables_dir("sf0.01"), work_dir(spark, "stream-zone-test")
+    cols = ["path", "file_id", "modified_at"]
+    want = _rows(J.refresh_catalog_job(spark, t), cols)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        spark.read.parquet(f"{t}/audio_files.parquet").select(*cols).write.parquet(f"{out}/landing")
+        got = _rows(SJ.stream_catalog(spark, f"{out}/landing", f"{out}/catalog", f"{out}/checkpoint"), cols)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want
+
+
+def test_damaged_progress_log_is_an_error(spark):
+    root = work_dir(spark, "damaged-log")
+    spark.range(1).selectExpr("'not a log' AS value").write.text(f"{root}/progress")
+    with pytest.raises(Exception, match="not a Parquet file"):
+        LatestTable(spark, root, SJ.JUDGED_SCORES, ["run_id", "clip_id"], ["scored_at", "score_id"]).latest_version()

@@ -59,6 +59,24 @@ def image_quarantine(images: DataFrame) -> DataFrame:
     return latest_renderings(images).where(F.col("reason").isNotNull()).select("clip_id", "created_at", "reason")
 
 
+def plan_refresh(wanted: DataFrame, images: DataFrame, size: int = 224) -> DataFrame:
+    """``clip_id, action, file_id, modified_at``: what brings stored ``images`` up to date with ``wanted`` clips.
+
+    ``wanted`` has ``clip_id, file_id, modified_at``. A stored clip is current when its latest
+    rendering is valid, ``size x size`` and not older than the clip's delivery. Actions are
+    'kept', 'replaced' (stored but not current), 'added' (not stored) and 'removed' (not wanted).
+    """
+    square = F.col("reason").isNull() & (F.col("height") == size) & (F.col("width") == size)
+    stored = latest_renderings(images).select("clip_id", "created_at", F.coalesce(square, F.lit(False)).alias("usable"))
+    action = (
+        F.when(F.col("file_id").isNull(), F.lit("removed"))
+        .when(F.col("usable").isNull(), F.lit("added"))
+        .when(F.col("usable") & (F.col("created_at") >= F.col("modified_at")), F.lit("kept"))
+        .otherwise(F.lit("replaced"))
+    )
+    return wanted.join(stored, "clip_id", "full").select("clip_id", action.alias("action"), "file_id", "modified_at")
+
+
 def gray_to_rgb(images: DataFrame) -> DataFrame:
     """Every valid single-channel stored rendering with its bytes copied into three channels."""
     ship_package(images.sparkSession)

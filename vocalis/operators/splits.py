@@ -164,16 +164,17 @@ def emotion_coverage(splits: DataFrame) -> DataFrame:
 
 
 def speaker_leakage(splits: DataFrame) -> DataFrame:
-    """``dataset, speaker, splits, clips, leaky``: speakers whose clips lie in more than one split.
+    """``dataset, speaker, splits, clips, leaky``: voices whose clips lie in more than one split.
 
-    A speaker-disjoint split lists none, except the single-speaker datasets that
-    are copied into every split on purpose (``leaky`` true). The per-speaker
-    aggregate is decomposable, so a speaker with a third of all clips is
-    pre-aggregated on every map task.
+    Keyword names take the parent folder as speaker, and such folders often hold one emotion of a
+    voice (``OAF_angry``, ``OAF_sad``). Splitting by folder then spreads the voice, so speakers are
+    compared by the part before the first underscore there. ``leaky`` marks single-speaker
+    datasets, which are copied into every split on purpose.
     """
-    per_speaker = splits.groupBy("dataset", "speaker").agg(
+    voice = F.when(F.col("dataset") == "KEYWORD", F.substring_index("speaker", "_", 1)).otherwise(F.col("speaker"))
+    per_voice = splits.groupBy("dataset", voice.alias("speaker")).agg(
         F.array_join(F.array_sort(F.collect_set("split")), ",").alias("splits"),
         F.count(F.lit(1)).alias("clips"),
         F.max(F.col("leaky").cast("int")).cast("boolean").alias("leaky"),
     )
-    return per_speaker.where(F.size(F.split("splits", ",")) > 1)
+    return per_voice.where(F.size(F.split("splits", ",")) > 1)

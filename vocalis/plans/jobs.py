@@ -92,7 +92,7 @@ def emotion_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def speaker_leakage_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Speakers whose clips lie in more than one split."""
+    """Voices whose clips lie in more than one split."""
     return S.speaker_leakage(splits_of(spark, tables))
 
 
@@ -491,6 +491,34 @@ def load_images_job(spark: SparkSession, tables: str) -> DataFrame:
     return I.to_three_channels(good)
 
 
+def refresh_images(deliveries: DataFrame, images: DataFrame, out: str) -> DataFrame:
+    """Brings stored ``images`` up to date with the delivered recordings, rendering only what is missing or stale.
+
+    The refreshed store lies in ``<out>/images``; refreshing it again keeps every clip. Returns
+    ``clip_id, action, file_id, pixels`` for every clip that is wanted or was stored.
+    """
+    judged = A.judge_files(A.probe_audio(A.catalog_files(deliveries))).where("reason is null").select("clip_id")
+    wanted = C.build_catalog(deliveries, with_delivery=True).join(judged, "clip_id", "left_semi")
+    plan = write_table(I.plan_refresh(wanted.select("clip_id", "file_id", "modified_at"), images), f"{out}/plan")
+    kept = I.load_images(images).join(plan.where("action = 'kept'"), "clip_id")
+    stale = plan.where("action in ('added', 'replaced')")
+    rendered = X.spectrogram_images(A.catalog_files(deliveries).join(stale, "clip_id", "left_semi")).join(stale, "clip_id")
+    # A delivery may be stamped later than this machine's clock.
+    now = F.greatest(F.current_timestamp().cast("timestamp_ntz"), F.col("modified_at").cast("timestamp_ntz"))
+    columns = ["clip_id", "height", "width", "channels", "pixels", "created_at", "action", "file_id"]
+    both = kept.withColumn("channels", F.lit(3)).select(*columns).unionByName(
+        rendered.withColumn("created_at", now.cast(images.schema["created_at"].dataType)).select(*columns)
+    )
+    result = ["clip_id", "action", "file_id", "pixels"]
+    removed = plan.where("action = 'removed'").withColumn("pixels", F.lit(None).cast("binary"))
+    return write_table(both, f"{out}/images").select(*result).unionByName(removed.select(*result))
+
+
+def refresh_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored spectrogram images brought up to date with the corpus."""
+    return refresh_images(read_table(spark, tables, "audio_files"), _images(spark, tables), work_dir(spark, "refreshed-images"))
+
+
 def image_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Clips whose latest rendering is invalid."""
     return I.image_quarantine(_images(spark, tables))

@@ -509,9 +509,9 @@ SELECT g.dataset, g.split, g.emotion, coalesce(c.clips, 0)::BIGINT AS clips
 FROM grid g LEFT JOIN counts c USING (dataset, split, emotion)"""
 
 SPEAKER_LEAKAGE_SQL = "WITH " + _SPLITS_CTE + """
-SELECT dataset, speaker, array_to_string(list_sort(list(DISTINCT split)), ',') AS splits, count(*) AS clips,
-       bool_or(leaky) AS leaky
-FROM splits GROUP BY dataset, speaker HAVING count(DISTINCT split) > 1"""
+SELECT dataset, CASE WHEN dataset = 'KEYWORD' THEN string_split(speaker, '_')[1] ELSE speaker END AS speaker,
+       array_to_string(list_sort(list(DISTINCT split)), ',') AS splits, count(*) AS clips, bool_or(leaky) AS leaky
+FROM splits GROUP BY 1, 2 HAVING count(DISTINCT split) > 1"""
 
 AMBIGUOUS_LABELS_SQL = "WITH " + _CATALOG_CTE + r""",
 spelled AS (SELECT clip_id, emotion, lower(string_split(path, '/')[-1]) AS name FROM catalog WHERE dataset = 'KEYWORD'),

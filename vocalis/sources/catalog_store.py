@@ -1,26 +1,13 @@
-"""A catalog table kept current by idempotent upserts, with a progress log.
-
-Layout under ``root``::
-
-    versions/v=<n>/   one Parquet snapshot per applied batch
-    progress/         appended rows (version, batch) written after a snapshot completes
-
-A batch is applied by merging it into the latest committed snapshot
-(:func:`vocalis.operators.catalog.merge_catalog`, a max per path), writing the
-result as the next snapshot and only then appending its progress row. A stop at
-any point leaves either no progress row (the batch is applied again on restart,
-overwriting the partial snapshot) or a complete one (the batch is skipped). As
-the merge is idempotent, re-applying a batch never changes the table either.
-"""
+"""A catalog table kept current by idempotent upserts: the latest delivery per path stays."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from vocalis.operators.catalog import merge_catalog
+from vocalis.sources.versioned import VersionedTable
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -35,38 +22,9 @@ CATALOG_SCHEMA = T.StructType(
 )
 
 
-class CatalogStore:
+class CatalogStore(VersionedTable):
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _progress(self) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.root}/progress").collect()
-        except AnalysisException:
-            return []
-
-    def latest_version(self) -> int:
-        rows = self._progress()
-        return max((r.version for r in rows), default=0)
-
-    def applied(self, batch: str) -> bool:
-        return any(r.batch == batch for r in self._progress())
-
-    def current(self) -> DataFrame:
-        """The latest committed catalog snapshot (empty before the first batch)."""
-        version = self.latest_version()
-        if version == 0:
-            return self.spark.createDataFrame([], CATALOG_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/versions/v={version}")
+        super().__init__(spark, root, CATALOG_SCHEMA)
 
-    def apply(self, deliveries: DataFrame, batch: str) -> int:
-        """Upserts ``deliveries`` as batch ``batch``; returns the committed version."""
-        if self.applied(batch):
-            return self.latest_version()
-        version = self.latest_version() + 1
-        merged = merge_catalog(self.current(), deliveries.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz")))
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
-        marker = self.spark.createDataFrame([(version, batch)], "version int, batch string")
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/progress")
-        return version
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return merge_catalog(self.current(), rows.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz")))

@@ -13,7 +13,7 @@ AUDIO_FILES = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
         T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
         T.StructField("length", T.LongType()),
         T.StructField("content", T.BinaryType()),
     ]
@@ -34,7 +34,7 @@ SPEC_IMAGES = T.StructType(
         T.StructField("width", T.IntegerType()),
         T.StructField("channels", T.IntegerType()),
         T.StructField("pixels", T.BinaryType()),
-        T.StructField("created_at", T.TimestampType()),
+        T.StructField("created_at", T.TimestampNTZType()),
     ]
 )
 
@@ -45,7 +45,7 @@ MODEL_SCORES = T.StructType(
         T.StructField("clip_id", T.StringType()),
         T.StructField("label", T.IntegerType()),
         T.StructField("logits", T.ArrayType(T.DoubleType())),
-        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("scored_at", T.TimestampNTZType()),
     ]
 )
 

@@ -29,7 +29,7 @@ DELIVERY_FIELDS = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
         T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
     ]
 )
 
@@ -40,7 +40,7 @@ SCORE_FIELDS = T.StructType(
         T.StructField("clip_id", T.StringType()),
         T.StructField("label", T.IntegerType()),
         T.StructField("logits", T.ArrayType(T.DoubleType())),
-        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("scored_at", T.TimestampNTZType()),
     ]
 )
 
@@ -48,7 +48,7 @@ JUDGED_SCORES = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
         T.StructField("clip_id", T.StringType()),
-        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("scored_at", T.TimestampNTZType()),
         T.StructField("score_id", T.LongType()),
         T.StructField("valid", T.BooleanType()),
         T.StructField("correct", T.BooleanType()),

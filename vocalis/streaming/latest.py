@@ -1,18 +1,9 @@
 """A keyed table that keeps the latest row per key, updated by idempotent micro-batch merges.
 
-Layout under ``root``::
-
-    versions/v=<n>/   one Parquet snapshot per applied batch
-    progress/         appended rows (version, batch) written after a snapshot completes
-
-Applying a batch merges it into the latest committed snapshot with a maximum per
-key (``max(struct(order..., rest...))``, a decomposable aggregate, so every map
-task pre-aggregates before the shuffle and a hot key costs one row per task).
-The new snapshot is written first and its progress row appended after, so a stop
-at any point either leaves no progress row (the batch is merged again on
-restart, overwriting the partial snapshot) or a complete one (the batch is
-skipped). Because the merge is a maximum, applying a batch twice, or batches in
-any order, gives the same table as one merge over everything.
+A merge is a maximum per key (``max(struct(order..., rest...))``, a decomposable
+aggregate, so every map task pre-aggregates before the shuffle and a hot key costs
+one row per task). Applying a batch twice, or batches in any order, therefore gives
+the same table as one merge over everything.
 """
 
 from __future__ import annotations
@@ -20,52 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from vocalis.sources.versioned import VersionedTable
 
-class LatestTable:
+
+class LatestTable(VersionedTable):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], order: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, root, schema)
         self.keys = keys
         self.order = order
         self.rest = [f.name for f in schema.fields if f.name not in keys and f.name not in order]
 
-    def _progress(self) -> list:
-        """Committed (version, batch) rows; one per applied batch, so bounded by the number of batches."""
-        try:
-            return self.spark.read.parquet(f"{self.root}/progress").collect()
-        except AnalysisException:
-            return []
-
-    def latest_version(self) -> int:
-        return max((r.version for r in self._progress()), default=0)
-
-    def applied(self, batch: str) -> bool:
-        return any(r.batch == batch for r in self._progress())
-
-    def current(self) -> DataFrame:
-        """The latest committed snapshot (empty before the first batch)."""
-        version = self.latest_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/versions/v={version}")
-
     def merge(self, rows: DataFrame) -> DataFrame:
         """Latest row per key of ``rows``."""
         cols = self.order + self.rest
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*cols)).alias("_m"))
         return best.select(*self.keys, *[F.col(f"_m.{c}").alias(c) for c in cols]).select(*self.schema.fieldNames())
 
-    def apply(self, batch: DataFrame, batch_id: str) -> int:
-        """Merges ``batch`` under the id ``batch_id``; returns the committed version."""
-        if self.applied(batch_id):
-            return self.latest_version()
-        version = self.latest_version() + 1
-        incoming = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        merged = self.merge(self.current().unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
-        marker = self.spark.createDataFrame([(version, batch_id)], "version int, batch string")
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/progress")
-        return version
+    def merged(self, rows: DataFrame) -> DataFrame:
+        incoming = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        return self.merge(self.current().unionByName(incoming))
