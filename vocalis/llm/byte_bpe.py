@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -43,12 +43,19 @@ def read_ranks(path: str) -> list[tuple[bytes, int]]:
 
 
 class Codec:
-    """One vocabulary with its split pattern."""
+    """One vocabulary with its split pattern; a worker holds only the side that it uses."""
 
     def __init__(self, ranks: list[tuple[bytes, int]], pattern: str):
         self.words = regex.compile(pattern)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=dict(ranks), special_tokens={})
-        self.token_bytes = {rank: token for token, rank in ranks}
+        self.ranks = ranks
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=self.words.pattern, mergeable_ranks=dict(self.ranks), special_tokens={})
+
+    @cached_property
+    def token_bytes(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks}
 
     def encode(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
