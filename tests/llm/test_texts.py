@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import functools
 import math
 import os
 import random
@@ -188,16 +189,50 @@ def test_language_model_scores(spark):
     assert language_model.score_texts(frame(spark, [])).count() == 0
 
 
-def test_suffix_tree_distributions_sum_to_one():
-    grams = collections.Counter()
-    line = b"\n" * 5 + b"abab abba \n"
-    for at in range(5, len(line)):
-        for size in range(6):
-            grams[int.from_bytes(line[at - size : at], "big"), size, line[at]] += 20
-    columns = np.array([(c, k, s, n) for (c, k, s), n in grams.items()]).T
-    tree = language_model.build_tree(*columns, min_gain=1.0)
-    unseen = 256 - len(np.unique(columns[2]))
-    mass = 10.0**tree.log_prob
-    np.testing.assert_allclose(mass[:, 1:].sum(axis=1) + unseen * mass[:, 0], 1, atol=1e-5)
-    whole = tree.score([line])[0]
-    assert tree.score([line, line[:5] + b"zz \n"])[0] == pytest.approx(whole)
+def slow_suffix_score(training, texts):
+    """Scores by a suffix tree held in dictionaries."""
+    line = lambda t: b"\n" * 5 + b"".join(w + b" " for w in (t or "").encode().lower().split()) + b"\n"
+    after = collections.defaultdict(collections.Counter)
+    for x in map(line, training):
+        for at in range(5, len(x)):
+            for size in range(6):
+                after[x[at - size : at]][x[at]] += 1
+    smooth = lambda own, symbol, lower: (own[symbol] + len(own) * lower) / (own.total() + len(own))
+
+    @functools.cache
+    def probability(context, symbol):
+        lower = probability(context[1:], symbol) if context else 1 / 256
+        return smooth(after[context], symbol, lower) if kept(context) else lower
+
+    @functools.cache
+    def kept(context):
+        own = after.get(context, {})
+        if not context or not own:
+            return not context
+        gain = 0
+        for symbol, n in own.items():
+            lower = probability(context[1:], symbol)
+            gain += n * math.log(smooth(own, symbol, lower) / lower)
+        return own.total() >= 2 and gain >= language_model.MIN_GAIN
+
+    return [sum(math.log10(probability(x[at - 5 : at], x[at])) for at in range(5, len(x))) for x in map(line, texts)]
+
+
+def test_suffix_tree_scores_match_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 4000)
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choices(["Kalo", "mine", "ruka", "é", "lomi", "shi"], k=rng.randrange(60)))) for k in range(150)] + [(200, None), (201, "zz ka")]
+    got = {r.doc_id: r for r in language_model.score_texts(frame(spark, rows)).collect()}
+    want = slow_suffix_score([t for i, t in rows if not got[i].held_out], [t for _, t in rows])
+    assert [got[i].score for i, _ in rows] == pytest.approx(want)
+
+
+def test_suffix_tree_distributions_sum_to_one_and_rare_contexts_stay(spark):
+    """A context keeps its own distribution however large the rest of the corpus is."""
+    pack = lambda context, symbol: int.from_bytes(context + bytes([symbol]), "big")
+    counts = {(b"abcde", ord("x")): 200, (b"vwcde", ord("y")): 10**9, (b"vwcde", ord("x")): 10**6, (b"bbbbb", ord("z")): 1}
+    rows = [(pack(c, s), counts.get((c, s), 0)) for c in (b"abcde", b"vwcde", b"bbbbb") for s in range(256)]
+    got = {r.gram: 10**r.log_prob for r in language_model.gram_probabilities(spark.createDataFrame(rows, "gram long, n long")).collect()}
+    for context in (b"abcde", b"vwcde", b"bbbbb"):
+        assert sum(got[pack(context, s)] for s in range(256)) == pytest.approx(1)
+    assert got[pack(b"abcde", ord("x"))] > 0.9

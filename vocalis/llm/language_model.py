@@ -1,22 +1,21 @@
 """Language-model scores from a probabilistic suffix tree over the bytes of words.
 
 A text is read as its lower-cased words, each followed by a space, and one end symbol. The tree
-keeps a context of up to ``DEPTH`` preceding symbols when it is frequent enough and its next-symbol
-distribution diverges from that of the context one symbol shorter; distributions are smoothed
-towards the shorter context. Since contexts have a least probability, the tree's size is bounded
-whatever the size of the corpus, and it can be sent to every task. There it becomes a table of
-states, the longest kept suffixes of what was read, and many texts are scored side by side.
-
-Counts of symbols and of words come from every training text. Words are counted per bucket of
-documents, summed per word, and returned to the buckets that use them, so a frequent word costs
-one row per bucket and no task holds the vocabulary.
+keeps a context of up to ``DEPTH`` preceding symbols when it was seen ``MIN_COUNT`` times and its
+next-symbol distribution diverges from that of the context one symbol shorter; distributions are
+smoothed towards the shorter context. The tree is a table of grams, a context and its next symbol,
+built by joining each gram to the one a symbol shorter. It grows with the corpus and is never
+gathered in one place.
+
+Counts of grams and of words come from every training text. Both are counted per bucket of
+documents, summed, and returned to the buckets that use them, so a frequent word or gram costs
+one row per bucket and no task holds the vocabulary or the tree.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,12 +26,11 @@ from vocalis.llm.tables import id_bucket, read_table, stored, texts, with_id
 from vocalis.session import ship_package
 
 DEPTH = 5
-# Contexts rarer than this share of all training symbols are not kept: at most DEPTH / MIN_SHARE contexts.
-MIN_SHARE = 1e-5
+# Contexts seen less often in the training texts are not kept.
+MIN_COUNT = 2
 # Least log-likelihood gain (natural log, summed over the corpus) that keeps a context.
 MIN_GAIN = 10.0
 BUCKET_BYTES = 16_000_000
-SEGMENT = 2_000
 
 _SPACE, _END = 32, 10
 
@@ -46,7 +44,7 @@ def symbols(words: list[bytes]) -> bytes:
     return b"".join((bytes([_END]) * DEPTH, b" ".join((*words, b"")), bytes([_END])))
 
 
-def _slices(texts: pd.Series, size: int = 4_000_000) -> Iterator[list[bytes]]:
+def _slices(texts: pd.Series, size: int = 1_000_000) -> Iterator[list[bytes]]:
     """Symbol sequences in lists of about ``size`` symbols, which bounds a task's memory."""
     held, total = [], 0
     for text in texts:
@@ -59,127 +57,84 @@ def _slices(texts: pd.Series, size: int = 4_000_000) -> Iterator[list[bytes]]:
         yield held
 
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts every symbol with the ``DEPTH`` symbols before it, packed into one number."""
-    for batch in batches:
-        for sequences in _slices(batch["text"]):
-            line = np.frombuffer(b"".join(sequences), np.uint8)
-            packed = np.zeros(len(line), dtype=np.int64)
-            for k in range(DEPTH + 1):
-                packed[k:] |= line[: len(line) - k].astype(np.int64) << (8 * k)
-            starts = np.cumsum([0] + [len(s) for s in sequences[:-1]])
-            packed[(starts[:, None] + np.arange(DEPTH)).ravel()] = -1  # the start mark is context only
-            packed.sort()
-            first = np.flatnonzero(np.diff(packed, prepend=-1))
-            yield pd.DataFrame({"gram": packed[first], "n": np.diff(first, append=len(packed))})
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """States as tables: the next state and the log10 probability for each symbol class."""
-
-    symbol_class: np.ndarray
-    follow: np.ndarray
-    log_prob: np.ndarray
-    start: int
-
-    def score(self, sequences: list[bytes]) -> np.ndarray:
-        """log10 probability of each symbol sequence after its start mark.
-
-        A state depends on the last ``DEPTH`` symbols only, so sequences are cut into segments
-        that first read those symbols again, and all segments advance together.
-        """
-        line = self.symbol_class[np.frombuffer(b"".join(sequences), np.uint8)]
-        ends = np.cumsum([len(s) for s in sequences])
-        pieces = [(e - len(s) + at, min(SEGMENT + DEPTH, len(s) - at), k)
-                  for k, (s, e) in enumerate(zip(sequences, ends.tolist())) for at in range(0, len(s) - DEPTH, SEGMENT)]
-        begin, length, owner = (np.array(x, dtype=np.int64) for x in zip(*pieces))
-        order = np.argsort(-length, kind="stable")
-        begin, length, owner = begin[order], length[order], owner[order]
-        width = self.follow.shape[1]
-        follow, log_prob = (self.follow * width).ravel(), self.log_prob.ravel()  # a state is the start of its row
-        state, total = np.full(len(begin), self.start * width, dtype=np.int32), np.zeros(len(begin))
-        active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left")
-        for step, m in enumerate(active.tolist()):
-            cell = state[:m] + line.take(begin[:m] + step)
-            if step >= DEPTH:
-                total[:m] += log_prob.take(cell)
-            state[:m] = follow.take(cell)
-        return np.bincount(owner, weights=total, minlength=len(sequences))
-
-
-def build_tree(context: np.ndarray, size: np.ndarray, symbol: np.ndarray, n: np.ndarray, min_gain: float = MIN_GAIN) -> SuffixTree:
-    """Builds the tree from counts ``n`` of ``symbol`` after ``context`` (``size`` packed symbols)."""
-    seen = np.unique(symbol)
-    classes = np.zeros(256, dtype=np.uint8)  # class 0: symbols that never occur in training; UTF-8 never uses all 256
-    classes[seen] = np.arange(1, len(seen) + 1)
-    width = len(seen) + 1
-    spread = np.full(width, 1 / 256)
-    counts: dict[tuple[int, int], np.ndarray] = {}
-    for key in sorted(set(zip(size.tolist(), context.tolist()))):
-        counts[key] = np.zeros(width)
-    for c, k, s, v in zip(context.tolist(), size.tolist(), classes[symbol].tolist(), n.tolist()):
-        counts[k, c][s] += v
-    kept: dict[bytes, np.ndarray] = {}
-
-    def smoothed(own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        kinds = np.count_nonzero(own)
-        return (own + kinds * shorter) / (own.sum() + kinds)
-
-    kept[b""] = smoothed(counts.get((0, 0), np.zeros(width)), spread) if counts else spread
-    for (k, c), own in counts.items():  # shorter contexts come first
-        if k == 0:
-            continue
-        name = c.to_bytes(k, "big")
-        shorter = next(kept[name[i:]] for i in range(1, k + 1) if name[i:] in kept)
-        mine = smoothed(own, shorter)
-        if (own * np.log(mine / shorter)).sum() >= min_gain:
-            kept[name] = mine
-    # States are all beginnings of kept contexts; each one's distribution is that of its longest kept suffix.
-    names = sorted({name[:i] for name in kept for i in range(len(name) + 1)}, key=lambda s: (len(s), s))
-    state = {name: i for i, name in enumerate(names)}
-    follow = np.zeros((len(names), width), dtype=np.int32)
-    log_prob = np.zeros((len(names), width), dtype=np.float32)
-    children: dict[int, list[int]] = {}
-    for name, i in state.items():
-        if name:
-            children.setdefault(state[name[:-1]], []).append(i)
-    for i, name in enumerate(names):  # by length: a shorter suffix is complete before it is copied
-        log_prob[i] = np.log10(next(kept[name[k:]] for k in range(len(name) + 1) if name[k:] in kept))
-        if name:
-            follow[i] = follow[next(state[name[k:]] for k in range(1, len(name) + 1) if name[k:] in state)]
-        for child in children.get(i, ()):
-            follow[i, classes[names[child][-1]]] = child
-    mark = bytes([_END]) * DEPTH
-    start = next(state[mark[k:]] for k in range(DEPTH + 1) if mark[k:] in state)
-    return SuffixTree(classes, follow, log_prob, start)
-
-
-def fit_tree(training: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE) -> SuffixTree:
-    """Counts all contexts of all training texts (column ``text``) and builds the tree."""
-    grams = stored(training.select("text").mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.array(*[F.struct(F.lit(k).alias("size"), F.lit((1 << 8 * (k + 1)) - 1).alias("mask")) for k in range(depth + 1)]))
-    nexts = (
-        grams.withColumn("level", levels)
-        .groupBy(F.col("level.size").alias("size"), F.col("gram").bitwiseAND(F.col("level.mask")).alias("seen"))
-        .agg(F.sum("n").alias("n"))
-        .select("size", F.shiftright("seen", 8).alias("context"), F.col("seen").bitwiseAND(255).alias("symbol"), "n")
-    )
-    frequent = nexts.groupBy("size", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(2.0, min_share * total))
-    table = nexts.join(frequent.select("size", "context"), ["size", "context"]).toPandas()
-    return build_tree(*(table[c].to_numpy(np.int64) for c in ("context", "size", "symbol", "n")))
+def _starts(sequences: list[bytes]) -> np.ndarray:
+    return np.cumsum([0] + [len(s) for s in sequences[:-1]])
+
+
+def _grams(sequences: list[bytes]) -> np.ndarray:
+    """Every symbol with the ``DEPTH`` symbols before it, packed into one number; -1 in start marks."""
+    line = np.frombuffer(b"".join(sequences), np.uint8)
+    packed = np.zeros(len(line), dtype=np.int64)
+    for k in range(DEPTH + 1):
+        packed[k:] |= line[: len(line) - k].astype(np.int64) << (8 * k)
+    packed[(_starts(sequences)[:, None] + np.arange(DEPTH)).ravel()] = -1  # the start mark is context only
+    return packed
+
+
+def _count_grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the texts in ascending order, and how often each occurs."""
+    grams, counts = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    for sequences in _slices(texts):
+        packed = np.sort(_grams(sequences))
+        first = np.flatnonzero(np.diff(packed, prepend=-1))
+        grams.append(packed[first])
+        counts.append(np.diff(first, append=len(packed)))
+    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
+    return distinct, np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+
 
+def gram_probabilities(grams: DataFrame, min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN) -> DataFrame:
+    """``gram, log_prob``: log10 probability of each gram's last symbol after the symbols before it.
 
-def _count_words(group: pd.DataFrame) -> pd.DataFrame:
-    """Training count of every word that the bucket uses, zero for words of held-out texts only."""
+    ``grams`` has every gram once with its training count ``n``, which may be zero. From the empty
+    context on, each context is judged against the one a symbol shorter and hands it on when it is
+    not kept. A context has at most 256 next symbols, so no group is large.
+    """
+    shorter = None
+    for size in range(DEPTH + 1):
+        ending = lambda column, length: F.col(column).bitwiseAND((1 << 8 * length) - 1)
+        rows = grams.groupBy(ending("gram", size + 1).alias("seen")).agg(F.sum("n").alias("n"))
+        if shorter is None:
+            rows = rows.withColumn("lower", F.lit(1 / 256))
+        else:
+            rows = rows.withColumn("ending", ending("seen", size)).join(shorter, "ending").drop("ending")
+        context = Window.partitionBy(F.shiftright("seen", 8))
+        rows = rows.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.sum((F.col("n") > 0).cast("long")).over(context))
+        own = F.when(F.col("total") > 0, (F.col("n") + F.col("kinds") * F.col("lower")) / (F.col("total") + F.col("kinds")))
+        rows = rows.withColumn("own", F.coalesce(own, "lower"))
+        gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("lower"))).over(context)
+        kept = F.lit(True) if size == 0 else (F.col("total") >= min_count) & (gain >= min_gain)
+        rows = rows.withColumn("kept", kept)
+        shorter = rows.select(F.col("seen").alias("ending"), F.when(F.col("kept"), F.col("own")).otherwise(F.col("lower")).alias("lower"))
+    return shorter.select(F.col("ending").alias("gram"), F.log10("lower").cast("float").alias("log_prob"))
+
+
+def _count_uses(group: pd.DataFrame) -> pd.DataFrame:
+    """Training count of every word and gram that the bucket uses, zero for those of held-out texts only."""
+    held_out = group["held_out"].to_numpy(bool)
     counted: Counter = Counter()
-    for text, held_out in zip(group["text"], group["held_out"]):
-        if held_out:
+    for text, held in zip(group["text"], held_out):
+        if held:
             counted.update(dict.fromkeys(set(words_of(text)), 0))
         else:
             counted.update(words_of(text))
-    return pd.DataFrame({"bucket": group["bucket"].iloc[0], "word": list(counted.keys()), "n": list(counted.values())})
+    bucket = group["bucket"].iloc[0]
+    words = pd.DataFrame({"bucket": bucket, "word": list(counted.keys()), "gram": -1, "n": list(counted.values())})
+    trained, n = _count_grams(group["text"][~held_out])
+    unseen = np.setdiff1d(_count_grams(group["text"][held_out])[0], trained, assume_unique=True)
+    grams = pd.DataFrame({"bucket": bucket, "word": None, "gram": np.append(trained, unseen), "n": np.append(n, np.zeros_like(unseen))})
+    return pd.concat([words, grams]) if len(words) else grams
+
+
+def _score_sequences(texts: pd.Series, grams: np.ndarray, log_prob: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, given those of all its grams."""
+    place, totals = pd.Index(grams), [np.empty(0)]  # its hash table is several times faster than a binary search
+    for sequences in _slices(texts):
+        packed = _grams(sequences)
+        values = log_prob.take(place.get_indexer(packed))
+        values[packed < 0] = 0
+        totals.append(np.add.reduceat(values, _starts(sequences)))
+    return np.concatenate(totals)
 
 
 def score_texts(
@@ -197,42 +152,50 @@ def score_texts(
     rows = rows.withColumn("held_out", id_bucket(F.col("id"), folds) == held_out_fold)
     size = rows.agg(F.sum(F.octet_length("text")), F.sum((~F.col("held_out")).cast("long"))).first()
     buckets, trained_texts = (size[0] or 0) // BUCKET_BYTES + 1, size[1] or 0
-    tree = spark.sparkContext.broadcast(fit_tree(rows.where("not held_out")))
 
     dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.length("text")), F.lit(buckets)).cast("int"))
-    used = dealt.groupBy("bucket").applyInPandas(_count_words, "bucket int, word binary, n long")
+    used = stored(dealt.groupBy("bucket").applyInPandas(_count_uses, "bucket int, word binary, gram long, n long"), "uses")
     same_word = Window.partitionBy("word")
     counts = stored(
-        used.select("bucket", "word", "n", F.sum("n").over(same_word).alias("c"), (F.min("bucket").over(same_word) == F.col("bucket")).alias("once")),
+        used.where("word is not null").select(
+            "bucket", "word", "n", F.sum("n").over(same_word).alias("c"), (F.min("bucket").over(same_word) == F.col("bucket")).alias("once")
+        ),
         "word-counts",
     )
     sums = counts.agg(F.sum("n"), F.sum((F.col("once") & (F.col("c") > 0)).cast("long"))).first()
     end_count = trained_texts
     tokens, distinct = (sums[0] or 0) + end_count, (sums[1] or 0) + (end_count > 0)
     scale = float(np.log10(tokens + 0.5 * (distinct + 1)))
+    in_use = used.where("word is null").select("bucket", "gram", "n")
+    tree = stored(gram_probabilities(stored(in_use.groupBy("gram").agg(F.sum("n").alias("n")), "grams")), "suffix-tree")
+    # What a bucket needs to know: the count of each of its words and the log probability of each of its grams.
+    needed = counts.select("bucket", "word", F.lit(-1).cast("long").alias("gram"), F.col("c").cast("double").alias("value")).unionByName(
+        in_use.join(tree, "gram").select("bucket", F.lit(None).cast("binary").alias("word"), "gram", F.col("log_prob").cast("double").alias("value"))
+    )
 
     def score(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if group.empty:
             return pd.DataFrame(columns=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        of_gram = known["gram"] >= 0
+        grams, known = known[of_gram], known[~of_gram]
         place = dict(zip(known["word"], range(len(known))))
-        count = known["c"].to_numpy(np.int64)
+        count = known["value"].to_numpy(np.int64)
         logs = np.log10(count + 0.5)
         end_log = np.log10(end_count + 0.5)
-        out, sequences = [], []
+        out = []
         for text in group["text"]:
             words = words_of(text)
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             n = len(words) + 1
             out.append((n, int((count[at] > 0).sum()) + (end_count > 0), tokens, float(logs[at].sum() + end_log - n * scale)))
-            sequences.append(symbols(words))
         result = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score"])
         result.insert(0, "id", group["id"].to_numpy())
         result.insert(1, "held_out", group["held_out"].to_numpy())
-        result["score"] = tree.value.score(sequences)
+        result["score"] = _score_sequences(group["text"], grams["gram"].to_numpy(), grams["value"].to_numpy())
         return result
 
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = dealt.groupBy("bucket").cogroup(counts.select("bucket", "word", "c").groupBy("bucket")).applyInPandas(score, schema)
+    scored = dealt.groupBy("bucket").cogroup(needed.groupBy("bucket")).applyInPandas(score, schema)
     return with_id(scored, id_col)
 
 
