@@ -111,7 +111,7 @@ def test_personal_data_spans_match_plain_search(spark):
     """All numbers and addresses are made up for the test."""
     rng = random.Random(6)
     bits = ["4111 1111 1111 1111", "4111111111111111", "a.b@c.de", "x@y", "a@b.c_d@e.fr", "1.2.3.4", "300.1.2.3.4", "1.2.3.4.5.6.7.8", "+1 (555) 010-9999",
-            "+12", "é🙂", " ", "  ", "-", ".", "7", "12 34", "@", "+", "word", "\n", "007.08.9.255"]
+            "+12", "é🙂", " ", "  ", "-", ".", "7", "12 34", "@", "+", "word", "\n", "007.08.9.255", "10.0.0.1", "0.0.0.0", "1.00.2.3"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(1, 25))) for _ in range(400)]
     texts += [None, "", "1 " * 20_000, "9" * 30_000, "a" * 30_000 + "@b.c", "." * 5000]
     found = personal_data.find_personal_data(frame(spark, list(enumerate(texts)))).collect()

@@ -69,7 +69,7 @@ def mod97(code: Column) -> Column:
 
 def _valid(kind: str, found: Column) -> Column:
     if kind == "ip":
-        part = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+        part = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
         return found.rlike(rf"^(?:{part}\.){{3}}{part}$")
     if kind == "card":
         return luhn(_digits(found))
