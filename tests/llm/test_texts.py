@@ -124,6 +124,16 @@ def test_personal_data_spans_match_plain_search(spark):
     }
 
 
+def test_account_numbers_end_before_what_follows(spark):
+    """The account numbers are published examples; the texts are made up for the test."""
+    german, british = "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"
+    ends = ["", " Please pay", " BIC COBADEFF", " 12 EUR", f" {british}", "."]
+    rows = [(k, f"IBAN {german}{end}") for k, end in enumerate(ends)] + [(10, f"REF: AB12 CODE NUMBER {german} OK"), (11, f"IBAN {german}7")]
+    found = {r.doc_id: [text[s.start : s.end] for s in r.spans if s.kind == "iban"]
+             for r in personal_data.find_personal_data(frame(spark, rows)).collect() for text in [dict(rows)[r.doc_id]]}
+    assert found == {0: [german], 1: [german], 2: [german], 3: [german], 4: [german, british], 5: [german], 10: [german], 11: []}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up prose, a third of it junk and a third with insults, with labels for most rows."""

@@ -25,6 +25,20 @@ CONTEXT_BONUS = 0.3
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# Length of an IBAN without spaces -> countries.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_SIZED_IBAN = "(?:" + "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}+" for n, c in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+# The country's length ends an IBAN before capitals or digits that follow it. Any other code runs on, up to such an IBAN.
+IBAN = (
+    rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_SIZED_IBAN}"
+    rf"|[A-Z]{{2}}[0-9]{{2}}(?:(?!\x20{_SIZED_IBAN})\x20?[A-Z0-9]){{11,30}}+(?![A-Za-z0-9]))"
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -42,7 +56,7 @@ KINDS = (
         r"card|visa|credit|karte|carte|tarjeta",
     ),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, r"phone|call|tel|mobil"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.7, r"iban|account|konto|compte|cuenta"),
+    Kind("iban", IBAN, 0.7, r"iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, r"ssn|social security|national id|tax id"),
 )
 
