@@ -87,6 +87,26 @@ def test_licences_by_sentence_order(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0
 
 
+def test_licence_tags_headers_and_two_licences_in_a_sentence(spark):
+    gpl = (
+        "    This program is free software: you can redistribute it and/or modify\n"
+        "    it under the terms of the GNU General Public License as published by\n"
+        "    the Free Software Foundation, either version 3 of the License, or\n"
+        "    (at your option) any later version."
+    )
+    rows = [
+        (1, gpl), (2, "# SPDX-License-Identifier: MIT\nimport os"), (3, "// SPDX-License-Identifier: Apache-2.0"),
+        (4, "SPDX-License-Identifier: GPL-3.0-or-later"), (5, "/* SPDX-License-Identifier: (GPL-2.0 OR MIT) */"),
+        (6, "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+        (7, "Available under the MIT License and the Apache License 2.0."),
+    ]
+    got = {r.doc_id: (r.licenses, r.unmatched) for r in licenses.scan_licenses(frame(spark, rows)).collect()}
+    assert got == {
+        1: (["GPL-3.0"], 0), 2: (["MIT"], 0), 3: (["Apache-2.0"], 0), 4: (["GPL-3.0"], 0), 5: (["GPL-2.0", "MIT"], 0),
+        6: (["Apache-2.0", "MIT"], 0), 7: (["MIT", "Apache-2.0"], 0),
+    }
+
+
 def luhn(digits):
     values = [int(c) for c in digits[::-1]]
     return sum(v if k % 2 == 0 else v * 2 - 9 * (v > 4) for k, v in enumerate(values)) % 10 == 0
