@@ -55,6 +55,16 @@ def test_leaks_found_when_edited_and_clean_texts_left(spark):
     assert decontamination.find_leaks(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_found_when_the_item_fills_the_corpus(spark):
+    """Each word of the item is so common that none of its word triples is rare."""
+    item = [f"w{k}" for k in range(30)]
+    rows = [(k, " ".join(item + [f"x{k}y{j}" for j in range(60)])) for k in range(100)]
+    rows += [(1000 + k, " ".join(item[:k] + ["changed"] + item[k + 1 :])) for k in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, rows), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == [k for k, _ in rows]
+
+
 def test_alignment_against_the_full_table():
     rng = np.random.default_rng(0)
     for _ in range(30):

@@ -109,18 +109,23 @@ class Seeds:
     def rare(self, counts: np.ndarray, max_chance: float = MAX_CHANCE) -> np.ndarray:
         """Marks the seeds, given ``count_words`` of the corpus.
 
-        An item of common words only keeps its least likely n-gram.
+        Every stretch of about two n-grams' words also keeps its least likely n-gram, however common.
+        These do not overlap, so one changed word never takes all seeds of an item.
         """
         share = (counts[1:] + 1) / (counts.sum() + 1)
         chance = np.empty(len(self.grams))
         for g, ((k, at), *_) in enumerate(self.places):
             chance[g] = share[self.items[k][at : at + self.n]].prod()
-        keep, by_item = chance <= max_chance, defaultdict(list)
-        for g, places in enumerate(self.places):
-            for k, _ in places:
-                by_item[k].append(g)
-        for grams in by_item.values():
-            keep[min(grams, key=chance.__getitem__)] = True
+        keep = chance <= max_chance
+        for item in self.items:
+            index = np.searchsorted(self.grams, self._grams(item))
+            if len(item) < 2 * self.n:
+                keep[index] = True
+                continue
+            ends = np.linspace(0, len(item), max(2, len(item) // (2 * self.n)) + 1).astype(int).tolist()
+            for start, end in zip(ends, ends[1:]):
+                inside = index[start : end - self.n + 1]
+                keep[inside[chance[inside].argmin()]] = True
         return keep
 
     def align(self, text: str, rare: np.ndarray, min_similarity: float) -> list[dict]:
