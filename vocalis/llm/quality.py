@@ -22,6 +22,8 @@ MAX_LABELLED = 20_000
 TREES = 12
 TREE_DEPTH = 3
 L1_PENALTY = 0.002
+# Score from which a document is accepted.
+THRESHOLD = 0.7
 
 Test = tuple[str, str, float]
 
@@ -78,12 +80,13 @@ def _paths(node, names: list[str], tests: tuple[Test, ...] = ()) -> list[tuple[T
 def fit_rules(labelled: DataFrame, label_col: str = "label", seed: int = 7) -> RuleModel:
     """Fits the ensemble on rows that hold the statistics and a 0/1 label.
 
-    With only one label present the model is that label's constant.
+    With only one label present the model is that label's constant. Without any label nothing
+    speaks against a document, so all are accepted.
     """
     names = [c for c in labelled.columns if c != label_col]
     shares = labelled.agg(F.avg(label_col), F.count(F.lit(1))).first()
     if not shares[1] or shares[0] in (0.0, 1.0):
-        return RuleModel(10.0 if shares[1] and shares[0] == 1.0 else -10.0, ())
+        return RuleModel(-10.0 if shares[0] == 0.0 else 10.0, ())
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
     forest = RandomForestClassifier(
         labelCol=label_col, numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=seed
@@ -118,7 +121,7 @@ def fit_quality(
 
 
 def score_quality(
-    docs: DataFrame, model: RuleModel, threshold: float = 0.7, folds: int = 4, held_out_fold: int = 2,
+    docs: DataFrame, model: RuleModel, threshold: float = THRESHOLD, folds: int = 4, held_out_fold: int = 2,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``id_col, held_out, score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) per row.
@@ -137,6 +140,13 @@ def score_quality(
     )
 
 
+def accepts(text: Column, model: RuleModel, threshold: float = THRESHOLD) -> Column:
+    """Whether the model accepts a text, as a condition that works out each statistic once."""
+    stats = F.struct(*[c.alias(n) for n, c in statistics(F.coalesce(text, F.lit(""))).items()])
+    score = lambda row: model.score({n: row[n] for n in statistics(text)})
+    return F.exists(F.array(stats), lambda row: score(row) >= threshold)
+
+
 def document_quality(spark, tables: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     docs = read_table(spark, tables, "documents")
