@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
-from functools import cached_property, lru_cache, partial
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import regex
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -36,26 +36,17 @@ OVERLAP_CHARS = 1_024
 UNSURE_CHARS = 3
 
 
-def read_ranks(path: str) -> list[tuple[bytes, int]]:
-    """The vocabulary of a rank file: lines of a base64 token and its id."""
-    with open(path, "rb") as lines:
-        return [(base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, lines)]
-
-
 class Codec:
-    """One vocabulary with its split pattern; a worker holds only the side that it uses."""
+    """One vocabulary, read from the content of its rank file, with its split pattern."""
 
-    def __init__(self, ranks: list[tuple[bytes, int]], pattern: str):
+    def __init__(self, ranks: bytes, pattern: str):
         self.words = regex.compile(pattern)
-        self.ranks = ranks
-
-    @cached_property
-    def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=self.words.pattern, mergeable_ranks=dict(self.ranks), special_tokens={})
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     @cached_property
     def token_bytes(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks}
+        return {rank: token for token, rank in self.ranks.items()}
 
     def encode(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
@@ -78,21 +69,15 @@ class Codec:
         return [s for s in starts if 0 < s <= len(chunk) - UNSURE_CHARS and not chunk[s - 1].isspace()]
 
 
-@lru_cache(maxsize=2)
-def _codec(ranks: Broadcast, pattern: str) -> Codec:
-    """Built once per worker process; a worker keeps one object per broadcast."""
-    return Codec(ranks.value, pattern)
-
+_WORKER: dict[str, Codec] = {}
 
-def _per_row(ranks: Broadcast, pattern: str, method: str, returns: str):
-    """A column function that applies one method of the codec to every value."""
 
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        work = getattr(_codec(ranks, pattern), method)
-        for column in batches:
-            yield pd.Series([work(v) for v in column], dtype=object)
-
-    return pandas_udf(apply, returns)
+def worker_codec(key: str, ranks: bytes, pattern: str) -> Codec:
+    """The codec of a Python worker, which keeps one at a time and reuses it over tasks and jobs."""
+    if key not in _WORKER:
+        _WORKER.clear()
+        _WORKER[key] = Codec(ranks, pattern)
+    return _WORKER[key]
 
 
 class ByteBpe:
@@ -103,11 +88,23 @@ class ByteBpe:
         chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS,
     ):
         ship_package(spark)
-        ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-        make = partial(_per_row, ranks, pattern)
+        with open(ranks_path, "rb") as file:
+            content = file.read()
+        key, ranks = sha256(content + pattern.encode()).hexdigest(), spark.sparkContext.broadcast(content)
+        self.codec = lambda: worker_codec(key, ranks.value, pattern)
         self.chunk, self.overlap = chunk_chars, overlap_chars
-        self._encode, self._encode_unstitched = make("encode", "binary"), make("encode_unstitched", "binary")
-        self._decode, self._cuts = make("decode", "binary"), make("cuts", "array<int>")
+        self._encode, self._encode_unstitched = self._per_row(Codec.encode, "binary"), self._per_row(Codec.encode_unstitched, "binary")
+        self._decode, self._cuts = self._per_row(Codec.decode, "binary"), self._per_row(Codec.cuts, "array<int>")
+
+    def _per_row(self, work: Callable, returns: str):
+        """A column function that applies one method of the codec to every value."""
+        codec = self.codec
+
+        def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for column in batches:
+                yield pd.Series([work(codec(), v) for v in column], dtype=object)
+
+        return pandas_udf(apply, returns)
 
     def decode(self, ids: Column) -> Column:
         """Raw bytes of packed ids."""
@@ -116,9 +113,38 @@ class ByteBpe:
     def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``id_col, ids``: the packed ids of every row's whole text; a null text has none."""
         rows = texts(docs, id_col, text_col)
-        single = rows.where(F.length("text") <= self.chunk).select("id", self._encode("text").alias("ids"))
+        return with_id(self._short(rows).select("id", self._encode("text").alias("ids")).unionByName(self._long(rows)), id_col)
+
+    def digests(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``id_col, n_tokens, ids_sha256, decoded_sha256`` of every row's whole text, encoded and decoded.
+
+        A text is encoded, decoded and hashed in one go, so neither ids nor bytes leave the worker.
+        """
+        rows = texts(docs, id_col, text_col)
+        of_ids = self._digest(lambda codec, ids: ids)
+        digested = self._short(rows).select("id", self._digest(Codec.encode)("text").alias("d"))
+        return with_id(digested.unionByName(self._long(rows).select("id", of_ids("ids").alias("d"))).select("id", "d.*"), id_col)
+
+    def _digest(self, ids_of: Callable):
+        codec = self.codec
+
+        def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for column in batches:
+                digests = []
+                for value in column:
+                    ids = ids_of(codec(), value)
+                    digests.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(codec().decode(ids)).hexdigest()))
+                yield pd.DataFrame(digests, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return pandas_udf(apply, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+    def _short(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.length("text") <= self.chunk)
+
+    def _long(self, rows: DataFrame) -> DataFrame:
+        """``id, ids`` of the texts longer than a chunk."""
         long = rows.where(F.length("text") > self.chunk).withColumn("sha", F.sha2("text", 256))
-        return with_id(single.unionByName(long.select("id", "sha").join(self._stitched(long), "sha").select("id", "ids")), id_col)
+        return long.select("id", "sha").join(self._stitched(long), "sha").select("id", "ids")
 
     def _stitched(self, long: DataFrame) -> DataFrame:
         """``sha, ids`` of texts longer than a chunk, each distinct text once."""
@@ -168,13 +194,4 @@ def token_digests(spark: SparkSession, tables: str, tokenizer_dir: str | None =
     """Encodes and decodes every document; returns token counts and digests of ids and bytes."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     bpe = ByteBpe(spark, os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    return digests(bpe, bpe.encode(read_table(spark, tables, "documents")))
-
-
-def digests(bpe: ByteBpe, encoded: DataFrame) -> DataFrame:
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    return bpe.digests(read_table(spark, tables, "documents"))
