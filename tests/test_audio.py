@@ -62,6 +62,14 @@ def test_decode_round_trips_each_encoding(bits, fmt):
     assert np.max(np.abs(y - x)) <= step
 
 
+def test_chunks_may_come_in_any_order():
+    plain = wav.encode_pcm16(np.array([0.5, -0.25]), 8000)
+    fmt, data = plain[12:36], plain[36:]
+    swapped = plain[:12] + data + b"LIST\x03\x00\x00\x00abc\x00" + fmt
+    assert wav.probe(swapped) == (8000, 1, 16, 2)
+    assert wav.decode(swapped)[3].tolist() == [0.5, -0.25]
+
+
 def test_stereo_is_averaged_per_time_step():
     left = 0.5 * sine(SR)
     rate, ch, _, y = wav.decode(pcm_wav(np.stack([left, -left], axis=1), 48000))

@@ -12,6 +12,7 @@ from comparing import tables_dir
 from vocalis.operators import audio as A
 from vocalis.operators import extraction as X
 from vocalis.operators import scores as SC
+from vocalis.operators.images import latest_renderings
 from vocalis.plans import jobs as J
 from vocalis.sources.tables import read_table
 
@@ -58,18 +59,45 @@ def test_extraction_shuffles_no_audio(spark, tables):
     files = A.catalog_files(read_table(spark, tables, "audio_files"))
     text = plan(X.extract_acoustic(files))
     assert any(node in text for node in PYTHON_NODES)
-    shuffles = exchange_inputs(text)
-    assert shuffles  # picking current deliveries shuffles keys
-    for section in shuffles:
-        assert "content" not in section
+    assert not exchange_inputs(text)  # replaced deliveries were found before, by their paths
 
 
 def test_image_pick_shuffles_no_pixels(spark, tables):
     text = plan(J.images_of(spark, tables))
-    shuffles = exchange_inputs(text)
-    assert shuffles
-    for section in shuffles:
-        assert "pixels" not in section
+    assert all("pixels" not in section for section in exchange_inputs(text))
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Only tables under 64 KB are sent to all tasks."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "65536")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_audio_stays_put_when_the_current_ids_are_many(spark, scratch, small_broadcasts):
+    # 40,000 current ids are too many to send; the 20 replaced deliveries are not
+    listing = spark.range(40_020).selectExpr(
+        "id as file_id", "concat('data/KEYWORD/v/v_dog_sad', id % 40000, '.wav') as path",
+        "timestamp_seconds(id) as modified_at", "cast(repeat('x', 100) as binary) as content",
+    )
+    listing.write.parquet(f"{scratch}/many-deliveries")
+    files = A.catalog_files(spark.read.parquet(f"{scratch}/many-deliveries"))
+    shuffles = exchange_inputs(plan(files))
+    assert all("content" not in section for section in shuffles)
+    assert files.count() == 40_000 and files.where("file_id < 20").count() == 0
+
+
+def test_pixels_stay_put_when_the_current_images_are_many(spark, scratch, small_broadcasts):
+    images = spark.range(40_020).selectExpr(
+        "concat('clip', id % 40000) as clip_id", "1 as height", "1 as width", "1 as channels",
+        "cast('x' as binary) as pixels", "timestamp_seconds(id) as created_at",
+    )
+    images.write.parquet(f"{scratch}/many-images")
+    latest = latest_renderings(spark.read.parquet(f"{scratch}/many-images"))
+    assert all("pixels" not in section for section in exchange_inputs(plan(latest)))
+    assert latest.count() == 40_000 and latest.where("created_at < timestamp_seconds(20)").count() == 0
 
 
 def test_stored_derivatives_spread_a_long_clip(spark, tables):

@@ -43,30 +43,24 @@ def read_header(data: bytes) -> tuple[int, int, int, int, int, int]:
         raise WavError(EMPTY)
     if len(data) < 12 or data[0:4] != b"RIFF" or data[8:12] != b"WAVE":
         raise WavError(NOT_WAV)
-    fmt = None
-    for cid, start, size in _chunks(data):
-        if cid == b"fmt ":
-            if start + 16 > len(data) or size < 16:
-                raise WavError(TRUNCATED)
-            code, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", data, start)
-            fmt = (code, channels, rate, bits)
-        elif cid == b"data":
-            if fmt is None:
-                raise WavError(NOT_WAV)
-            code, channels, rate, bits = fmt
-            if code not in (PCM, IEEE_FLOAT) or channels < 1 or rate < 1:
-                raise WavError(UNSUPPORTED)
-            if (code == PCM and bits not in (8, 16, 24, 32)) or (code == IEEE_FLOAT and bits != 32):
-                raise WavError(UNSUPPORTED)
-            if start + size > len(data):
-                raise WavError(TRUNCATED)
-            return code, channels, rate, bits, start, size
-    if fmt is None:
+    chunks: dict[bytes, tuple[int, int]] = {}
+    for name, start, size in _chunks(data):
+        if name in (b"fmt ", b"data"):
+            chunks.setdefault(name, (start, size))
+        if len(chunks) == 2:
+            break
+    if b"fmt " not in chunks:
         raise WavError(NOT_WAV)
-    code, channels, rate, bits = fmt
-    if code not in (PCM, IEEE_FLOAT) or (code == PCM and bits not in (8, 16, 24, 32)) or (code == IEEE_FLOAT and bits != 32):
+    start, size = chunks[b"fmt "]
+    if size < 16 or start + 16 > len(data):
+        raise WavError(TRUNCATED)
+    code, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", data, start)
+    if bits not in {PCM: (8, 16, 24, 32), IEEE_FLOAT: (32,)}.get(code, ()) or channels < 1 or rate < 1:
         raise WavError(UNSUPPORTED)
-    raise WavError(TRUNCATED)
+    start, size = chunks.get(b"data", (len(data), 1))
+    if start + size > len(data):
+        raise WavError(TRUNCATED)
+    return code, channels, rate, bits, start, size
 
 
 def probe(data: bytes) -> tuple[int, int, int, int]:

@@ -90,8 +90,7 @@ probe_wav = F.pandas_udf(_probe_batch, HEADER)
 def catalog_files(deliveries: DataFrame) -> DataFrame:
     """``clip_id, path, file_id, dataset, emotion, content``: the current delivery of every catalog clip.
 
-    See :func:`vocalis.operators.catalog.current_content`: only ids and paths are
-    shuffled to pick current deliveries; content stays in its scan partition.
+    Content stays where it is read, see :func:`vocalis.operators.catalog.current_content`.
     """
     return current_content(deliveries, "content").select("clip_id", "path", "file_id", "dataset", "emotion", "content")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocalis.functions import names as N
+from vocalis.operators.latest import superseded
 
 CATALOG_COLUMNS = ["clip_id", "path", "dataset", "speaker", "emotion"]
 
@@ -28,28 +29,28 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest.select("path", F.col("_k.file_id").alias("file_id"), F.col("_k.modified_at").alias("modified_at"))
 
 
-def current_files(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """The current delivery rows themselves (with ``columns``, such as content).
+def without_superseded(deliveries: DataFrame, wide: DataFrame) -> DataFrame:
+    """``wide`` (with ``file_id``) without the deliveries that a later one of the same path replaces.
 
-    Only ids travel through the aggregate; the wide columns are fetched by a
-    semi join on the unique ``file_id``, which adaptive execution turns into a
-    broadcast when the measured id set is small.
+    Only ids of replaced deliveries are sent to the wide rows; see :mod:`vocalis.operators.latest`.
     """
-    keys = current_deliveries(deliveries.select("path", "file_id", "modified_at")).select("file_id")
-    cols = ["file_id", "path", "modified_at", *columns]
-    return deliveries.select(*cols).join(keys, "file_id", "left_semi")
+    old = superseded(deliveries.select("path", "file_id", "modified_at"), ["path"], ["modified_at", "file_id"])
+    return wide.join(old.select("file_id"), "file_id", "left_anti")
+
+
+def current_files(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """The current delivery rows themselves: ``file_id, path, modified_at`` with ``columns``, such as content."""
+    return without_superseded(deliveries, deliveries.select("file_id", "path", "modified_at", *columns))
 
 
 def current_content(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Accepted, labelled current deliveries with wide ``columns`` (such as content).
 
-    The pick of the current delivery shuffles only ``path, file_id, modified_at``; the wide rows
-    are then filtered by a semi join on the unique ``file_id``, for which Spark chooses the plan.
-    Labels depend on the path alone, so they are derived in the scan as well.
+    The pick of the current delivery moves only ``path, file_id, modified_at``. Labels depend on the
+    path alone, so they are derived where the wide columns are read.
     """
-    current = current_deliveries(accepted_paths(deliveries.select("path", "file_id", "modified_at"))).select("file_id")
     wide = accepted_paths(deliveries.select("file_id", "path", "modified_at", *columns))
-    return label_paths(wide.join(current, "file_id", "left_semi"))
+    return label_paths(without_superseded(accepted_paths(deliveries), wide))
 
 
 def accepted_paths(deliveries: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocalis.functions.names import stem
-from vocalis.operators.catalog import current_deliveries
+from vocalis.operators.catalog import without_superseded
 
 CONTENT_KEY = ["length", "content_md5", "content_sha256"]
 
@@ -31,8 +31,7 @@ def hashed_current_files(deliveries: DataFrame) -> DataFrame:
         F.md5("content").alias("content_md5"),
         F.sha2("content", 256).alias("content_sha256"),
     )
-    keys = current_deliveries(deliveries.select("path", "file_id", "modified_at")).select("file_id")
-    return hashed.join(keys, "file_id", "left_semi").where(F.col("length") > 0)
+    return without_superseded(deliveries, hashed).where(F.col("length") > 0)
 
 
 def duplicate_audio(deliveries: DataFrame) -> DataFrame:

@@ -85,8 +85,7 @@ def clip_profile(frames: DataFrame, width: int = WIDTH) -> DataFrame:
         & (F.col("max_width") == width)
         & (F.col("nan_values") == 0)
         & (F.col("gaps") == 0)
-        & (F.col("conflicts") == 0)
-        & F.col("_nonneg"),
+        & (F.col("conflicts") == 0),
     )
 
 
@@ -112,7 +111,7 @@ def feature_quarantine(frames: DataFrame, width: int = WIDTH, profile: DataFrame
     ``profile`` is the clips' :func:`clip_profile` where it is stored already.
     """
     profile = profile or clip_profile(frames, width)
-    return profile.where(~F.col("ok")).select("clip_id", rejection_reason(profile, width).alias("reason"))
+    return profile.where(~(F.col("ok") & F.col("_nonneg"))).select("clip_id", rejection_reason(profile, width).alias("reason"))
 
 
 def _zero_frames(n: F.Column, width: int) -> F.Column:
@@ -130,7 +129,7 @@ def load_feature_sequences(
     ``profile`` is the clips' :func:`clip_profile` where it is stored already.
     """
     profile = profile or clip_profile(frames, width)
-    accepted = profile.where("ok").select("clip_id", F.col("frames").cast("int").alias("n_frames"))
+    accepted = profile.where("ok and _nonneg").select("clip_id", F.col("frames").cast("int").alias("n_frames"))
     head = frames.where(F.col("frame") < length).select("clip_id", "frame", "values")
     # Repeated rows of an accepted clip are equal, so the set holds each frame once.
     gathered = head.join(accepted, "clip_id").groupBy("clip_id", "n_frames").agg(
@@ -251,7 +250,7 @@ def channel_stats(frames: DataFrame, clip_ids: DataFrame, width: int = WIDTH) ->
     The 60 per-channel aggregates are partial on the map side, so one long clip
     does not concentrate in a task.
     """
-    accepted = clip_profile(frames, width).where("ok").select("clip_id").join(clip_ids, "clip_id", "left_semi")
+    accepted = clip_profile(frames, width).where("ok and _nonneg").select("clip_id").join(clip_ids, "clip_id", "left_semi")
     rows = distinct_frames(frames).join(accepted, "clip_id", "left_semi")
     moments = [F.struct(F.avg(F.col("values")[c]).alias("mean"), F.stddev_pop(F.col("values")[c]).alias("std")) for c in range(width)]
     total = rows.agg(F.count(F.lit(1)).alias("frames"), F.array(*moments).alias("_m")).where("frames > 0")
@@ -276,7 +275,7 @@ def extraction_drift(frames: DataFrame, fresh: DataFrame, width: int = WIDTH) ->
     The per-clip aggregates are decomposable, so a very long clip is
     pre-aggregated on every map task that holds some of its frames.
     """
-    accepted = clip_profile(frames, width).where("ok").select("clip_id")
+    accepted = clip_profile(frames, width).where("ok and _nonneg").select("clip_id")
     stored = distinct_frames(frames).join(accepted, "clip_id", "left_semi").select("clip_id", "frame", "values")
     fresh_rows = fresh.where(F.col("error").isNull()).select(
         "clip_id", "n_frames", F.posexplode("features").alias("frame", "fresh")

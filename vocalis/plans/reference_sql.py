@@ -282,7 +282,7 @@ profile AS (
 
 FEATURE_VALIDATION_SQL = "WITH " + _PROFILE_CTE + """
 SELECT clip_id, rows, frames, duplicate_rows, min_width, max_width, nan_values, gaps,
-       min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AND nonneg AS ok
+       min_width = 60 AND max_width = 60 AND nan_values = 0 AND gaps = 0 AND NOT conflicting AS ok
 FROM profile"""
 
 FEATURE_CHANNEL_STATS_SQL = "WITH " + _SPLITS_CTE + "," + _PROFILE_CTE + """,
