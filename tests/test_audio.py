@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,6 +54,10 @@ def sine(n=SR, f=440.0, rate=SR):
 # ---------------------------------------------------------------- decoding
 
 
+def whole_spectrum(y):
+    return np.hstack([mag for _, mag in sig.spectra(y)])
+
+
 @pytest.mark.parametrize("bits, fmt", [(8, 1), (16, 1), (24, 1), (32, 1), (32, 3)])
 def test_decode_round_trips_each_encoding(bits, fmt):
     x = 0.5 * sine(1000)
@@ -110,9 +115,9 @@ def test_sine_frames_rms_and_crossings():
     assert len(r) == len(z) == 32
     assert np.allclose(r[4:-4], math.sqrt(0.5), atol=2e-3)
     assert np.allclose(z[4:-4], 880 * 2048 / SR / 2048, atol=2e-3)
-    mag = sig.stft_magnitude(y)
+    mag = whole_spectrum(y)
     assert int(np.argmax(mag[:, 10])) == 56
-    chroma, _ = sig.chroma(mag * mag, tuning=0.0)
+    chroma = sig.chroma(mag * mag, 0.0)
     assert int(np.argmax(chroma[:, 10])) == 9
 
 
@@ -176,6 +181,43 @@ def test_mel_power_equals_a_direct_dft():
     assert np.allclose(sig.mel_power(y), bank @ power, rtol=1e-9, atol=1e-9)
 
 
+def test_blocks_of_frames_equal_the_whole_clip():
+    rng = np.random.default_rng(3)
+    y = sig.peak_normalize((rng.normal(size=60 * SR) * np.linspace(0.01, 1, 60 * SR)).astype(np.float32))
+    mag = whole_spectrum(y)
+    assert mag.shape[1] == sig.n_frames(len(y)) > 4 * sig.BLOCK_FRAMES
+    padded = np.pad(y.astype(float), 1024)
+    for t in (0, 255, 256, 1300, mag.shape[1] - 1):
+        assert np.allclose(mag[:, t], np.abs(np.fft.rfft(padded[512 * t : 512 * t + 2048] * sig.hann())))
+    # The loudest frame is the last, so the first frames' floor comes from another block.
+    feats, _ = sig.acoustic_features(y)
+    assert np.allclose(feats[:, :13], sig.mfcc_from_mel(sig.mel_filters() @ mag**2)[:, :200].T, atol=1e-3)
+    votes = sig.TuningVotes().add(mag**2)
+    parts = sig.TuningVotes().add(mag[:, :700] ** 2).add(mag[:, 700:] ** 2)
+    assert parts.tuning() == votes.tuning() and (parts.counts == votes.counts).all()
+
+
+def test_a_long_clip_needs_little_memory():
+    y = np.random.default_rng(4).normal(size=360 * SR).astype(np.float32)  # a tenth of an hour
+    for work in (sig.acoustic_features, sig.clip_image, sig.mel_power):
+        tracemalloc.start()
+        work(y)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40e6
+
+
+@pytest.mark.parametrize("rate", [8000, 22050, 44100, 48000])
+def test_resampling_keeps_speech_and_drops_what_does_not_fit(rate):
+    tone = lambda hz, r: np.sin(2 * np.pi * hz * np.arange(r) / r)
+    y = sig.resample(tone(1000, rate), rate)
+    assert len(y) == SR and np.allclose(y[500:-500], tone(1000, SR)[500:-500], atol=1e-3)
+    assert np.allclose(sig.resample(np.ones(rate), rate)[500:-500], 1.0, atol=1e-4)
+    if rate > SR:
+        assert np.abs(sig.resample(tone(8200, rate), rate)[500:-500]).max() < 1e-3
+    assert len(sig.resample(np.ones(3), rate)) == math.ceil(3 * SR / rate)
+
+
 def test_grey_image_float32_steps():
     db = np.array([[-80.0, -40.0], [0.0, -80.0]])
     img = sig.grey_image(db)
@@ -344,7 +386,7 @@ def test_contrast_of_a_hand_made_spectrum():
     mag = np.ones((1025, 1))
     mag[30] = 10.0  # second band: one bin at its loudest
     mag[900:904] = 100.0  # last band: four bins make up its top
-    assert np.allclose(sig.spectral_contrast(mag)[:, 0], [0, 10, 0, 0, 0, 0, 20])
+    assert np.allclose(sig.contrast_from_extremes(sig.band_extremes(mag))[:, 0], [0, 10, 0, 0, 0, 0, 20])
 
 
 def test_chroma_weights_and_tuning_against_loops():
@@ -358,4 +400,4 @@ def test_chroma_weights_and_tuning_against_loops():
         fade = math.exp(-((pitch[k - 1] / 12 - 5) ** 2) / 8) / math.sqrt(sum(x * x for x in near))
         assert np.allclose(filters[:, k], [x * fade for x in near])
     tone = np.sin(2 * np.pi * 440 * 2 ** (0.25 / 12) * np.arange(SR) / SR)
-    assert sig.estimate_tuning(sig.stft_magnitude(tone) ** 2) == pytest.approx(0.25, abs=0.05)
+    assert sig.TuningVotes().add(whole_spectrum(tone) ** 2).tuning() == pytest.approx(0.25, abs=0.05)

@@ -217,23 +217,28 @@ def normalized_16k(decoded: DataFrame) -> DataFrame:
 
 
 def _frames_job(clips: DataFrame, schema: T.StructType, per_clip) -> DataFrame:
-    """Runs ``per_clip(samples) -> dict of per-frame columns`` on each clip, one output row per frame."""
+    """Runs ``per_clip(samples)``, which yields per-frame columns by name a block of frames at a time; one output row per frame."""
     ship_package(clips.sparkSession)
-    names = [f.name for f in schema.fields if f.name not in ("clip_id", "frame")]
 
     def run(batches):
         for pdf in batches:
             for cid, x in zip(pdf["clip_id"], pdf["samples"]):
-                cols = per_clip(np.asarray(x, dtype=np.float32))
-                t = len(next(iter(cols.values())))
-                out = {"clip_id": [cid] * t, "frame": np.arange(t, dtype=np.int32)}
-                for n in names:
-                    out[n] = list(cols[n]) if isinstance(cols[n], np.ndarray) and cols[n].ndim > 1 else cols[n]
-                yield pd.DataFrame(out)
+                first = 0
+                for block in per_clip(np.asarray(x, dtype=np.float32)):
+                    columns = {n: list(v) if v.ndim > 1 else v for n, v in block.items()}
+                    t = len(next(iter(columns.values())))
+                    yield pd.DataFrame({"clip_id": [cid] * t, "frame": np.arange(first, first + t, dtype=np.int32)} | columns)
+                    first += t
 
     return clips.select("clip_id", "samples").mapInPandas(run, schema)
 
 
+def _in_blocks(per_frame: np.ndarray):
+    """``(..., T)`` values in runs of frames."""
+    for first in range(0, per_frame.shape[-1], sig.BLOCK_FRAMES):
+        yield per_frame[..., first : first + sig.BLOCK_FRAMES]
+
+
 def _schema(**cols) -> T.StructType:
     fields = [T.StructField("clip_id", T.StringType()), T.StructField("frame", T.IntegerType())]
     return T.StructType(fields + [T.StructField(k, v) for k, v in cols.items()])
@@ -241,17 +246,19 @@ def _schema(**cols) -> T.StructType:
 
 def rms_energy(clips: DataFrame) -> DataFrame:
     """``clip_id, frame, rms`` per 2048-sample frame, hop 512, zero padding, no window."""
-    return _frames_job(clips, _schema(rms=T.DoubleType()), lambda y: {"rms": sig.rms(y)})
+    return _frames_job(clips, _schema(rms=T.DoubleType()), lambda y: [{"rms": sig.rms(y)}])
 
 
 def zero_crossing_rate(clips: DataFrame) -> DataFrame:
     """``clip_id, frame, zcr`` per 2048-sample frame, hop 512, edge padding."""
-    return _frames_job(clips, _schema(zcr=T.DoubleType()), lambda y: {"zcr": sig.zero_crossing_rate(y)})
+    return _frames_job(clips, _schema(zcr=T.DoubleType()), lambda y: [{"zcr": sig.zero_crossing_rate(y)}])
 
 
 def _mel(y):
     mel = sig.mel_power(y)
-    return {"mel": mel.T, "mel_db": sig.power_to_db(mel, ref=float(mel.max()) if mel.size else 1.0).T}
+    peak = float(mel.max())
+    for part in _in_blocks(mel):
+        yield {"mel": part.T, "mel_db": sig.power_to_db(part, ref=peak, peak=peak).T}
 
 
 def mel_spectrogram(clips: DataFrame) -> DataFrame:
@@ -262,15 +269,23 @@ def mel_spectrogram(clips: DataFrame) -> DataFrame:
 
 def mfcc(clips: DataFrame, n_mfcc: int = 13) -> DataFrame:
     """``clip_id, frame, coeffs``: orthonormal DCT-II cepstra of the mel dB spectrum (reference 1)."""
-    return _frames_job(
-        clips, _schema(coeffs=T.ArrayType(T.DoubleType())), lambda y: {"coeffs": sig.mfcc_from_mel(sig.mel_power(y), n_mfcc).T}
-    )
+
+    def per_clip(y):
+        mel = sig.mel_power(y)
+        peak = float(mel.max())
+        for part in _in_blocks(mel):
+            yield {"coeffs": sig.mfcc_from_mel(part, n_mfcc, peak).T}
+
+    return _frames_job(clips, _schema(coeffs=T.ArrayType(T.DoubleType())), per_clip)
 
 
 def _chroma(y):
-    mag = sig.stft_magnitude(y)
-    c, tuning = sig.chroma(mag * mag)
-    return {"tuning": np.full(c.shape[1], tuning), "chroma": c.T}
+    votes = sig.TuningVotes()
+    for _, mag in sig.spectra(y):
+        votes.add(mag * mag)
+    tuning = votes.tuning()
+    for _, mag in sig.spectra(y):
+        yield {"tuning": np.full(mag.shape[1], tuning), "chroma": sig.chroma(mag * mag, tuning).T}
 
 
 def chroma(clips: DataFrame) -> DataFrame:
@@ -280,9 +295,13 @@ def chroma(clips: DataFrame) -> DataFrame:
 
 def spectral_contrast(clips: DataFrame) -> DataFrame:
     """``clip_id, frame, contrast``: peak-minus-valley dB in seven octave bands."""
-    return _frames_job(
-        clips, _schema(contrast=T.ArrayType(T.DoubleType())), lambda y: {"contrast": sig.spectral_contrast(sig.stft_magnitude(y)).T}
-    )
+
+    def per_clip(y):
+        extremes = np.concatenate([sig.band_extremes(mag) for _, mag in sig.spectra(y)], axis=-1)
+        for part in _in_blocks(sig.contrast_from_extremes(extremes)):
+            yield {"contrast": part.T}
+
+    return _frames_job(clips, _schema(contrast=T.ArrayType(T.DoubleType())), per_clip)
 
 
 GREY = T.StructType(
@@ -304,8 +323,7 @@ def spectrogram_grey_image(clips: DataFrame) -> DataFrame:
         for pdf in batches:
             out = []
             for cid, x in zip(pdf["clip_id"], pdf["samples"]):
-                db = _mel(np.asarray(x, dtype=np.float32))["mel_db"].T
-                img = sig.grey_image(db)
+                img = sig.clip_image(np.asarray(x, dtype=np.float32))
                 out.append((cid, img.shape[0], img.shape[1], 1, img.tobytes()))
             yield pd.DataFrame(out, columns=GREY.fieldNames())
 

@@ -102,9 +102,7 @@ def spectrogram_images(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
                 if err:
                     out.append((cid, None, None, None, None, err))
                     continue
-                mel = sig.mel_power(y)
-                grey = sig.grey_image(sig.power_to_db(mel, ref=float(mel.max())))
-                img = im.to_rgb(im.resize_antialias(grey[:, :, None], size, size))
+                img = im.to_rgb(im.resize_antialias(sig.clip_image(y)[:, :, None], size, size))
                 out.append((cid, size, size, 3, img.tobytes(), None))
             yield pd.DataFrame(out, columns=IMAGES.fieldNames())
 
