@@ -144,7 +144,8 @@ def score_texts(
 
     Columns: ``id_col, held_out, n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens, base_score`` (smoothed single-word model) and ``score`` (suffix tree), both as
-    log10 of the text's probability. A null text is an empty one: only its end is scored.
+    log10 of the text's probability. A null text is an empty one: only its end is scored. A
+    row without an id is scored under a null id and always belongs to the first fold.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -153,7 +154,8 @@ def score_texts(
     size = rows.agg(F.sum(F.octet_length("text")), F.sum((~F.col("held_out")).cast("long"))).first()
     buckets, trained_texts = (size[0] or 0) // BUCKET_BYTES + 1, size[1] or 0
 
-    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.length("text")), F.lit(buckets)).cast("int"))
+    # Ids pass through pandas as text: as numbers, one null would turn all of them into floats.
+    dealt = rows.withColumn("id", F.col("id").cast("string")).withColumn("bucket", F.pmod(F.xxhash64("id", F.length("text")), F.lit(buckets)).cast("int"))
     used = stored(dealt.groupBy("bucket").applyInPandas(_count_uses, "bucket int, word binary, gram long, n long"), "uses")
     same_word = Window.partitionBy("word")
     counts = stored(
@@ -194,9 +196,9 @@ def score_texts(
         result["score"] = _score_sequences(group["text"], grams["gram"].to_numpy(), grams["value"].to_numpy())
         return result
 
-    schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = dealt.groupBy("bucket").cogroup(needed.groupBy("bucket")).applyInPandas(score, schema)
-    return with_id(scored, id_col)
+    return with_id(scored.withColumn("id", F.col("id").cast("long")), id_col)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -149,11 +149,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     known = marks.unionByName(copies.select("id", F.lit(None).cast("int").alias("at"), "sha"))
     known = known.groupBy("id").agg(F.collect_list("at").alias("marks"), F.collect_list("sha").alias("copied"))
     copy = F.coalesce(F.array_contains("copied", F.sha2("text", 256)), F.lit(False)).alias("copy")
+    # Ids pass through pandas as text: as numbers, one null would turn all of them into floats.
+    name, number = F.col("id").cast("string").alias("id"), F.col("id").cast("long")
     judged = stored(
-        rows.join(known, "id", "left").select("id", "text", copy, "marks").mapInPandas(
+        rows.join(known, "id", "left").select(name, "text", copy, "marks").mapInPandas(
             _judge,
-            "id long, n_words long, n_removed long, kept_sha256 string, text string, starts array<int>, high array<long>, low array<long>",
-        ),
+            "id string, n_words long, n_removed long, kept_sha256 string, text string, starts array<int>, high array<long>, low array<long>",
+        ).withColumn("id", number),
         "passages",
     )
     finished = judged.where("text is null").select("id", "n_words", "n_removed", "kept_sha256")
@@ -164,9 +166,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         windows.join(earliest, ["high", "low"]).where("id > first_id")
         .groupBy("id", "text_key").agg(F.collect_list("starts").alias("removed"))
     )
-    cut = open_rows.select("id", "text_key", "text").join(removed, ["id", "text_key"], "left").select("id", "text", "removed")
+    cut = open_rows.select("id", "text_key", "text").join(removed, ["id", "text_key"], "left").select(name, "text", "removed")
     return with_id(
-        finished.unionByName(cut.mapInPandas(_remove, "id long, n_words long, n_removed long, kept_sha256 string")), id_col
+        finished.unionByName(cut.mapInPandas(_remove, "id string, n_words long, n_removed long, kept_sha256 string").withColumn("id", number)), id_col
     )
 
 
