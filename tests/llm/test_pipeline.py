@@ -52,3 +52,10 @@ def test_leaks_go_by_row(spark, tables):
     rows = [(None, leak), (None, prose(21)), (3, leak), (3, prose(22)), (None, None)]
     got = kept(stages.drop_leaks(spark, frame(spark, [(*r, "a") for r in rows]), tables))
     assert got == sorted([(None, prose(21)), (3, prose(22)), (None, None)], key=str)
+
+
+def test_working_columns_of_the_input_survive(spark, tables):
+    rows = [(1, prose(30), "a"), (2, prose(30), "b"), (3, f"{prose(20)} {prose(1, 30)}", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string")
+    assert sorted(r["_key"] for r in stages.drop_exact_copies(spark, docs, tables).collect()) == ["b", "c"]
+    assert sorted(r["_key"] for r in stages.drop_leaks(spark, docs, tables).collect()) == ["a", "b"]

@@ -3,6 +3,7 @@
 import base64
 import collections
 import functools
+import hashlib
 import math
 import os
 import random
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from vocalis.llm import byte_bpe, decontamination, language_model, licenses, personal_data, quality, toxicity
+from vocalis.llm import byte_bpe, decontamination, language_model, licenses, passages, personal_data, quality, toxicity
 
 SCHEMA = "doc_id long, text string, id string, ids int"
 
@@ -26,7 +27,9 @@ def test_encoding_equals_the_tokenizer_and_decodes(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    whole = tiktoken.Encoding("whole", pat_str=byte_bpe.GPT_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md"), encoding="utf-8") as readme:
+        split = re.search('PATTERN = r"""(.*)"""', readme.read())[1]
+    whole = tiktoken.Encoding("whole", pat_str=split, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(2)
     bits = ["the ", " word", "\n\n\n", "   ", "'ll", "'", "é", "漢字", "123", " 45", "!?", "🙂", "\t", "x'", "ve", "<|endoftext|>"]
     texts = ["".join(rng.choices(bits, k=n)) for n in (0, 1, 5, 300, 900, 2000)] + [None, "a" * 700, " " * 500 + "b", "ab " * 400]
@@ -36,6 +39,10 @@ def test_encoding_equals_the_tokenizer_and_decodes(spark):
     got = encoded.select("doc_id", "ids", bpe.decode(encoded["ids"]).alias("back")).collect()
     want = sorted((str(i), whole.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows)
     assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist(), bytes(r.back)) for r in got) == want
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    digests = sorted((i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(text)) for i, ids, text in want)
+    assert sorted((str(r[0]), *r[1:]) for r in bpe.digests(frame(spark, rows)).collect()) == digests
+    assert bpe.digests(frame(spark, [])).count() == 0
 
 
 def test_leaks_found_when_edited_and_clean_texts_left(spark):
@@ -97,6 +104,34 @@ def test_licences_by_sentence_order(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This work is licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA"]),
+    ("Licensed under CC BY-NC-ND 4.0.", ["CC-BY-NC-ND"]),
+    ("Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0.", ["CC-BY-NC-SA"]),
+    ("This file is licensed under the Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA"]),
+    ("Licensed under a Creative Commons Attribution-NoDerivatives 4.0 licence.", ["CC-BY-ND"]),
+    ("This file is not licensed under the MIT License.", []),
+    ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+    ("SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1"]),
+    ("SPDX-License-Identifier: CC0-1.0", ["CC0-1.0"]),
+    ("SPDX-License-Identifier: ISC", ["ISC"]),
+    ("Released under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("Distributed under the GNU Affero General Public License v3.", ["AGPL-3.0"]),
+    ("Available under the terms of the Mozilla Public License, version 2.0.", ["MPL-2.0"]),
+    ("Licensed under the MIT License or the Apache License 2.0.", ["MIT", "Apache-2.0"]),
+    ("words " * 40_000 + "Licensed under CC BY 4.0.", ["CC-BY"]),
+])
+def test_named_licences(spark, text, names):
+    rows = licenses.scan_licenses(frame(spark, [(None, text), (1, text), (1, text)])).collect()
+    assert [r.licenses for r in rows] == [names] * 3
+
+
+def test_large_ids_stay_whole_beside_a_null_id(spark):
+    rows = [(None, "a b c"), (2**60 + 1, "a b c d"), (2**60 + 3, "e f")]
+    for found in (language_model.score_texts(frame(spark, rows)), passages.remove_repeated_passages(frame(spark, rows))):
+        assert {r.doc_id for r in found.collect()} == {i for i, _ in rows}
+
+
 def test_licence_tags_headers_and_two_licences_in_a_sentence(spark):
     gpl = (
         "    This program is free software: you can redistribute it and/or modify\n"

@@ -18,7 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,22 +50,22 @@ def frequent_words(docs: DataFrame, text_col: str = "text", min_chars: int = MIN
     """``word, n``: all words of at least ``min_chars`` letters that occur ``min_count`` times or more."""
     ship_package(docs.sparkSession)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
 
-        def counted() -> pd.DataFrame:
-            words = pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
+        def counted() -> pa.RecordBatch:
+            words = pa.record_batch({"word": pa.array(list(seen), pa.binary()).cast(pa.string()), "n": pa.array(seen.values(), pa.int64())})
             seen.clear()
             return words
 
         for batch in batches:
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 seen.update(letter_runs(text))
                 if len(seen) > COUNTED_WORDS:
                     yield counted()
         yield counted()
 
-    parts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text")).mapInPandas(count, "word string, n long")
+    parts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text")).mapInArrow(count, "word string, n long")
     return parts.where(F.length("word") >= min_chars).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
