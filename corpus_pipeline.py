@@ -27,13 +27,19 @@ def _key(missing_id_last: bool = True) -> Column:
     return F.struct((missing if missing_id_last else ~missing).alias("side"), F.coalesce("doc_id", F.lit(0)).alias("id"), text.alias("text"))
 
 
+def _spare_name(docs: DataFrame) -> str:
+    """A working column's name that the documents don't use."""
+    return "_key" + "_" * max(map(len, docs.columns))
+
+
 def _keep_once(docs: DataFrame, key: Column, judged: DataFrame) -> DataFrame:
     """Drops the rows that ``judged`` (``doc_id`` as key, ``kept``) rejects; of rows that repeat a kept key one stays."""
-    counted = judged.groupBy(F.col("doc_id").alias("_key")).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    special = stored(counted.where("not kept or n > 1").select("_key", "kept"), "special-rows")
-    rows = docs.withColumn("_key", key)
-    repeated = rows.join(special.where("kept"), "_key", "left_semi").dropDuplicates(["_key"])
-    return rows.join(special, "_key", "left_anti").unionByName(repeated).select(*docs.columns)
+    name = _spare_name(docs)
+    counted = judged.groupBy(F.col("doc_id").alias(name)).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    special = stored(counted.where("not kept or n > 1").select(name, "kept"), "special-rows")
+    rows = docs.withColumn(name, key)
+    repeated = rows.join(special.where("kept"), name, "left_semi").dropDuplicates([name])
+    return rows.join(special, name, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -56,12 +62,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     leaks = find_leaks(docs.select(_key().alias("doc_id"), "text"), read_table(spark, tables, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", _key()).join(leaks, "_key", "left_anti").select(*docs.columns)
+    name = _spare_name(docs)
+    leaks = leaks.select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, _key()).join(leaks, name, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every remaining document: ``doc_id, ids`` (packed unsigned 32-bit integers)."""
+    """Token ids of every remaining document: ``doc_id, ids`` (packed unsigned 32-bit integers).
+
+    A null text has no ids, and a repeated row is encoded each time.
+    """
     return ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).encode(docs)
 
 
