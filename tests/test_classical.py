@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comparing import tables_dir
 from vocalis.operators import classical as CL
 from vocalis.plans import jobs as J
+from vocalis.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -91,18 +92,19 @@ def test_degenerate_training_set_gives_a_row_per_model(spark):
         assert r.prediction_before == r.prediction_after
 
 
-def test_embeddings_equal_the_encoder_applied_locally(spark):
-    from vocalis.operators import embeddings as EM
+def test_embeddings_equal_the_newest_encoder_called_directly(spark):
+    import onnxruntime
 
     t = tables_dir("sf0.1")
     tensors = {r.clip_id: np.asarray(r.tensor, dtype=np.float32) for r in J.tensors_of(spark, t).collect()}
     got = {r.clip_id: np.asarray(r.embedding) for r in J.embed_images_job(spark, t).collect()}
     assert set(got) == set(tensors) and len(got) > 0
-    encoder = EM.RandomFeatureEncoder()
+    newest = max(read_table(spark, t, "image_encoders").collect(), key=lambda r: (r.released_at, r.encoder_id))
+    session = onnxruntime.InferenceSession(bytes(newest.model), providers=["CPUExecutionProvider"])
     for cid, x in tensors.items():
-        want = encoder(x.reshape(1, 3, 224, 224))[0]
+        want = session.run(None, {"images": x.reshape(1, 3, 224, 224)})[0][0]
         assert got[cid].shape == (128,)
-        assert np.allclose(got[cid], want, atol=1e-5)
+        assert np.allclose(got[cid], want, atol=1e-4, rtol=1e-4)
 
 
 @pytest.mark.parametrize("job", [J.fit_image_classifier_job, J.fit_fusion_job])

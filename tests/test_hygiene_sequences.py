@@ -207,3 +207,13 @@ def test_format_dispatch_round_trips(spark, scratch):
         assert got == sorted((c, 200 if fmt == "npz" else n) for c, n in want)
     with pytest.raises(ValueError):
         FS.write_features(seqs, f"{scratch}/x", format="csv")
+
+
+def test_frames_below_zero_pass_the_checks_but_are_not_loaded(spark):
+    values = [0.5] * 60
+    frames = spark.createDataFrame(
+        [("a", -1, values), ("a", 1, values), ("b", 0, values), ("b", 1, values)], "clip_id string, frame int, values array<float>"
+    )
+    assert {r.clip_id: (r.gaps, r.ok) for r in Q.feature_validation(frames).collect()} == {"a": (0, True), "b": (0, True)}
+    assert [r.clip_id for r in Q.load_feature_sequences(frames).collect()] == ["b"]
+    assert [tuple(r) for r in Q.feature_quarantine(frames).collect()] == [("a", "frame_gaps")]

@@ -726,8 +726,13 @@ def tensors_of(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embed_images_job(spark: SparkSession, tables: str, make_encoder=None) -> DataFrame:
-    """Embeds every latest valid image with ``make_encoder`` (the seeded stand-in encoder when none is given)."""
-    return EM.embed_images(tensors_of(spark, tables), make_encoder or EM.random_feature_encoder())
+    """Embeds every latest valid image with ``make_encoder``, or with the newest delivered encoder when none is given."""
+    if make_encoder is None:
+        newest = EM.newest_encoder(read_table(spark, tables, "image_encoders"))
+        if newest is None:
+            raise ValueError("no image encoder has been delivered, and none was given")
+        make_encoder = newest[1]
+    return EM.embed_images(tensors_of(spark, tables), make_encoder)
 
 
 def fit_image_classifier_job(spark: SparkSession, tables: str, make_encoder=None) -> DataFrame:

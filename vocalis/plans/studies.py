@@ -100,14 +100,15 @@ def classify_recordings(spark: SparkSession, tables: str) -> DataFrame:
 
 def _encode(spark: SparkSession, tables: str, images: DataFrame) -> DataFrame:
     """``clip_id, encoder_id, embedding`` of stored images by the newest delivered encoder."""
-    newest = read_table(spark, tables, "image_encoders").orderBy(F.desc("released_at"), F.desc("encoder_id")).first()
+    newest = EM.newest_encoder(read_table(spark, tables, "image_encoders"))
     if newest is None:
         return spark.createDataFrame([], "clip_id string, encoder_id long, embedding array<float>")
+    encoder_id, encoder = newest
     # Stored renderings are far smaller than tensors, so they are dealt to all cores before they grow.
     dealt = I.load_images(images).repartition(2 * spark.sparkContext.defaultParallelism, "clip_id")
     tensors = I.normalize_channels(I.resize_images(dealt))
-    embedded = EM.embed_images(tensors, EM.onnx_encoder(bytes(newest["model"])))
-    return embedded.select("clip_id", F.lit(newest["encoder_id"]).cast("long").alias("encoder_id"), "embedding")
+    embedded = EM.embed_images(tensors, encoder)
+    return embedded.select("clip_id", F.lit(encoder_id).cast("long").alias("encoder_id"), "embedding")
 
 
 def run_image_encoder(spark: SparkSession, tables: str) -> DataFrame:
