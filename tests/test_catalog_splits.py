@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +139,58 @@ def test_speaker_leakage_lists_speakers_in_several_splits(spark):
     )
     got = {(r.dataset, r.speaker): (r.splits, r.clips, r.leaky) for r in S.speaker_leakage(splits).collect()}
     assert got == {("D", "s1"): ("test,train", 2, False), ("E", "only"): ("test,train,val", 3, True), ("KEYWORD", "OAF"): ("test,val", 2, False)}
+
+
+def slow_extension(catalog, stored, dictionary):
+    """Plain Python version over (clip_id, dataset, speaker, emotion) rows and {(dataset, speaker): split}."""
+    labels = dict(dictionary)
+    for emotion in sorted({e for *_, e in catalog} - set(labels)):
+        labels[emotion] = len(labels)
+    found = set()
+    for dataset in {d for _, d, *_ in catalog}:
+        speakers = sorted({s for _, d, s, _ in catalog if d == dataset}, key=lambda s: (hashlib.md5(f"42:{dataset}:{s}".encode()).hexdigest(), s))
+        kept = {s: stored[dataset, s] for s in speakers if (dataset, s) in stored}
+        kept = kept if len(kept) > 1 else {}
+        held = -(-3 * len(speakers) // 10)
+        free = {"test": -(-held // 2), "val": held // 2}
+        for split in kept.values():
+            free[split] = free.get(split, 0) - 1
+        for s in speakers:
+            split = kept.get(s) or next((x for x in ("test", "val") if free[x] > 0), "train")
+            free[split] = free.get(split, 0) - (s not in kept)
+            splits = ("train", "val", "test") if len(speakers) == 1 else (split,)
+            found |= {(c, s, labels[e], x, len(speakers) == 1) for c, d, who, e in catalog if (d, who) == (dataset, s) for x in splits}
+    return found
+
+
+def test_extended_splits_match_plain_python(spark):
+    rng = random.Random(12)
+    clip = lambda k, dataset, speakers, emotions: (f"c{k}", f"data/c{k}.wav", dataset, f"s{rng.randrange(speakers)}", rng.choice(emotions))
+    schema = "clip_id string, path string, dataset string, speaker string, emotion string"
+    early = [clip(k, "A", 9, ["happy", "sad"]) for k in range(40)] + [("one", "data/one.wav", "B", "s1", "sad")]
+    late = early + [clip(k, "A", 40, ["angry", "calm", "sad"]) for k in range(50, 200)] + [clip(k, "B", 12, ["sad"]) for k in range(200, 240)]
+    late += [clip(k, "C", 1, ["happy"]) for k in range(300, 303)]
+    stored = S.make_splits(spark.createDataFrame(early, schema)).cache()
+    dictionary = stored.select("emotion", "label").distinct()
+    got = S.extend_splits(spark.createDataFrame([*late, ("none", "data/none.wav", "A", "s1", None)], schema), stored, dictionary).collect()
+    where = {(r.dataset, r.speaker): r.split for r in stored.where("not leaky").collect()}
+    want = slow_extension([(c, d, s, e) for c, _, d, s, e in late], where, [(r.emotion, r.label) for r in dictionary.collect()])
+    assert {(r.clip_id, r.speaker, r.label, r.split, r.leaky) for r in got} == want and len(got) == len(want)
+    assert {r.clip_id for r in got if not r.added} == {c for c, *_ in early}
+
+
+def test_extending_without_new_clips_gives_the_stored_split(spark, scratch):
+    t = tables_dir("sf0.1")
+    catalog, splits = J.catalog_of(spark, t), J.splits_of(spark, t)
+    windows = splits.withColumn("path", F.translate("path", "/", "\\"))  # a manifest written on another system
+    J.export_splits(windows, f"{scratch}/stored-split")
+    got = J.extend_stored_splits(spark, f"{scratch}/stored-split", catalog, f"{scratch}/extended-split")
+    cols = ["clip_id", "path", "dataset", "speaker", "emotion", "label", "split", "leaky"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, splits.select(*cols).collect()))
+    assert not got.where("added").count()
+
+
+def test_extended_splits_keep_speakers_apart(spark):
+    got = J.extend_splits_job(spark, tables_dir("sf0.1"))
+    assert got.where("added").count() and got.where("not added").count()
+    assert not got.where("not leaky").groupBy("dataset", "speaker").agg(F.countDistinct("split").alias("n")).where("n > 1").count()

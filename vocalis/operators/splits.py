@@ -99,6 +99,57 @@ def make_splits(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
+def extend_dictionary(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``emotion, label``: the ``stored`` dictionary, with further emotions numbered behind it in code-point order."""
+    last = stored.agg(F.max("label")).first()[0]
+    new = label_dictionary(catalog.join(F.broadcast(stored), "emotion", "left_anti"))
+    return stored.select("emotion", "label").unionByName(new.withColumn("label", F.col("label") + F.lit(-1 if last is None else last) + 1))
+
+
+def extend_speakers(catalog: DataFrame, stored: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``dataset, speaker, split, leaky``: the split of every speaker of a grown catalog.
+
+    Speakers in ``stored`` (``dataset, speaker, split``) stay where they are. New ones, in seeded hash
+    order, fill test and then val up to the sizes that the grown dataset calls for; the others go to
+    train. A dataset with fewer than two stored speakers is split afresh.
+    """
+    kept = stored.select("dataset", "speaker", F.col("split").alias("kept")).distinct()
+    large = kept.groupBy("dataset").agg(F.countDistinct("speaker").alias("n")).where("n > 1").select("dataset")
+    ranked = rank_speakers(catalog, seed).join(kept.join(large, "dataset"), ["dataset", "speaker"], "left")
+    held = held_out(F.col("dataset_speakers"))
+    in_test = F.floor((held + 1) / 2)
+    taken = lambda split: F.count_if(F.col("kept") == split).over(Window.partitionBy("dataset"))
+    to_test, to_val = F.greatest(in_test - taken("test"), F.lit(0)), F.greatest(held - in_test - taken("val"), F.lit(0))
+    new = F.row_number().over(Window.partitionBy("dataset", F.col("kept").isNull()).orderBy("rank"))
+    places = ranked.select("*", new.alias("new"), to_test.alias("to_test"), to_val.alias("to_val"))
+    single = F.col("dataset_speakers") == 1
+    split = (
+        F.when(single, F.array(*[F.lit(s) for s in SPLITS]))
+        .when(F.col("kept").isNotNull(), F.array("kept"))
+        .when(F.col("new") <= F.col("to_test"), F.array(F.lit("test")))
+        .when(F.col("new") <= F.col("to_test") + F.col("to_val"), F.array(F.lit("val")))
+        .otherwise(F.array(F.lit("train")))
+    )
+    return places.select("dataset", "speaker", F.explode(split).alias("split"), single.alias("leaky"))
+
+
+def extend_splits(catalog: DataFrame, stored: DataFrame, dictionary: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The split of a grown catalog that moves no speaker and renumbers no label of the ``stored`` one.
+
+    ``clip_id, path, dataset, speaker, emotion, label, split, leaky, added``, one row per clip and
+    split; ``added`` marks clips that the stored split lacks. Without new clips it is the stored split.
+    """
+    labelled = catalog.where(F.col("emotion").isNotNull())
+    rows = (
+        labelled.join(F.broadcast(extend_dictionary(dictionary, labelled)), "emotion")
+        .join(extend_speakers(labelled, stored, seed), ["dataset", "speaker"])
+        .join(stored.select("clip_id", F.lit(False).alias("added")).distinct(), "clip_id", "left")
+    )
+    return rows.select(
+        "clip_id", "path", "dataset", "speaker", "emotion", "label", "split", "leaky", F.coalesce("added", F.lit(True)).alias("added")
+    )
+
+
 def image_manifest(splits: DataFrame, folder: str = "features/specs") -> DataFrame:
     """``split, clip_id, filepath, label`` for the train and val rows.
 

@@ -22,7 +22,9 @@ from vocalis.operators import content as CT
 from vocalis.operators import examples as E
 from vocalis.operators import sequences as Q
 from vocalis.operators.ranking import positions
+from vocalis.functions.names import clip_id_of
 from vocalis.session import work_dir
+from vocalis.sources.files import read_manifest
 from vocalis.sources.sinks import write_csv, write_judged, write_sorted_csv, write_table
 from vocalis.sources.catalog_store import CatalogStore
 from vocalis.operators import history as H
@@ -31,6 +33,10 @@ from vocalis.operators import splits as S
 from vocalis.sources.tables import read_table
 
 
+# Deliveries before this time make up the first state of tables that later deliveries bring up to date.
+REFRESH_CUTOFF = "2024-07-01 00:00:00"
+
+
 # ---------------------------------------------------------------- catalog and splits
 
 
@@ -67,12 +73,40 @@ def splits_job(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "splits")
     splits = splits_of(spark, tables)
     stored = write_table(splits, f"{out}/table")
-    write_sorted_csv(stored, f"{out}/csv", ["split", "shuffle_key", "clip_id"], by="split")
-    dictionary = stored.select("emotion", "label").distinct()
-    write_csv(dictionary, f"{out}/label_dictionary")
+    export_splits(stored, out)
     return stored
 
 
+def export_splits(splits: DataFrame, out: str) -> None:
+    """Writes the rows of each split in shuffle order below ``csv``, and the ``label_dictionary``."""
+    write_sorted_csv(splits, f"{out}/csv", ["split", "shuffle_key", "clip_id"], by="split")
+    write_csv(splits.select("emotion", "label").distinct(), f"{out}/label_dictionary")
+
+
+MANIFEST = "clip_id string, path string, dataset string, speaker string, emotion string, label int, shuffle_key string, leaky boolean, split string"
+
+
+def extend_stored_splits(spark: SparkSession, stored: str, catalog: DataFrame, out: str) -> DataFrame:
+    """Extends the split whose manifests and dictionary lie at ``stored`` to ``catalog``, and exports the result to ``out``.
+
+    The manifests' paths may use backslashes. A clip is known by its path.
+    """
+    manifest = read_manifest(spark, f"{stored}/csv", MANIFEST, ("path",)).withColumn("clip_id", clip_id_of(F.col("path")))
+    dictionary = read_manifest(spark, f"{stored}/label_dictionary", "emotion string, label int")
+    extended = write_table(S.extend_splits(catalog, manifest, dictionary), f"{out}/table")
+    export_splits(extended.withColumn("shuffle_key", S.shuffle_key(F.col("split"), F.col("clip_id"))), out)
+    return extended
+
+
+def extend_splits_job(spark: SparkSession, tables: str, before: str = REFRESH_CUTOFF) -> DataFrame:
+    """Splits the deliveries made ``before`` a date, then extends that split to all deliveries without moving a speaker."""
+    out = work_dir(spark, "extended-splits")
+    deliveries = read_table(spark, tables, "audio_files")
+    earlier = deliveries.where(F.col("modified_at") < F.lit(before).cast("timestamp_ntz"))
+    export_splits(write_table(S.make_splits(C.build_catalog(earlier)), f"{out}/stored/table"), f"{out}/stored")
+    return extend_stored_splits(spark, f"{out}/stored", C.build_catalog(deliveries), f"{out}/extended")
+
+
 def image_manifest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Spectrogram file paths and labels for image training; one CSV folder per split (``filepath,label``)."""
     out = work_dir(spark, "image-manifest")
@@ -213,7 +247,6 @@ def learning_curve_job(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog upkeep and hygiene
 
-REFRESH_CUTOFF = "2024-07-01 00:00:00"
 
 
 def refresh_catalog_job(spark: SparkSession, tables: str) -> DataFrame:
