@@ -11,9 +11,10 @@ from comparing import assert_same, tables_dir
 from vocalis.operators import catalog as C
 from vocalis.operators import scores as SC
 from vocalis.operators import sequences as Q
-from vocalis.operators.heads import fit_head
+from vocalis.operators.heads import ClassHead, fit_head
 from vocalis.plans import reference_sql as R
 from vocalis.plans import studies
+from vocalis.session import work_dir
 
 
 def beats_majority(rows) -> bool:
@@ -54,6 +55,9 @@ def test_head_knows_only_its_training_classes(spark):
     for hidden in (0, 4):
         got = fit_head(examples, hidden=hidden).predict(examples).collect()
         assert all(r.label == r.prediction and 0.5 < r.probability <= 1 for r in got)
+    path = work_dir(spark, "stored-head")
+    fit_head(examples).save(spark, path)
+    assert all(r.label == r.prediction for r in ClassHead.load(spark, path).predict(examples).collect())
     one = fit_head(examples.where("label = 2")).predict(examples).select("prediction", "probability").distinct().collect()
     assert [tuple(r) for r in one] == [(2, 1.0)]
     none = fit_head(examples.where("label > 9")).predict(examples).select("prediction", "probability").distinct().collect()
@@ -84,3 +88,10 @@ def test_unheard_speakers(spark):
 def test_other_corpora(spark):
     for r in studies.cross_corpus_accuracy(spark, tables_dir("sf0.1")).collect():
         assert r.accuracy <= 1 - r.unseen / r.rows
+
+
+def test_encoder_that_validates_best_is_chosen(spark):
+    rows = studies.choose_image_encoder(spark, tables_dir("sf0.01")).collect()
+    best = max(r.val_accuracy for r in rows)
+    assert [r.val_accuracy for r in rows if r.chosen] == [best] and len({(r.val_rows, r.test_rows) for r in rows}) == 1
+    assert all(r.val_rows >= 100 and r.val_accuracy > 0.35 for r in rows)

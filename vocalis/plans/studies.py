@@ -14,7 +14,7 @@ from vocalis.operators import images as I
 from vocalis.operators import scores as SC
 from vocalis.operators import sequences as Q
 from vocalis.operators import splits as S
-from vocalis.operators.heads import acoustic_summary, fit_head
+from vocalis.operators.heads import ClassHead, acoustic_summary, fit_head
 from vocalis.plans import jobs as J
 from vocalis.session import work_dir
 from vocalis.sources.sinks import write_table
@@ -98,23 +98,34 @@ def classify_recordings(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("clip_id", "split", "label", "prediction", "emotion", "probability")
 
 
-def _encode(spark: SparkSession, tables: str, images: DataFrame) -> DataFrame:
-    """``clip_id, encoder_id, embedding`` of stored images by the newest delivered encoder."""
+def _encode(images: DataFrame, encoder_id: int, encoder) -> DataFrame:
+    """``clip_id, encoder_id, embedding`` of stored images."""
+    # Stored renderings are far smaller than tensors, so they are dealt to all cores before they grow.
+    dealt = I.load_images(images).repartition(2 * images.sparkSession.sparkContext.defaultParallelism, "clip_id")
+    embedded = EM.embed_images(I.normalize_channels(I.resize_images(dealt)), encoder)
+    return embedded.select("clip_id", F.lit(encoder_id).cast("long").alias("encoder_id"), "embedding")
+
+
+def _encode_by_newest(spark: SparkSession, tables: str, images: DataFrame) -> DataFrame:
+    """``clip_id, encoder_id, embedding`` by the newest delivered encoder."""
     newest = EM.newest_encoder(read_table(spark, tables, "image_encoders"))
     if newest is None:
         return spark.createDataFrame([], "clip_id string, encoder_id long, embedding array<float>")
-    encoder_id, encoder = newest
-    # Stored renderings are far smaller than tensors, so they are dealt to all cores before they grow.
-    dealt = I.load_images(images).repartition(2 * spark.sparkContext.defaultParallelism, "clip_id")
-    tensors = I.normalize_channels(I.resize_images(dealt))
-    embedded = EM.embed_images(tensors, encoder)
-    return embedded.select("clip_id", F.lit(encoder_id).cast("long").alias("encoder_id"), "embedding")
+    return _encode(images, *newest)
+
+
+def _study_splits(spark: SparkSession, tables: str) -> DataFrame:
+    """Speaker-disjoint splits of the study clips, which form one dataset."""
+    clips = read_table(spark, tables, "study_clips").select(
+        "clip_id", F.col("clip_id").alias("path"), F.lit("STUDY").alias("dataset"), "speaker", "emotion"
+    )
+    return S.make_splits(clips)
 
 
 def run_image_encoder(spark: SparkSession, tables: str) -> DataFrame:
     """Embeddings of all stored spectrogram images by the newest delivered encoder, stored."""
     images = read_table(spark, tables, "spec_images").unionByName(read_table(spark, tables, "study_images"))
-    return write_table(_encode(spark, tables, images), work_dir(spark, "image-embeddings"))
+    return write_table(_encode_by_newest(spark, tables, images), work_dir(spark, "image-embeddings"))
 
 
 def fit_fusion_head(spark: SparkSession, tables: str, steps: tuple[int, ...] = (25, 50)) -> DataFrame:
@@ -125,12 +136,9 @@ def fit_fusion_head(spark: SparkSession, tables: str, steps: tuple[int, ...] = (
     matrix, and the clips dropped because a part is missing.
     """
     out = work_dir(spark, "fusion-head")
-    clips = read_table(spark, tables, "study_clips").select(
-        "clip_id", F.col("clip_id").alias("path"), F.lit("STUDY").alias("dataset"), "speaker", "emotion"
-    )
-    splits = write_table(S.make_splits(clips).select("clip_id", "split", "label"), f"{out}/splits")
+    splits = write_table(_study_splits(spark, tables).select("clip_id", "split", "label"), f"{out}/splits")
     acoustic = acoustic_summary(Q.load_feature_sequences(read_table(spark, tables, "study_frames"))).withColumnRenamed("features", "acoustic")
-    image = _encode(spark, tables, read_table(spark, tables, "study_images")).select("clip_id", F.col("embedding").cast("array<double>").alias("image"))
+    image = _encode_by_newest(spark, tables, read_table(spark, tables, "study_images")).select("clip_id", F.col("embedding").cast("array<double>").alias("image"))
     parts = write_table(splits.join(acoustic, "clip_id", "left").join(image, "clip_id", "left"), f"{out}/parts")
     whole = F.col("acoustic").isNotNull() & F.col("image").isNotNull()
     write_table(parts.where(~whole).groupBy("split").agg(F.count(F.lit(1)).alias("dropped")), f"{out}/dropped")
@@ -153,3 +161,39 @@ def fit_fusion_head(spark: SparkSession, tables: str, steps: tuple[int, ...] = (
     write_table(SC.classification_report(val), f"{out}/classification_report")
     write_table(SC.confusion_matrix(val), f"{out}/confusion_matrix")
     return spark.createDataFrame(results, "branch string, val_rows long, val_accuracy double, test_rows long, test_accuracy double")
+
+
+def choose_image_encoder(spark: SparkSession, tables: str) -> DataFrame:
+    """Fits a spectrogram classifier on every released encoder and marks the one that validates best.
+
+    ``encoder_id, val_rows, val_accuracy, test_rows, test_accuracy, chosen``. Equal accuracies go to the
+    later release, then to the larger id; test clips play no part. The chosen classifier is saved with its
+    label dictionary and encoder id, and loaded again to write its val predictions, report and confusion matrix.
+    """
+    out = work_dir(spark, "image-encoders")
+    splits = write_table(_study_splits(spark, tables).select("clip_id", "split", "emotion", "label"), f"{out}/splits")
+    encoders, images = read_table(spark, tables, "image_encoders"), read_table(spark, tables, "study_images")
+    fitted = []
+    for release in encoders.select("encoder_id", "released_at").collect():
+        number = release["encoder_id"]
+        model = encoders.where(F.col("encoder_id") == number).first()["model"]
+        embedded = _encode(images, number, EM.shipped_encoder(spark, model)).withColumn("features", F.col("embedding").cast("array<double>"))
+        rows = write_table(splits.join(embedded, "clip_id").select("clip_id", "split", "label", "features"), f"{out}/examples-{number}")
+        head = fit_head(rows.where("split = 'train'"))
+        right = F.col("label").eqNullSafe(F.col("prediction")).cast("double")
+        shares = {r["split"]: (r["rows"], r["share"]) for r in head.predict(rows.where("split <> 'train'")).groupBy("split").agg(
+            F.count(F.lit(1)).alias("rows"), F.avg(right).alias("share")).collect()}
+        val, test = shares.get("val", (0, None)), shares.get("test", (0, None))
+        fitted.append(((val[1] or 0.0, release["released_at"], number), (number, *val, *test), head))
+    schema = "encoder_id long, val_rows long, val_accuracy double, test_rows long, test_accuracy double, chosen boolean"
+    if not fitted:
+        return spark.createDataFrame([], schema)
+    _, (number, *_), head = max(fitted, key=lambda f: f[0])
+    head.save(spark, f"{out}/chosen/head")
+    write_table(splits.select("emotion", "label", F.lit(number).alias("encoder_id")).distinct(), f"{out}/chosen/label_dictionary")
+    rows = spark.read.parquet(f"{out}/examples-{number}").where("split = 'val'").withColumn("run_id", F.lit(number))
+    scored = ClassHead.load(spark, f"{out}/chosen/head").predict(rows)
+    val = write_table(scored.withColumn("correct", F.col("label").eqNullSafe(F.col("prediction"))), f"{out}/val_predictions")
+    write_table(SC.classification_report(val), f"{out}/classification_report")
+    write_table(SC.confusion_matrix(val), f"{out}/confusion_matrix")
+    return spark.createDataFrame([(*row, row[0] == number) for _, row, _ in fitted], schema)
