@@ -15,12 +15,16 @@ ARROW_BATCH_ROWS = 64
 PARQUET_BATCH_ROWS = 256
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vocalis") -> SparkSession:
-    """Create (or fetch) a session configured for the jobs in this library."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "vocalis") -> SparkSession:
+    """Create (or fetch) a session configured for the jobs in this library.
+
+    Without ``shuffle_partitions`` a local session has 8, and a cluster keeps its own setting.
+    """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
