@@ -27,6 +27,7 @@ from vocalis.session import ship_package
 MAX_LABELLED = 20_000
 # The features that tell toxic from clean documents best (by chi-squared) are weighed, the others left out.
 VOCABULARY = 4_000
+MARKED_WORDS = 1000
 MIN_DOCUMENTS = 10
 L1_PENALTY = 0.0001
 
@@ -82,11 +83,12 @@ def fit_severity(graded: DataFrame, vocabulary: list[str]) -> SeverityModel:
     return SeverityModel(weights, tuple(np.maximum.accumulate(cuts).tolist()))
 
 
-def telling_words(sample: DataFrame, size: int = VOCABULARY) -> tuple[list[str], list[str]]:
+def telling_words(sample: DataFrame, size: int = VOCABULARY, max_marked: int = MARKED_WORDS) -> tuple[list[str], list[str]]:
     """The vocabulary of labelled rows (``words, toxic``), and the marked words.
 
     The vocabulary is the ``size`` features with the largest chi-squared statistic of use against
-    label. Marked words are those that toxic documents use at least ten times as often as clean ones.
+    label. Marked words are those that toxic documents use at least ten times as often as clean ones, at most
+    ``max_marked`` of them, the most telling first; they only grade the labelled rows.
     """
     rows = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     total, toxic = rows[0], rows[1] or 0
@@ -102,7 +104,7 @@ def telling_words(sample: DataFrame, size: int = VOCABULARY) -> tuple[list[str],
     )
     best = use.where(F.col("all") >= MIN_DOCUMENTS).select("word", often.alias("marked"), chi.alias("chi"))
     kept = best.orderBy(F.desc("chi"), "word").limit(size).collect()
-    return [r["word"] for r in kept], [r["word"] for r in kept if r["marked"]][:1000]
+    return [r["word"] for r in kept], [r["word"] for r in kept if r["marked"]][:max_marked]
 
 
 def grade_labelled(sample: DataFrame, marked: list[str]) -> DataFrame:
