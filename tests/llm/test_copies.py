@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from vocalis.llm import components, exact_dedup, passages, simhash
 
@@ -51,6 +52,25 @@ def test_exact_copies_without_ids_and_repeated_rows(spark):
     assert exact_dedup.find_copies(frame(spark, [])).count() == 0
 
 
+def test_texts_that_share_a_hash_are_chained(spark, odd_texts):
+    """A hash of only four values puts many different texts under each one."""
+    docs = frame(spark, odd_texts)
+
+    def poor(text):
+        return F.shiftleft(F.pmod(F.length(text), F.lit(4)).cast("long"), 62)
+
+    documents = docs.select("doc_id", "text").toPandas()
+    got = sorted(map(tuple, exact_dedup.find_copies(docs, bucket_entries=3, text_hash=poor).collect()))
+    assert got == sorted(duckdb.sql(exact_dedup.EXACT_COPIES_SQL).fetchall())
+    rows = exact_dedup.hash_rows(docs, "doc_id", "text", poor)
+    keys = rows.groupBy("hash").agg(F.count("*").alias("rows"))
+    index = exact_dedup.build_index(rows, keys, exact_dedup.find_hot(keys), bucket_entries=1).collect()
+    assert len(index) == documents.text.fillna("").nunique()
+    for value in {r.hash for r in index}:
+        assert sorted(r.chain for r in index if r.hash == value) == list(range(sum(r.hash == value for r in index)))
+        assert len({r.bucket for r in index if r.hash == value}) == 1
+
+
 def test_directory_splits_only_overfull_buckets():
     cells = {0: 5, 1: 5, 2: 1, 200: 2, 255: 1}
     directory = exact_dedup.split_buckets(cells, capacity=5, max_depth=8)
