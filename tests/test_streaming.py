@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import pathlib
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comparing import tables_dir
 from vocalis.plans import jobs as J
 from vocalis.session import work_dir
+from vocalis.sources.versioned import BUCKETS
 from vocalis.streaming import jobs as SJ
 from vocalis.streaming.latest import LatestTable
 
@@ -92,3 +99,39 @@ def test_damaged_progress_log_is_an_error(spark):
     spark.range(1).selectExpr("'not a log' AS value").write.text(f"{root}/progress")
     with pytest.raises(Exception, match="not a Parquet file"):
         LatestTable(spark, root, SJ.JUDGED_SCORES, ["run_id", "clip_id"], ["scored_at", "score_id"]).latest_version()
+
+
+def test_landed_recordings_are_read_once_and_catalogued(spark, tmp_path):
+    """Made-up files, with hidden, empty and oddly named ones, land in waves; a path's later file may land first."""
+    landing, out = tmp_path / "landing", work_dir(spark, "landed")
+    waves = [
+        {"7/data/KEYWORD/_v/a_happy.wav": b"new", "2/data/KEYWORD/V 1/50%25, \"x\"_sad.wav": b"", "3/notes.txt": b"n", "stray_sad.wav": b"s"},
+        {"5/data/KEYWORD/_v/a_happy.wav": b"old", "6/data/KEYWORD/.h/.é_angry.wav": b"x" * 3_000_000},
+        {},
+        {"9/data/CODED/s/03-01-05-01-02-01-12.wav": b"coded"},
+    ]
+    for wave in waves:
+        for name, content in wave.items():
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).write_bytes(content)
+        got = SJ.ingest_folder(spark, str(landing), f"{out}/catalog", f"{out}/checkpoint")
+    want = [
+        ("data/CODED/s/03-01-05-01-02-01-12.wav", "Actor_12", "angry", 9, b"coded"),
+        ("data/KEYWORD/.h/.é_angry.wav", ".h", "angry", 6, b"x" * 3_000_000),
+        ("data/KEYWORD/V 1/50%25, \"x\"_sad.wav", "V 1", "sad", 2, b""),
+        ("data/KEYWORD/_v/a_happy.wav", "_v", "happy", 7, b"new"),
+    ]
+    cols = ["path", "speaker", "emotion", "file_id", "length", "content_md5"]
+    assert _rows(got, cols) == [(p, s, e, i, len(c), hashlib.md5(c).hexdigest()) for p, s, e, i, c in want]
+    assert sum(len(json.loads(f.read_text())) for f in pathlib.Path(out.removeprefix("file:"), "checkpoint/landed").glob("*.json")) == 7
+
+
+def test_small_batch_rewrites_only_its_buckets(spark):
+    table = LatestTable(spark, work_dir(spark, "buckets"), T.StructType().add("k", "long").add("v", "long"), ["k"], ["v"])
+    table.apply(spark.range(1000).selectExpr("id AS k", "0L AS v"), "first")
+    table.apply(spark.createDataFrame([(3, 5), (4, -1)], "k long, v long"), "second")
+    held = Counter(table._newest()[1].values())
+    assert held[2] <= 2 and held[1] >= BUCKETS - 2
+    assert _rows(table.current(), ["k", "v"]) == [(k, 5 if k == 3 else 0) for k in range(1000)]
+    assert table.apply(spark.createDataFrame([(3, 9)], "k long, v long"), "second") == 2
+    assert table.current().where("v = 9").isEmpty()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vocalis.operators.catalog import merge_catalog
+from vocalis.operators.catalog import accepted_paths, merge_catalog
 from vocalis.sources.versioned import VersionedTable
 
 CATALOG_SCHEMA = T.StructType(
@@ -24,7 +24,10 @@ CATALOG_SCHEMA = T.StructType(
 
 class CatalogStore(VersionedTable):
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, CATALOG_SCHEMA)
+        super().__init__(spark, root, CATALOG_SCHEMA, ["path"])
 
-    def merged(self, rows: DataFrame) -> DataFrame:
-        return merge_catalog(self.current(), rows.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz")))
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        return accepted_paths(rows.select("path", "file_id", F.col("modified_at").cast("timestamp_ntz")))
+
+    def merged(self, current: DataFrame, rows: DataFrame) -> DataFrame:
+        return merge_catalog(current, rows)

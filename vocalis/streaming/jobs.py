@@ -1,6 +1,6 @@
 """Streaming jobs: a catalog and per-run validation accuracy kept current as data arrives.
 
-Both read a landing folder of Parquet files with Structured Streaming and apply
+They read a landing folder (of Parquet files, or of the recordings themselves) with Structured Streaming and apply
 each micro-batch with ``foreachBatch`` to a table that keeps the latest row per
 key (:class:`vocalis.streaming.latest.LatestTable` or the catalog store). The
 stream's own checkpoint records which files were read; the table's progress log
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocalis.operators import scores as SC
+from vocalis.operators.catalog import accepted_paths, label_paths
 from vocalis.sources.catalog_store import CatalogStore
+from vocalis.sources.landing import register_landed_files
 from vocalis.streaming.latest import LatestTable
 
 DELIVERY_FIELDS = T.StructType(
@@ -55,6 +57,19 @@ JUDGED_SCORES = T.StructType(
     ]
 )
 
+LANDED_CLIPS = T.StructType(
+    [
+        T.StructField("clip_id", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("speaker", T.StringType()),
+        T.StructField("emotion", T.StringType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content_md5", T.StringType()),
+    ]
+)
+
 
 def _start(stream: DataFrame, apply, checkpoint: str, every: str | None = None):
     """Starts the micro-batch query: until the files present are read, or every ``every`` (such as '1 minute')."""
@@ -97,6 +112,28 @@ def stream_catalog(spark: SparkSession, landing: str, store_root: str, checkpoin
     return store.current()
 
 
+def catalog_landed(files: DataFrame) -> DataFrame:
+    """Labels landed files named ``<file_id>/<path>``; files elsewhere, or that are no clip of a dataset, are left out."""
+    named = files.select(
+        F.substring_index("name", "/", 1).try_cast("long").alias("file_id"),
+        F.regexp_extract("name", "(?s)^[^/]*/(.*)$", 1).alias("path"), "length", "content_md5",
+    )
+    return label_paths(accepted_paths(named.where(F.col("file_id").isNotNull()))).select(*LANDED_CLIPS.fieldNames())
+
+
+def ingest_folder(spark: SparkSession, landing: str, store_root: str, checkpoint: str) -> DataFrame:
+    """Catalogues the recordings that have landed in ``landing`` since the last call; returns the catalog.
+
+    A recording lies at ``<file_id>/<path>``. Every file is read once, for its length and digest. Of several
+    files for a path the one with the largest ``file_id`` counts, in whatever order they arrive.
+    """
+    register_landed_files(spark)
+    table = LatestTable(spark, store_root, LANDED_CLIPS, ["path"], ["file_id"])
+    files = spark.readStream.format("landed_files").option("log", f"{checkpoint}/landed").load(landing)
+    _drain(catalog_landed(files), lambda batch, batch_id: table.apply(batch, f"stream-{batch_id}") and None, checkpoint)
+    return table.current()
+
+
 def judge_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Per score row: key, order, whether it is valid for its run, and whether its top-1 class is right.
 

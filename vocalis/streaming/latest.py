@@ -17,8 +17,7 @@ from vocalis.sources.versioned import VersionedTable
 
 class LatestTable(VersionedTable):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], order: list[str]):
-        super().__init__(spark, root, schema)
-        self.keys = keys
+        super().__init__(spark, root, schema, keys)
         self.order = order
         self.rest = [f.name for f in schema.fields if f.name not in keys and f.name not in order]
 
@@ -28,6 +27,8 @@ class LatestTable(VersionedTable):
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*cols)).alias("_m"))
         return best.select(*self.keys, *[F.col(f"_m.{c}").alias(c) for c in cols]).select(*self.schema.fieldNames())
 
-    def merged(self, rows: DataFrame) -> DataFrame:
-        incoming = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return self.merge(self.current().unionByName(incoming))
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def merged(self, current: DataFrame, rows: DataFrame) -> DataFrame:
+        return self.merge(current.unionByName(rows))
