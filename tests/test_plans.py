@@ -100,6 +100,18 @@ def test_pixels_stay_put_when_the_current_images_are_many(spark, scratch, small_
     assert latest.count() == 40_000 and latest.where("created_at < timestamp_seconds(20)").count() == 0
 
 
+@pytest.mark.parametrize("job", [J.acoustic_examples_job, J.image_examples_job, J.multimodal_examples_job])
+def test_examples_join_where_features_and_images_lie(spark, tables, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(job(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text and "Bucketed: true" in text
+    assert not exchange_inputs(text)
+
+
 def test_stored_derivatives_spread_a_long_clip(spark, tables):
     # the window's partition is a block of frames, dealt by clip and block
     text = plan(J.delta_job(spark, tables))

@@ -39,8 +39,10 @@ def image_examples(splits: DataFrame, images: DataFrame) -> DataFrame:
 
 def multimodal_examples(splits: DataFrame, sequences: DataFrame, images: DataFrame) -> DataFrame:
     """Label, feature sequence and image of split rows that have both artifacts."""
-    both = sequences.select("clip_id", "features").join(images.select("clip_id", "height", "width", "pixels"), "clip_id")
-    return pair_with(splits, both, ["features", "height", "width", "pixels"])
+    shapes = images.select("clip_id", "height", "width", "pixels")
+    return pair_with(splits, sequences, ["features"]).join(shapes, "clip_id").select(
+        "split", "clip_id", "label", "features", "height", "width", "pixels"
+    )
 
 
 def fuse_embeddings(acoustic: DataFrame, spectral: DataFrame) -> DataFrame:

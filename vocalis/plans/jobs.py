@@ -25,7 +25,7 @@ from vocalis.operators.ranking import positions
 from vocalis.functions.names import clip_id_of
 from vocalis.session import work_dir
 from vocalis.sources.files import read_manifest
-from vocalis.sources.sinks import write_csv, write_judged, write_sorted_csv, write_table
+from vocalis.sources.sinks import write_bucketed, write_csv, write_judged, write_sorted_csv, write_table
 from vocalis.sources.catalog_store import CatalogStore
 from vocalis.operators import history as H
 from vocalis.operators import scores as SC
@@ -365,12 +365,15 @@ def acoustic_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def acoustic_examples_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Split rows paired with their feature sequences, stored; dropped rows per split go to ``dropped``."""
+    """Split rows paired with their feature sequences; dropped rows per split go to ``dropped``.
+
+    Splits and sequences are stored once, in buckets of clips, and the pairs are read from there.
+    """
     out = work_dir(spark, "acoustic-examples")
-    splits = write_table(splits_of(spark, tables), f"{out}/splits")
-    sequences = write_table(sequences_of(spark, tables), f"{out}/sequences")
+    splits = write_bucketed(splits_of(spark, tables), f"{out}/splits", "clip_id")
+    sequences = write_bucketed(sequences_of(spark, tables), f"{out}/sequences", "clip_id")
     write_table(E.dropped_per_split(splits, sequences), f"{out}/dropped")
-    return write_table(E.acoustic_examples(splits, sequences), f"{out}/examples")
+    return E.acoustic_examples(splits, sequences)
 
 
 def assign_batches_job(spark: SparkSession, tables: str, epoch: int = 1, size: int = 32, seed: int = 42) -> DataFrame:
@@ -578,12 +581,15 @@ def normalize_channels_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def image_examples_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Split rows paired with their latest valid image, stored; dropped rows per split go to ``dropped``."""
+    """Split rows paired with their latest valid image; dropped rows per split go to ``dropped``.
+
+    Splits and images are stored once, in buckets of clips, and the pairs are read from there.
+    """
     out = work_dir(spark, "image-examples")
-    splits = write_table(splits_of(spark, tables), f"{out}/splits")
-    images = write_table(images_of(spark, tables), f"{out}/images")
+    splits = write_bucketed(splits_of(spark, tables), f"{out}/splits", "clip_id")
+    images = write_bucketed(images_of(spark, tables), f"{out}/images", "clip_id")
     write_table(E.dropped_per_split(splits, images), f"{out}/dropped")
-    return write_table(E.image_examples(splits, images), f"{out}/examples")
+    return E.image_examples(splits, images)
 
 
 def image_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -592,8 +598,10 @@ def image_dropped_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def multimodal_examples_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Split rows with both a feature sequence and an image."""
-    return E.multimodal_examples(splits_of(spark, tables), sequences_of(spark, tables), images_of(spark, tables))
+    """Split rows with both a feature sequence and an image, each stored once in buckets of clips."""
+    out = work_dir(spark, "multimodal-examples")
+    parts = {"splits": splits_of(spark, tables), "sequences": sequences_of(spark, tables), "images": images_of(spark, tables)}
+    return E.multimodal_examples(*[write_bucketed(part, f"{out}/{name}", "clip_id") for name, part in parts.items()])
 
 
 def fuse_embeddings_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,6 +10,8 @@ stay behind as their own table with the reason.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Stores ``df`` at ``path`` in buckets of ``key``, one sorted file each, and returns the stored table.
+
+    Tables stored so under one number of shuffle partitions join on ``key`` where they are read, without
+    moving their rows again. Spark keeps bucketing in its catalog, so the table gets a name of its own there.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"vocalis_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.format("parquet").option("path", path)
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return spark.table(name)
+
+
 def write_judged(judged: DataFrame, path: str, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Stores judged rows once and returns ``(good, quarantined)`` read back from storage.
 
