@@ -62,6 +62,13 @@ def test_leaks_found_when_edited_and_clean_texts_left(spark):
     assert decontamination.find_leaks(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_items_shorter_than_a_seed_match_whole_documents(spark):
+    rows = [(1, "Paris"), (2, "paris!"), (3, "in Paris"), (4, "Blue whale"), (5, "whale blue"), (6, ""), (7, None), (4, "Blue whale")]
+    benchmark = spark.createDataFrame([(10, "Paris."), (11, "blue whale"), (12, "Blue, whale"), (13, "..."), (14, None)], "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 10), (2, 10), (4, 11), (4, 11), (4, 12), (4, 12)]
+
+
 def test_edited_copies_found_when_the_item_fills_the_corpus(spark):
     """Each word of the item is so common that none of its word triples is rare."""
     item = [f"w{k}" for k in range(30)]

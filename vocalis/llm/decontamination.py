@@ -30,7 +30,8 @@ SEED_WORDS = 3
 MIN_SIMILARITY = 0.5
 # A seed's words follow each other by chance at no more than this share of word positions.
 MAX_CHANCE = 1e-6
-BLOCK_CHARS = 20_000_000
+# Every Python worker holds one block, at about 45 bytes a character.
+BLOCK_CHARS = 2_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # Lower-cases A-Z and turns every other ASCII character except digits into a space.
@@ -64,8 +65,10 @@ class Seeds:
         self.number: dict[bytes, int] = {}
         number = lambda w: self.number.setdefault(w, len(self.number))
         self.items = [np.array([number(w) for w in plain_words(t)], dtype=np.int64) for t in items]
-        places = defaultdict(list)
+        places, self.short = defaultdict(list), defaultdict(list)
         for k, item in enumerate(self.items):
+            if 0 < len(item) < words:
+                self.short[tuple(item.tolist())].append(k)
             for at, gram in enumerate(self._grams(item).tolist()):
                 places[gram].append((k, at))
         self.grams = np.array(sorted(places), dtype=np.int64)
@@ -131,7 +134,8 @@ class Seeds:
     def align(self, text: str, rare: np.ndarray, min_similarity: float) -> list[dict]:
         """Best alignment of each item that a seed leads to, from ``min_similarity`` on."""
         numbers, at, index = self.find(text)
-        tried, best = set(), {}
+        whole = self.short.get(tuple(numbers.tolist()), ()) if len(numbers) < self.n else ()
+        tried, best = set(), {k: (1.0, len(numbers)) for k in whole}
         for p, g in zip(at[rare[index]].tolist(), index[rare[index]].tolist()):
             for k, offset in self.places[g]:
                 item = self.items[k]
@@ -178,8 +182,8 @@ def find_leaks(
     """Documents that hold a benchmark item: ``id_col, item_id, similarity, end_word``.
 
     ``similarity`` is the alignment score over that of an exact copy; ``end_word`` counts the
-    document's words up to the end of the passage. Null texts hold nothing, and items with fewer
-    words than a seed are never found.
+    document's words up to the end of the passage. Null texts hold nothing. An item with fewer words
+    than a seed says too little inside other text, so it is found where it is the whole document.
     """
     ship_package(docs.sparkSession)
     rows = texts(docs, id_col, text_col)
