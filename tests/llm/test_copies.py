@@ -125,6 +125,13 @@ def test_near_copies_match_brute_force(spark, odd_texts):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_linking_broadcasts_no_fingerprints(spark, tmp_path):
+    path = f"{tmp_path}/prints"
+    spark.range(0, 2000, 3).select(F.col("id").alias("fp")).write.parquet(path)
+    plan = simhash.link_fingerprints(spark.read.parquet(path), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_dense_group_split_over_blocks_stays_connected(spark, monkeypatch):
     """Many distinct fingerprints around one centre, more than a block holds."""
     monkeypatch.setattr(simhash, "BLOCK", 16)

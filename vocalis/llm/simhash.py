@@ -81,6 +81,9 @@ def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     Values equal under a mask form a bucket. A bucket of more than ``BLOCK`` values is dealt into
     blocks by hash and every pair of blocks is compared in a row of its own, so no task holds a
     whole bucket; each comparison returns a spanning forest, never all pairs.
+
+    Spark sizes the masked values by the table they are exploded from, far too small, so the join
+    asks for a merge; a broadcast would put all of them into the driver's memory.
     """
     masks = F.array(*[F.struct(F.lit(k).alias("t"), F.lit(_signed(m)).alias("mask")) for k, m in enumerate(covering_masks(distance))])
     keyed = (
@@ -90,7 +93,7 @@ def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     crowded = keyed.groupBy("t", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = (
-        keyed.join(crowded, ["t", "key"])
+        keyed.join(crowded.hint("merge"), ["t", "key"])
         .withColumn("blocks", blocks)
         .withColumn("own", F.expr("cast(pmod(xxhash64(fp, 7), blocks) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
