@@ -149,6 +149,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {k: 0 for k in range(201)} | {500: 500, 501: 500}
 
 
+def test_near_copies_broadcast_no_table(spark):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = simhash.near_duplicates(frame(spark, [(3, "a b c d e"), (1, "a b c d e"), (2, "v w x y z")])).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1}
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % passages.PERIOD for a in passages.COVER for b in passages.COVER} == set(range(passages.PERIOD))
 

@@ -130,11 +130,11 @@ def near_duplicates(
     prints = stored(texts(docs, id_col, text_col).select("id", simhash("text").alias("fp")), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("id").alias("first_id"))
     roots = connected_components(link_fingerprints(distinct, distance)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    rooted = distinct.join(roots.hint("merge"), "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = rooted.join(names, "root").select("fp", "component_id")
+    component = rooted.join(names.hint("merge"), "root").select("fp", "component_id")
     return with_id(
-        prints.join(component, "fp").select("id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"), id_col
+        prints.join(component.hint("merge"), "fp").select("id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"), id_col
     )
 
 
