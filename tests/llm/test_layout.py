@@ -58,6 +58,16 @@ def test_spelling_variants_match_brute_force(spark, trie_chars):
     assert spelling.group_variants(frame(spark, [])).count() == 0
 
 
+def test_spelling_variants_broadcast_no_table(spark):
+    rows = [(1, "garden garden garden garden garden garden gardn gardn gardn")]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = spelling.group_variants(frame(spark, rows)).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.word: r.form for r in got} == {"garden": None, "gardn": "garden"}
+
+
 def slow_ranking(docs, items, k):
     of = lambda t: re.findall("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(t))
     held = [(i, collections.Counter(of(t))) for i, t in docs]

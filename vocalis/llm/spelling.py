@@ -10,6 +10,9 @@ letter is an added one seen from the other word.
 
 Keys are 64-bit hashes of prefix and letters. A collision can only let a wrong state live on, and
 the last join compares the words themselves.
+
+Spark takes exploded and compressed tables for far smaller than they are, so all joins ask for a merge;
+broadcasts would bring words and states into the driver's memory.
 """
 
 from __future__ import annotations
@@ -94,7 +97,7 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
     )
     edited = (
         places.select("word", "at", "ahead", F.inline(edits)).where(~F.col("changed") | (at < F.length("word")))
-        .join(letters, "key")
+        .join(letters.hint("merge"), "key")
         .select("word", "at", "ahead", "changed", F.explode("letters").alias("letter"))
         .where(~F.col("changed") | (F.col("letter") > F.substring(word, at + 1, F.lit(1))))
     )
@@ -119,9 +122,8 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
         arriving = frontier.where((F.col("depth") == depth) & ~ended).select("a", "b")
         states = arriving if reached is None else reached.unionByName(arriving)
         step = states.withColumn("key", F.xxhash64(F.substring("b", 1, depth), _part(F.col("b"), depth, STEP)))
-        matched = stored(
-            step.join(edges.where(F.col("depth") == depth).select("key"), "key", "left_semi").select("a", "b"), "spelling-frontier"
-        )
+        known = edges.where(F.col("depth") == depth).select("key").hint("merge")
+        matched = stored(step.join(known, "key", "left_semi").select("a", "b"), "spelling-frontier")
         at_end = F.length("b") < depth + STEP
         found = found.unionByName(matched.where(at_end))
         reached = matched.where(~at_end)
@@ -140,7 +142,7 @@ def _long_neighbours(words: DataFrame, longer_than: int) -> DataFrame:
     a, b = keys.withColumnRenamed("word", "a"), keys.withColumnRenamed("word", "b")
     in_order = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
     return (
-        a.join(b, ["m", "key"]).where(in_order & (F.length("b") > longer_than)).select("a", "b").distinct()
+        a.join(b.hint("merge"), ["m", "key"]).where(in_order & (F.length("b") > longer_than)).select("a", "b").distinct()
         .where(F.levenshtein("a", "b", 1) == 1)
     )
 
@@ -148,8 +150,8 @@ def _long_neighbours(words: DataFrame, longer_than: int) -> DataFrame:
 def near_words(words: DataFrame, trie_chars: int = TRIE_CHARS) -> DataFrame:
     """``word, near, near_n``: both directions of every pair of ``words(word, n)`` one letter apart."""
     pairs = _trie_neighbours(words.where(F.length("word") <= trie_chars).select("word")).unionByName(_long_neighbours(words, trie_chars))
-    pairs = pairs.join(words.select(F.col("word").alias("b"), F.col("n").alias("b_n")), "b")
-    pairs = pairs.join(words.select(F.col("word").alias("a"), F.col("n").alias("a_n")), "a")
+    pairs = pairs.join(words.select(F.col("word").alias("b"), F.col("n").alias("b_n")).hint("merge"), "b")
+    pairs = pairs.join(words.select(F.col("word").alias("a"), F.col("n").alias("a_n")).hint("merge"), "a")
     both = F.array(
         F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
         F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")),
@@ -162,7 +164,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     chains = forms.select("word", F.col("form").alias("root"))
     while True:
         further = chains.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        chains = stored(chains.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling-roots")
+        chains = stored(chains.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling-roots")
         if chains.where("next is not null").isEmpty():
             return chains.select("word", "root")
         chains = chains.select("word", "root")
@@ -186,11 +188,11 @@ def group_variants(
     )
     is_form = F.col("near_n") >= FORM_RATIO * F.col("n")
     judged = stored(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", F.when(is_form, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(is_form, F.col("near_n")).alias("form_n"),
         ),
         "spelling-forms",
     )
     roots = last_forms(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
