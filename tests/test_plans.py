@@ -10,10 +10,12 @@ import pytest
 
 from comparing import tables_dir
 from vocalis.operators import audio as A
+from vocalis.operators import embeddings as EM
 from vocalis.operators import extraction as X
 from vocalis.operators import scores as SC
 from vocalis.operators.images import latest_renderings
 from vocalis.plans import jobs as J
+from vocalis.session import BATCH_ROWS
 from vocalis.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -117,3 +119,21 @@ def test_stored_derivatives_spread_a_long_clip(spark, tables):
     text = plan(J.delta_job(spark, tables))
     assert "hashpartitioning(clip_id" in text
     assert any("_block" in line for line in text.splitlines() if "hashpartitioning(clip_id" in line)
+
+
+WIDE_ROWS = {
+    "run_image_encoder": lambda spark, tables: EM.embed_images(J.tensors_of(spark, tables), lambda: lambda batch: batch[:, 0, 0]),
+}
+
+
+@pytest.mark.parametrize("job", WIDE_ROWS)
+def test_wide_rows_come_in_small_batches(spark, tables, job):
+    before = {key: spark.conf.get(key) for key in BATCH_ROWS}
+    try:
+        for key in BATCH_ROWS:
+            spark.conf.set(key, "10000")
+        WIDE_ROWS[job](spark, tables)
+        assert all(int(spark.conf.get(key)) == rows for key, rows in BATCH_ROWS.items())
+    finally:
+        for key, rows in before.items():
+            spark.conf.set(key, rows)

@@ -1,7 +1,7 @@
 """Audio jobs: decoding, quarantine, inventories, resampling and frame-level features.
 
 Every clip is processed by itself, so none of these jobs shuffles audio: content
-reaches a Python worker in Arrow batches of a few dozen rows, NumPy does the
+reaches a Python worker in Arrow batches of a few rows, NumPy does the
 per-clip work, and the results flow back in the same partition. Frame-level
 results are emitted one row per frame by ``mapInPandas``, so no per-clip array of
 frames has to be built on the JVM side. Whole-clip statistics (peak, dB maximum,
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from vocalis.functions import signal as sig
 from vocalis.operators.catalog import current_content
 from vocalis.functions import wav
-from vocalis.session import ship_package
+from vocalis.session import prepare_wide_rows
 
 TARGET_RATE = 16000
 MIN_SAMPLES = 4096
@@ -97,7 +97,7 @@ def catalog_files(deliveries: DataFrame) -> DataFrame:
 
 def decode_audio(files: DataFrame) -> DataFrame:
     """``clip_id, sample_rate, channels, bits, n_samples, samples, error`` per file; no resampling."""
-    ship_package(files.sparkSession)
+    prepare_wide_rows(files.sparkSession)
     return files.select("clip_id", decode_wav("content").alias("_d")).select("clip_id", "_d.*")
 
 
@@ -107,7 +107,7 @@ def probe_audio(files: DataFrame) -> DataFrame:
     Gives the same answers as :func:`decode_audio` without building sample
     arrays, for reports that only need formats and lengths.
     """
-    ship_package(files.sparkSession)
+    prepare_wide_rows(files.sparkSession)
     carried = [c for c in files.columns if c != "content"]
     return files.select(*carried, probe_wav("content").alias("_d")).select(*carried, "_d.*")
 
@@ -172,7 +172,7 @@ resample_udf = F.pandas_udf(_resample_batch, T.ArrayType(T.FloatType()))
 
 def resample(decoded: DataFrame, target: int = TARGET_RATE) -> DataFrame:
     """``clip_id, sample_rate, n_samples, samples`` of every decoded clip brought to ``target`` Hz."""
-    ship_package(decoded.sparkSession)
+    prepare_wide_rows(decoded.sparkSession)
     ok = decoded_ok(decoded)
     out = F.when(F.col("sample_rate") == target, F.col("samples")).otherwise(resample_udf("samples", "sample_rate"))
     return ok.select("clip_id", F.lit(target).alias("sample_rate"), out.alias("samples")).select(
@@ -203,7 +203,7 @@ def peak_normalize(clips: DataFrame) -> DataFrame:
     (A column lambda referring to the clip's peak would have the peak inlined
     and recomputed for every sample.)
     """
-    ship_package(clips.sparkSession)
+    prepare_wide_rows(clips.sparkSession)
     return clips.select("clip_id", peak_scale("samples").alias("_p")).select("clip_id", "_p.peak", "_p.samples")
 
 
@@ -218,7 +218,7 @@ def normalized_16k(decoded: DataFrame) -> DataFrame:
 
 def _frames_job(clips: DataFrame, schema: T.StructType, per_clip) -> DataFrame:
     """Runs ``per_clip(samples)``, which yields per-frame columns by name a block of frames at a time; one output row per frame."""
-    ship_package(clips.sparkSession)
+    prepare_wide_rows(clips.sparkSession)
 
     def run(batches):
         for pdf in batches:
@@ -317,7 +317,7 @@ GREY = T.StructType(
 
 def spectrogram_grey_image(clips: DataFrame) -> DataFrame:
     """``clip_id, height, width, channels, pixels``: the clip's dB mel spectrogram as an 8-bit 128 x T image."""
-    ship_package(clips.sparkSession)
+    prepare_wide_rows(clips.sparkSession)
 
     def run(batches):
         for pdf in batches:

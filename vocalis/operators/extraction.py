@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from vocalis.functions import imaging as im
 from vocalis.functions import signal as sig
 from vocalis.functions import wav
-from vocalis.session import ship_package
+from vocalis.session import prepare_wide_rows
 
 SEQ_LEN = 200
 IMAGE_SIZE = 224
@@ -62,7 +62,7 @@ def extract_acoustic(files: DataFrame, frames: int = SEQ_LEN, on_error: str = "k
     samples at 16 kHz). With ``on_error='keep'`` such rows are kept so a run never
     aborts on one file; with ``'fail'`` the job stops at the first of them.
     """
-    ship_package(files.sparkSession)
+    prepare_wide_rows(files.sparkSession)
     if on_error not in ("keep", "fail"):
         raise ValueError("on_error must be 'keep' or 'fail'")
 
@@ -92,7 +92,7 @@ def spectrogram_images(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
     quantised to bytes, stretched to the square by the antialiasing filter and
     copied into three equal channels. Row 0 is the lowest mel band.
     """
-    ship_package(files.sparkSession)
+    prepare_wide_rows(files.sparkSession)
 
     def run(batches):
         for pdf in batches:

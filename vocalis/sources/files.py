@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vocalis.session import ship_package
+from vocalis.session import prepare_wide_rows
 
 
 def _relative(path: F.Column, root: str) -> F.Column:
@@ -99,7 +99,7 @@ def write_features_npz(sequences: DataFrame, folder: str) -> DataFrame:
     Lazy like any transformation: the files are written when the returned
     ``clip_id, file`` table is computed (for instance written or counted).
     """
-    ship_package(sequences.sparkSession)
+    prepare_wide_rows(sequences.sparkSession)
 
     def run(batches):
         for pdf in batches:
@@ -139,7 +139,7 @@ load_npz = F.pandas_udf(_load_npz, NPZ_FEATURES)
 
 def read_features_npz(spark: SparkSession, folder: str) -> DataFrame:
     """``clip_id, n_frames, features`` from the NPZ files below ``folder`` (key ``features``, else legacy ``x``)."""
-    ship_package(spark)
+    prepare_wide_rows(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.npz").load(folder)
     rel = _relative(F.col("path"), folder)
     clip_id = F.regexp_replace(rel, r"\.npz$", "")
@@ -167,7 +167,7 @@ def png_bytes(img: np.ndarray) -> bytes:
 
 def write_images_png(images: DataFrame, folder: str) -> DataFrame:
     """Writes each image (``height, width, pixels`` with three channels) as ``<folder>/<clip_id>.png``."""
-    ship_package(images.sparkSession)
+    prepare_wide_rows(images.sparkSession)
 
     def run(batches):
         for pdf in batches:
@@ -197,7 +197,7 @@ def read_images(spark: SparkSession, folder: str, order: str = "RGB", format: st
     single channel copied into three. ``format='parquet'`` reads a table written
     by :func:`write_images` (RGB), reversed for ``order='BGR'``.
     """
-    ship_package(spark)
+    prepare_wide_rows(spark)
     if format == "parquet":
         stored = spark.read.parquet(folder)
         pixels = bgr_to_rgb(F.col("pixels")) if order.upper() == "BGR" else F.col("pixels")
