@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vocalis.functions import nn, recurrent
 from vocalis.operators import training as TR
@@ -85,3 +86,12 @@ def test_sharded_training_learns_and_checkpoints(spark, sequences, scratch, mode
     reloaded = TR.score(val, TR.load_checkpoint(spark, path), model)
     acc = np.mean([r.label == r.prediction for r in reloaded.collect()])
     assert acc == pytest.approx(best)
+
+
+def test_a_few_thousand_rows_fill_several_partitions(spark):
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("clip_id"))
+    sharded, shards = TR.shard(rows, seed=1)
+    sizes = [r["count"] for r in sharded.groupBy(F.spark_partition_id(), "shard").count().collect()]
+    partitions = sharded.select(F.spark_partition_id()).distinct().count()
+    sharded.unpersist()
+    assert shards == len(sizes) == partitions == 6 and max(sizes) < 700

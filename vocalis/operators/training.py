@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocalis.functions import nn, recurrent
-from vocalis.session import ship_package
+from vocalis.session import prepare_wide_rows
 
-SHARD_ROWS = 4096
+# 16 mini-batches of 32 rows: enough shards to use every core from a few thousand rows on.
+SHARD_ROWS = 512
 
 # name -> (initial parameters, initial buffers, forward pass, backward pass)
 ARCHITECTURES = {
@@ -74,7 +75,7 @@ CHECKPOINT = T.StructType(
 
 
 def _stack(features: pd.Series) -> np.ndarray:
-    return np.stack([np.stack(list(f)) for f in features]).astype(np.float64) if len(features) else np.zeros((0, 0, 0))
+    return np.stack([np.stack(list(f)) for f in features]) if len(features) else np.zeros((0, 0, 0))
 
 
 def shard(train: DataFrame, seed: int, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, int]:
@@ -82,17 +83,21 @@ def shard(train: DataFrame, seed: int, shard_rows: int = SHARD_ROWS) -> tuple[Da
     n = train.count()
     shards = max(1, math.ceil(n / shard_rows))
     keyed = train.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("clip_id")), F.lit(shards)).cast("int"))
-    return keyed.repartition(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK), shards
+    return keyed.repartitionById(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK), shards
 
 
 def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int, model: str):
     _, _, forward, backward = ARCHITECTURES[model]
 
     def run(batches):
-        frames = [b for b in batches if not b.empty]
-        if not frames:
+        keys, sequences = [], []
+        for b in batches:
+            if not b.empty:
+                keys.append(b[["shard", "_order", "clip_id", "label"]])
+                sequences.append(_stack(b["features"]))
+        if not keys:
             return
-        pdf = pd.concat(frames, ignore_index=True)
+        pdf, sequences = pd.concat(keys, ignore_index=True), np.concatenate(sequences)
         start = nn.unpack(blob.value)
         for shard_id, rows in pdf.groupby("shard"):
             state = {k: v.copy() for k, v in start.items()}
@@ -100,12 +105,12 @@ def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int, model: str):
             buffers = {k[2:]: v for k, v in state.items() if k.startswith("b.")}
             adam = {k[2:]: v for k, v in state.items() if k.startswith("a.")}
             rows = rows.sort_values(["_order", "clip_id"])
-            x = _stack(rows["features"])
+            at = rows.index.to_numpy()
             y = rows["label"].to_numpy(dtype=np.int64)
             rng = np.random.default_rng([seed, epoch, int(shard_id)])
             loss_sum, n_batches = 0.0, 0
             for i in range(0, len(y), batch):
-                logits, buffers, cache = forward(params, buffers, x[i:i + batch], train=True, rng=rng)
+                logits, buffers, cache = forward(params, buffers, sequences[at[i:i + batch]], train=True, rng=rng)
                 loss, dlogits = nn.softmax_cross_entropy(logits, y[i:i + batch])
                 nn.adam_step(params, backward(params, cache, dlogits), adam, lr=lr)
                 loss_sum += loss
@@ -165,7 +170,7 @@ def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d
     if transform is not None:
         examples = transform(examples)
     spark = examples.sparkSession
-    ship_package(spark)
+    prepare_wide_rows(spark)
     blob = spark.sparkContext.broadcast(nn.pack(state))
     forward = ARCHITECTURES[model][2]
 
@@ -221,7 +226,7 @@ def fit(train: DataFrame, val: DataFrame, n_classes: int, checkpoint: str, epoch
     ``checkpoint``; when no epoch beats 0, nothing is saved.
     """
     spark = train.sparkSession
-    ship_package(spark)
+    prepare_wide_rows(spark)
     sharded, _ = shard(train.select("clip_id", "label", "features"), seed, shard_rows)
     val_rows = val.select("clip_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     state = initial_state(n_classes, seed, model)
