@@ -13,6 +13,8 @@ from vocalis.operators import audio as A
 from vocalis.operators import embeddings as EM
 from vocalis.operators import extraction as X
 from vocalis.operators import scores as SC
+from vocalis.operators import training as TR
+from vocalis.operators.heads import acoustic_summary
 from vocalis.operators.images import latest_renderings
 from vocalis.plans import jobs as J
 from vocalis.session import BATCH_ROWS
@@ -121,8 +123,11 @@ def test_stored_derivatives_spread_a_long_clip(spark, tables):
     assert any("_block" in line for line in text.splitlines() if "hashpartitioning(clip_id" in line)
 
 
+ENCODER = lambda: lambda batch: batch[:, 0, 0]
+# One step of each job that moves recordings, sequences or images.
 WIDE_ROWS = {
-    "run_image_encoder": lambda spark, tables: EM.embed_images(J.tensors_of(spark, tables), lambda: lambda batch: batch[:, 0, 0]),
+    "run_image_encoder": lambda spark, tables: EM.embed_images(J.tensors_of(spark, tables), ENCODER),
+    "fit_fusion_head": lambda spark, tables: acoustic_summary(J.sequences_of(spark, tables)),
 }
 
 
