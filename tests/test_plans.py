@@ -128,6 +128,7 @@ ENCODER = lambda: lambda batch: batch[:, 0, 0]
 WIDE_ROWS = {
     "run_image_encoder": lambda spark, tables: EM.embed_images(J.tensors_of(spark, tables), ENCODER),
     "fit_fusion_head": lambda spark, tables: acoustic_summary(J.sequences_of(spark, tables)),
+    "choose_image_encoder": lambda spark, tables: J.tensors_of(spark, tables),
 }
 
 
