@@ -130,6 +130,7 @@ WIDE_ROWS = {
     "fit_fusion_head": lambda spark, tables: acoustic_summary(J.sequences_of(spark, tables)),
     "choose_image_encoder": lambda spark, tables: J.tensors_of(spark, tables),
     "chroma": J.chroma_job,
+    "embed_images": lambda spark, tables: J.embed_images_job(spark, tables, ENCODER),
 }
 
 
