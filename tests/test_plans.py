@@ -132,6 +132,7 @@ WIDE_ROWS = {
     "chroma": J.chroma_job,
     "embed_images": lambda spark, tables: J.embed_images_job(spark, tables, ENCODER),
     "spectrogram_grey_image": J.spectrogram_grey_image_job,
+    "fit_fusion": lambda spark, tables: J.embed_images_job(spark, tables, ENCODER),
 }
 
 
