@@ -134,6 +134,7 @@ WIDE_ROWS = {
     "spectrogram_grey_image": J.spectrogram_grey_image_job,
     "fit_fusion": lambda spark, tables: J.embed_images_job(spark, tables, ENCODER),
     "zero_crossing_rate": J.zero_crossing_rate_job,
+    "score_checkpoint": lambda spark, tables: TR.score(J.acoustic_examples_of(spark, tables), TR.initial_state(8, 1)),
 }
 
 
