@@ -136,6 +136,7 @@ WIDE_ROWS = {
     "zero_crossing_rate": J.zero_crossing_rate_job,
     "score_checkpoint": lambda spark, tables: TR.score(J.acoustic_examples_of(spark, tables), TR.initial_state(8, 1)),
     "normalize_channels": J.normalize_channels_job,
+    "mfcc": J.mfcc_job,
 }
 
 
