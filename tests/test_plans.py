@@ -140,6 +140,7 @@ WIDE_ROWS = {
     "rms_energy": J.rms_energy_job,
     "mel_spectrogram": J.mel_spectrogram_job,
     "resample": J.resample_job,
+    "fit_image_classifier": lambda spark, tables: J.embed_images_job(spark, tables, ENCODER),
 }
 
 
