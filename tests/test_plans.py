@@ -143,6 +143,7 @@ WIDE_ROWS = {
     "fit_image_classifier": lambda spark, tables: J.embed_images_job(spark, tables, ENCODER),
     "decode_audio": J.decode_audio_job,
     "pixel_vectors": J.pixel_vectors_job,
+    "classify_recordings": lambda spark, tables: X.extract_acoustic(J.catalog_files_of(spark, tables)),
 }
 
 
