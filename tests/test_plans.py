@@ -144,6 +144,7 @@ WIDE_ROWS = {
     "decode_audio": J.decode_audio_job,
     "pixel_vectors": J.pixel_vectors_job,
     "classify_recordings": lambda spark, tables: X.extract_acoustic(J.catalog_files_of(spark, tables)),
+    "extraction_drift": lambda spark, tables: X.extract_acoustic(J.catalog_files_of(spark, tables)),
 }
 
 
