@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -318,3 +319,25 @@ def test_suffix_tree_distributions_sum_to_one_and_rare_contexts_stay(spark):
     for context in (b"abcde", b"vwcde", b"bbbbb"):
         assert sum(got[pack(context, s)] for s in range(256)) == pytest.approx(1)
     assert got[pack(b"abcde", ord("x"))] > 0.9
+
+
+def test_language_model_counts_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(language_model, "ROWS_OUT", 50)
+    texts = [f"the {n % 7} quick foxes of {n % 13}" for n in range(400)]
+    batches = [pd.DataFrame({"text": texts[i:i + 40], "held_out": [n % 5 == 0 for n in range(40)], "bucket": 3}) for i in range(0, 400, 40)]
+    parts = list(language_model._count_uses(iter(batches)))
+    assert max(map(len, parts)) <= 50
+    found = pd.concat(parts)
+    assert (found["bucket"] == 3).all() and not found.duplicated(["word", "gram"]).any()
+    trained = [t for n, t in enumerate(texts) if n % 5]
+    counted = collections.Counter(w for t in trained for w in language_model.words_of(t))
+    words = found[found["gram"] < 0]
+    assert {w: n for w, n in zip(words["word"], words["n"]) if n} == counted
+    symbols = [len(language_model.symbols(language_model.words_of(t))) - language_model.DEPTH for t in trained]
+    assert found[found["gram"] >= 0]["n"].sum() == sum(symbols)
+
+    counts, text = language_model._GramCounts(), pd.Series([" ".join(map(str, range(5000)))])
+    for _ in range(30):
+        counts.add(text)
+    held = sum(map(len, counts.grams))
+    assert held <= 3 * len(counts.total()[0]) and counts.total()[1].min() == 30

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ MIN_COUNT = 2
 # Least log-likelihood gain (natural log, summed over the corpus) that keeps a context.
 MIN_GAIN = 10.0
 BUCKET_BYTES = 16_000_000
+# Rows that a task hands over at once.
+ROWS_OUT = 100_000
 
 _SPACE, _END = 32, 10
 
@@ -71,16 +74,38 @@ def _grams(sequences: list[bytes]) -> np.ndarray:
     return packed
 
 
-def _count_grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of the texts in ascending order, and how often each occurs."""
-    grams, counts = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-    for sequences in _slices(texts):
-        packed = np.sort(_grams(sequences))
-        first = np.flatnonzero(np.diff(packed, prepend=-1))
-        grams.append(packed[first])
-        counts.append(np.diff(first, append=len(packed)))
-    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
-    return distinct, np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+def _summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of several lists in ascending order, and the sums of their counts."""
+    if not grams:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    joined = np.concatenate(grams)
+    order = np.argsort(joined, kind="stable")  # merges lists that are sorted already
+    joined = joined[order]
+    first = np.flatnonzero(np.diff(joined, prepend=-1))
+    return joined[first], np.add.reduceat(np.concatenate(counts)[order], first)
+
+
+class _GramCounts:
+    """Running counts of distinct grams, added up as they come so that repeats do not pile up in memory."""
+
+    def __init__(self):
+        self.grams, self.counts, self.waiting = [], [], 0
+
+    def add(self, texts: pd.Series) -> None:
+        for sequences in _slices(texts):
+            packed = np.sort(_grams(sequences))
+            first = np.flatnonzero(np.diff(packed, prepend=-1))
+            self.grams.append(packed[first])
+            self.counts.append(np.diff(first, append=len(packed)))
+            self.waiting += len(first)
+            if self.waiting > len(self.grams[0]):
+                self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct grams in ascending order, and how often each occurs."""
+        grams, counts = _summed(self.grams, self.counts)
+        self.grams, self.counts, self.waiting = [grams], [counts], 0
+        return grams, counts
 
 
 def gram_probabilities(grams: DataFrame, min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -109,21 +134,28 @@ def gram_probabilities(grams: DataFrame, min_count: int = MIN_COUNT, min_gain: f
     return shorter.select(F.col("ending").alias("gram"), F.log10("lower").cast("float").alias("log_prob"))
 
 
-def _count_uses(group: pd.DataFrame) -> pd.DataFrame:
+def _count_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Training count of every word and gram that the bucket uses, zero for those of held-out texts only."""
-    held_out = group["held_out"].to_numpy(bool)
-    counted: Counter = Counter()
-    for text, held in zip(group["text"], held_out):
-        if held:
-            counted.update(dict.fromkeys(set(words_of(text)), 0))
-        else:
-            counted.update(words_of(text))
-    bucket = group["bucket"].iloc[0]
-    words = pd.DataFrame({"bucket": bucket, "word": list(counted.keys()), "gram": -1, "n": list(counted.values())})
-    trained, n = _count_grams(group["text"][~held_out])
-    unseen = np.setdiff1d(_count_grams(group["text"][held_out])[0], trained, assume_unique=True)
-    grams = pd.DataFrame({"bucket": bucket, "word": None, "gram": np.append(trained, unseen), "n": np.append(n, np.zeros_like(unseen))})
-    return pd.concat([words, grams]) if len(words) else grams
+    words: Counter = Counter()
+    trained, unseen = _GramCounts(), _GramCounts()
+    for batch in batches:
+        bucket, held_out = batch["bucket"].iloc[0], batch["held_out"].to_numpy(bool)
+        for text, held in zip(batch["text"], held_out):
+            if held:
+                words.update(dict.fromkeys(words_of(text), 0))
+            else:
+                words.update(words_of(text))
+        trained.add(batch["text"][~held_out])
+        unseen.add(batch["text"][held_out])
+    counted = iter(words.items())
+    while rows := list(islice(counted, ROWS_OUT)):
+        yield pd.DataFrame({"bucket": bucket, "word": [w for w, _ in rows], "gram": -1, "n": [n for _, n in rows]})
+    del words, counted
+    grams, n = trained.total()
+    rest = np.setdiff1d(unseen.total()[0], grams, assume_unique=True)
+    for found, times in ((grams, n), (rest, np.zeros_like(rest))):
+        for i in range(0, len(found), ROWS_OUT):
+            yield pd.DataFrame({"bucket": bucket, "word": None, "gram": found[i:i + ROWS_OUT], "n": times[i:i + ROWS_OUT]})
 
 
 def _score_sequences(texts: pd.Series, grams: np.ndarray, log_prob: np.ndarray) -> np.ndarray:
