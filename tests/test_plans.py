@@ -71,6 +71,12 @@ def test_image_pick_shuffles_no_pixels(spark, tables):
     assert all("pixels" not in section for section in exchange_inputs(text))
 
 
+def test_tensors_stay_inside_the_python_worker(spark, tables):
+    # one Python pass repeats the stored channel, one resizes, normalises and encodes
+    text = plan(EM.embed_images(J.tensors_of(spark, tables), ENCODER))
+    assert len(re.findall(r"\n\(\d+\) ArrowEvalPython", text)) == 2
+
+
 @pytest.fixture
 def small_broadcasts(spark):
     """Only tables under 64 KB are sent to all tasks."""
