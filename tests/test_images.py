@@ -100,6 +100,19 @@ def test_antialias_resize_keeps_flat_images_flat():
     assert np.all(np.diff(shrunk[:, 0, 0].astype(int)) >= 0)
 
 
+@pytest.mark.parametrize("shape", [(128, 11), (1, 1), (100, 223), (224, 90)])
+def test_enlarging_blends_the_pixels_that_have_weight(shape):
+    img = np.random.default_rng(5).integers(0, 256, (*shape, 3), dtype=np.uint8)
+    x = img.astype(np.float64)
+    for axis, n in ((1, shape[1]), (0, shape[0])):
+        if n != 224:
+            at, blend = im.enlarging_taps(n, 224)
+            assert at.shape == blend.shape == (2, 224)
+            full = np.einsum("on,na...->oa...", im.antialias_weights(n, 224), np.moveaxis(x, axis, 0))
+            x = np.moveaxis(np.clip(np.rint(full), 0, 255), 0, axis)
+    assert np.array_equal(im.resize_antialias(img, 224, 224), x)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_image_examples_pair_and_count_drops(spark, scale):
     images = _latest_valid(scale)
