@@ -71,6 +71,13 @@ def sequences(spark):
     return spark.createDataFrame(rows, "split string, clip_id string, label int, features array<array<float>>")
 
 
+def test_sequences_reach_python_as_one_run_of_values(spark, sequences):
+    want = {r.clip_id: np.asarray(r.features) for r in sequences.collect()}
+    flat = TR.flat_sequences(sequences)
+    assert dict(flat.dtypes)["features"] == "array<float>"
+    assert all(np.array_equal(np.reshape(r.features, (r.frames, -1)), want[r.clip_id]) for r in flat.collect())
+
+
 @pytest.mark.parametrize("model", ["cnn1d", "bilstm"])
 def test_sharded_training_learns_and_checkpoints(spark, sequences, scratch, model):
     train = sequences.where("split = 'train'")

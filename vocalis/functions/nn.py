@@ -1,6 +1,6 @@
 """The convolutional sequence classifier as NumPy forward and backward passes, run inside Spark tasks.
 
-Architecture (channel-first input ``(B, 60, T)``): two blocks of 1-D convolution
+Architecture (time-major input ``(B, T, 60)``): two blocks of 1-D convolution
 (kernel 3, padding 1), batch normalisation, ReLU and max-pooling by 2; the mean
 over time; dense 128 with ReLU and dropout 0.3; dense to the class count. It has
 54,216 parameters for 8 classes. Training uses softmax cross-entropy and Adam.
@@ -47,65 +47,76 @@ def init_buffers() -> dict[str, np.ndarray]:
 # ---------------------------------------------------------------- layers
 
 
+# Activations are time-major, ``(B, T, C)``, as the sequences are stored: every step reads memory in order.
+
+
 def _conv_forward(x, w, b):
-    bsz, c, t = x.shape
-    xp = np.pad(x, ((0, 0), (0, 0), (1, 1)))
-    cols = np.stack([xp[:, :, k:k + t] for k in range(3)], axis=-1)  # (B, C, T, 3)
-    cols = cols.transpose(0, 2, 1, 3).reshape(bsz, t, c * 3)
-    out = cols @ w.reshape(w.shape[0], -1).T + b
-    return out.transpose(0, 2, 1), cols
-
-
-def _conv_backward(dout, cols, w, x_shape):
-    bsz, c, t = x_shape
-    d = dout.transpose(0, 2, 1)  # (B, T, O)
-    dw = (d.reshape(-1, d.shape[-1]).T @ cols.reshape(-1, cols.shape[-1])).reshape(w.shape)
-    db = d.sum(axis=(0, 1))
-    dcols = (d @ w.reshape(w.shape[0], -1)).reshape(bsz, t, c, 3)
-    dxp = np.zeros((bsz, c, t + 2))
-    for k in range(3):
-        dxp[:, :, k:k + t] += dcols[:, :, :, k].transpose(0, 2, 1)
-    return dxp[:, :, 1:-1], dw, db
+    bsz, t, c = x.shape
+    cols = np.empty((bsz, t, 3, c))
+    cols[:, 0, 0] = cols[:, -1, 2] = 0.0
+    cols[:, 1:, 0] = x[:, :-1]
+    cols[:, :, 1] = x
+    cols[:, :-1, 2] = x[:, 1:]
+    cols = cols.reshape(bsz * t, 3 * c)
+    out = cols @ w.transpose(2, 1, 0).reshape(3 * c, -1)
+    out += b
+    return out.reshape(bsz, t, -1), cols
+
+
+def _conv_backward(dout, cols, w):
+    """Gradients of the weights and the bias."""
+    d = dout.reshape(-1, dout.shape[-1])
+    return (d.T @ cols).reshape(len(w), 3, -1).transpose(0, 2, 1), d.sum(axis=0)
+
+
+def _conv_input_gradient(dout, w):
+    bsz, t, _ = dout.shape
+    dx = dout @ w[:, :, 1]
+    dx[:, :-1] += (dout @ w[:, :, 0])[:, 1:]
+    dx[:, 1:] += (dout @ w[:, :, 2])[:, :-1]
+    return dx
 
 
 def _bn_forward(x, g, b, mean, var, train):
     if train:
-        mu = x.mean(axis=(0, 2))
-        v = x.var(axis=(0, 2))
-        n = x.shape[0] * x.shape[2]
+        n = x.shape[0] * x.shape[1]
+        mu = x.mean(axis=(0, 1))
+        xhat = x - mu
+        v = np.einsum("btc,btc->c", xhat, xhat) / n
         new_mean = (1 - BN_MOMENTUM) * mean + BN_MOMENTUM * mu
         new_var = (1 - BN_MOMENTUM) * var + BN_MOMENTUM * v * n / max(n - 1, 1)
     else:
-        mu, v, new_mean, new_var = mean, var, mean, var
+        xhat, v, new_mean, new_var = x - mean, var, mean, var
     inv = 1.0 / np.sqrt(v + BN_EPS)
-    xhat = (x - mu[None, :, None]) * inv[None, :, None]
-    return g[None, :, None] * xhat + b[None, :, None], (xhat, inv), new_mean, new_var
+    xhat *= inv
+    out = xhat * g
+    out += b
+    return out, (xhat, inv), new_mean, new_var
 
 
 def _bn_backward(dy, cache, g):
     xhat, inv = cache
-    n = dy.shape[0] * dy.shape[2]
-    dg = (dy * xhat).sum(axis=(0, 2))
-    db = dy.sum(axis=(0, 2))
-    dxhat = dy * g[None, :, None]
-    dx = (inv[None, :, None] / n) * (
-        n * dxhat - dxhat.sum(axis=(0, 2))[None, :, None] - xhat * (dxhat * xhat).sum(axis=(0, 2))[None, :, None]
-    )
+    n = dy.shape[0] * dy.shape[1]
+    dg = np.einsum("btc,btc->c", dy, xhat)
+    db = dy.sum(axis=(0, 1))
+    dx = xhat * (-dg / n)
+    dx += dy
+    dx -= db / n
+    dx *= g * inv
     return dx, dg, db
 
 
 def _pool_forward(x):
-    bsz, c, t = x.shape
-    r = x[:, :, : t - t % 2].reshape(bsz, c, t // 2, 2)
-    first = r[..., 0] >= r[..., 1]
-    return np.where(first, r[..., 0], r[..., 1]), first
+    h = x.shape[1] // 2
+    even, odd = x[:, 0:2 * h:2], x[:, 1:2 * h:2]
+    return np.maximum(even, odd), even >= odd
 
 
 def _pool_backward(dout, first, t):
-    bsz, c, h = dout.shape
-    dx = np.zeros((bsz, c, t))
-    dx[:, :, 0:2 * h:2] = np.where(first, dout, 0.0)
-    dx[:, :, 1:2 * h:2] = np.where(first, 0.0, dout)
+    bsz, h, c = dout.shape
+    dx = np.zeros((bsz, t, c))
+    np.multiply(dout, first, out=dx[:, 0:2 * h:2])
+    np.multiply(dout, ~first, out=dx[:, 1:2 * h:2])
     return dx
 
 
@@ -114,21 +125,20 @@ def _pool_backward(dout, first, t):
 
 def forward(p, buffers, x, train=False, rng=None):
     """Logits of ``x`` ``(B, T, 60)`` (time-major), new buffers and the cache for :func:`backward`."""
-    h0 = np.ascontiguousarray(np.asarray(x, dtype=np.float64).transpose(0, 2, 1))
     cache = {}
     nb = dict(buffers)
-    h = h0
+    h = np.asarray(x, dtype=np.float64)
     for i in (1, 2):
         z, cols = _conv_forward(h, p[f"conv{i}.w"], p[f"conv{i}.b"])
         zn, bn_cache, nb[f"bn{i}.mean"], nb[f"bn{i}.var"] = _bn_forward(
             z, p[f"bn{i}.g"], p[f"bn{i}.b"], buffers[f"bn{i}.mean"], buffers[f"bn{i}.var"], train
         )
-        a = np.maximum(zn, 0.0)
+        a = np.maximum(zn, 0.0, out=zn)
         pooled, first = _pool_forward(a)
-        cache[i] = (h.shape, cols, bn_cache, zn, first, a.shape[2])
+        cache[i] = (cols, bn_cache, a, first)
         h = pooled
-    t_len = h.shape[2]
-    m = h.mean(axis=2)
+    t_len = h.shape[1]
+    m = h.mean(axis=1)
     f1 = m @ p["fc1.w"].T + p["fc1.b"]
     r1 = np.maximum(f1, 0.0)
     if train:
@@ -164,13 +174,15 @@ def backward(p, cache, dlogits):
     g["fc1.w"] = df1.T @ m
     g["fc1.b"] = df1.sum(axis=0)
     dm = df1 @ p["fc1.w"]
-    dh = np.repeat(dm[:, :, None] / t_len, t_len, axis=2)
+    dh = np.repeat(dm[:, None, :] / t_len, t_len, axis=1)
     for i in (2, 1):
-        x_shape, cols, bn_cache, zn, first, t_act = cache[i]
-        da = _pool_backward(dh, first, t_act)
-        dzn = da * (zn > 0)
+        cols, bn_cache, a, first = cache[i]
+        dzn = _pool_backward(dh, first, a.shape[1])
+        dzn *= a > 0
         dz, g[f"bn{i}.g"], g[f"bn{i}.b"] = _bn_backward(dzn, bn_cache, p[f"bn{i}.g"])
-        dh, g[f"conv{i}.w"], g[f"conv{i}.b"] = _conv_backward(dz, cols, p[f"conv{i}.w"], x_shape)
+        g[f"conv{i}.w"], g[f"conv{i}.b"] = _conv_backward(dz, cols, p[f"conv{i}.w"])
+        if i == 2:  # the sequences themselves need no gradient
+            dh = _conv_input_gradient(dz, p["conv2.w"])
     return g
 
 

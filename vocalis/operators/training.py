@@ -74,8 +74,14 @@ CHECKPOINT = T.StructType(
 )
 
 
-def _stack(features: pd.Series) -> np.ndarray:
-    return np.stack([np.stack(list(f)) for f in features]) if len(features) else np.zeros((0, 0, 0))
+def flat_sequences(examples: DataFrame) -> DataFrame:
+    """``clip_id, label, frames, features``: each sequence as one run of values, which Python reads without copying frames."""
+    return examples.select("clip_id", "label", F.size("features").alias("frames"), F.flatten("features").alias("features"))
+
+
+def _stack(rows: pd.DataFrame) -> np.ndarray:
+    """Flat sequences of equal length as ``(rows, frames, channels)``."""
+    return np.stack(rows["features"].to_numpy()).reshape(len(rows), rows["frames"].iloc[0], -1)
 
 
 def shard(train: DataFrame, seed: int, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, int]:
@@ -94,7 +100,7 @@ def _epoch_task(blob, epoch: int, batch: int, lr: float, seed: int, model: str):
         for b in batches:
             if not b.empty:
                 keys.append(b[["shard", "_order", "clip_id", "label"]])
-                sequences.append(_stack(b["features"]))
+                sequences.append(_stack(b))
         if not keys:
             return
         pdf, sequences = pd.concat(keys, ignore_index=True), np.concatenate(sequences)
@@ -169,6 +175,11 @@ def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d
     """
     if transform is not None:
         examples = transform(examples)
+    return _score_flat(flat_sequences(examples), state, model)
+
+
+def _score_flat(examples: DataFrame, state: dict[str, np.ndarray], model: str) -> DataFrame:
+    """:func:`score` of :func:`flat_sequences`."""
     spark = examples.sparkSession
     prepare_wide_rows(spark)
     blob = spark.sparkContext.broadcast(nn.pack(state))
@@ -181,13 +192,13 @@ def score(examples: DataFrame, state: dict[str, np.ndarray], model: str = "cnn1d
         for pdf in batches:
             if pdf.empty:
                 continue
-            pred, logits = nn.predict(params, buffers, _stack(pdf["features"]), forward_fn=forward)
+            pred, logits = nn.predict(params, buffers, _stack(pdf), forward_fn=forward)
             yield pd.DataFrame(
                 {"clip_id": pdf["clip_id"], "label": pdf["label"].astype("int32"), "prediction": pred.astype("int32"),
                  "logits": list(logits)}
             )
 
-    return examples.select("clip_id", "label", "features").mapInPandas(run, PREDICTION)
+    return examples.mapInPandas(run, PREDICTION)
 
 
 def _state_layout(state: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -227,8 +238,10 @@ def fit(train: DataFrame, val: DataFrame, n_classes: int, checkpoint: str, epoch
     """
     spark = train.sparkSession
     prepare_wide_rows(spark)
-    sharded, _ = shard(train.select("clip_id", "label", "features"), seed, shard_rows)
-    val_rows = val.select("clip_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    sharded, _ = shard(flat_sequences(train), seed, shard_rows)
+    # Stored examples lie in few files, so val rows are dealt to all cores once.
+    cores = spark.sparkContext.defaultParallelism
+    val_rows = flat_sequences(val).repartition(cores, "clip_id").persist(StorageLevel.MEMORY_AND_DISK)
     state = initial_state(n_classes, seed, model)
     like = _state_layout(state)
     best = 0.0
@@ -242,7 +255,7 @@ def fit(train: DataFrame, val: DataFrame, n_classes: int, checkpoint: str, epoch
         loss = chunks[0].loss_sum / batches if batches else None
         if chunks:
             state = _average(chunks, like)
-        acc = score(val_rows, state, model).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        acc = _score_flat(val_rows, state, model).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         acc = float(acc) if acc is not None else 0.0
         saved = acc > best
         if saved:
