@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
@@ -38,6 +39,39 @@ def test_estimators_learn_separable_classes(separable, name):
     assert all(r.prediction == r.label for r in got)
 
 
+@pytest.fixture(scope="module")
+def overlapping(spark):
+    """Six classes of noisy 8-value vectors that no plane separates fully (made up for the test)."""
+    rng = np.random.default_rng(3)
+    rows = [(i % 6, (rng.normal(0, 1, 8) + 2 * np.eye(8)[i % 6] + 5).tolist()) for i in range(360)]
+    return CL.as_ml_input(spark.createDataFrame(rows, "label int, features array<double>")).persist()
+
+
+def test_linear_svm_takes_no_more_jobs_for_more_class_pairs(spark, overlapping):
+    def jobs(train):
+        last = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        train.count()
+        before = last()
+        CL.fit_linear_svm(train)
+        return last() - before
+
+    assert jobs(overlapping) < 4 * jobs(overlapping.where("label < 2"))
+
+
+def test_linear_svm_reaches_the_objective_of_a_single_pair_solver(overlapping):
+    got = CL.fit_linear_svm(overlapping)
+    for a, b in [(0, 1), (2, 5)]:
+        rows = overlapping.where(F.col("label").isin(a, b)).withColumn("side", (F.col("label") == b).cast("double"))
+        x, side = map(np.array, zip(*[(r.features, 2 * r.side - 1) for r in rows.collect()]))
+        single = LinearSVC(featuresCol="vector", labelCol="side", regParam=1 / len(x), standardization=False, maxIter=3000, tol=1e-6)
+
+        def objective(model):
+            w = model.coefficients.toArray()
+            return np.maximum(0, 1 - side * (x @ w + model.intercept)).mean() + w @ w / (2 * len(x))
+
+        assert objective(got.pairs[a, b]) <= 1.01 * objective(single.fit(rows))
+
+
 def test_one_vs_one_votes_lowest_class_on_ties(spark):
     classes = [0, 1, 2]
 
